@@ -1,0 +1,25 @@
+"""Submitting independent Spark jobs side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run the actions at once and return their results in order.
+
+    All of them have ended when this returns or raises. They inherit the caller's job group and
+    scheduler pool, so cancelling the caller cancels them.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -1,0 +1,44 @@
+"""The few file operations Spark's readers and writers lack, on any file system Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would assume for it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    files, location = _locate(spark, folder)
+    if not files.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if it is already there."""
+    files, location = _locate(spark, path)
+    files.create(location, False).close()
+
+
+def create_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    files, location = _locate(spark, path)
+    if files.exists(location):
+        raise FileExistsError(path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)

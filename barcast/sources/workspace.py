@@ -1,0 +1,67 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barcast.errors import BarcastError
+from barcast.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may go without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise BarcastError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-"))
+    return context.getCheckpointDir()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let iterative MLlib jobs cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/barcast/{label}-{uuid4().hex}"
+
+
+def transient_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    folder = fresh_folder(spark, label)
+    filesystem.create_transient_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once into a Parquet table that lasts until the application ends.
+
+    Unlike a cache, the table survives the loss of executors, lets each reader skip the columns it
+    does not need, and tells the optimizer its true size.
+    """
+    spark = rows.sparkSession
+    folder = transient_folder(spark, label)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the writes inside the block. Lost parts are computed again from the input."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
