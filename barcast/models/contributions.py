@@ -15,20 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.models.ensemble import LEAF, MAX_DEPTH, MAX_LEAVES, NODE_NUMBERS, Ensemble
-from barcast.models.scoring import as_matrix, sum_over_batches
+from barcast.models.scoring import features_of
+from barcast.operators.batches import as_matrix, summed_array
 from barcast.schemas import FEATURES
 
 
 def node_covers(rows: DataFrame, model: Ensemble) -> np.ndarray:
     """How many of the rows reach each node, as a (tree, node number) array."""
 
-    def leaf_counts(features: np.ndarray, _labels: np.ndarray) -> np.ndarray:
-        positions = np.arange(len(model)) * NODE_NUMBERS + model.leaves(features)
+    def leaf_counts(batch: pa.RecordBatch) -> np.ndarray:
+        positions = np.arange(len(model)) * NODE_NUMBERS + model.leaves(features_of(batch))
         return np.bincount(positions.ravel(), minlength=model.slot.size)
 
-    covers = np.zeros(model.slot.shape)
-    for position, total in sum_over_batches(rows, leaf_counts).where("total > 0").collect():
-        covers.flat[position] = total
+    covers = summed_array(rows.selectExpr(*FEATURES), leaf_counts, model.slot.shape)
     for parent in reversed(range(1, MAX_LEAVES)):
         covers[:, parent] += covers[:, 2 * parent] + covers[:, 2 * parent + 1]
     return covers

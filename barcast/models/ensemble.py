@@ -18,7 +18,7 @@ NODE_NUMBERS = 2 * MAX_LEAVES
 TOP_FACTORS = 3
 
 LEAF, UNUSED = -1, -2
-ROWS_PER_STEP = 1024
+ROWS_PER_STEP = 512
 
 
 class Node(NamedTuple):
@@ -84,29 +84,29 @@ class Ensemble:
         return {name: counts[name] / total if total else None for name in list(counts)[:count]}
 
     def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The number of the leaf that each row reaches in each tree, for a (row, slot) array.
+        """For a (row, slot) array, the number of the leaf that each row reaches in each tree."""
+        return np.concatenate([self._leaf_above.take(exits) for exits in self._exits(features)])
+
+    def tree_scores(self, features: np.ndarray) -> np.ndarray:
+        """What each tree adds to each row's score."""
+        return np.concatenate([self._value_above.take(exits) for exits in self._exits(features)])
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """Each row's score: the log-odds of "up" for a classifier, the prediction for a regressor."""
+        return np.concatenate([self._value_above.take(exits).sum(axis=1) for exits in self._exits(features)])
+
+    def _exits(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """Where each row leaves the bottom of each tree, for as many rows at a time as fit the CPU cache.
 
         This is QuickScorer (Lucchese et al., SIGIR 2015): one lookup per feature rules out, in all
-        trees at once, the leaves left of where its value goes; the leftmost survivor is the exit.
+        trees at once, the positions left of where its value goes; the leftmost survivor is the exit.
         """
-        reached = np.empty((len(features), len(self)), np.int8)
         tree_starts = np.arange(len(self)) * MAX_LEAVES
-        for start in range(0, len(features), ROWS_PER_STEP):
-            rows = features[start : start + ROWS_PER_STEP]
+        for rows in np.array_split(features, 1 + len(features) // ROWS_PER_STEP):
             ruled_out = np.zeros((len(rows), len(self)), np.uint32)
             for slot, (cuts, masks) in enumerate(self._lookups):
                 ruled_out |= masks.take(cuts.searchsorted(rows[:, slot]), axis=0)
-            exits = np.bitwise_count(ruled_out & ~(ruled_out + 1))
-            reached[start : start + ROWS_PER_STEP] = self._leaf_above.take(tree_starts + exits)
-        return reached
-
-    def tree_scores(self, features: np.ndarray) -> np.ndarray:
-        """What each tree adds to each row's score."""
-        return self.leaf_value.take(np.arange(len(self)) * NODE_NUMBERS + self.leaves(features))
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Each row's score: the log-odds of "up" for a classifier, the prediction for a regressor."""
-        return self.tree_scores(features).sum(axis=1)
+            yield tree_starts + np.bitwise_count(ruled_out & ~(ruled_out + 1))
 
     @cached_property
     def _lookups(self) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -132,6 +132,10 @@ class Ensemble:
             above[np.ix_(self.slot[:, node_no] == LEAF, _positions(node_no))] = node_no
         return above
 
+    @cached_property
+    def _value_above(self) -> np.ndarray:
+        return np.take_along_axis(self.leaf_value, self._leaf_above, axis=1)
+
 
 def _positions(node_no: int) -> range:
     """The places under a node in the bottom row of a complete tree, from the left."""

@@ -22,9 +22,6 @@ from barcast.operators.metrics import classification_metrics
 from barcast.schemas import BAR_KEY, BENCHMARKS, FEATURES, REQUIRED_FEATURES
 from barcast.sources.literals import small_table
 
-# Studies compare models of one fixed size rather than stopping each one early.
-STUDY = Boosting(trees=20)
-
 FEATURE_SETS = {
     "all": FEATURES,
     "single_asset": tuple(name for name in FEATURES if name not in BENCHMARKS),
@@ -32,7 +29,7 @@ FEATURE_SETS = {
 }
 
 
-def walk_forward(matrix: DataFrame, settings: Boosting = STUDY, blocks: int = 5, first_fold: int = 2) -> DataFrame:
+def walk_forward(matrix: DataFrame, settings: Boosting, blocks: int = 5, first_fold: int = 2) -> DataFrame:
     """Cut the dates into equal blocks and predict each from ``first_fold`` on with all blocks before it."""
     dates = trading_dates(matrix)
     if len(dates) < blocks:
@@ -57,7 +54,7 @@ def walk_forward(matrix: DataFrame, settings: Boosting = STUDY, blocks: int = 5,
 def tune(
     matrix: DataFrame,
     version: str,
-    settings: Boosting = STUDY,
+    settings: Boosting,
     depths: Sequence[int] = (3, 5),
     rates: Sequence[float] = (0.03, 0.1),
 ) -> tuple[Ensemble, Boosting, DataFrame]:
@@ -88,7 +85,7 @@ def tune(
 
 
 def ablate(
-    matrix: DataFrame, settings: Boosting = STUDY, feature_sets: Mapping[str, tuple[str, ...]] = FEATURE_SETS
+    matrix: DataFrame, settings: Boosting, feature_sets: Mapping[str, tuple[str, ...]] = FEATURE_SETS
 ) -> DataFrame:
     """Fit one model per set of features on the same rows, and measure each on the test side."""
     train = train_side(matrix)
@@ -106,7 +103,7 @@ def ablate(
 
 
 def fit_by_sector(
-    matrix: DataFrame, settings: Boosting = STUDY, min_percent: int = 5
+    matrix: DataFrame, settings: Boosting, min_percent: int = 5
 ) -> tuple[list[Ensemble], DataFrame]:
     """Fit a pooled model and one per large sector: the models, and the test side as predicted by them.
 
@@ -131,7 +128,7 @@ def fit_by_sector(
     return models, predictions
 
 
-def regress_next_return(matrix: DataFrame, settings: Boosting = STUDY, limit: float = 0.1) -> DataFrame:
+def regress_next_return(matrix: DataFrame, settings: Boosting, limit: float = 0.1) -> DataFrame:
     """Predict the test side's ``target_next_return``, clipped to ``limit`` so that splits do not dominate."""
     clipped = F.greatest(F.lit(-limit), F.least(F.lit(limit), "target_next_return"))
     rows = matrix.withColumn("clipped_return", clipped)

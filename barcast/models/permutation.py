@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.models.ensemble import Ensemble
-from barcast.models.scoring import as_matrix
+from barcast.models.scoring import features_of
 from barcast.models.stopping import log_losses
 from barcast.schemas import BAR_KEY, FEATURES
 
@@ -28,7 +28,7 @@ def loss_when_shuffled(rows: DataFrame, model: Ensemble, repeats: int = 3, seed:
 
     def measure(deck: pa.Table) -> pa.Table:
         deck = deck.sort_by("draw")
-        features, labels = as_matrix([deck[name] for name in FEATURES]), deck["label"].to_numpy()
+        features, labels = features_of(deck), deck["label"].to_numpy()
         base = log_losses(model.scores(features), labels).sum()
         shifts = range(1, min(repeats + 1, len(deck)))
         rises = np.zeros(len(FEATURES))

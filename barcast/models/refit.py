@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barcast.functions.numeric import log_loss, sigmoid
-from barcast.models.ensemble import LEAF, Ensemble
-from barcast.models.scoring import reached_leaves
+from barcast.models.ensemble import LEAF, NODE_NUMBERS, Ensemble
+from barcast.models.scoring import features_of
+from barcast.models.stopping import loss_by_round
+from barcast.operators.batches import summed_array
+from barcast.schemas import FEATURES
 from barcast.sources.workspace import materialize
 
 
@@ -29,34 +33,41 @@ def refit_leaves(
     """Start every row at score 0 and give each tree in turn one Newton step per leaf.
 
     Each tree needs the scores that the trees before it produced, so it costs one pass. The rows are
-    routed to their leaves only once, and a pass reads just one byte per row and tree.
+    routed to their leaves only once and packed, so that a pass reads one byte per row and tree.
     """
-    routed = rows.select("label", reached_leaves(model).alias("leaves"))
-    columns = (f"leaves[{tree}] AS leaf{tree}" for tree in range(len(model)))
-    routed = materialize(routed.selectExpr("label", *columns), "leaves")
+    routes = rows.selectExpr(*FEATURES, "label").mapInArrow(partial(_pack, model), "labels binary, leaves binary")
+    routes = materialize(routes, "routes")
 
-    score, label = F.col("score"), F.col("label")
-    prob = sigmoid(score)
-    sums = F.count("*"), F.sum(label - prob), F.sum(prob * (1 - prob)), F.sum(log_loss(score, label))
-
-    values, counts, losses = np.zeros(model.slot.shape), np.zeros(model.slot.shape, int), []
-    terms = ["0d"]
+    values, counts = np.zeros(model.slot.shape), np.zeros(model.slot.shape, int)
     for tree in range(len(model)):
-        scored = routed.selectExpr("label", f"leaf{tree} AS leaf", f"{' + '.join(terms)} AS score")
-        leaves = scored.groupBy("leaf").agg(*sums).collect()
-        for leaf, count, gradient, curvature, _ in leaves:
-            counts[tree, leaf] = count
-            values[tree, leaf] = learning_rate * gradient / curvature if curvature else 0.0
-        losses.append(sum(leaf[-1] for leaf in leaves) / counts[tree].sum() if leaves else None)
-        terms.append(f"array({', '.join(f'{value!r}d' for value in values[tree].tolist())})[leaf{tree}]")
-    scored = routed.selectExpr("label", f"{' + '.join(terms)} AS score")
-    losses.append(scored.agg(F.avg(log_loss(score, label))).collect()[0][0])
-
-    nodes, report = [], []
-    for node in model.nodes():
-        tree = model.tree_numbers.index(node.tree_no)
-        value, count = values[tree, node.node_no].item(), counts[tree, node.node_no].item()
-        nodes.append(node._replace(leaf_value=value))
-        if node.slot == LEAF:
-            report.append(RefittedLeaf(*node[:2], count, node.leaf_value, value, losses[tree + 1]))
-    return Ensemble(version, nodes), report
+        counts[tree], gradient, curvature = summed_array(routes, partial(_leaf_sums, values[:tree]), (3, NODE_NUMBERS))
+        np.divide(learning_rate * gradient, curvature, out=values[tree], where=curvature > 0)
+
+    places = {node: (model.tree_numbers.index(node.tree_no), node.node_no) for node in model.nodes()}
+    refitted = Ensemble(version, (node._replace(leaf_value=values[place]) for node, place in places.items()))
+    losses = {row.round_no - 1: row.log_loss for row in loss_by_round(rows, [refitted]).collect()}
+    return refitted, [
+        RefittedLeaf(*node[:2], int(counts[place]), node.leaf_value, float(values[place]), losses.get(place[0]))
+        for node, place in places.items()
+        if node.slot == LEAF
+    ]
+
+
+def _pack(model: Ensemble, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch: its labels, and the leaves it reaches tree after tree."""
+    for batch in filter(len, batches):
+        labels, leaves = batch["label"].to_numpy().astype(np.int8), model.leaves(features_of(batch)).T
+        yield pa.record_batch({"labels": [labels.tobytes()], "leaves": [leaves.tobytes()]})
+
+
+def _leaf_sums(earlier_values: np.ndarray, packed: pa.RecordBatch) -> np.ndarray:
+    """Rows, gradient and curvature per leaf of the tree that follows the trees already refitted."""
+    sums = np.zeros((3, NODE_NUMBERS))
+    for block in packed.to_pylist():
+        labels = np.frombuffer(block["labels"], np.int8)
+        leaves = np.frombuffer(block["leaves"], np.int8).reshape(-1, len(labels))
+        scores = sum(map(np.take, earlier_values, leaves), np.zeros(len(labels)))
+        prob_up = 1 / (1 + np.exp(-scores))
+        weights = None, labels - prob_up, prob_up * (1 - prob_up)
+        sums += [np.bincount(leaves[len(earlier_values)], weight, NODE_NUMBERS) for weight in weights]
+    return sums

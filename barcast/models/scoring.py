@@ -6,7 +6,7 @@ compiler, so it is applied to Arrow batches instead. Only the features cross ove
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from barcast.functions.numeric import sigmoid
 from barcast.models.ensemble import Ensemble
+from barcast.operators.batches import as_matrix
 from barcast.schemas import FEATURES
 
 
-def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Feature columns as a (row, slot) array with NaN for null."""
-    return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
+def features_of(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The feature columns of Arrow rows as the (row, slot) array that a model takes."""
+    return as_matrix(rows[name] for name in FEATURES)
 
 
 def raw_score(model: Ensemble, **replaced: Column) -> Column:
@@ -46,17 +47,6 @@ def chosen_score(models: Sequence[Ensemble], choice: Column | str) -> Column:
     return score(choice, *FEATURES)
 
 
-def reached_leaves(model: Ensemble) -> Column:
-    """For each row, the array of the leaf numbers it reaches, in boosting order."""
-
-    @F.arrow_udf("array<tinyint>")
-    def leaves(*features: pa.Array) -> pa.Array:
-        reached = model.leaves(as_matrix(features))
-        return pa.FixedSizeListArray.from_arrays(reached.ravel(), len(model)).cast(pa.list_(pa.int8()))
-
-    return leaves(*FEATURES)
-
-
 def with_scores(rows: DataFrame, model: Ensemble) -> DataFrame:
     """Add ``raw_score`` and ``prob_up``."""
     return rows.withColumn("raw_score", raw_score(model)).withColumn("prob_up", sigmoid(F.col("raw_score")))
@@ -66,19 +56,3 @@ def scores_by_model(rows: DataFrame, models: Sequence[Ensemble], *keep: Column |
     """One row per input row and model, from a single scan: ``keep``, ``model_version``, ``raw_score``."""
     entries = F.array(*(F.struct(F.lit(model.version), raw_score(model).alias("score")) for model in models))
     return rows.select(*keep, F.inline(entries.cast("array<struct<model_version:string,raw_score:double>>")))
-
-
-def sum_over_batches(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Add up, by ``position``, the vector that ``measure`` gives for each batch's features and labels."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            *features, labels = batch.columns
-            vector = measure(as_matrix(features), labels.to_numpy()).astype(np.float64)
-            total = vector if total is None else total + vector
-        if total is not None:
-            yield pa.record_batch({"position": np.arange(len(total)), "total": total})
-
-    partial = rows.selectExpr(*FEATURES, "label").mapInArrow(partial_sums, "position long, total double")
-    return partial.groupBy("position").agg(F.sum("total").alias("total"))

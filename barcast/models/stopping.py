@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.models.ensemble import Ensemble
-from barcast.models.scoring import sum_over_batches
+from barcast.models.scoring import features_of
+from barcast.operators.batches import sum_over_batches
+from barcast.schemas import FEATURES
 from barcast.sources.literals import small_table
 
 PATIENCE = 30
@@ -24,7 +27,8 @@ def log_losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def loss_by_round(rows: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
     """Each model's mean log loss after each of its trees, from one pass over the labelled rows."""
 
-    def losses(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def losses(batch: pa.RecordBatch) -> np.ndarray:
+        features, labels = features_of(batch), batch["label"].to_numpy()
         staged = (model.tree_scores(features).cumsum(axis=1) for model in models)
         return np.concatenate([[], *(log_losses(scores, labels[:, None]).sum(axis=0) for scores in staged)])
 
@@ -35,7 +39,7 @@ def loss_by_round(rows: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
         "position long, model_version string, round_no long",
     )
     mean = F.col("total") / rows.selectExpr("count(*)").scalar()
-    totals = sum_over_batches(rows, losses).join(names, "position")
+    totals = sum_over_batches(rows.selectExpr(*FEATURES, "label"), losses).join(names, "position")
     return totals.select("model_version", "round_no", mean.alias("log_loss"))
 
 

@@ -54,6 +54,12 @@ class Boosting:
             raise ValueError(f"a model holds 1 to {MAX_TREES} trees of depth {MAX_DEPTH} at most")
 
 
+FULL_SIZE = Boosting()
+
+# Studies compare many models of one fixed size rather than stopping each one early.
+STUDY_SIZE = Boosting(trees=20)
+
+
 @dataclass(frozen=True)
 class StoppedFit:
     """A classifier cut back to its best round, with the held-out loss of each round until the stop."""

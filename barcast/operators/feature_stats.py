@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,26 +87,6 @@ def quantile_edges(rows: DataFrame, bins: int = 255, accuracy: int = 4000) -> Da
     return edges.selectExpr("feature", "pos + 1 AS edge_no", "value_count", "col AS edge")
 
 
-def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for every two of the columns, over the rows that have both."""
-    pairs = list(combinations(columns, 2))
-    points = ", ".join(f"struct({no} AS pair, {a} AS a, {b} AS b)" for no, (a, b) in enumerate(pairs))
-    complete = rows.selectExpr(f"inline(array({points}))").where("a IS NOT NULL AND b IS NOT NULL")
-    # Spark's own corr() raises on a constant column in ANSI mode.
-    measured = complete.groupBy("pair").agg(
-        F.expr("count(*) AS pair_rows"),
-        F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS ratio"),
-    )
-    listed = ", ".join(f"({no}, '{a}', '{b}')" for no, (a, b) in enumerate(pairs))
-    names = rows.sparkSession.sql(f"SELECT * FROM VALUES {listed} AS pairs(pair, name_a, name_b)")
-    return names.join(measured, "pair", "left").selectExpr(
-        "name_a",
-        "name_b",
-        "zeroifnull(pair_rows) AS pair_rows",
-        "if(abs(ratio) > 1, signum(ratio), ratio) AS correlation",
-    )
-
-
 def feature_agreement(serving: DataFrame, training: DataFrame) -> DataFrame:
     """Per feature, how two tables with one feature row per asset compare."""
     pairs = ", ".join(f"struct(serving.{name} AS served, training.{name} AS trained)" for name in FEATURES)

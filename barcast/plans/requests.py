@@ -13,7 +13,7 @@ from barcast.operators.requests import REJECTED_REQUESTS, rejected_requests, run
 from barcast.schemas import DATE, INSIGHT_KEY, LONG, REQUEST_VERSION, Table, struct
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder
-from barcast.sources.serving import ServingDatabase
+from barcast.sources.serving import ServingDatabase, deliver
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ def deliver_requests(requests: DataFrame, database: ServingDatabase, tables: Fol
     """
     receipts, invalid = concurrently(
         tables.spark,
-        [lambda: database.deliver(winning_requests(requests)), lambda: quarantine_requests(requests, tables)],
+        [lambda: deliver(database, winning_requests(requests)), lambda: quarantine_requests(requests, tables)],
     )
     attempts = receipts.unionByName(invalid.selectExpr("asset_id", "reason AS error"), allowMissingColumns=True)
     totals = (

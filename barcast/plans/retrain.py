@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from barcast.models.training import Boosting
+from barcast.models.training import FULL_SIZE, Boosting
 from barcast.plans.dataset import build_dataset
 from barcast.plans.publish import PublishReport, publish
 from barcast.plans.train import train
@@ -19,7 +19,7 @@ def retrain(
     tables: Folder,
     version: str,
     as_of: date,
-    settings: Boosting = Boosting(),
+    settings: Boosting = FULL_SIZE,
     start_at: str = "build",
 ) -> PublishReport:
     """Run the stages from ``start_at`` on; a stage that fails stops the later ones.

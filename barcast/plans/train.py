@@ -13,7 +13,7 @@ from barcast.errors import TrainingError
 from barcast.models.experiments import evaluate
 from barcast.models.stopping import PATIENCE
 from barcast.models.store import save_models
-from barcast.models.training import Boosting, fit_until_no_gain
+from barcast.models.training import FULL_SIZE, Boosting, fit_until_no_gain
 from barcast.operators.dataset import TEST_FRACTION, held_out, model_matrix, train_side, with_side
 from barcast.schemas import DATASET
 from barcast.sources.locations import Folder, Source
@@ -39,7 +39,7 @@ def train(
     dataset: Source,
     models: Folder,
     version: str,
-    settings: Boosting = Boosting(),
+    settings: Boosting = FULL_SIZE,
     patience: int = PATIENCE,
     test_fraction: float = TEST_FRACTION,
 ) -> TrainingReport:

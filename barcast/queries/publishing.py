@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.concurrency import concurrently
 from barcast.errors import PublishError
+from barcast.models.training import FULL_SIZE, Boosting
 from barcast.operators.bars import distinct_bars
 from barcast.operators.published import coverage_by_date, hit_rates, insight_cards, with_factor_rows
 from barcast.plans.publish import backfill, publish
@@ -61,11 +62,13 @@ def resume_publish(
     return store_inventory(store, source)
 
 
-def retrain_and_publish(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def retrain_and_publish(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Boosting = FULL_SIZE
+) -> DataFrame:
     """Build the dataset, train and save a model, publish with it, and return each asset's written insight."""
     source = open_source(spark, data_dir)
     store = copied_store(source)
-    published = retrain(source, store.folder, RETRAINED_MODEL, as_of).published
+    published = retrain(source, store.folder, RETRAINED_MODEL, as_of, settings).published
     insights = _as_written(store, published, "prob_up", "factors.factor_name AS factor_names")
     return with_factor_rows(insights, store.factors.read()).select(
         *INSIGHT_KEY, "action", "model_version", "factor_rows", "prob_up", "confidence", "title", "factor_names"

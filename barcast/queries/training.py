@@ -12,7 +12,7 @@ from barcast.models.calibration import calibrate
 from barcast.models.refit import refit_leaves
 from barcast.models.scoring import scores_by_model, with_scores
 from barcast.models.store import load_model, load_models, save_models, save_settings
-from barcast.models.training import Boosting, fit_until_no_gain
+from barcast.models.training import FULL_SIZE, STUDY_SIZE, Boosting, fit_until_no_gain
 from barcast.operators.dataset import held_out, train_side
 from barcast.operators.metrics import predicted_label
 from barcast.plans.dataset import build_dataset
@@ -23,64 +23,64 @@ from barcast.sources.literals import small_table
 from barcast.sources.locations import open_source
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, data_dir: str, settings: Boosting = FULL_SIZE) -> DataFrame:
     """Store the dataset, train and save the direction classifier, and return its held-out metrics."""
     output = output_folder(spark, "training")
     build_dataset(open_source(spark, data_dir), output)
     return small_table(
         spark,
-        [astuple(train(output, output, RETRAINED_MODEL))],
+        [astuple(train(output, output, RETRAINED_MODEL, settings))],
         "split_date date, train_rows long, test_rows long, trees long, "
         "accuracy double, auc double, naive_accuracy double, lift double",
     )
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_predictions(spark: SparkSession, data_dir: str, settings: Boosting = FULL_SIZE) -> DataFrame:
     """Train the classifier and return its probability for every held-out row, so its metrics can be audited."""
     matrix = read_matrix(open_source(spark, data_dir))
-    fit = fit_until_no_gain(train_side(matrix), held_out(matrix), Boosting(), RETRAINED_MODEL)
+    fit = fit_until_no_gain(train_side(matrix), held_out(matrix), settings, RETRAINED_MODEL)
     predicted = predicted_label(F.col("prob_up")).alias("predicted")
     return with_scores(held_out(matrix), fit.model).select(*BAR_KEY, "label", "prob_up", predicted)
 
 
-def export_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_trained_model(spark: SparkSession, data_dir: str, settings: Boosting = FULL_SIZE) -> DataFrame:
     """Train the classifier, save it, check that the reloaded copy scores alike, and return its nodes."""
     matrix, output = read_matrix(open_source(spark, data_dir)), output_folder(spark, "models")
-    fit = fit_until_no_gain(train_side(matrix), held_out(matrix), Boosting(), RETRAINED_MODEL)
+    fit = fit_until_no_gain(train_side(matrix), held_out(matrix), settings, RETRAINED_MODEL)
     save_models(output, fit.model)
     fit.verify(load_model(output, RETRAINED_MODEL), held_out(matrix))
     return output.read(MODEL_NODES)
 
 
-def walk_forward_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_predictions(spark: SparkSession, data_dir: str, settings: Boosting = STUDY_SIZE) -> DataFrame:
     """Back-test by retraining on an expanding past and predicting each following block of dates."""
-    return experiments.walk_forward(read_matrix(open_source(spark, data_dir)))
+    return experiments.walk_forward(read_matrix(open_source(spark, data_dir)), settings)
 
 
-def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_classifier(spark: SparkSession, data_dir: str, settings: Boosting = STUDY_SIZE) -> DataFrame:
     """Choose depth and learning rate on a validation period, save that model, and return all trials."""
     output = output_folder(spark, "models")
-    model, settings, trials = experiments.tune(read_matrix(open_source(spark, data_dir)), "tuned")
-    save_settings(output, model.version, settings)
+    model, chosen, trials = experiments.tune(read_matrix(open_source(spark, data_dir)), "tuned", settings)
+    save_settings(output, model.version, chosen)
     save_models(output, model)
     return trials
 
 
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, settings: Boosting = STUDY_SIZE) -> DataFrame:
     """What the market, sector and volume features add, measured by training without them."""
-    return experiments.ablate(read_matrix(open_source(spark, data_dir)))
+    return experiments.ablate(read_matrix(open_source(spark, data_dir)), settings)
 
 
-def sector_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_models(spark: SparkSession, data_dir: str, settings: Boosting = STUDY_SIZE) -> DataFrame:
     """Train and save a classifier per large sector and a pooled one; return the held-out predictions."""
-    models, predictions = experiments.fit_by_sector(read_matrix(open_source(spark, data_dir), "sector"))
+    models, predictions = experiments.fit_by_sector(read_matrix(open_source(spark, data_dir), "sector"), settings)
     save_models(output_folder(spark, "models"), *models)
     return predictions
 
 
-def next_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_return_regression(spark: SparkSession, data_dir: str, settings: Boosting = STUDY_SIZE) -> DataFrame:
     """Learn the size of the next day's return and predict it for the held-out rows."""
-    return experiments.regress_next_return(read_matrix(open_source(spark, data_dir), "target_next_return"))
+    return experiments.regress_next_return(read_matrix(open_source(spark, data_dir), "target_next_return"), settings)
 
 
 def refit_leaf_values(spark: SparkSession, data_dir: str, version: str = PREVIOUS_MODEL) -> DataFrame:

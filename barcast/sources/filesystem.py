@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -37,8 +40,24 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def create_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
+    files, location = _create_folder(spark, path)
+    files.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder that is removed again when the block ends."""
+    files, location = _create_folder(spark, path)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
+
+
+def _create_folder(spark: SparkSession, path: str):
+    """Refusing a path that exists makes sure that only folders created here are ever removed."""
     files, location = _locate(spark, path)
     if files.exists(location):
         raise FileExistsError(path)
     files.mkdirs(location)
-    files.deleteOnExit(location)
+    return files, location

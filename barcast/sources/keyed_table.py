@@ -14,14 +14,16 @@ may have any number of readers but only one writer at a time.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barcast.schemas import FLAG, LONG, Table, struct
+from barcast.schemas import FLAG, LONG, Table
 from barcast.sources import filesystem
+from barcast.sources.conform import conform
 
 FULL, CHANGES = "full", "changes"
 COMPACT_AFTER = 32
@@ -35,7 +37,8 @@ class KeyedTable:
         self.path = path
         self.table = table
         self.compact_after = compact_after
-        self._schema = StructType([*table.schema, *table.version])
+        self._full = replace(table, schema=StructType([*table.schema, *table.version]))
+        self._changes = self._full.extended(table.name, _commit=LONG, _deleted=FLAG)
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -43,11 +46,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows with their version columns; none if nothing was written yet."""
         live = _live(self._commits())
-        base = self._scan([name for name in live if FULL in name], self._schema)
+        base = self._scan([name for name in live if FULL in name], self._full.schema)
         later = [name for name in live if CHANGES in name]
         if not later:
             return base
-        changes = self._scan(later, StructType([*self._schema, *struct(_commit=LONG, _deleted=FLAG)]))
+        changes = self._scan(later, self._changes.schema)
         if self.table.version.fields:
             return self._greatest_versions(base, changes)
         return self._last_writes(base, changes, overlapping=len(later) > 1)
@@ -57,7 +60,7 @@ class KeyedTable:
         absent = [column for column in self.table.version if column.name not in rows.columns]
         if absent:
             rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
-        self._commit(rows.selectExpr(*self._schema.names), _next_number(self._commits()), FULL)
+        self._commit(conform(rows, self._full), _next_number(self._commits()), FULL)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents; do nothing if it already has some."""
@@ -74,12 +77,12 @@ class KeyedTable:
             raise ValueError(f"table {self.table.name} is versioned and cannot delete rows")
         commits = self._commits()
         number = _next_number(commits)
-        flagged = rows.withColumn("_deleted", F.lit(False) if delete_when is None else delete_when)
-        bookkeeping = (f"{number}L AS _commit", "_deleted IS TRUE AS _deleted")
-        written = self._commit(flagged.selectExpr(*self._schema.names, *bookkeeping), number, CHANGES)
+        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+        flagged = rows.withColumns({"_commit": F.expr(f"{number}L"), "_deleted": deleted})
+        written = self._commit(conform(flagged, self._changes), number, CHANGES)
         if sum(CHANGES in name for name in _live(commits)) + 1 >= self.compact_after:
             self.compact()
-        return self._scan([written], self._schema)
+        return self._scan([written], self._full.schema)
 
     def compact(self) -> str:
         """Fold pending changes in and return a folder that any Parquet reader can take as the table."""
@@ -100,11 +103,11 @@ class KeyedTable:
         if overlapping:
             newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("_commit"))
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return untouched.unionByName(changes.where("NOT _deleted").selectExpr(*self._schema.names))
+        return untouched.unionByName(changes.where("NOT _deleted").selectExpr(*self._full.columns))
 
     def _greatest_versions(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         # Shuffling by the leading key column alone lets per-asset windows downstream reuse the shuffle.
-        rows = base.unionByName(changes.selectExpr(*self._schema.names)).repartition(self.table.key[0])
+        rows = base.unionByName(changes.selectExpr(*self._full.columns)).repartition(self.table.key[0])
         newest_first = Window.partitionBy(*self.table.key).orderBy(*map(F.desc, self.table.version.names))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 

@@ -56,10 +56,11 @@ class Database:
         applied to the result are sent to the database.
         """
         reader = self._reader().option("dbtable", table.name)
-        column = next((column.name for column in table.schema if column.dataType == LONG), None)
+        ids = [column.name for column in table.schema if column.dataType == LONG]
+        column = next((name for name in reader.load().columns if name.lower() in ids), None)
         if column is not None:
-            bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table.name}"
-            lowest, highest = self._reader().option("query", bounds).load().first()
+            bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table.name}'
+            lowest, highest = self._reader().option("query", bounds).load().collect()[0]
             if lowest is not None:
                 reader = reader.options(
                     partitionColumn=column,

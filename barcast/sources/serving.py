@@ -11,11 +11,13 @@ from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.errors import PublishError
 from barcast.schemas import FACTOR, INSIGHT_FACTORS, INSIGHT_KEY, PREDICTIVE, Table
@@ -25,7 +27,9 @@ from barcast.sources.workspace import materialize
 UPSERT_PROCEDURE = "upsert_predictive_insight"
 UPSERT_ARGUMENTS = ("asset_id", "event_date", "title", "summary", "confidence", "model_version")
 
-INSIGHTS_PER_COMMIT = 500
+INSIGHTS_PER_COMMIT = 2000
+SQLITE_LOCK_SECONDS = 600
+SQLITE_CACHE_KIB = 131_072
 
 RECEIPT = pa.schema(
     {"asset_id": pa.int64(), "insight_id": pa.string(), "factor_rows": pa.int64(), "error": pa.string()}
@@ -65,46 +69,6 @@ class ServingDatabase:
     placeholder: str
     connections: int = 8
 
-    def deliver(self, drafts: DataFrame) -> DataFrame:
-        """Publish drafts, one per asset and date, and return a receipt for each.
-
-        An insight and its factors succeed or fail together, and a failure costs no other insight. A
-        task that is run again repeats upserts that change nothing.
-        """
-        outgoing = drafts.selectExpr(*UPSERT_ARGUMENTS, "array_compact(factors) AS factors")
-        receipts = _dates_as_text(outgoing).repartition(self.connections, *INSIGHT_KEY).mapInArrow(
-            self._deliver_partition, "asset_id long, insight_id string, factor_rows long, error string"
-        )
-        return materialize(receipts, "receipts")
-
-    def _deliver_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(self.connect()) as connection:
-            cursor = connection.cursor()
-            for batch in batches:
-                for start in range(0, len(batch), INSIGHTS_PER_COMMIT):
-                    drafts = batch.slice(start, INSIGHTS_PER_COMMIT).to_pylist()
-                    cursor.execute("BEGIN")
-                    receipts = [self._deliver_one(cursor, draft, connection.DatabaseError) for draft in drafts]
-                    cursor.execute("COMMIT")
-                    yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
-
-    def _deliver_one(self, cursor: Any, draft: dict, refusal: type[Exception]) -> dict:
-        receipt = {"asset_id": draft["asset_id"]}
-        cursor.execute("SAVEPOINT insight")
-        try:
-            cursor.execute(self.upsert, [draft[name] for name in UPSERT_ARGUMENTS])
-            [(insight_id,)] = cursor.fetchall()
-            factors = [(insight_id, *(factor[name] for name in FACTOR.names)) for factor in draft["factors"] or ()]
-            cursor.execute(f"DELETE FROM insight_factors WHERE insight_id = {self.placeholder}", [insight_id])
-            cursor.executemany(insert_statement(INSIGHT_FACTORS, self.placeholder), factors)
-            receipt.update(insight_id=str(insight_id), factor_rows=len(factors))
-        except refusal as error:
-            # If the connection itself is gone this fails too, and Spark retries the task.
-            cursor.execute("ROLLBACK TO SAVEPOINT insight")
-            receipt.update(error=f"{type(error).__name__}: {error}")
-        cursor.execute("RELEASE SAVEPOINT insight")
-        return receipt
-
 
 def postgres(connection_string: str, connections: int = 8) -> ServingDatabase:
     """A PostgreSQL database that has the upsert procedure. Executors need the psycopg package."""
@@ -121,12 +85,38 @@ def sqlite(path: str, connections: int = 4) -> ServingDatabase:
 
     SQLite has no procedures, so the procedure's one statement is sent in its place.
     """
-    connect = partial(sqlite3.connect, path, timeout=600, isolation_level=None)
+
+    def connect() -> sqlite3.Connection:
+        connection = sqlite3.connect(path, timeout=SQLITE_LOCK_SECONDS, isolation_level=None)
+        connection.execute(f"PRAGMA cache_size = -{SQLITE_CACHE_KIB}")
+        return connection
+
     with closing(connect()) as connection:
         connection.executescript(SQLITE_TABLES)
     return ServingDatabase(connect, SQLITE_UPSERT, "?", connections)
 
 
+def deliver(database: ServingDatabase, drafts: DataFrame) -> DataFrame:
+    """Publish drafts, one per asset and date, and return a receipt for each.
+
+    An insight and its factors succeed or fail together, and a failure costs no other insight. A task
+    that is run again repeats upserts that change nothing.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(database.connect()) as connection:
+            cursor = connection.cursor()
+            for chunk in batched((draft for batch in batches for draft in batch.to_pylist()), INSIGHTS_PER_COMMIT):
+                cursor.execute("BEGIN")
+                receipts = [_deliver_one(database, cursor, draft, connection.DatabaseError) for draft in chunk]
+                cursor.execute("COMMIT")
+                yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
+
+    outgoing = _dates_as_text(drafts.selectExpr(*UPSERT_ARGUMENTS, "array_compact(factors) AS factors"))
+    receipts = outgoing.repartition(database.connections, *INSIGHT_KEY).mapInArrow(send, from_arrow_schema(RECEIPT))
+    return materialize(receipts, "receipts")
+
+
 def bulk_load(database: ServingDatabase, table: Table, rows: DataFrame) -> None:
     """Fill an empty table of a new serving database from the executors.
 
@@ -146,17 +136,36 @@ def bulk_load(database: ServingDatabase, table: Table, rows: DataFrame) -> None:
                 if is_first_attempt:
                     records = zip(*(column.to_pylist() for column in batch.columns), strict=True)
                     copies = (values for *values, count in records for _ in range(count))
-                    cursor.executemany(insert_statement(table, mark), copies)
+                    cursor.executemany(_insert_statement(table, mark), copies)
             cursor.execute("COMMIT")
         yield from ()
 
     with closing(database.connect()) as connection:
         connection.cursor().execute("CREATE TABLE IF NOT EXISTS loaded_pieces (piece TEXT PRIMARY KEY)")
     counted = _dates_as_text(rows).groupBy(*table.columns).count()
-    counted.repartition(database.connections, *table.columns).mapInArrow(load, "unused int").collect()
+    pieces = counted.repartition(database.connections, *table.columns).sortWithinPartitions(*table.key)
+    pieces.mapInArrow(load, "unused int").collect()
 
 
-def insert_statement(table: Table, placeholder: str) -> str:
+def _deliver_one(database: ServingDatabase, cursor: Any, draft: dict, refusal: type[Exception]) -> dict:
+    receipt = {"asset_id": draft["asset_id"]}
+    cursor.execute("SAVEPOINT insight")
+    try:
+        cursor.execute(database.upsert, [draft[name] for name in UPSERT_ARGUMENTS])
+        [(insight_id,)] = cursor.fetchall()
+        factors = [(insight_id, *(factor[name] for name in FACTOR.names)) for factor in draft["factors"] or ()]
+        cursor.execute(f"DELETE FROM insight_factors WHERE insight_id = {database.placeholder}", [insight_id])
+        cursor.executemany(_insert_statement(INSIGHT_FACTORS, database.placeholder), factors)
+        receipt.update(insight_id=str(insight_id), factor_rows=len(factors))
+    except refusal as error:
+        # If the connection itself is gone this fails too, and Spark retries the task.
+        cursor.execute("ROLLBACK TO SAVEPOINT insight")
+        receipt.update(error=f"{type(error).__name__}: {error}")
+    cursor.execute("RELEASE SAVEPOINT insight")
+    return receipt
+
+
+def _insert_statement(table: Table, placeholder: str) -> str:
     marks = ", ".join([placeholder] * len(table.columns))
     return f"INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES ({marks})"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from barcast.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without the setting."""
@@ -40,14 +43,27 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def transient_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder that is removed when the application ends."""
+    """An unused folder that lasts until the application ends, or the enclosing ``scratch_scope`` does."""
+    if scope := _scope.get():
+        return f"{scope}/{label}-{uuid4().hex}"
     folder = fresh_folder(spark, label)
     filesystem.create_transient_folder(spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, as a long-running application must."""
+    with filesystem.temporary_folder(spark, fresh_folder(spark, "scratch")) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a Parquet table that lasts until the application ends.
+    """Compute rows once into a transient Parquet table.
 
     Unlike a cache, the table survives the loss of executors, lets each reader skip the columns it
     does not need, and tells the optimizer its true size.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast.sources.locations import Folder
+from barcast.sources.workspace import scratch_scope
 
 
 class StreamJob(ABC):
@@ -24,7 +25,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as '1 minute', or without one end when all is done."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch))
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.tables.path}/_checkpoints/{self.name}").start()
 
@@ -32,6 +33,10 @@ class StreamJob(ABC):
         """Start the job and wait for it."""
         self.start(stream, every).awaitTermination()
 
+    def _process(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(self.tables.spark):
+            self.apply(batch)
+
 
 def of_assets_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of the assets that a batch names."""

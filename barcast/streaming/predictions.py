@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +109,7 @@ class PredictionStream(StreamJob):
         return rows.where(F.col("trading_date") >= F.date_sub(F.lit(self._today()), self.lookback_days))
 
     def _today(self) -> date:
-        return self.as_of or datetime.now(timezone.utc).date()
+        return self.as_of or datetime.now(UTC).date()
 
 
 class RequestStream(StreamJob):

@@ -2,23 +2,15 @@
 
 import math
 import os
-from datetime import datetime, timezone
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barcast import schemas
-
-SOURCE_TABLES = (
-    schemas.ASSETS,
-    schemas.ASSET_PRICES,
-    schemas.PRICE_FEED,
-    schemas.INSIGHTS,
-    schemas.INSIGHT_FACTORS,
-    schemas.INSIGHT_REQUESTS,
-    schemas.MODEL_NODES,
-)
+from tests.building import SOURCE_TABLES
 
 
 def run_sql(sql, folder):
@@ -46,7 +38,7 @@ def _sorted(table, names):
 
 def _sort_key(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc).isoformat()
+        return value.astimezone(UTC).isoformat()
     return f"{value:.6g}" if isinstance(value, float) else repr(value)
 
 
@@ -59,3 +51,11 @@ def _alike(got, wanted, tolerance):
     if isinstance(got, dict) and isinstance(wanted, dict):
         return list(got) == list(wanted) and _alike(list(got.values()), list(wanted.values()), tolerance)
     return type(got) is type(wanted) and got == wanted
+
+
+def final_plan(rows):
+    """The physical plan as it was run, after adaptive execution has had its say."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

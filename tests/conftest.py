@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from barcast.sources.locations import Folder
+from tests import awkward_tables, building
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +43,18 @@ def medium(spark, data_root):
     return Folder(spark, str(data_root / "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, small, tmp_path_factory):
+    """The small tables with every kind of odd row added."""
+    return awkward_tables.write(small, Folder(spark, str(tmp_path_factory.mktemp("awkward"))))
+
+
+@pytest.fixture
+def make_source(spark, tmp_path_factory):
+    """Write the given rows, by table name, to a new folder; the other tables are empty."""
+    return lambda **tables: building.write_source(Folder(spark, str(tmp_path_factory.mktemp("source"))), **tables)
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))
