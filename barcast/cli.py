@@ -67,7 +67,7 @@ class Run:
         self.models = Folder(spark, getattr(options, "models", None) or options.tables)
         self.as_of = getattr(options, "as_of", None) or datetime.now(UTC).date()
         if "source" in options:
-            secrets = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
+            secrets = {option: os.environ[name] for option, name in JDBC_VARIABLES.items() if name in os.environ}
             self.source = open_source(spark, options.source, secrets)
         if "feed" in options:
             self.feed = file_stream(spark, options.feed, PRICE_FEED, options.files_per_batch)
@@ -129,7 +129,8 @@ def _backfill(run: Run) -> None:
 @job("retrain", "--source", "--model", "--as-of", "--trees", "--start-at")
 def _retrain(run: Run) -> None:
     """Build the dataset, train a model and publish with it."""
-    retrain(run.source, run.tables, run.options.model, run.as_of, Boosting(trees=run.options.trees), run.options.start_at)
+    options = run.options
+    retrain(run.source, run.tables, options.model, run.as_of, Boosting(trees=options.trees), options.start_at)
 
 
 @job("parse-feed", "--source")

@@ -16,6 +16,11 @@ def change(new: Column | str, old: Column | str) -> Column:
     return F.try_divide(new, old) - 1
 
 
+def clipped(value: Column | str, limit: float) -> Column:
+    """A value held within ``limit`` of zero; null stays null."""
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability that belongs to a log-odds score."""
     return 1 / (1 + F.exp(-log_odds))

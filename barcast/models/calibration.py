@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,7 +23,7 @@ CLASSES_OVERLAP = """
 """
 
 
-def calibrate(scored: DataFrame) -> DataFrame:
+def calibrate(scored: DataFrame, versions: Sequence[str]) -> DataFrame:
     """Per model, fit ``slope`` and ``intercept`` on the train side and measure both losses on the other.
 
     ``scored`` has model_version, side, label and raw_score. Where no best correction exists, it and
@@ -31,30 +32,24 @@ def calibrate(scored: DataFrame) -> DataFrame:
     spark = scored.sparkSession
     counts = scored.groupBy("model_version", "side", "label", "raw_score").agg(F.count("*").alias("rows"))
     counts = materialize(counts, "score-counts")
-    train = train_side(counts)
-    summaries = train.groupBy("model_version").agg(F.sum("rows"), F.expr(CLASSES_OVERLAP)).collect()
-
-    def fit(version: str, rows: int, solvable: bool | None) -> tuple:
-        if not solvable:
-            return version, rows, None, None
-        own = train.where(F.col("model_version") == version)
-        examples = own.withColumn("features", array_to_vector(F.array("raw_score")))
-        line = LogisticRegression(weightCol="rows", tol=1e-12, maxIter=200).fit(examples)
-        return version, rows, float(line.coefficients[0]), line.intercept
-
-    lines = small_table(
+    return small_table(
         spark,
-        concurrently(spark, (partial(fit, *summary) for summary in summaries)),
-        "model_version string, train_rows long, slope double, intercept double",
-    )
-    score, label, rows = F.col("raw_score"), F.col("label"), F.col("rows")
-    corrected = F.col("slope") * score + F.col("intercept")
-    return (
-        held_out(counts)
-        .join(lines, "model_version", "left")
-        .groupBy("model_version", F.expr("zeroifnull(train_rows) AS train_rows"), "slope", "intercept")
-        .agg(
-            (F.sum(rows * log_loss(score, label)) / F.sum(rows)).alias("test_loss_before"),
-            (F.sum(rows * log_loss(corrected, label)) / F.sum(rows)).alias("test_loss_after"),
-        )
+        concurrently(spark, (partial(_calibrate_one, counts, version) for version in versions)),
+        "model_version string, train_rows long, slope double, intercept double, "
+        "test_loss_before double, test_loss_after double",
     )
+
+
+def _calibrate_one(counts: DataFrame, version: str) -> tuple:
+    own = counts.where(F.col("model_version") == version)
+    train_rows, solvable = train_side(own).selectExpr("zeroifnull(sum(rows))", CLASSES_OVERLAP).collect()[0]
+    slope = intercept = None
+    if solvable:
+        examples = train_side(own).withColumn("features", array_to_vector(F.array("raw_score")))
+        line = LogisticRegression(weightCol="rows", tol=1e-12, maxIter=200).fit(examples)
+        slope, intercept = float(line.coefficients[0]), line.intercept
+
+    before = F.col("raw_score")
+    after = before * slope + intercept
+    losses = (F.sum(F.col("rows") * log_loss(score, F.col("label"))) / F.sum("rows") for score in (before, after))
+    return version, train_rows, slope, intercept, *held_out(own).agg(*losses).collect()[0]

@@ -13,20 +13,16 @@ from pyspark.sql import functions as F
 
 from barcast.concurrency import concurrently
 from barcast.errors import TrainingError
-from barcast.functions.numeric import log_loss, sigmoid
+from barcast.functions.numeric import clipped, log_loss, sigmoid
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import chosen_score, raw_score, scores_by_model
 from barcast.models.training import Boosting, fit_classifier, fit_regressor
-from barcast.operators.dataset import held_out, trading_dates, train_side, with_side
+from barcast.operators.dataset import RETURN_LIMIT, held_out, trading_dates, train_side, with_side
 from barcast.operators.metrics import classification_metrics
-from barcast.schemas import BAR_KEY, BENCHMARKS, FEATURES, REQUIRED_FEATURES
+from barcast.schemas import BAR_KEY, FEATURES, OWN_FEATURES, REQUIRED_FEATURES
 from barcast.sources.literals import small_table
 
-FEATURE_SETS = {
-    "all": FEATURES,
-    "single_asset": tuple(name for name in FEATURES if name not in BENCHMARKS),
-    "no_volume": REQUIRED_FEATURES,
-}
+FEATURE_SETS = {"all": FEATURES, "single_asset": OWN_FEATURES, "no_volume": REQUIRED_FEATURES}
 
 
 def walk_forward(matrix: DataFrame, settings: Boosting, blocks: int = 5, first_fold: int = 2) -> DataFrame:
@@ -128,10 +124,9 @@ def fit_by_sector(
     return models, predictions
 
 
-def regress_next_return(matrix: DataFrame, settings: Boosting, limit: float = 0.1) -> DataFrame:
+def regress_next_return(matrix: DataFrame, settings: Boosting, limit: float = RETURN_LIMIT) -> DataFrame:
     """Predict the test side's ``target_next_return``, clipped to ``limit`` so that splits do not dominate."""
-    clipped = F.greatest(F.lit(-limit), F.least(F.lit(limit), "target_next_return"))
-    rows = matrix.withColumn("clipped_return", clipped)
+    rows = matrix.withColumn("clipped_return", clipped("target_next_return", limit))
     model = fit_regressor(train_side(rows), "clipped_return", settings, "next_return")
     return held_out(rows).select(*BAR_KEY, "clipped_return", raw_score(model).alias("predicted_return"))
 

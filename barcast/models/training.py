@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, isqrt
 from sys import float_info
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -98,11 +98,12 @@ def fit_until_no_gain(
 ) -> StoppedFit:
     """Fit a classifier until ``patience`` rounds bring no lower loss on ``holdout``; keep the best round.
 
-    MLlib can neither wait for a loss to recover nor continue a fit. A short fit is therefore tried
-    first, and a longer one, which begins with the same trees, only if its curve has not yet stopped.
+    MLlib can neither wait for a loss to recover nor continue a fit. The number of trees is therefore
+    guessed from the rows, since more rows overfit later. If that curve has not stopped, a longer fit
+    follows; it begins with the same trees, so the guess affects only the cost and not the model.
     """
     examples = _examples(train, settings.features, "label")
-    trees = min(settings.trees, patience + patience // 2 + 1)
+    trees = min(settings.trees, patience + 1 + isqrt(train.count()) // 10)
     while True:
         fitted = GBTClassifier(**_parameters(replace(settings, trees=trees))).fit(examples)
         model = _to_ensemble(fitted, version, settings.features)

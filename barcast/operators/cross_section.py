@@ -67,16 +67,21 @@ def daily_means(totals: DataFrame, day: Sequence[str] = DAY) -> DataFrame:
     )
 
 
-def with_benchmarks(rows: DataFrame, totals: DataFrame, day: Sequence[str] = DAY) -> DataFrame:
-    """Add the market and sector mean of each row's date, and its ``return_1d`` in excess of each.
-
-    ``totals`` must cover every bar of those dates, including bars that ``rows`` has dropped.
+def benchmark_table(totals: DataFrame, day: Sequence[str] = DAY) -> DataFrame:
+    """The daily means, computed now and stored for ``with_benchmarks``.
 
-    Nothing bounds the number of sectors, so the means are written out first. Spark then knows their
-    size and broadcasts them if they are small; if not, it shuffles and splits the hot keys.
+    Nothing bounds the number of sectors, so they carry no broadcast hint. Stored, they have a known
+    size: Spark broadcasts them if they are small, and otherwise shuffles and splits the hot keys.
     """
     wanted = (*day, "struct(sector) AS _sector", "market_return_1d", "sector_return_1d")
-    means = materialize(daily_means(totals, day).selectExpr(*wanted), "daily-means")
+    return materialize(daily_means(totals, day).selectExpr(*wanted), "daily-means")
+
+
+def with_benchmarks(rows: DataFrame, means: DataFrame, day: Sequence[str] = DAY) -> DataFrame:
+    """Add the market and sector mean of each row's date, and its ``return_1d`` in excess of each.
+
+    The ``benchmark_table`` must cover every bar of those dates, also bars that ``rows`` has dropped.
+    """
     # Inside a struct a null sector equals itself, so its bars find their market mean too.
     joined = rows.selectExpr("*", "struct(sector) AS _sector").join(means, [*day, "_sector"], "left")
     return joined.selectExpr(

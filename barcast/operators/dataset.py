@@ -8,19 +8,23 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.concurrency import concurrently
 from barcast.operators.bars import asset_history, distinct_bars, with_asset
-from barcast.operators.cross_section import daily_returns, daily_totals, with_benchmarks
+from barcast.operators.cross_section import benchmark_table, daily_returns, daily_totals, with_benchmarks
 from barcast.operators.indicators import (
     INDICATOR_HISTORY,
     with_daily_return,
     with_indicators,
     with_price_indicators,
 )
-from barcast.schemas import ASSETS, BAR_KEY, BENCHMARKS, DATASET, FEATURE_INPUTS, FEATURES
+from barcast.schemas import ASSETS, BAR_KEY, BENCHMARKS, DATASET, FEATURE_INPUTS, FEATURES, OWN_FEATURES
 from barcast.sources.workspace import materialize
 
 TEST_FRACTION = 0.15
 
+# Where the size of the next return matters it is clipped to this, since a split looks like a crash.
+RETURN_LIMIT = 0.1
+
 # A bar is left out of the dataset for the first of these columns that it lacks.
 DROP_REASONS = {"no_ma_50": "ma_50", "no_volatility": "volatility_20d", "no_target": "target_next_return"}
 
@@ -45,7 +49,7 @@ def labelled_bars(prices: DataFrame, assets: DataFrame) -> DataFrame:
     The means come from a pass over the closes alone, so the wide rows are never shuffled.
     """
     rows = with_asset(with_indicators(distinct_bars(prices)), assets, *ASSETS.columns)
-    return with_benchmarks(rows, daily_totals(daily_returns(prices, assets)))
+    return with_benchmarks(rows, benchmark_table(daily_totals(daily_returns(prices, assets))))
 
 
 def dataset_changes(stored: DataFrame, bars: DataFrame, assets: DataFrame, revised: DataFrame) -> DataFrame:
@@ -74,13 +78,15 @@ def dataset_changes(stored: DataFrame, bars: DataFrame, assets: DataFrame, revis
         .withColumn("_moves_means", F.col("_revisions") > revisions_at(-2))
         .where("_reached")
     )
-    recomputed = materialize(
-        with_asset(reached, assets, *ASSETS.columns).selectExpr(*own_columns, "_moves_means"), "recomputed"
-    )
+    described = with_asset(reached, assets, *ASSETS.columns).selectExpr(*own_columns, "_moves_means")
+    totals = daily_totals(with_asset(with_daily_return(bars), assets, "sector"))
+    steps = lambda: materialize(described, "recomputed"), lambda: benchmark_table(totals)
+    recomputed, means = concurrently(bars.sparkSession, steps)
+
     moved = F.broadcast(recomputed.where("_moves_means").select("trading_date").distinct())
     bystanders = stored.join(moved, "trading_date", "left_semi").join(recomputed, list(BAR_KEY), "left_anti")
     rows = recomputed.selectExpr(*own_columns).unionByName(bystanders.selectExpr(*own_columns))
-    return with_benchmarks(rows, daily_totals(with_asset(with_daily_return(bars), assets, "sector")))
+    return with_benchmarks(rows, means)
 
 
 def trading_dates(rows: DataFrame) -> list[date]:
@@ -119,11 +125,12 @@ def matrix_from_prices(prices: DataFrame, assets: DataFrame, *extra: str) -> Dat
 
     The windows run once and only the columns in use are kept; means and split are read off that.
     """
-    own_features = [name for name in FEATURES if name not in BENCHMARKS]
-    kept = dict.fromkeys([*BAR_KEY, "sector", *own_features, "target_next_direction", *extra])
+    kept = dict.fromkeys([*BAR_KEY, "sector", *OWN_FEATURES, "target_next_direction", *extra])
     bars = with_asset(with_indicators(distinct_bars(prices, FEATURE_INPUTS)), assets, *ASSETS.columns)
     panel = materialize(bars.withColumn("trainable", is_trainable()).selectExpr(*kept, "trainable"), "panel")
-    return model_matrix(with_benchmarks(with_side(panel.where("trainable")), daily_totals(panel)), *extra)
+    steps = lambda: with_side(panel.where("trainable")), lambda: benchmark_table(daily_totals(panel))
+    rows, means = concurrently(panel.sparkSession, steps)
+    return model_matrix(with_benchmarks(rows, means), *extra)
 
 
 def side_profile(matrix: DataFrame) -> DataFrame:

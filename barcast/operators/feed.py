@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barcast.functions.dates import utc_date, utc_hour
 from barcast.functions.numeric import finite
 from barcast.functions.parsing import parse_date, parse_number
+from barcast.operators.batches import thin_copies
 from barcast.operators.versions import newest_version
 from barcast.schemas import BAR_KEY, BAR_NUMBERS, PRICE_FEED, TEXT, UPDATE_VERSION
 
@@ -82,7 +83,7 @@ def hourly_health(parsed: DataFrame) -> DataFrame:
     }
     flagged = parsed.withColumns({"hour_start": utc_hour("sent_at"), **faults})
     return (
-        flagged.select("update_id", "hour_start", "feed_kind", *faults)
+        thin_copies(flagged.select("update_id", "hour_start", "feed_kind", *faults))
         .dropDuplicates(["update_id"])
         .groupBy("hour_start", "feed_kind")
         .agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in faults))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.concurrency import concurrently
 from barcast.operators.bars import (
     LOOKBACK_DAYS,
     asset_history,
@@ -15,22 +16,30 @@ from barcast.operators.bars import (
     with_asset,
     within_lookback,
 )
-from barcast.operators.cross_section import daily_returns, daily_totals, with_benchmarks
+from barcast.operators.cross_section import benchmark_table, daily_returns, daily_totals, with_benchmarks
 from barcast.operators.indicators import FEATURE_HISTORY, with_indicators
-from barcast.schemas import BAR_KEY, FEATURE_INPUTS, FEATURES, REQUIRED_FEATURES, VOLUME_FEATURES
+from barcast.schemas import BAR_KEY, FEATURE_INPUTS, FEATURES, OWN_FEATURES, REQUIRED_FEATURES, VOLUME_FEATURES
+from barcast.sources.workspace import materialize
 
 
 def newest_features(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """The model features of each asset's newest bar, however old, with symbol, sector and ``bars``.
 
-    Only the given prices count, in the windows and in the means: cut them to the lookback first.
+    Only the given prices count, in the windows and in the means: cut them to the lookback first. The
+    work is done when this returns, so the result is cheap to use more than once.
     """
-    bars = distinct_bars(prices, FEATURE_INPUTS)
-    counted = bars.withColumn("bars", F.count("*").over(Window.partitionBy("asset_id")))
-    newest = newest_bars(with_indicators(newest_bars(counted, FEATURE_HISTORY)))
-    totals = daily_totals(daily_returns(prices, assets))
-    rows = with_benchmarks(with_asset(newest, assets, "symbol", "sector"), totals)
-    return rows.selectExpr(*BAR_KEY, "symbol", "sector", "bars", *FEATURES)
+
+    def own_features() -> DataFrame:
+        bars = distinct_bars(prices, FEATURE_INPUTS)
+        counted = bars.withColumn("bars", F.count("*").over(Window.partitionBy("asset_id")))
+        newest = newest_bars(with_indicators(newest_bars(counted, FEATURE_HISTORY)))
+        named = with_asset(newest, assets, "symbol", "sector")
+        return materialize(named.selectExpr(*BAR_KEY, "symbol", "sector", "bars", *OWN_FEATURES), "newest")
+
+    def means() -> DataFrame:
+        return benchmark_table(daily_totals(daily_returns(prices, assets)))
+
+    return with_benchmarks(*concurrently(prices.sparkSession, [own_features, means]))
 
 
 def fill_volume(features: DataFrame) -> DataFrame:
@@ -90,5 +99,6 @@ def features_by_run(
     )
     last_run = F.least(last_run_seeing(F.col("oldest_date")), F.date_sub("next_date", 1))
     newest = in_each_run(spans.where("oldest_date IS NOT NULL").withColumn("last_run", last_run))
-    rows = with_benchmarks(with_asset(newest, assets, "symbol", "sector"), totals, ("as_of", "trading_date"))
+    run_day = ("as_of", "trading_date")
+    rows = with_benchmarks(with_asset(newest, assets, "symbol", "sector"), benchmark_table(totals, run_day), run_day)
     return scorable(rows.selectExpr("as_of", *BAR_KEY, "symbol", "sector", *FEATURES))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.operators.bars import asset_history, counted_bars, distinct_bars
@@ -36,13 +36,27 @@ def quality_by_asset(prices: DataFrame, assets: DataFrame) -> DataFrame:
     return both.selectExpr("asset_id", "listed IS TRUE AS known_asset", *counts.columns[1:]).fillna(0)
 
 
+def sector_spellings(assets: DataFrame) -> DataFrame:
+    """Sectors that differ from a more common one only in case or spacing, and so get a mean of their own."""
+    counts = assets.where("sector IS NOT NULL").groupBy("sector").agg(F.expr("count(*) AS assets"))
+    same_words = Window.partitionBy(F.lower(F.regexp_replace("sector", r"\s", "")))
+    usual = F.first(F.struct("sector", "assets")).over(same_words.orderBy(F.desc("assets"), "sector"))
+    variants = counts.withColumn("usual", usual).where("sector != usual.sector")
+    return variants.selectExpr("sector", "assets", "usual.sector AS usual_sector", "usual.assets AS usual_assets")
+
+
+def with_later_dates(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``later_dates``: on how many dates after the row's own any asset in ``prices`` has a bar."""
+    dates = prices.selectExpr("sort_array(collect_set(trading_date), false) AS dates")
+    calendar = dates.selectExpr("posexplode(dates)").selectExpr("col AS trading_date", "bigint(pos) AS later_dates")
+    # One row per calendar day at most, so always small enough to broadcast.
+    return rows.join(F.broadcast(calendar), "trading_date")
+
+
 def trading_gaps(prices: DataFrame) -> DataFrame:
     """Consecutive bars of an asset with market dates between them, on which other assets traded."""
-    dates = prices.selectExpr("sort_array(collect_set(trading_date)) AS dates")
-    # One row per calendar day at most, so always small enough to broadcast.
-    calendar = F.broadcast(dates.selectExpr("posexplode(dates) AS (date_no, trading_date)"))
-    bars = with_daily_return(distinct_bars(prices, ["close_price"]).join(calendar, "trading_date"))
-    missed = (F.col("date_no") - F.lag("date_no").over(asset_history()) - 1).cast("long")
+    bars = with_daily_return(with_later_dates(distinct_bars(prices, ["close_price"]), prices))
+    missed = F.lag("later_dates").over(asset_history()) - F.col("later_dates") - 1
     gaps = bars.withColumn("missed_dates", missed).where("missed_dates > 0")
     return gaps.select("asset_id", "previous_date", "trading_date", "missed_dates", "return_1d")
 

@@ -47,7 +47,7 @@ def hit_rates(insights: DataFrame, bars: DataFrame) -> DataFrame:
 
 def coverage_by_date(insights: DataFrame, prices: DataFrame) -> DataFrame:
     """From the first prediction on, the share of each date's priced assets that got one."""
-    predicted = predictions(insights).selectExpr("asset_id", "event_date AS trading_date").dropna()
+    predicted = predictions(insights).selectExpr("asset_id", "event_date AS trading_date").dropna().distinct()
     since = predicted.selectExpr("min(trading_date)").scalar()
     priced = prices.where(F.col("trading_date") >= since).select(*BAR_KEY).distinct()
     days = (
@@ -105,7 +105,7 @@ def insight_cards(assets: DataFrame, insights: DataFrame, factors: DataFrame) ->
     newest = newest_version(fields, ["asset_id"], ["event_date", "insight_id"])
     cards = assets.selectExpr("id AS asset_id", "symbol").join(newest, "asset_id", "left")
 
-    shown = factors.join(cards, "insight_id", "left_semi").select("insight_id", *CARD_FACTOR).distinct()
+    shown = factors.select("insight_id", *CARD_FACTOR).distinct().join(cards, "insight_id", "left_semi")
     texts = (f"{name} IS NULL, {name}" for name in CARD_FACTOR if name != "weight")
     order = f"weight IS NULL, NOT isnan(weight), -weight, {', '.join(texts)}"
     entry = f"struct({order}, struct({', '.join(CARD_FACTOR)}) AS factor)"

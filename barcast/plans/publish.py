@@ -63,7 +63,7 @@ def publish(
     """
     model = load_model(models, version)
     recent = within_lookback(source.read(ASSET_PRICES), as_of, lookback_days)
-    features = materialize(newest_features(recent, source.read(ASSETS)), "newest-features")
+    features = newest_features(recent, source.read(ASSETS))
     steps = (
         lambda: _publish_rows(scorable(features), model, store),
         lambda: _report_unscored(rejected(features), as_of, store.folder),

@@ -13,6 +13,7 @@ from barcast.models.scoring import raw_score, scores_by_model, with_scores
 from barcast.models.stopping import loss_by_round, until_stop
 from barcast.models.store import load_model, load_models, split_importance
 from barcast.operators import metrics
+from barcast.operators.backtest import follow_calls
 from barcast.operators.dataset import held_out
 from barcast.queries.common import CURRENT_MODEL, PREVIOUS_MODEL, read_matrix
 from barcast.schemas import BAR_KEY, FEATURES, MODEL_NODES, VOLUME_FEATURES
@@ -53,6 +54,11 @@ def confidence_calibration(spark: SparkSession, data_dir: str, version: str = CU
     return metrics.reliability(held_out(_scored(spark, data_dir, version)))
 
 
+def call_backtest(spark: SparkSession, data_dir: str, version: str = CURRENT_MODEL) -> DataFrame:
+    """What following every call on the held-out dates would have returned, against simply holding."""
+    return follow_calls(held_out(_scored(spark, data_dir, version, "target_next_return")))
+
+
 def compare_models(
     spark: SparkSession, data_dir: str, old: str = PREVIOUS_MODEL, new: str = CURRENT_MODEL
 ) -> DataFrame:

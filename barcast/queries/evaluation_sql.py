@@ -80,6 +80,23 @@ CONFIDENCE_CALIBRATION = statement(
     FROM calls c GROUP BY confidence_pct""",
 )
 
+CALL_BACKTEST = statement(
+    _HELD_OUT,
+    scored("held_out", version=CURRENT_MODEL),
+    """days AS (
+        SELECT trading_date, count(*) FILTER (direction = 'up') AS up_calls,
+            count(*) FILTER (direction = 'down') AS down_calls, avg((direction != earlier)::INT) AS turnover,
+            avg(gain) AS hold_return, avg(if(direction = 'up', gain, -gain)) AS call_return
+        FROM (
+            SELECT *, least(greatest(target_next_return, -0.1), 0.1) AS gain,
+                lag(direction) OVER (PARTITION BY asset_id ORDER BY trading_date) AS earlier
+            FROM scored)
+        GROUP BY ALL)""",
+    """
+    SELECT *, 1 - growth / greatest(1, max(growth) OVER (ORDER BY trading_date)) AS drawdown
+    FROM (SELECT *, product(1 + call_return) OVER (ORDER BY trading_date) AS growth FROM days)""",
+)
+
 COMPARE_MODELS = statement(
     _HELD_OUT,
     scored("held_out"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barcast.concurrency import concurrently
 from barcast.operators.bars import distinct_bars, newest_bars, with_asset
 from barcast.operators.cross_section import (
+    benchmark_table,
     daily_returns,
     daily_totals,
     market_returns,
@@ -58,8 +59,8 @@ def adjusted_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_sectional_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with its day's market and sector mean return, and its own return in excess of each."""
-    returns = _stored_returns(open_source(spark, data_dir))
-    return with_benchmarks(returns, daily_totals(returns))
+    returns = materialize(_returns(open_source(spark, data_dir)).select(*BAR_KEY, "sector", "return_1d"), "returns")
+    return with_benchmarks(returns, benchmark_table(daily_totals(returns)))
 
 
 def latest_relative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,8 @@ def latest_relative_performance(spark: SparkSession, data_dir: str) -> DataFrame
     source = open_source(spark, data_dir)
     assets = source.read(ASSETS)
     returns = daily_returns(source.read(ASSET_PRICES), assets)
-    newest = with_asset(newest_bars(returns), assets, "symbol")
-    return with_benchmarks(newest.select(*BAR_KEY, "symbol", "sector", "return_1d"), daily_totals(returns))
+    newest = with_asset(newest_bars(returns), assets, "symbol").select(*BAR_KEY, "symbol", "sector", "return_1d")
+    return with_benchmarks(newest, benchmark_table(daily_totals(returns)))
 
 
 def market_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,3 @@ def train_serve_skew(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def _returns(source: Source) -> DataFrame:
     return daily_returns(source.read(ASSET_PRICES), source.read(ASSETS))
-
-
-def _stored_returns(source: Source) -> DataFrame:
-    return materialize(_returns(source).select(*BAR_KEY, "sector", "return_1d"), "returns")

@@ -12,11 +12,13 @@ from barcast.models.contributions import contributions, node_covers
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import with_scores
 from barcast.models.store import load_model
+from barcast.operators.bars import within_lookback
 from barcast.operators.dataset import train_side
 from barcast.operators.insights import draft_insights, feature_sentences, strongest_calls, with_call
 from barcast.operators.latest import scorable
+from barcast.operators.price_checks import with_later_dates
 from barcast.queries.common import AS_OF, CURRENT_MODEL, read_matrix, read_newest
-from barcast.schemas import INSIGHT_KEY
+from barcast.schemas import ASSET_PRICES, INSIGHT_KEY
 from barcast.sources.locations import Source, open_source
 
 
@@ -36,6 +38,16 @@ def top_predictions(
     return strongest_calls(calls.where(F.col("trading_date") == as_of))
 
 
+def stale_predictions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, version: str = CURRENT_MODEL
+) -> DataFrame:
+    """Calls that speak of tomorrow although the market has traded since the bar they rest on."""
+    source = open_source(spark, data_dir)
+    calls = _calls(source, load_model(source, version), as_of)
+    stale = with_later_dates(calls, within_lookback(source.read(ASSET_PRICES), as_of)).where("later_dates > 0")
+    return stale.select("asset_id", "symbol", "trading_date", "later_dates", "direction", "confidence")
+
+
 def describe_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every current feature value with its plain-language sentence."""
     return feature_sentences(scorable(read_newest(open_source(spark, data_dir), as_of)))

@@ -19,6 +19,14 @@ TOP_PREDICTIONS = statement(
     FROM scored WHERE trading_date = DATE '{AS_OF}' QUALIFY place <= 10""",
 )
 
+STALE_PREDICTIONS = statement(
+    LATEST_STORED,
+    scored("latest", version=CURRENT_MODEL),
+    """
+    SELECT asset_id, symbol, trading_date, count(*) AS later_dates, direction, confidence
+    FROM scored JOIN (SELECT DISTINCT trading_date AS day FROM bars) ON day > trading_date GROUP BY ALL""",
+)
+
 DESCRIBE_FEATURES = statement(
     LATEST_STORED, SENTENCES, "SELECT asset_id, feature, feature_value, explanation FROM sentences"
 )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.bars import LOOKBACK_DAYS, distinct_bars, with_asset, within_lookback
-from barcast.operators.price_checks import quality_by_asset, return_disagreements, trading_gaps
+from barcast.operators.price_checks import quality_by_asset, return_disagreements, sector_spellings, trading_gaps
 from barcast.plans.extract import EXTRACTED_PRICES, extract
 from barcast.queries.common import AS_OF, output_folder
 from barcast.schemas import ASSET_PRICES, ASSETS, FEATURE_INPUTS
@@ -38,6 +38,11 @@ def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_by_asset(source.read(ASSET_PRICES), source.read(ASSETS))
 
 
+def misspelled_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that cut a few assets off from their sector's mean, each with the usual spelling."""
+    return sector_spellings(open_source(spark, data_dir).read(ASSETS))
+
+
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day returns that really span trading days on which the asset has no bar."""
     return trading_gaps(open_source(spark, data_dir).read(ASSET_PRICES))

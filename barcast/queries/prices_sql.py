@@ -37,6 +37,16 @@ PRICE_QUALITY_AUDIT = statement(
     FROM ids LEFT JOIN stored USING (asset_id) GROUP BY ids.asset_id""",
 )
 
+MISSPELLED_SECTORS = statement(
+    r"""spellings AS (
+        SELECT sector, lower(regexp_replace(sector, '\s', '', 'g')) AS words, count(*) AS assets
+        FROM assets GROUP BY ALL)""",
+    """
+    SELECT s.sector, s.assets, first(o.sector ORDER BY o.assets DESC, o.sector) AS usual_sector,
+        max(o.assets) AS usual_assets
+    FROM spellings s JOIN spellings o USING (words) GROUP BY s.sector, s.assets HAVING s.sector != usual_sector""",
+)
+
 PRICE_GAPS = statement(
     ALL_BARS,
     TECHNICAL,

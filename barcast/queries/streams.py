@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.concurrency import concurrently
 from barcast.models.store import load_model
 from barcast.queries.common import CURRENT_MODEL, FEED_AS_OF, copied_store, output_folder, store_inventory
 from barcast.schemas import ASSET_PRICES, INSIGHT_REQUESTS, PRICE_FEED
-from barcast.sources.locations import open_source
+from barcast.sources.locations import Source, open_source
 from barcast.streaming.features import NEWEST_INDICATORS, SECTOR_RETURNS, IndicatorStream, SectorReturnStream
 from barcast.streaming.feed import FEED_HEALTH, BarStream, HealthStream
 from barcast.streaming.inputs import replay
+from barcast.streaming.job import StreamJob
 from barcast.streaming.predictions import (
     LIVE_PREDICTIONS,
     OUTCOMES,
@@ -39,14 +42,14 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's newest indicators, kept current as quotes and corrections arrive."""
     source, output = open_source(spark, data_dir), output_folder(spark, "stream")
-    IndicatorStream(output, source).run(replay(source, PRICE_FEED))
+    _run_over_feed(source, lambda: IndicatorStream(output, source))
     return output.read(NEWEST_INDICATORS)
 
 
 def stream_sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sector and market returns, kept current while bars arrive and are revised."""
     source, output = open_source(spark, data_dir), output_folder(spark, "stream")
-    SectorReturnStream(output, source).run(replay(source, PRICE_FEED))
+    _run_over_feed(source, lambda: SectorReturnStream(output, source))
     return output.read(SECTOR_RETURNS)
 
 
@@ -55,7 +58,8 @@ def stream_live_predictions(
 ) -> DataFrame:
     """Every asset's prediction, kept current as live quotes arrive."""
     source, output = open_source(spark, data_dir), output_folder(spark, "stream")
-    PredictionStream(output, source, load_model(source, version), as_of).run(replay(source, PRICE_FEED))
+    model = load_model(source, version)
+    _run_over_feed(source, lambda: PredictionStream(output, source, model, as_of))
     return output.read(LIVE_PREDICTIONS)
 
 
@@ -70,6 +74,16 @@ def stream_publish_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed predictions matched with the prices that arrive later, and whether each came true."""
     source, output = open_source(spark, data_dir), output_folder(spark, "stream")
-    job = OutcomeStream(output, source)
-    job.run(job.combine(replay(source, INSIGHT_REQUESTS), replay(source, PRICE_FEED)))
+    preparations = (
+        lambda: OutcomeStream(output, source),
+        lambda: replay(source, INSIGHT_REQUESTS),
+        lambda: replay(source, PRICE_FEED),
+    )
+    job, requests, feed = concurrently(spark, preparations)
+    job.run(job.combine(requests, feed))
     return output.table(OUTCOMES).read()
+
+
+def _run_over_feed(source: Source, prepare_job: Callable[[], StreamJob]) -> None:
+    job, feed = concurrently(source.spark, [prepare_job, lambda: replay(source, PRICE_FEED)])
+    job.run(feed)

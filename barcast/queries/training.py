@@ -100,4 +100,5 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic correction to every saved model on the train side and check it on the held-out dates."""
     source = open_source(spark, data_dir)
     models = load_models(source)
-    return calibrate(scores_by_model(read_matrix(source), models, "side", "label"))
+    scored = scores_by_model(read_matrix(source), models, "side", "label")
+    return calibrate(scored, [model.version for model in models])

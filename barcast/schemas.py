@@ -59,6 +59,7 @@ FEATURES = (
     "relative_return_vs_market",
     "relative_return_vs_sector",
 )
+OWN_FEATURES = tuple(name for name in FEATURES if name not in BENCHMARKS)
 VOLUME_FEATURES = ("volume_change_1d", "volume_vs_avg")
 REQUIRED_FEATURES = tuple(name for name in FEATURES if name not in VOLUME_FEATURES)
 

@@ -41,7 +41,7 @@ class Folder:
 
 @dataclass(frozen=True)
 class Database:
-    """Tables behind a JDBC URL. ``options`` go to Spark's JDBC reader: user, password, driver."""
+    """Tables behind a JDBC URL. ``options``, such as user and password, go to Spark's JDBC reader."""
 
     spark: SparkSession
     url: str = field(repr=False)

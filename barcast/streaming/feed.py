@@ -40,9 +40,12 @@ class HealthStream(StreamJob):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         # A repeat may come at any time, so every update id stays in state. That belongs on disk.
         settings = stream.sparkSession.conf
-        usual_store = settings.get(STATE_STORE)
+        usual_store = settings.get(STATE_STORE, None)
         settings.set(STATE_STORE, ROCKSDB)
         try:
             return super().start(hourly_health(parse_updates(stream)), every)
         finally:
-            settings.set(STATE_STORE, usual_store)
+            if usual_store is None:
+                settings.unset(STATE_STORE)
+            else:
+                settings.set(STATE_STORE, usual_store)

@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.schemas import Table
-from barcast.sources.locations import Source
+from barcast.sources.locations import Folder, Source
 from barcast.sources.workspace import transient_folder
 
 REPLAY_BATCHES = 3
@@ -23,14 +23,26 @@ def file_stream(spark: SparkSession, path: str, table: Table, files_per_batch: i
 
 
 def replay(source: Source, table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of that many batches, to catch up on a backlog step by step.
+    """A stored table as a stream of about that many batches, to catch up on a backlog step by step.
 
-    A file stream cannot split a file, so the rows are first copied, unchanged, into enough files.
+    A folder with enough files is read where it lies. A file stream cannot split a file, so any other
+    table is first copied, unchanged, into smaller ones.
     """
     spark, rows = source.spark, source.read(table)
+    is_plain = isinstance(source, Folder) and not source.table(table).exists()
+    if is_plain and len(rows.inputFiles()) >= batches:
+        landing = source.delivered(table)
+    else:
+        landing = _copy_in_pieces(rows, table, batches)
+    files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
+    leaves_a_last_batch = (files - 1) // max(1, batches - 1)
+    return file_stream(spark, landing, table, max(1, min(ceil(files / batches), leaves_a_last_batch)))
+
+
+def _copy_in_pieces(rows: DataFrame, table: Table, batches: int) -> str:
+    spark = rows.sparkSession
     per_batch = max(1, ceil(rows.count() / batches))
     readers = min(spark.sparkContext.defaultParallelism, ceil(per_batch / MIN_ROWS_PER_FILE))
     landing = transient_folder(spark, table.name)
     rows.write.mode("append").option("maxRecordsPerFile", ceil(per_batch / readers)).parquet(landing)
-    files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    return file_stream(spark, landing, table, max(1, round(files / batches)))
+    return landing

@@ -23,8 +23,10 @@ from tests.building import (
 )
 
 # Deliberately corrupted or unusual text, made up for the tests.
-ODD_NUMBERS = ("", " ", "nAn", " +07.5 ", ".5", "5.", "3E1", "-2", "0", "1e999", "9f", "0x1p3", "7\n", "\t7", "-NaN", ".")
-ODD_DATES = (None, "", " 2025-01-03 ", "2025-02-30", "2025-1-7", "2025-01-03\n", "2025-01-03T00", "0000-01-01", "9999-12-31")
+UNUSUAL_NUMBERS = ("", " ", "nAn", " +07.5 ", ".5", "5.", "3E1", "-2", "0")
+MALFORMED_NUMBERS = ("1e999", "9f", "0x1p3", "7\n", "\t7", "-NaN", ".")
+UNUSUAL_DATES = (" 2025-01-03 ", "9999-12-31")
+MALFORMED_DATES = (None, "", "2025-02-30", "2025-1-7", "2025-01-03\n", "2025-01-03T00", "0000-01-01")
 SECTORS = ("Tech", "Tech", "Tech ", "tech", "", "Énergie", None)
 
 
@@ -73,12 +75,14 @@ def _feed(random):
     ids = count(10**9)
     rows = []
     for _ in range(900):
-        asset_id, offset = random.choice([(7, 3), (7, random.randint(-5, 30)), (random.randrange(30), random.randint(-60, 95))])
+        hot_bar, hot_asset = (7, 3), (7, random.randint(-5, 30))
+        asset_id, offset = random.choice([hot_bar, hot_asset, (random.randrange(30), random.randint(-60, 95))])
         close = random.choice([None, 101.37, 101.37, *(round(random.uniform(90, 110), 3) for _ in range(20))])
         kind = random.choice(["live", "live", "eod", "correction", "LIVE", None])
         rows.append(update(next(ids), asset_id, offset, close, random.randrange(60) * 1.75, kind))
-    rows += [update(next(ids), 22, no, 100, no, **{random.choice(BAR_NUMBERS): text}) for no, text in enumerate(ODD_NUMBERS)]
-    rows += [update(next(ids), 23, 0, 100, trading_date=text) for text in ODD_DATES]
+    for no, text in enumerate(UNUSUAL_NUMBERS + MALFORMED_NUMBERS):
+        rows.append(update(next(ids), 22, no, 100, no, **{random.choice(BAR_NUMBERS): text}))
+    rows += [update(next(ids), 23, 0, 100, trading_date=text) for text in UNUSUAL_DATES + MALFORMED_DATES]
     return [*rows, update(next(ids), None, 0, "$9", trading_date="n/a")]
 
 

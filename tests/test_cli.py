@@ -27,7 +27,8 @@ def test_a_stream_takes_in_the_files_that_have_landed(small, output, tmp_path):
 
 
 def test_a_failed_job_gives_a_failing_status(small, output, caplog):
-    assert main(["publish", "--tables", output.path, "--source", small.path, "--models", small.path, "--model", "v9"]) == 1
+    locations = ["--tables", output.path, "--source", small.path, "--models", small.path]
+    assert main(["publish", *locations, "--model", "v9"]) == 1
     assert "no saved model v9" in caplog.text
 
 

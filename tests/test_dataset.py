@@ -7,7 +7,7 @@ from pytest import approx
 
 from barcast.errors import SourceError
 from barcast.operators.bars import distinct_bars, within_lookback
-from barcast.operators.cross_section import daily_totals, with_benchmarks
+from barcast.operators.cross_section import benchmark_table, daily_totals, with_benchmarks
 from barcast.operators.dataset import dataset_changes, split_date
 from barcast.operators.latest import newest_features, rejected, scorable
 from barcast.plans.dataset import BuildReport, build_dataset, refresh
@@ -30,7 +30,7 @@ def test_a_bar_without_a_sector_counts_in_the_market_only(spark):
         [(no, day(0), *entry) for no, entry in enumerate(returns)],
         "asset_id long, trading_date date, sector string, return_1d double",
     )
-    result = sorted(with_benchmarks(rows, daily_totals(rows)).collect())
+    result = sorted(with_benchmarks(rows, benchmark_table(daily_totals(rows))).collect())
     assert [row.market_return_1d for row in result] == approx([0.02] * 5)
     assert [row.sector_return_1d for row in result] == approx([0.03, 0.03, 0.03, -0.03, None])
 

@@ -22,8 +22,8 @@ from tests.comparing import assert_same_rows, run_sql
 
 def test_active_assets(spark, make_source):
     random = Random(1)
-    sizes = {0: 9000, 1: 3, 6: 6000, 7: 1, 8: 40, 30: 2}
-    feed = [update(0, random.randrange(20_000), 0, "?", 24 * day + 23.9) for day, size in sizes.items() for _ in range(size)]
+    days = Counter({0: 9000, 1: 3, 6: 6000, 7: 1, 8: 40, 30: 2})
+    feed = [update(0, random.randrange(20_000), 0, "?", 24 * day + 23.9) for day in days.elements()]
     seen = defaultdict(set)
     for row in feed:
         seen[row["sent_at"].date()].add(row["asset_id"])

@@ -54,7 +54,14 @@ def test_a_steady_rise(case):
 
 @pytest.mark.parametrize(
     ("name", "first_bar"),
-    [("return_20d", 21), ("ma_50", 50), ("volatility_5d", 6), ("volatility_20d", 21), ("volume_vs_avg", 20), ("rsi_14", 15)],
+    [
+        ("return_20d", 21),
+        ("ma_50", 50),
+        ("volatility_5d", 6),
+        ("volatility_20d", 21),
+        ("volume_vs_avg", 20),
+        ("rsi_14", 15),
+    ],
 )
 def test_a_window_has_to_be_full(case, name, first_bar):
     assert blanks(case["ramp"], name) == list(range(1, first_bar))

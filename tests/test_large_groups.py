@@ -38,7 +38,8 @@ def test_a_hot_group_is_spread_over_the_slices(spark):
 @pytest.mark.parametrize(("running", "step"), [(running_sum, lambda a, b: a + b), (running_max, max)])
 def test_running_values_carry_across_slices(spark, running, step):
     random = Random(5)
-    groups = {name: [random.randint(-50, at) for at in range(size)] for name, size in (("a", 3), ("hot", 500), ("z", 40))}
+    sizes = {"a": 3, "hot": 500, "z": 40}
+    groups = {name: [random.randint(-50, at) for at in range(size)] for name, size in sizes.items()}
     rows = [(name, at, value) for name, values in groups.items() for at, value in enumerate(values)]
 
     result = running(small_table(spark, rows, "name string, at long, value long"), ["name"], ["at"], "value", "so_far")

@@ -65,7 +65,7 @@ def test_a_run_updates_inserts_and_reports(make_source, output, tables, caplog):
     assert "NEW" in caplog.text
 
 
-def test_a_run_stopped_between_its_writes_is_completed_by_the_next(spark, make_source, output, tables, tmp_path, monkeypatch):
+def test_a_half_written_run_is_completed_by_the_next(spark, make_source, output, tables, tmp_path, monkeypatch):
     source = make_source(**tables)
     undisturbed, store = seeded(source, Folder(spark, str(tmp_path / "undisturbed"))), seeded(source, output)
     _, old_factors = contents(store)
@@ -120,7 +120,8 @@ def test_a_backfill_leaves_what_daily_runs_would(spark, make_source, output, tab
     for _ in range(2):
         published = backfill(source, source, at_once, "m", day(-3), day(-1), lookback_days=25).published
         assert contents(at_once) == contents(daily)
-    assert sorted(published.where("asset_id IN (4, 5)").select("as_of", "runs").collect()) == [(day(-3), 1), (day(-2), 2)]
+    sliding_out_of_sight = published.where("asset_id IN (4, 5)").select("as_of", "runs")
+    assert sorted(sliding_out_of_sight.collect()) == [(day(-3), 1), (day(-2), 2)]
 
 
 def test_an_older_request_never_undoes_a_newer_one(spark, make_source, output, tables):

@@ -30,7 +30,8 @@ from tests.comparing import assert_same_rows, run_sql
 
 SLOTS = (0, 1, 7, 11, 12, 13)
 TREES = (1, 2, 5, 6)
-NODES = [node for no in TREES for node in random_tree(Random(no + 20), no, SLOTS, (-0.0071, -0.0013, 0.0022, 0.0093, 9.0))]
+THRESHOLDS = (-0.0071, -0.0013, 0.0022, 0.0093, 9.0)
+NODES = [node for no in TREES for node in random_tree(Random(no + 20), no, SLOTS, THRESHOLDS)]
 
 
 def walk(tree, features):
@@ -43,7 +44,8 @@ def walk(tree, features):
 
 
 def trees_of(nodes):
-    return {no: {node.node_no: node for node in nodes if node.tree_no == no} for no in sorted({n.tree_no for n in nodes})}
+    numbers = sorted({node.tree_no for node in nodes})
+    return {no: {node.node_no: node for node in nodes if node.tree_no == no} for no in numbers}
 
 
 def walked_scores(nodes, matrix):
@@ -64,7 +66,8 @@ def source(spark, tmp_path_factory):
         prices += bars(no, random_walk(random, 110, momentum=0.3), volumes)
     assets = [asset(no, sector) for no, sector in enumerate(["Tech"] * 4 + ["", "", None])]
     folder = Folder(spark, str(tmp_path_factory.mktemp("source")))
-    return write_source(folder, assets=assets, asset_prices=prices + prices[:99], model_nodes=node_rows("made up", NODES))
+    nodes = node_rows("made up", NODES)
+    return write_source(folder, assets=assets, asset_prices=prices + prices[:99], model_nodes=nodes)
 
 
 @pytest.fixture(scope="module")
@@ -87,8 +90,14 @@ def test_batch_scoring_equals_walking_each_tree():
 
 @pytest.mark.parametrize(
     "nodes",
-    [[], stump(1, 0, 0, 1, 2)[:2], stump(1, 0, 0, 1, 2)[1:], [Node(1, 1), Node(1, 2)], stump(1, 15, 0, 1, 2), [Node(1, 64)]],
-    ids=["no trees", "no right child", "no root", "child of a leaf", "unknown slot", "too deep"],
+    [
+        pytest.param([], id="no trees"),
+        pytest.param(stump(1, 0, 0, 1, 2)[:2], id="no right child"),
+        pytest.param(stump(1, 0, 0, 1, 2)[1:], id="no root"),
+        pytest.param([Node(1, 1), Node(1, 2)], id="child of a leaf"),
+        pytest.param(stump(1, 15, 0, 1, 2), id="unknown slot"),
+        pytest.param([Node(1, 64)], id="too deep"),
+    ],
 )
 def test_a_malformed_model_is_refused(nodes):
     with pytest.raises(ModelError):
@@ -124,8 +133,8 @@ def test_a_curve_stops_once_patience_runs_out(spark):
 
 
 def test_contributions_are_the_shapley_values(spark, source, sides):
-    trees = trees_of(NODES)
-    cover = {no: np.bincount([n for row in sides["train"][0] for n in walk(tree, row)], minlength=64) for no, tree in trees.items()}
+    trees, (train, _) = trees_of(NODES), sides["train"]
+    cover = {no: np.bincount([n for row in train for n in walk(tree, row)], minlength=64) for no, tree in trees.items()}
     assert any(cover[node.tree_no][node.node_no] == 0 for node in NODES if node.slot != LEAF)
 
     def worth(tree_no, node_no, features, known):
@@ -181,7 +190,8 @@ def test_refitted_leaves_are_newton_steps(spark, source, sides):
             leaves.append((tree_no, node.node_no, here.sum(), node.leaf_value, step))
         expected += [(*leaf, mean_loss(scores, labels)) for leaf in leaves]
 
-    assert np.array(sorted(refit_leaf_values(spark, source.path, "made up").collect())) == approx(np.array(expected), abs=1e-12)
+    result = refit_leaf_values(spark, source.path, "made up").collect()
+    assert np.array(sorted(result)) == approx(np.array(expected), abs=1e-12)
 
 
 def test_a_refit_without_rows_gives_zero_leaves(spark, source):
@@ -193,7 +203,8 @@ def test_a_refit_without_rows_gives_zero_leaves(spark, source):
 
 def test_calibration_reaches_the_minimum_of_the_train_loss(spark, source, sides):
     [row] = calibrate_probabilities(spark, source.path).collect()
-    (train, train_labels), (test, test_labels) = ((walked_scores(NODES, sides[s][0]), sides[s][1]) for s in ("train", "test"))
+    train, test = (walked_scores(NODES, sides[side][0]) for side in ("train", "test"))
+    train_labels, test_labels = sides["train"][1], sides["test"][1]
     residuals = train_labels - 1 / (1 + np.exp(-(row.slope * train + row.intercept)))
     assert row.train_rows == len(train)
     assert (residuals.mean(), (residuals * train).mean()) == approx((0, 0), abs=1e-7)
@@ -210,5 +221,7 @@ def test_calibration_without_a_single_minimum_is_null(spark):
         "no rows": [],
     }
     rows = [(name, "train", *row) for name in train for row in train[name]] + [(name, "test", 1, 0.0) for name in train]
-    result = calibrate(small_table(spark, rows, "model_version string, side string, label long, raw_score double"))
-    assert sorted(result.collect()) == [(name, len(train[name]), None, None, approx(np.log(2)), None) for name in sorted(train)]
+    scored = small_table(spark, rows, "model_version string, side string, label long, raw_score double")
+    result = calibrate(scored, list(train))
+    expected = [(name, len(train[name]), None, None, approx(np.log(2)), None) for name in sorted(train)]
+    assert sorted(result.collect()) == expected

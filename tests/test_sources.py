@@ -43,7 +43,12 @@ def test_a_missing_column_fails_instead_of_reading_as_null(make_source):
 
 @pytest.mark.parametrize(
     ("name", "stored", "read"),
-    [("close_price", Decimal("12.50"), 12.5), ("volume", 7, 7.0), ("volume", "3e2", 300.0), ("trading_date", "2024-12-31", day(0))],
+    [
+        ("close_price", Decimal("12.50"), 12.5),
+        ("volume", 7, 7.0),
+        ("volume", "3e2", 300.0),
+        ("trading_date", "2024-12-31", day(0)),
+    ],
 )
 def test_other_types_are_converted(make_source, name, stored, read):
     prices = with_column(make_source(), name, [stored, None]).read(ASSET_PRICES)

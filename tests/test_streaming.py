@@ -84,8 +84,8 @@ def test_sector_returns(awkward, output, backwards, run_with_a_crash):
 
 
 def test_live_predictions(awkward, output, backwards, run_with_a_crash):
-    model = load_model(awkward, CURRENT_MODEL)
-    run_with_a_crash(lambda: PredictionStream(output, awkward, model, FEED_AS_OF), backwards(PRICE_FEED), "lookback_bars")
+    model, feed = load_model(awkward, CURRENT_MODEL), backwards(PRICE_FEED)
+    run_with_a_crash(lambda: PredictionStream(output, awkward, model, FEED_AS_OF), feed, "lookback_bars")
     assert_ends_as(output.read(LIVE_PREDICTIONS), streams_sql.STREAM_LIVE_PREDICTIONS, awkward)
 
 

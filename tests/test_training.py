@@ -13,7 +13,7 @@ from pytest import approx
 from barcast.errors import ModelError, TrainingError
 from barcast.models import experiments
 from barcast.models.ensemble import Ensemble, Node
-from barcast.models.store import MODEL_SETTINGS, load_model, load_models
+from barcast.models.store import MODEL_SETTINGS, load_models
 from barcast.models.training import Boosting, fit_classifier, fit_until_no_gain
 from barcast.operators.dataset import held_out, train_side
 from barcast.plans.dataset import build_dataset
@@ -22,7 +22,7 @@ from barcast.plans.train import train
 from barcast.queries import training
 from barcast.queries.dataset import feature_matrix
 from barcast.queries.publishing import retrain_and_publish
-from barcast.schemas import DATASET, FEATURES, INSIGHTS
+from barcast.schemas import BAR_KEY, DATASET, FEATURES, INSIGHTS
 from barcast.sources.locations import Folder
 from tests.building import asset, bars, day, insight, random_walk, write_source
 
@@ -58,7 +58,7 @@ def matrix(spark, source):
 
 @pytest.fixture(scope="module")
 def rows(matrix):
-    return matrix.toPandas().sort_values(["asset_id", "trading_date"])
+    return matrix.toPandas().sort_values(list(BAR_KEY))
 
 
 @pytest.fixture
@@ -83,7 +83,7 @@ def test_the_reported_metrics_are_those_of_the_saved_model(spark, source, rows,
 
 def test_the_exported_nodes_give_the_held_out_probabilities(spark, source, rows):
     nodes = training.export_trained_model(spark, source.path, FEW).collect()
-    held = training.holdout_predictions(spark, source.path, FEW).toPandas().sort_values(["asset_id", "trading_date"])
+    held = training.holdout_predictions(spark, source.path, FEW).toPandas().sort_values(list(BAR_KEY))
 
     test, model = rows[rows.side == "test"], Ensemble("m", (Node(*row[1:]) for row in nodes))
     assert model.tree_numbers == list(range(1, len(model) + 1))
@@ -123,7 +123,7 @@ def test_noise_is_not_learned(matrix):
 
 
 def test_each_fold_is_predicted_from_its_past_alone(spark, source, matrix, rows):
-    result = training.walk_forward_predictions(spark, source.path, FEW).toPandas().sort_values(["asset_id", "trading_date"])
+    result = training.walk_forward_predictions(spark, source.path, FEW).toPandas().sort_values(list(BAR_KEY))
     dates = sorted(set(rows.trading_date))
     blocks = rows.trading_date.map({date: 5 * no // len(dates) for no, date in enumerate(dates)})
     assert list(result.fold) == list(blocks[blocks >= 2])
@@ -161,7 +161,7 @@ def test_every_feature_set_is_fitted_and_measured_on_the_same_rows(spark, source
 
 
 def test_large_sectors_get_their_own_models(spark, source, rows, saved):
-    result = training.sector_models(spark, source.path, FEW).toPandas().sort_values(["asset_id", "trading_date"])
+    result = training.sector_models(spark, source.path, FEW).toPandas().sort_values(list(BAR_KEY))
 
     models, test = {model.version: model for model in load_models(saved)}, rows[rows.side == "test"]
     train_sectors = rows[rows.side == "train"].asset_id.map(dict(enumerate(SECTORS)))
