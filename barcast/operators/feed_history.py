@@ -13,6 +13,7 @@ from barcast.functions.dates import utc_date
 from barcast.functions.numeric import change
 from barcast.operators.bars import asset_history
 from barcast.operators.feed import UPDATE_ORDER
+from barcast.operators.hot_keys import join_around_hot_keys
 from barcast.operators.slices import (
     SLICE,
     across_slices,
@@ -120,7 +121,7 @@ def quote_returns(stored: DataFrame, updates: DataFrame) -> DataFrame:
     from_store = stored.select(*BAR_KEY, "close_price", F.lit(BEFORE_ALL_UPDATES).alias("sent"))
     versions = materialize(from_feed.unionByName(from_store, allowMissingColumns=True), "versions")
 
-    quotes = versions.where("live").join(_earlier_dates(versions), list(BAR_KEY))
+    quotes = join_around_hot_keys(versions.where("live"), _earlier_dates(versions), BAR_KEY, "inner")
     questions = quotes.selectExpr(
         "asset_id",
         "get(filter(earlier, day -> day.known_since < sent), 0).trading_date AS previous_date",

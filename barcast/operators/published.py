@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.dates import month_start
 from barcast.functions.text import stated_direction
+from barcast.operators.hot_keys import join_around_hot_keys
 from barcast.operators.indicators import with_next_return
 from barcast.operators.requests import predictions
 from barcast.operators.versions import newest_version
@@ -66,6 +67,11 @@ def coverage_by_date(insights: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def with_parent(factors: DataFrame, insights: DataFrame, how: str = "left") -> DataFrame:
+    """Add the columns of each factor's insight."""
+    return join_around_hot_keys(factors, insights.withColumnRenamed("id", "insight_id"), ["insight_id"], how)
+
+
 def with_factor_rows(insights: DataFrame, factors: DataFrame) -> DataFrame:
     """Add how many factor rows carry each insight's ``id``, repeats included."""
     counts = factors.groupBy(F.col("insight_id").alias("id")).agg(F.expr("count(*) AS factor_rows"))
@@ -74,10 +80,8 @@ def with_factor_rows(insights: DataFrame, factors: DataFrame) -> DataFrame:
 
 def counted_factors(factors: DataFrame, insights: DataFrame) -> DataFrame:
     """Each distinct factor row once, with its number of ``copies`` and whether it is an ``orphan``."""
-    distinct = factors.groupBy(*factors.columns).agg(F.expr("count(*) AS copies"))
-    parents = insights.selectExpr("id AS insight_id", "true AS has_parent")
-    joined = distinct.join(parents, "insight_id", "left")
-    return joined.selectExpr(*distinct.columns, "has_parent IS NULL AS orphan")
+    joined = with_parent(factors, insights.selectExpr("id", "true AS has_parent"))
+    return joined.groupBy(*factors.columns, F.expr("has_parent IS NULL AS orphan")).agg(F.expr("count(*) AS copies"))
 
 
 def factor_status(counted: DataFrame, insights: DataFrame) -> DataFrame:
@@ -105,10 +109,10 @@ def insight_cards(assets: DataFrame, insights: DataFrame, factors: DataFrame) ->
     newest = newest_version(fields, ["asset_id"], ["event_date", "insight_id"])
     cards = assets.selectExpr("id AS asset_id", "symbol").join(newest, "asset_id", "left")
 
-    shown = factors.select("insight_id", *CARD_FACTOR).distinct().join(cards, "insight_id", "left_semi")
+    shown = factors.select("insight_id", *CARD_FACTOR).distinct().join(cards, "insight_id")
     texts = (f"{name} IS NULL, {name}" for name in CARD_FACTOR if name != "weight")
     order = f"weight IS NULL, NOT isnan(weight), -weight, {', '.join(texts)}"
     entry = f"struct({order}, struct({', '.join(CARD_FACTOR)}) AS factor)"
-    lists = shown.groupBy("insight_id").agg(F.expr(f"sort_array(collect_list({entry})).factor AS factors"))
-    joined = cards.join(lists, "insight_id", "left")
+    lists = shown.groupBy("asset_id").agg(F.expr(f"sort_array(collect_list({entry})).factor AS factors"))
+    joined = cards.join(lists, "asset_id", "left")
     return joined.selectExpr(*cards.columns, "coalesce(factors, array()) AS factors")

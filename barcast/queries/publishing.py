@@ -12,7 +12,7 @@ from barcast.concurrency import concurrently
 from barcast.errors import PublishError
 from barcast.models.training import FULL_SIZE, Boosting
 from barcast.operators.bars import distinct_bars
-from barcast.operators.published import coverage_by_date, hit_rates, insight_cards, with_factor_rows
+from barcast.operators.published import coverage_by_date, hit_rates, insight_cards, with_factor_rows, with_parent
 from barcast.plans.publish import backfill, publish
 from barcast.plans.repair import repair
 from barcast.plans.requests import apply_requests, check_requests, deliver_requests
@@ -42,8 +42,7 @@ def publish_insights(
     source = open_source(spark, data_dir)
     store = copied_store(source)
     published = publish(source, source, store, version, as_of).published
-    insights = _as_written(store, published).withColumnRenamed("id", "insight_id")
-    return insights.join(store.factors.read(), "insight_id").selectExpr(
+    return with_parent(store.factors.read(), _as_written(store, published), "inner").selectExpr(
         *INSIGHT_KEY, "insight_id", "action", "title", "summary", "confidence", "model_version", *FACTOR.names
     )
 
@@ -102,8 +101,7 @@ def replace_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending requests; returns the resulting factors with their parent and their origin."""
     store, published = _apply_pending(open_source(spark, data_dir))
     insights = store.insights.read().join(published.select("id", "action"), "id", "left")
-    parents = insights.selectExpr("id AS insight_id", *INSIGHT_KEY, "action")
-    return store.factors.read().join(parents, "insight_id", "left").selectExpr(
+    return with_parent(store.factors.read(), insights).selectExpr(
         "insight_id",
         "if(action = 'inserted', null, insight_id) AS stored_id",
         *INSIGHT_KEY,

@@ -77,12 +77,14 @@ class Table:
 
     An upsert replaces all rows that share a ``key``. Where ``version`` is set, those extra columns
     are stored with each row and the greatest version of a key wins, whenever it was written.
+    ``hot_keys`` says that one key, which is then never null, may hold any number of rows.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     version: T.StructType = field(default_factory=T.StructType)
+    hot_keys: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -161,7 +163,7 @@ INSIGHTS = Table(
     ("id",),
 )
 INSIGHT_FACTORS = Table(
-    "insight_factors", T.StructType([*struct(insight_id=TEXT), *FACTOR]), ("insight_id",)
+    "insight_factors", T.StructType([*struct(insight_id=TEXT), *FACTOR]), ("insight_id",), hot_keys=True
 )
 INSIGHT_REQUESTS = Table(
     "insight_requests",

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barcast.operators.hot_keys import join_around_hot_keys
 from barcast.schemas import FLAG, LONG, Table
 from barcast.sources import filesystem
 from barcast.sources.conform import conform
@@ -98,10 +99,13 @@ class KeyedTable:
         return [f"{self.path}/{name}" for name in names if name[0].isdigit() and name < live[0]]
 
     def _last_writes(self, base: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.table.key]
-        untouched = base.join(changes, same_key, "left_anti")
+        key = self.table.key
+        if self.table.hot_keys:
+            untouched = join_around_hot_keys(base, changes.select(*key).distinct(), key, "left_anti")
+        else:
+            untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in key], "left_anti")
         if overlapping:
-            newest_first = Window.partitionBy(*self.table.key).orderBy(F.desc("_commit"))
+            newest_first = Window.partitionBy(*key).orderBy(F.desc("_commit"))
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return untouched.unionByName(changes.where("NOT _deleted").selectExpr(*self._full.columns))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast.operators.feed import hourly_health, parse_updates
@@ -16,8 +19,14 @@ FEED_HEALTH = Table(
     ("hour_start", "feed_kind"),
 )
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A repeat may come at any time, so every update id stays in state. State of that size belongs on disk,
+# and a checkpoint should hold only what changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class BarStream(StreamJob):
@@ -38,14 +47,18 @@ class HealthStream(StreamJob):
         self.tables.table(FEED_HEALTH).upsert(batch)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A repeat may come at any time, so every update id stays in state. That belongs on disk.
-        settings = stream.sparkSession.conf
-        usual_store = settings.get(STATE_STORE, None)
-        settings.set(STATE_STORE, ROCKSDB)
-        try:
+        with _unless_configured(stream.sparkSession, STATE_ON_DISK):
             return super().start(hourly_health(parse_updates(stream)), every)
-        finally:
-            if usual_store is None:
-                settings.unset(STATE_STORE)
-            else:
-                settings.set(STATE_STORE, usual_store)
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session lacks while a query starts; the query keeps its own copy."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -103,7 +103,8 @@ def _insights():
 def _factors():
     names, weights = (None, "", "Z", "a", "ｚ", "\U0001f4c8"), (nan, None, inf, 0.5, 0.0, -inf)
     rows = [factor(name, weight, insight_id="a") for name, weight in product(names, weights)]
-    return rows + [factor(insight_id=parent, factor_type=kind) for parent, kind in product(("A", "", "lost"), "xy")]
+    rows += [factor(insight_id=parent, factor_type=kind) for parent, kind in product(("A", "", "lost"), "xy")]
+    return rows + [factor(insight_id="a"), factor(insight_id="flat")] * 1500
 
 
 def _requests(random):

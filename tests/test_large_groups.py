@@ -1,4 +1,4 @@
-"""Ordered work is exact when one group is cut into many slices, and no slice gets all of it."""
+"""Results stay exact when one group holds most rows, and no task gets all of that group."""
 
 from collections import Counter
 from itertools import accumulate, product
@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from barcast.operators.hot_keys import join_around_hot_keys
 from barcast.operators.metrics import bounded_auc, classification_metrics
 from barcast.operators.quantiles import values_at_ranks
 from barcast.operators.slices import SLICE, running_max, running_sum, sliced
@@ -35,6 +36,18 @@ def test_a_hot_group_is_spread_over_the_slices(spark):
     assert max(sizes.values()) < 2000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_hot_keys_are_joined_without_being_gathered(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 8 WHEN 2 THEN null ELSE id END AS key"
+    rows = spark.range(0, 8000, numPartitions=16).selectExpr(key, "id")
+    lookup = spark.range(7, 8000, 3).selectExpr("id AS key", "-id AS found")
+
+    joined = join_around_hot_keys(rows, lookup, ["key"], how)
+
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 500
+
+
 @pytest.mark.parametrize(("running", "step"), [(running_sum, lambda a, b: a + b), (running_max, max)])
 def test_running_values_carry_across_slices(spark, running, step):
     random = Random(5)
@@ -110,7 +123,7 @@ def test_a_feed_flooded_by_a_few_bars(spark, make_source, name):
             hours=random.choice([30, random.randrange(60)]),
             kind=random.choice(["live", "live", "eod"]),
         )
-        for no in range(600)
+        for no in range(4000)
     ]
     source = make_source(price_feed=updates + updates[:50], asset_prices=bars(1, [8, 9], step=2))
     expected = run_sql(getattr(feed_sql, name.upper()), source)
