@@ -34,7 +34,7 @@ def calibrate(scored: DataFrame, versions: Sequence[str]) -> DataFrame:
     counts = materialize(counts, "score-counts")
     return small_table(
         spark,
-        concurrently(spark, (partial(_calibrate_one, counts, version) for version in versions)),
+        concurrently(spark, *(partial(_calibrate_one, counts, version) for version in versions)),
         "model_version string, train_rows long, slope double, intercept double, "
         "test_loss_before double, test_loss_after double",
     )

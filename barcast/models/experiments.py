@@ -138,4 +138,4 @@ def evaluate(rows: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
 
 def _fit_all(fits: Mapping[str, tuple[DataFrame, Boosting]]) -> list[Ensemble]:
     spark = next(iter(fits.values()))[0].sparkSession
-    return concurrently(spark, (partial(fit_classifier, *fit, version) for version, fit in fits.items()))
+    return concurrently(spark, *(partial(fit_classifier, *fit, version) for version, fit in fits.items()))

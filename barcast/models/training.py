@@ -24,7 +24,7 @@ from barcast.models.ensemble import MAX_DEPTH, MAX_TREES, Ensemble, Node
 from barcast.models.scoring import raw_score
 from barcast.models.stopping import PATIENCE, loss_by_round, until_stop
 from barcast.schemas import BAR_KEY, FEATURES
-from barcast.sources.workspace import enable_checkpoints, materialize
+from barcast.sources.workspace import enable_checkpoints
 
 # Every tree level is a Spark job, so small inputs get few tasks and large ones tasks of bounded size.
 MIN_ROWS_PER_TASK = 15_000
@@ -83,13 +83,13 @@ class StoppedFit:
 
 def fit_classifier(rows: DataFrame, settings: Boosting, version: str) -> Ensemble:
     """Fit exactly ``settings.trees`` trees to the 0/1 ``label`` of a model matrix."""
-    examples = _examples(rows, settings.features, "label")
+    examples, _ = _examples(rows, settings.features, "label")
     return _to_ensemble(GBTClassifier(**_parameters(settings)).fit(examples), version, settings.features)
 
 
 def fit_regressor(rows: DataFrame, target: str, settings: Boosting, version: str) -> Ensemble:
     """Fit exactly ``settings.trees`` trees to a numeric column of a model matrix, by squared error."""
-    examples = _examples(rows, settings.features, target)
+    examples, _ = _examples(rows, settings.features, target)
     return _to_ensemble(GBTRegressor(**_parameters(settings)).fit(examples), version, settings.features)
 
 
@@ -102,8 +102,8 @@ def fit_until_no_gain(
     guessed from the rows, since more rows overfit later. If that curve has not stopped, a longer fit
     follows; it begins with the same trees, so the guess affects only the cost and not the model.
     """
-    examples = _examples(train, settings.features, "label")
-    trees = min(settings.trees, patience + 1 + isqrt(train.count()) // 10)
+    examples, count = _examples(train, settings.features, "label")
+    trees = min(settings.trees, patience + 1 + isqrt(count) // 10)
     while True:
         fitted = GBTClassifier(**_parameters(replace(settings, trees=trees))).fit(examples)
         model = _to_ensemble(fitted, version, settings.features)
@@ -135,17 +135,15 @@ def _feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(clamped)})"))
 
 
-def _examples(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Vectors and labels in a layout that depends only on the rows, since MLlib samples by position."""
-    spark = rows.sparkSession
-    enable_checkpoints(spark)
-    stored = materialize(rows.selectExpr(*BAR_KEY, *features, f"double({target}) AS label"), "examples")
-    count = stored.count()
+def _examples(rows: DataFrame, features: Sequence[str], target: str) -> tuple[DataFrame, int]:
+    """Vectors and labels, and their number. The layout depends only on the rows, as MLlib samples by position."""
+    spark, count = rows.sparkSession, rows.count()
     if count == 0:
         raise TrainingError("there are no rows to train on")
+    enable_checkpoints(spark)
     spread = min(spark.sparkContext.defaultParallelism, ceil(count / MIN_ROWS_PER_TASK))
-    laid_out = stored.repartition(max(spread, ceil(count / MAX_ROWS_PER_TASK)), *BAR_KEY)
-    return laid_out.sortWithinPartitions(*BAR_KEY).select(_feature_vector(features).alias("features"), "label")
+    laid_out = rows.repartition(max(spread, ceil(count / MAX_ROWS_PER_TASK)), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    return laid_out.select(_feature_vector(features).alias("features"), F.col(target).alias("label")), count
 
 
 def _to_ensemble(

@@ -80,8 +80,11 @@ def dataset_changes(stored: DataFrame, bars: DataFrame, assets: DataFrame, revis
     )
     described = with_asset(reached, assets, *ASSETS.columns).selectExpr(*own_columns, "_moves_means")
     totals = daily_totals(with_asset(with_daily_return(bars), assets, "sector"))
-    steps = lambda: materialize(described, "recomputed"), lambda: benchmark_table(totals)
-    recomputed, means = concurrently(bars.sparkSession, steps)
+    recomputed, means = concurrently(
+        bars.sparkSession,
+        lambda: materialize(described, "recomputed"),
+        lambda: benchmark_table(totals),
+    )
 
     moved = F.broadcast(recomputed.where("_moves_means").select("trading_date").distinct())
     bystanders = stored.join(moved, "trading_date", "left_semi").join(recomputed, list(BAR_KEY), "left_anti")
@@ -128,8 +131,11 @@ def matrix_from_prices(prices: DataFrame, assets: DataFrame, *extra: str) -> Dat
     kept = dict.fromkeys([*BAR_KEY, "sector", *OWN_FEATURES, "target_next_direction", *extra])
     bars = with_asset(with_indicators(distinct_bars(prices, FEATURE_INPUTS)), assets, *ASSETS.columns)
     panel = materialize(bars.withColumn("trainable", is_trainable()).selectExpr(*kept, "trainable"), "panel")
-    steps = lambda: with_side(panel.where("trainable")), lambda: benchmark_table(daily_totals(panel))
-    rows, means = concurrently(panel.sparkSession, steps)
+    rows, means = concurrently(
+        panel.sparkSession,
+        lambda: with_side(panel.where("trainable")),
+        lambda: benchmark_table(daily_totals(panel)),
+    )
     return model_matrix(with_benchmarks(rows, means), *extra)
 
 

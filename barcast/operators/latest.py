@@ -39,7 +39,7 @@ def newest_features(prices: DataFrame, assets: DataFrame) -> DataFrame:
     def means() -> DataFrame:
         return benchmark_table(daily_totals(daily_returns(prices, assets)))
 
-    return with_benchmarks(*concurrently(prices.sparkSession, [own_features, means]))
+    return with_benchmarks(*concurrently(prices.sparkSession, own_features, means))
 
 
 def fill_volume(features: DataFrame) -> DataFrame:

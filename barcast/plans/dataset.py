@@ -45,7 +45,7 @@ def build_dataset(source: Source, output: Folder) -> BuildReport:
         "max(trading_date) AS last_date",
         "count(DISTINCT asset_id) AS distinct_assets",
     )
-    assets_loaded, price_rows, [written] = concurrently(output.spark, [assets.count, prices.count, summary.collect])
+    assets_loaded, price_rows, [written] = concurrently(output.spark, assets.count, prices.count, summary.collect)
     bars_loaded = before_dropping.get["bars"]
     report = BuildReport(
         assets_loaded=assets_loaded,

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from barcast.concurrency import concurrently
 from barcast.operators.bars import asset_history, counted_bars
-from barcast.schemas import ASSET_PRICES, ASSETS, LONG
+from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, LONG
 from barcast.sources.locations import Folder, Source
 
 log = logging.getLogger(__name__)
 
 # The copy keeps its table's name, so the output folder can be the source of every other job.
-EXTRACTED_PRICES = ASSET_PRICES.extended(ASSET_PRICES.name, bar_no=LONG, source_rows=LONG)
+EXTRACTED_PRICES = replace(ASSET_PRICES.extended(ASSET_PRICES.name, bar_no=LONG, source_rows=LONG), sorted_by=BAR_KEY)
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,8 @@ def extract(source: Source, output: Folder) -> ExtractReport:
     )
     concurrently(
         output.spark,
-        [lambda: output.table(ASSETS).overwrite(assets), lambda: output.table(EXTRACTED_PRICES).overwrite(bars)],
+        lambda: output.table(ASSETS).overwrite(assets),
+        lambda: output.table(EXTRACTED_PRICES).overwrite(bars),
     )
     report = ExtractReport(**assets_seen.get, **bars_seen.get)
     log.info("extracted to %s: %s", output.path, report)

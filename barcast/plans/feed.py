@@ -28,11 +28,11 @@ PRICE_UPDATES = Table(
 def parse_feed(source: Source, output: Folder) -> None:
     """Write the valid updates typed, and the others as they came with their reason."""
     with temporarily(parse_updates(source.read(PRICE_FEED))) as parsed:
-        writes = (
+        concurrently(
+            output.spark,
             lambda: output.table(PRICE_UPDATES).overwrite(valid_updates(parsed)),
             lambda: output.table(REJECTED_UPDATES).overwrite(rejected_updates(parsed)),
         )
-        concurrently(output.spark, writes)
 
 
 def merge_feed(source: Source, tables: Folder) -> DataFrame:
@@ -47,8 +47,9 @@ def merge_updates(feed: DataFrame, tables: Folder) -> DataFrame:
     Stored bars remember which update they came from, so feeds may be merged in any order, and again.
     """
     with temporarily(parse_updates(feed)) as parsed:
-        writes = (
+        winners, _ = concurrently(
+            tables.spark,
             lambda: tables.table(ASSET_PRICES).upsert(winning_updates(parsed)),
             lambda: tables.table(REJECTED_UPDATES).upsert(rejected_updates(parsed)),
         )
-        return concurrently(tables.spark, writes)[0]
+    return winners

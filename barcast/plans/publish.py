@@ -64,11 +64,12 @@ def publish(
     model = load_model(models, version)
     recent = within_lookback(source.read(ASSET_PRICES), as_of, lookback_days)
     features = newest_features(recent, source.read(ASSETS))
-    steps = (
+    report, _ = concurrently(
+        store.folder.spark,
         lambda: _publish_rows(scorable(features), model, store),
         lambda: _report_unscored(rejected(features), as_of, store.folder),
     )
-    return concurrently(store.folder.spark, steps)[0]
+    return report
 
 
 def backfill(

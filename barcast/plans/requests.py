@@ -45,7 +45,9 @@ def apply_requests(requests: DataFrame, store: InsightStore) -> DataFrame:
     due = winners.where(f"applied IS NULL OR {version} >= applied").drop("applied")
 
     published, _ = concurrently(
-        store.folder.spark, [lambda: store.upsert(due), lambda: quarantine_requests(requests, store.folder)]
+        store.folder.spark,
+        lambda: store.upsert(due),
+        lambda: quarantine_requests(requests, store.folder),
     )
     applied.upsert(published)
     return published
@@ -59,7 +61,8 @@ def deliver_requests(requests: DataFrame, database: ServingDatabase, tables: Fol
     """
     receipts, invalid = concurrently(
         tables.spark,
-        [lambda: deliver(database, winning_requests(requests)), lambda: quarantine_requests(requests, tables)],
+        lambda: deliver(database, winning_requests(requests)),
+        lambda: quarantine_requests(requests, tables),
     )
     attempts = receipts.unionByName(invalid.selectExpr("asset_id", "reason AS error"), allowMissingColumns=True)
     totals = (

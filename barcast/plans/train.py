@@ -65,7 +65,7 @@ def train(
         log.info("feature %2d: %s, %d splits", rank, feature, splits)
 
     measured = evaluate(held_out(matrix), [fit.model]).select("accuracy", "auc", "naive_accuracy", "lift")
-    [metrics], _ = concurrently(models.spark, [measured.collect, lambda: save_models(models, fit.model)])
+    [metrics], _ = concurrently(models.spark, measured.collect, lambda: save_models(models, fit.model))
     report = TrainingReport(
         split_date=sides["test"].first,
         train_rows=sides["train"].rows,

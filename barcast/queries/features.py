@@ -102,8 +102,12 @@ def train_serve_skew(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     """Per feature, whether scoring from the lookback gets the values that training on all history would."""
     source = open_source(spark, data_dir)
     history = source.read(ASSET_PRICES).where(F.col("trading_date") <= as_of)
-    views = lambda: fill_volume(read_newest(source, as_of)), lambda: newest_features(history, source.read(ASSETS))
-    return feature_agreement(*concurrently(spark, views))
+    serving, training = concurrently(
+        spark,
+        lambda: fill_volume(read_newest(source, as_of)),
+        lambda: newest_features(history, source.read(ASSETS)),
+    )
+    return feature_agreement(serving, training)
 
 
 def _returns(source: Source) -> DataFrame:

@@ -73,8 +73,11 @@ def prediction_contributions(
     """What every feature contributed to each asset's own prediction, as exact Shapley values."""
     source = open_source(spark, data_dir)
     model = load_model(source, version)
-    inputs = lambda: scorable(read_newest(source, as_of)), lambda: node_covers(train_side(read_matrix(source)), model)
-    features, covers = concurrently(spark, inputs)
+    features, covers = concurrently(
+        spark,
+        lambda: scorable(read_newest(source, as_of)),
+        lambda: node_covers(train_side(read_matrix(source)), model),
+    )
     return contributions(features, model, covers)
 
 

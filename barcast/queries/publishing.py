@@ -171,9 +171,9 @@ def _sqlite_copy(source: Source) -> serving.ServingDatabase:
     if folder.scheme != "file":
         raise PublishError("SQLite needs the checkpoint folder on a mounted file system; pass a database")
     database = serving.sqlite(f"{folder.path}/insights.db")
-    loads = (
+    concurrently(
+        spark,
         lambda: serving.bulk_load(database, INSIGHTS, source.read(INSIGHTS)),
         lambda: serving.bulk_load(database, INSIGHT_FACTORS, source.read(INSIGHT_FACTORS)),
     )
-    concurrently(spark, loads)
     return database

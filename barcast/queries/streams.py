@@ -74,16 +74,16 @@ def stream_publish_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed predictions matched with the prices that arrive later, and whether each came true."""
     source, output = open_source(spark, data_dir), output_folder(spark, "stream")
-    preparations = (
+    job, requests, feed = concurrently(
+        spark,
         lambda: OutcomeStream(output, source),
         lambda: replay(source, INSIGHT_REQUESTS),
         lambda: replay(source, PRICE_FEED),
     )
-    job, requests, feed = concurrently(spark, preparations)
     job.run(job.combine(requests, feed))
     return output.table(OUTCOMES).read()
 
 
 def _run_over_feed(source: Source, prepare_job: Callable[[], StreamJob]) -> None:
-    job, feed = concurrently(source.spark, [prepare_job, lambda: replay(source, PRICE_FEED)])
+    job, feed = concurrently(source.spark, prepare_job, lambda: replay(source, PRICE_FEED))
     job.run(feed)

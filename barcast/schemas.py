@@ -77,7 +77,8 @@ class Table:
 
     An upsert replaces all rows that share a ``key``. Where ``version`` is set, those extra columns
     are stored with each row and the greatest version of a key wins, whenever it was written.
-    ``hot_keys`` says that one key, which is then never null, may hold any number of rows.
+    ``hot_keys`` says that one key, which is then never null, may hold any number of rows. Whole files
+    are sorted by ``sorted_by``, so that a filter on those columns can skip most of each.
     """
 
     name: str
@@ -85,6 +86,7 @@ class Table:
     key: tuple[str, ...]
     version: T.StructType = field(default_factory=T.StructType)
     hot_keys: bool = False
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -110,6 +112,7 @@ ASSET_PRICES = Table(
     struct(asset_id=LONG, trading_date=DATE, **doubles(*BAR_NUMBERS)),
     BAR_KEY,
     UPDATE_VERSION,
+    sorted_by=("trading_date",),
 )
 PRICE_FEED = Table(
     "price_feed",

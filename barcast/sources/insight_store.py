@@ -22,11 +22,11 @@ class InsightStore:
 
     def seed(self, source: Source) -> None:
         """Start from a copy of another place's tables; a table that already exists is left alone."""
-        copies = (
+        concurrently(
+            self.folder.spark,
             lambda: self.insights.seed(source.read(INSIGHTS)),
             lambda: self.factors.seed(source.read(INSIGHT_FACTORS)),
         )
-        concurrently(self.folder.spark, copies)
 
     def upsert(self, drafts: DataFrame) -> DataFrame:
         """Publish valid drafts, one per asset and date, and return them with their ``id`` and ``action``.

@@ -61,6 +61,8 @@ class KeyedTable:
         absent = [column for column in self.table.version if column.name not in rows.columns]
         if absent:
             rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+        if self.table.sorted_by:
+            rows = rows.sortWithinPartitions(*self.table.sorted_by)
         self._commit(conform(rows, self._full), _next_number(self._commits()), FULL)
 
     def seed(self, rows: DataFrame) -> None:

@@ -143,11 +143,11 @@ class OutcomeStream(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         requests, feed = (batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("request", "update"))
-        writes = (
+        calls, closes = concurrently(
+            self.tables.spark,
             lambda: self.calls.upsert(with_direction(winning_requests(requests.drop("summary", "factors")))),
             lambda: self.closes.upsert(winning_updates(parse_updates(feed), ["close_price"])),
         )
-        calls, closes = concurrently(self.tables.spark, writes)
 
         named = calls.select(*INSIGHT_KEY).union(closes.select(*BAR_KEY))
         changes = named.groupBy("asset_id").agg(F.min("event_date").alias("since"))

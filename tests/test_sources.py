@@ -113,7 +113,7 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
 
     outside = files(materialize(spark.range(3), "outside"))
     with scratch_scope(spark):
-        [inside] = concurrently(spark, [lambda: files(materialize(spark.range(3), "inside"))])
+        [inside] = concurrently(spark, lambda: files(materialize(spark.range(3), "inside")))
         assert inside and all(map(Path.exists, inside))
     assert not any(map(Path.exists, inside))
     assert all(map(Path.exists, outside))
