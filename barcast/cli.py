@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barcast.errors import BarcastError
 from barcast.models.store import load_model
@@ -22,7 +23,7 @@ from barcast.plans.repair import repair
 from barcast.plans.requests import apply_requests, deliver_requests
 from barcast.plans.retrain import STAGES, retrain
 from barcast.plans.train import train
-from barcast.schemas import INSIGHT_REQUESTS, PRICE_FEED
+from barcast.schemas import INSIGHT_REQUESTS, PRICE_FEED, Table
 from barcast.sources import serving
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder, open_source
@@ -36,6 +37,15 @@ log = logging.getLogger("barcast")
 # Secrets come from the environment, since a command line is visible to every user of a machine.
 JDBC_VARIABLES = {"user": "BARCAST_JDBC_USER", "password": "BARCAST_JDBC_PASSWORD"}
 
+
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    area, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"barcast.queries.{area}"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"no query {name}") from None
+
+
 OPTIONS = {
     "--source": {"required": True, "help": "folder of input tables, or a jdbc: URL"},
     "--tables": {"required": True, "help": "folder that holds the tables this job writes"},
@@ -47,6 +57,7 @@ OPTIONS = {
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "calendar days of prices to score from"},
     "--trees": {"type": int, "default": Boosting.trees, "help": "most trees to fit"},
     "--start-at": {"choices": STAGES, "default": STAGES[0], "help": "stage to go on from"},
+    "--query": {"type": _query, "required": True, "help": "module and name, such as prices.price_gaps"},
     "--database": {"required": True, "help": "postgresql:// URL, or the path of a SQLite file"},
     "--feed": {"required": True, "help": "folder in which Parquet files of price updates land"},
     "--requests": {"required": True, "help": "folder in which Parquet files of insight requests land"},
@@ -171,6 +182,15 @@ def _repair_factors(run: Run) -> None:
         log.info("%s: %d insights", status, count)
 
 
+@job("report", "--source", "--query")
+def _report(run: Run) -> None:
+    """Run a query with its default parameters and store the result under the query's name."""
+    rows = run.options.query(run.tables.spark, run.options.source)
+    result = run.tables.table(Table(run.options.query.__name__, rows.schema, key=()))
+    result.overwrite(rows)
+    log.info("wrote %s", result.compact())
+
+
 @job("stream-bars", "--feed", *STREAMING)
 def _stream_bars(run: Run) -> None:
     """Keep the daily bars current from the price feed."""

@@ -17,7 +17,7 @@ from barcast.schemas import BAR_KEY, FEATURES
 ROWS_PER_DECK = 2048
 
 
-def loss_when_shuffled(rows: DataFrame, model: Ensemble, repeats: int = 3, seed: int = 42) -> DataFrame:
+def loss_when_shuffled(rows: DataFrame, model: Ensemble, repeats: int = 2, seed: int = 42) -> DataFrame:
     """Per feature: its splits, the rows, their mean log loss, and the expected rise from shuffling it.
 
     A hash of the bar's key deals the rows into small decks in random order, and each row takes the

@@ -143,7 +143,8 @@ def _examples(rows: DataFrame, features: Sequence[str], target: str) -> tuple[Da
     enable_checkpoints(spark)
     spread = min(spark.sparkContext.defaultParallelism, ceil(count / MIN_ROWS_PER_TASK))
     laid_out = rows.repartition(max(spread, ceil(count / MAX_ROWS_PER_TASK)), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-    return laid_out.select(_feature_vector(features).alias("features"), F.col(target).alias("label")), count
+    examples = laid_out.select(_feature_vector(features).alias("features"), F.col(target).alias("label"))
+    return examples.checkpoint(), count
 
 
 def _to_ensemble(

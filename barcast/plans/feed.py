@@ -1,4 +1,7 @@
-"""Take in the price feed: type it, or merge it into the stored history."""
+"""Take in the price feed: type it, or merge it into the stored history.
+
+Valid and invalid updates each parse the feed for themselves, which costs no more than caching it would.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,6 @@ from barcast.operators.feed import (
 )
 from barcast.schemas import ASSET_PRICES, LONG, PRICE_FEED, TEXT, TIMESTAMP, Table, struct
 from barcast.sources.locations import Folder, Source
-from barcast.sources.workspace import temporarily
 
 PRICE_UPDATES = Table(
     "price_updates",
@@ -27,12 +29,12 @@ PRICE_UPDATES = Table(
 
 def parse_feed(source: Source, output: Folder) -> None:
     """Write the valid updates typed, and the others as they came with their reason."""
-    with temporarily(parse_updates(source.read(PRICE_FEED))) as parsed:
-        concurrently(
-            output.spark,
-            lambda: output.table(PRICE_UPDATES).overwrite(valid_updates(parsed)),
-            lambda: output.table(REJECTED_UPDATES).overwrite(rejected_updates(parsed)),
-        )
+    parsed = parse_updates(source.read(PRICE_FEED))
+    concurrently(
+        output.spark,
+        lambda: output.table(PRICE_UPDATES).overwrite(valid_updates(parsed)),
+        lambda: output.table(REJECTED_UPDATES).overwrite(rejected_updates(parsed)),
+    )
 
 
 def merge_feed(source: Source, tables: Folder) -> DataFrame:
@@ -46,10 +48,10 @@ def merge_updates(feed: DataFrame, tables: Folder) -> DataFrame:
 
     Stored bars remember which update they came from, so feeds may be merged in any order, and again.
     """
-    with temporarily(parse_updates(feed)) as parsed:
-        winners, _ = concurrently(
-            tables.spark,
-            lambda: tables.table(ASSET_PRICES).upsert(winning_updates(parsed)),
-            lambda: tables.table(REJECTED_UPDATES).upsert(rejected_updates(parsed)),
-        )
+    parsed = parse_updates(feed)
+    winners, _ = concurrently(
+        tables.spark,
+        lambda: tables.table(ASSET_PRICES).upsert(winning_updates(parsed)),
+        lambda: tables.table(REJECTED_UPDATES).upsert(rejected_updates(parsed)),
+    )
     return winners

@@ -44,17 +44,26 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def read(self) -> DataFrame:
-        """The current rows with their version columns; none if nothing was written yet."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows with their version columns; none if nothing was written yet.
+
+        ``among`` has some of the key's columns and keeps only the rows that match it. It applies
+        before the changes do, so the rest of the table is not shuffled.
+        """
+
+        def scan(kind: str, layout: Table) -> DataFrame:
+            rows = self._scan([name for name in live if kind in name], layout.schema)
+            return rows if among is None else rows.join(among.distinct(), among.columns, "left_semi")
+
         live = _live(self._commits())
-        base = self._scan([name for name in live if FULL in name], self._full.schema)
-        later = [name for name in live if CHANGES in name]
-        if not later:
+        base = scan(FULL, self._full)
+        pending = sum(CHANGES in name for name in live)
+        if not pending:
             return base
-        changes = self._scan(later, self._changes.schema)
+        changes = scan(CHANGES, self._changes)
         if self.table.version.fields:
             return self._greatest_versions(base, changes)
-        return self._last_writes(base, changes, overlapping=len(later) > 1)
+        return self._last_writes(base, changes, overlapping=pending > 1)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Rows without version columns rank below every version."""

@@ -72,12 +72,3 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = transient_folder(spark, label)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the writes inside the block. Lost parts are computed again from the input."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

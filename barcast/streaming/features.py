@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators.bars import asset_history, distinct_bars, newest_bars, with_asset
 from barcast.operators.cross_section import daily_means, daily_returns, daily_totals
+from barcast.operators.dataset import trading_dates
 from barcast.operators.feed import UPDATE_ORDER, parse_updates, winning_updates
 from barcast.operators.indicators import INDICATOR_HISTORY, with_daily_return, with_indicators
 from barcast.operators.versions import newest_version
@@ -26,8 +27,9 @@ from barcast.schemas import (
     doubles,
     struct,
 )
+from barcast.sources.keyed_table import KeyedTable
 from barcast.sources.locations import Folder, Source
-from barcast.streaming.job import StreamJob, of_assets_in
+from barcast.streaming.job import StreamJob
 
 VERSIONED_BAR = {"asset_id": LONG, "trading_date": DATE, "sent_at": TIMESTAMP, "update_id": LONG}
 
@@ -38,7 +40,10 @@ NEWEST_INDICATORS = Table(
     ("asset_id",),
 )
 BAR_RETURNS = Table(
-    "bar_returns", struct(**VERSIONED_BAR, sector=TEXT, **doubles("close_price", "return_1d")), BAR_KEY
+    "bar_returns",
+    struct(**VERSIONED_BAR, sector=TEXT, **doubles("close_price", "return_1d")),
+    BAR_KEY,
+    sorted_by=("trading_date",),
 )
 SECTOR_RETURNS = Table(
     "sector_returns",
@@ -70,7 +75,7 @@ class IndicatorStream(StreamJob):
         self.indicators.seed(newest_bars(with_indicators(self.bars.read())))
 
     def apply(self, batch: DataFrame) -> None:
-        bars = _overlay(self.bars.read(), batch, FEATURE_INPUTS)
+        bars = _overlay(self.bars, batch, FEATURE_INPUTS)
         kept = self.bars.upsert(newest_bars(bars, INDICATOR_HISTORY))
         self.indicators.upsert(newest_bars(with_indicators(kept)))
 
@@ -92,12 +97,11 @@ class SectorReturnStream(StreamJob):
         self.means.seed(_sector_means(self.returns.read()))
 
     def apply(self, batch: DataFrame) -> None:
-        bars = with_daily_return(_overlay(self.returns.read(), batch, ["close_price"]))
+        bars = with_daily_return(_overlay(self.returns, batch, ["close_price"]))
         moved = bars.withColumn("moved", F.col("revised") | F.lag("revised").over(asset_history()))
         written = self.returns.upsert(with_asset(moved.where("moved"), self.assets, "sector"))
-        # One row per calendar day at most.
-        dates = F.broadcast(written.select("trading_date").distinct())
-        self.means.upsert(_sector_means(self.returns.read().join(dates, "trading_date", "left_semi")))
+        on_those_dates = self.returns.read().where(F.col("trading_date").isin(trading_dates(written)))
+        self.means.upsert(_sector_means(on_those_dates))
 
 
 def _as_stored(bars: DataFrame) -> DataFrame:
@@ -105,10 +109,10 @@ def _as_stored(bars: DataFrame) -> DataFrame:
     return bars.selectExpr("*", "timestamp(null) AS sent_at", "bigint(null) AS update_id")
 
 
-def _overlay(known: DataFrame, batch: DataFrame, numbers: Sequence[str]) -> DataFrame:
+def _overlay(known: KeyedTable, batch: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """The bars of the batch's assets with its updates applied; ``revised`` marks those it has one for."""
     updates = winning_updates(parse_updates(batch), numbers)
-    old = of_assets_in(known, batch).selectExpr(*updates.columns, "false AS revised")
+    old = known.read(among=batch.select("asset_id")).selectExpr(*updates.columns, "false AS revised")
     both = old.unionByName(updates.selectExpr("*", "true AS revised")).repartition("asset_id")
     return newest_version(both, BAR_KEY, UPDATE_ORDER, F.max("revised").alias("any_revised")).selectExpr(
         *updates.columns, "any_revised AS revised"

@@ -36,8 +36,3 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(self.tables.spark):
             self.apply(batch)
-
-
-def of_assets_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of the assets that a batch names."""
-    return rows.join(batch.select("asset_id").distinct(), "asset_id", "left_semi")

@@ -36,7 +36,7 @@ from barcast.schemas import (
 )
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder, Source
-from barcast.streaming.job import StreamJob, of_assets_in
+from barcast.streaming.job import StreamJob
 
 LOOKBACK_BARS = Table(
     "lookback_bars", struct(asset_id=LONG, trading_date=DATE, **doubles(*FEATURE_INPUTS)), BAR_KEY, UPDATE_VERSION
@@ -151,5 +151,6 @@ class OutcomeStream(StreamJob):
 
         named = calls.select(*INSIGHT_KEY).union(closes.select(*BAR_KEY))
         changes = named.groupBy("asset_id").agg(F.min("event_date").alias("since"))
-        judged = with_outcome(self.calls.read().join(changes, "asset_id"), of_assets_in(self.closes.read(), named))
+        assets = named.select("asset_id")
+        judged = with_outcome(self.calls.read(assets).join(changes, "asset_id"), self.closes.read(assets))
         self.outcomes.upsert(judged.where("coalesce(next_date, event_date) >= since"))

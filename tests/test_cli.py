@@ -26,6 +26,11 @@ def test_a_stream_takes_in_the_files_that_have_landed(small, output, tmp_path):
     assert not output.read(ASSET_PRICES).isEmpty()
 
 
+def test_a_report_is_stored_as_plain_parquet(spark, small, output, caplog):
+    assert main(["report", "--tables", output.path, "--source", small.path, "--query", "dataset.dataset_profile"]) == 0
+    assert spark.read.parquet(caplog.messages[-1].removeprefix("wrote ")).count() == 1
+
+
 def test_a_failed_job_gives_a_failing_status(small, output, caplog):
     locations = ["--tables", output.path, "--source", small.path, "--models", small.path]
     assert main(["publish", *locations, "--model", "v9"]) == 1

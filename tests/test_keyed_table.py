@@ -37,6 +37,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(output, notes):
     table.upsert(notes(("a", 6), ("d", 7), (None, 8)))
     table.upsert(notes(("a", 9), ("a", 9), ("a", None), ("c", None)), delete_when=F.isnull("number"))
     assert contents(table) == [("a", 9), ("a", 9), ("b", 3), ("b", 3), ("d", 7), (None, 8)]
+    assert table.read(among=notes(("a", 0), ("a", 0), ("c", 0)).select("topic")).collect() == [("a", 9), ("a", 9)]
 
 
 def test_the_greatest_version_wins_whenever_it_came(spark, output, notes):
