@@ -10,11 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.functions.numeric import log_loss
-from barcast.operators.dataset import held_out, train_side
-from barcast.sources.literals import small_table
-from barcast.sources.workspace import materialize
+from barcast.operators.matrix import held_out, train_side
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.literals import small_table
+from barcast.runtime.workspace import materialize
 
 # Unless each class has a score above the other's lowest, the loss has no single finite minimum.
 CLASSES_OVERLAP = """

@@ -11,16 +11,17 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.errors import TrainingError
 from barcast.functions.numeric import clipped, log_loss, sigmoid
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import chosen_score, raw_score, scores_by_model
 from barcast.models.training import Boosting, fit_classifier, fit_regressor
-from barcast.operators.dataset import RETURN_LIMIT, held_out, trading_dates, train_side, with_side
+from barcast.operators.bars import trading_dates
+from barcast.operators.matrix import RETURN_LIMIT, held_out, train_side, with_side
 from barcast.operators.metrics import classification_metrics
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.literals import small_table
 from barcast.schemas import BAR_KEY, FEATURES, OWN_FEATURES, REQUIRED_FEATURES
-from barcast.sources.literals import small_table
 
 FEATURE_SETS = {"all": FEATURES, "single_asset": OWN_FEATURES, "no_volume": REQUIRED_FEATURES}
 

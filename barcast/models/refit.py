@@ -14,8 +14,8 @@ from barcast.models.ensemble import LEAF, NODE_NUMBERS, Ensemble
 from barcast.models.scoring import features_of
 from barcast.models.stopping import loss_by_round
 from barcast.operators.batches import summed_array
+from barcast.runtime.workspace import materialize
 from barcast.schemas import FEATURES
-from barcast.sources.workspace import materialize
 
 
 class RefittedLeaf(NamedTuple):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import features_of
 from barcast.operators.batches import sum_over_batches
+from barcast.runtime.literals import small_table
 from barcast.schemas import FEATURES
-from barcast.sources.literals import small_table
 
 PATIENCE = 30
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from barcast.errors import ModelError
 from barcast.models.ensemble import TOP_FACTORS, Ensemble, Node
 from barcast.models.training import Boosting
+from barcast.runtime.literals import small_table
 from barcast.schemas import FEATURES, MODEL_NODES, TEXT, Table, struct
-from barcast.sources.literals import small_table
 from barcast.sources.locations import Folder, Source
 
 MAX_LOADED_NODES = 1_000_000

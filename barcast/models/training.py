@@ -23,8 +23,8 @@ from barcast.errors import ModelError, TrainingError
 from barcast.models.ensemble import MAX_DEPTH, MAX_TREES, Ensemble, Node
 from barcast.models.scoring import raw_score
 from barcast.models.stopping import PATIENCE, loss_by_round, until_stop
+from barcast.runtime.workspace import enable_checkpoints
 from barcast.schemas import BAR_KEY, FEATURES
-from barcast.sources.workspace import enable_checkpoints
 
 # Every tree level is a Spark job, so small inputs get few tasks and large ones tasks of bounded size.
 MIN_ROWS_PER_TASK = 15_000

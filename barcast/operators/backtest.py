@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.numeric import clipped, share
 from barcast.operators.bars import asset_history
-from barcast.operators.dataset import RETURN_LIMIT
+from barcast.operators.matrix import RETURN_LIMIT
 from barcast.operators.metrics import leans_up
 
 

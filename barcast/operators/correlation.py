@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.batches import as_matrix
-from barcast.sources.literals import small_table
+from barcast.runtime.literals import small_table
 
 # A count, two means, and the sums of products of the deviations from those means.
 MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barcast.functions.dates import month_start
 from barcast.operators.bars import distinct_bars, with_asset
 from barcast.operators.indicators import with_daily_return
-from barcast.sources.workspace import materialize
+from barcast.runtime.workspace import materialize
 
 DAY = ("trading_date",)
 

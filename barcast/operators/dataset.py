@@ -1,29 +1,16 @@
-"""The labelled training dataset and its split by time."""
+"""The labelled training dataset: which bars enter it, and what revised bars change in it."""
 
 from __future__ import annotations
 
-from datetime import date
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
-from barcast.operators.bars import asset_history, distinct_bars, with_asset
+from barcast.operators.bars import asset_history, distinct_bars, trading_dates, with_asset
 from barcast.operators.cross_section import benchmark_table, daily_returns, daily_totals, with_benchmarks
-from barcast.operators.indicators import (
-    INDICATOR_HISTORY,
-    with_daily_return,
-    with_indicators,
-    with_price_indicators,
-)
-from barcast.schemas import ASSETS, BAR_KEY, BENCHMARKS, DATASET, FEATURE_INPUTS, FEATURES, OWN_FEATURES
-from barcast.sources.workspace import materialize
-
-TEST_FRACTION = 0.15
-
-# Where the size of the next return matters it is clipped to this, since a split looks like a crash.
-RETURN_LIMIT = 0.1
+from barcast.operators.indicators import INDICATOR_HISTORY, with_daily_return, with_indicators, with_price_indicators
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize
+from barcast.schemas import ASSETS, BAR_KEY, BENCHMARKS, DATASET
 
 # A bar is left out of the dataset for the first of these columns that it lacks.
 DROP_REASONS = {"no_ma_50": "ma_50", "no_volatility": "volatility_20d", "no_target": "target_next_return"}
@@ -34,15 +21,6 @@ def is_trainable() -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in DROP_REASONS.values()))
 
 
-def drop_counts() -> list[Column]:
-    """Aggregates: the bars dropped for each reason, each bar under its first reason only."""
-    counts, passed = [], "true"
-    for reason, column in DROP_REASONS.items():
-        counts.append(F.expr(f"count_if({passed} AND {column} IS NULL) AS {reason}"))
-        passed += f" AND {column} IS NOT NULL"
-    return counts
-
-
 def labelled_bars(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """Every bar with all the dataset's columns; the dataset is those that are ``is_trainable``.
 
@@ -86,80 +64,18 @@ def dataset_changes(stored: DataFrame, bars: DataFrame, assets: DataFrame, revis
         lambda: benchmark_table(totals),
     )
 
-    moved = F.broadcast(recomputed.where("_moves_means").select("trading_date").distinct())
-    bystanders = stored.join(moved, "trading_date", "left_semi").join(recomputed, list(BAR_KEY), "left_anti")
+    moved = F.col("trading_date").isin(trading_dates(recomputed.where("_moves_means")))
+    bystanders = stored.where(moved).join(recomputed, list(BAR_KEY), "left_anti")
     rows = recomputed.selectExpr(*own_columns).unionByName(bystanders.selectExpr(*own_columns))
     return with_benchmarks(rows, means)
 
 
-def trading_dates(rows: DataFrame) -> list[date]:
-    """The distinct dates in order: at most one per calendar day, whatever the number of rows."""
-    return rows.selectExpr("sort_array(collect_set(trading_date))").collect()[0][0]
-
-
-def split_date(dates: list[date], test_fraction: float = TEST_FRACTION) -> date | None:
-    """The first of the last ``test_fraction`` of the dates; None if there are no dates."""
-    if not 0 < test_fraction < 1:
-        raise ValueError("test_fraction must lie between 0 and 1")
-    return dates[int(len(dates) * (1 - Fraction(str(test_fraction))))] if dates else None
-
-
-def with_side(rows: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Set ``side``: 'train' before the split date of these rows, 'test' from it on."""
-    split = F.lit(split_date(trading_dates(rows), test_fraction))
-    return rows.withColumn("side", F.when(F.col("trading_date") < split, "train").otherwise("test"))
-
-
-def train_side(matrix: DataFrame) -> DataFrame:
-    return matrix.where("side = 'train'")
-
-
-def held_out(matrix: DataFrame) -> DataFrame:
-    return matrix.where("side = 'test'")
-
-
-def model_matrix(dataset: DataFrame, *extra: str) -> DataFrame:
-    """Reduce a dataset with sides to key, side, the features in slot order, ``label`` and ``extra``."""
-    return dataset.selectExpr(*BAR_KEY, "side", *FEATURES, "target_next_direction AS label", *extra)
-
-
-def matrix_from_prices(prices: DataFrame, assets: DataFrame, *extra: str) -> DataFrame:
-    """The model matrix straight from the source tables, cheap to scan as often as needed.
-
-    The windows run once and only the columns in use are kept; means and split are read off that.
-    """
-    kept = dict.fromkeys([*BAR_KEY, "sector", *OWN_FEATURES, "target_next_direction", *extra])
-    bars = with_asset(with_indicators(distinct_bars(prices, FEATURE_INPUTS)), assets, *ASSETS.columns)
-    panel = materialize(bars.withColumn("trainable", is_trainable()).selectExpr(*kept, "trainable"), "panel")
-    rows, means = concurrently(
-        panel.sparkSession,
-        lambda: with_side(panel.where("trainable")),
-        lambda: benchmark_table(daily_totals(panel)),
-    )
-    return model_matrix(with_benchmarks(rows, means), *extra)
-
-
-def side_profile(matrix: DataFrame) -> DataFrame:
-    """Size, date range and class balance of each side of a model matrix, with the split date."""
-    incomplete = " OR ".join(f"{name} IS NULL" for name in FEATURES)
-    sides = matrix.groupBy("side").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT trading_date) AS dates"),
-        F.expr("count(DISTINCT asset_id) AS assets"),
-        F.expr("min(trading_date) AS first_date"),
-        F.expr("max(trading_date) AS last_date"),
-        F.expr("avg(label) AS up_share"),
-        F.expr(f"count_if({incomplete}) AS incomplete_rows"),
-    )
-    return sides.selectExpr("side", "max(first_date) OVER () AS split_date", *sides.columns[1:])
-
-
 def build_profile(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """One row that accounts for every price row: a repeat, dropped for a reason, or kept."""
     bars = with_price_indicators(distinct_bars(prices, ["close_price"])).withColumn("kept", is_trainable())
     counts = bars.agg(
         F.expr("count(*) AS bars"),
-        *drop_counts(),
+        *_drop_counts(),
         F.expr("count_if(kept) AS rows_kept"),
         F.expr("min(if(kept, trading_date, null)) AS first_date"),
         F.expr("max(if(kept, trading_date, null)) AS last_date"),
@@ -172,3 +88,12 @@ def build_profile(prices: DataFrame, assets: DataFrame) -> DataFrame:
         (price_rows - F.col("bars")).alias("repeated_rows"),
         *counts.columns[1:],
     )
+
+
+def _drop_counts() -> list[Column]:
+    """Aggregates: the bars dropped for each reason, each bar under its first reason only."""
+    counts, passed = [], "true"
+    for reason, column in DROP_REASONS.items():
+        counts.append(F.expr(f"count_if({passed} AND {column} IS NULL) AS {reason}"))
+        passed += f" AND {column} IS NOT NULL"
+    return counts

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators.dataset import train_side
+from barcast.operators.matrix import train_side
 from barcast.operators.quantiles import values_at_ranks
+from barcast.operators.sketches import for_sketching
+from barcast.runtime.literals import small_table
 from barcast.schemas import FEATURES
 
 SAME_WITHIN = 1e-9
@@ -14,8 +16,7 @@ SAME_WITHIN = 1e-9
 
 def all_features(spark: SparkSession) -> DataFrame:
     """One row per model feature: ``slot`` and ``feature``."""
-    rows = ", ".join(f"({slot}, '{name}')" for slot, name in enumerate(FEATURES))
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS features(slot, feature)")
+    return small_table(spark, list(enumerate(FEATURES)), "slot int, feature string")
 
 
 def summaries(matrix: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def quantile_edges(rows: DataFrame, bins: int = 255, accuracy: int = 4000) -> Da
     """Per feature, the values that cut it into ``bins`` equal parts, within ``1 / accuracy`` in rank."""
     fractions = ", ".join(f"{k / bins}d" for k in range(1, bins))
     sketches = (
-        _by_slot(rows)
+        _by_slot(for_sketching(rows))
         .groupBy("slot")
         .agg(
             F.expr("count(value) AS value_count"),

@@ -14,17 +14,9 @@ from barcast.functions.numeric import change
 from barcast.operators.bars import asset_history
 from barcast.operators.feed import UPDATE_ORDER
 from barcast.operators.hot_keys import join_around_hot_keys
-from barcast.operators.slices import (
-    SLICE,
-    across_slices,
-    earlier_slices,
-    running_max,
-    sliced,
-    with_carry,
-    within_slice,
-)
+from barcast.operators.slices import SLICE, across_slices, earlier_slices, running_max, sliced, with_carry, within_slice
+from barcast.runtime.workspace import materialize
 from barcast.schemas import BAR_KEY, BAR_NUMBERS
-from barcast.sources.workspace import materialize
 
 # Stored bars count as sent before any update: this is their time in microseconds.
 BEFORE_ALL_UPDATES = -(2**63)

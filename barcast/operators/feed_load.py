@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import utc_date
+from barcast.operators.sketches import for_sketching, frequent_items
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -16,7 +15,7 @@ HLL_PRECISION = 14
 def active_assets(feed: DataFrame, days: int = 7) -> DataFrame:
     """Per UTC date sent, the distinct assets of that day and of the ``days`` days that end with it."""
     daily = (
-        feed.where("asset_id IS NOT NULL")
+        for_sketching(feed.where("asset_id IS NOT NULL"))
         .groupBy(utc_date("sent_at").alias("day"))
         .agg(F.hll_sketch_agg("asset_id", HLL_PRECISION).alias("sketch"))
     )
@@ -29,11 +28,6 @@ def active_assets(feed: DataFrame, days: int = 7) -> DataFrame:
 
 
 def busiest_assets(feed: DataFrame, min_share: float = 0.0025) -> DataFrame:
-    """The assets whose estimated share of the feed's rows reaches ``min_share``.
-
-    The frequent-items sketch is sized so that a count is off by at most a tenth of that share.
-    """
-    top = f"approx_top_k(asset_id, {ceil(2 / min_share)}, {ceil(30 / min_share)})"
-    sketch = feed.where("asset_id IS NOT NULL").selectExpr(f"{top} AS top", "count(*) AS total_rows")
-    counts = sketch.selectExpr("inline(top) AS (asset_id, estimated_rows)", "total_rows")
-    return counts.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
+    """The assets whose estimated share of the feed's rows reaches ``min_share``; repeats are load too."""
+    busiest = frequent_items(feed.where("asset_id IS NOT NULL"), "asset_id", min_share)
+    return busiest.withColumnRenamed("item", "asset_id")

@@ -11,21 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from one part in MAX_HOT_KEYS of the rows on, unless that is too few rows to matter.
-MAX_HOT_KEYS = 1000
+from barcast.operators.sketches import frequent_items
+
+# A key is hot from this share of the rows on, unless that is too few rows to matter.
+HOT_SHARE = 0.001
 MIN_HOT_ROWS = 1000
 
 
 def join_around_hot_keys(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left or anti join to a ``lookup`` that has at most one row per key, of the same types.
 
-    A sketch finds the hot keys first. Their rows stay where they are and get their lookup rows, at
-    most ``MAX_HOT_KEYS`` of them, by broadcast; all other rows are joined as usual.
+    A sketch finds the hot keys first; only so many can each hold ``HOT_SHARE``. Their rows stay where
+    they are and get their lookup rows by broadcast, and all other rows are joined as usual.
     """
     fingerprint = f"xxhash64({', '.join(key)})"
-    sketch = f"approx_top_k({fingerprint}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    total, frequent = rows.selectExpr("count(*)", sketch).collect()[0]
-    hot = [item for item, count in frequent if count >= max(MIN_HOT_ROWS, total / MAX_HOT_KEYS)]
+    hot = [item for item, count, _ in frequent_items(rows, fingerprint, HOT_SHARE).collect() if count >= MIN_HOT_ROWS]
     if not hot:
         return rows.join(lookup, list(key), how)
     is_hot = F.expr(fingerprint).isin(hot)

@@ -7,19 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
-from barcast.operators.bars import (
-    LOOKBACK_DAYS,
-    asset_history,
-    distinct_bars,
-    newest_bars,
-    with_asset,
-    within_lookback,
-)
+from barcast.operators.bars import LOOKBACK_DAYS, asset_history, distinct_bars, newest_bars, with_asset, within_lookback
 from barcast.operators.cross_section import benchmark_table, daily_returns, daily_totals, with_benchmarks
 from barcast.operators.indicators import FEATURE_HISTORY, with_indicators
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize
 from barcast.schemas import BAR_KEY, FEATURE_INPUTS, FEATURES, OWN_FEATURES, REQUIRED_FEATURES, VOLUME_FEATURES
-from barcast.sources.workspace import materialize
 
 
 def newest_features(prices: DataFrame, assets: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.numeric import share, sigmoid, softplus
 from barcast.operators.slices import SLICE, earlier_slices, sliced, within_slice
-from barcast.sources.workspace import materialize
+from barcast.runtime.workspace import materialize
 
 AUC_BINS = 2**16
 

@@ -47,8 +47,8 @@ def sector_spellings(assets: DataFrame) -> DataFrame:
 
 def with_later_dates(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``later_dates``: on how many dates after the row's own any asset in ``prices`` has a bar."""
-    dates = prices.selectExpr("sort_array(collect_set(trading_date), false) AS dates")
-    calendar = dates.selectExpr("posexplode(dates)").selectExpr("col AS trading_date", "bigint(pos) AS later_dates")
+    dates = prices.select("trading_date").distinct().selectExpr("sort_array(collect_list(trading_date), false) AS days")
+    calendar = dates.selectExpr("posexplode(days)").selectExpr("col AS trading_date", "bigint(pos) AS later_dates")
     # One row per calendar day at most, so always small enough to broadcast.
     return rows.join(F.broadcast(calendar), "trading_date")
 

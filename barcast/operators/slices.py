@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barcast.sources.workspace import materialize
+from barcast.runtime.workspace import materialize
 
 SLICE = "_slice"
 

@@ -9,15 +9,19 @@ from datetime import date
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.errors import SourceError
 from barcast.operators.dataset import dataset_changes, is_trainable, labelled_bars
 from barcast.plans.feed import merge_feed
-from barcast.schemas import ASSET_PRICES, ASSETS, DATASET
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize
+from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, DATASET, DATE, LONG, Table, struct
 from barcast.sources.locations import Folder, Source
 
 log = logging.getLogger(__name__)
 
+# Which update of each bar the stored dataset is known to reflect.
+ABSORBED_UPDATES = Table("absorbed_updates", struct(asset_id=LONG, trading_date=DATE, update_id=LONG), BAR_KEY)
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -36,7 +40,9 @@ def build_dataset(source: Source, output: Folder) -> BuildReport:
     assets, prices = source.read(ASSETS), source.read(ASSET_PRICES)
     before_dropping = Observation()
     bars = labelled_bars(prices, assets).observe(before_dropping, F.expr("count(*) AS bars"))
-    dataset = output.table(DATASET)
+    dataset, absorbed = output.table(DATASET), output.table(ABSORBED_UPDATES)
+    if absorbed.exists():
+        absorbed.overwrite(absorbed.read().limit(0))
     dataset.overwrite(bars.where(is_trainable()))
 
     summary = dataset.read().selectExpr(
@@ -59,15 +65,20 @@ def build_dataset(source: Source, output: Folder) -> BuildReport:
 
 
 def refresh(source: Source, tables: Folder) -> None:
-    """Merge the source's feed into ``tables`` and rewrite only the dataset rows that it can affect.
+    """Merge the source's feed into ``tables`` and rewrite only the dataset rows that revised bars affect.
 
-    Those rows follow from the feed's keys, not from what the merge changed, so a refresh that stopped
-    after the merge finds the same ones again. A change to the asset list needs a new build.
+    Those are all bars whose update the dataset has not absorbed yet, whoever merged it: this run, a
+    stream, or a refresh that stopped halfway. A change to the asset list needs a new build.
     """
-    dataset = tables.table(DATASET)
+    dataset, absorbed = tables.table(DATASET), tables.table(ABSORBED_UPDATES)
     if not dataset.exists():
         raise SourceError(f"no dataset to refresh in {tables.path}; build one first")
-    revised = merge_feed(source, tables)
-    changes = dataset_changes(dataset.read(), tables.read(ASSET_PRICES), source.read(ASSETS), revised)
+    merge_feed(source, tables)
+    history = tables.table(ASSET_PRICES).read()
+    updates = history.where("update_id IS NOT NULL").select(*ABSORBED_UPDATES.columns)
+    revised = materialize(updates.join(absorbed.read(), updates.columns, "left_anti"), "revised")
+
+    changes = dataset_changes(dataset.read(), history.select(*ASSET_PRICES.columns), source.read(ASSETS), revised)
     dataset.upsert(changes, delete_when=~is_trainable())
-    log.info("refreshed %s", dataset.path)
+    absorbed.upsert(revised)
+    log.info("refreshed %s after %d revised bars", dataset.path, revised.count())

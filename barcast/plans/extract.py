@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.operators.bars import asset_history, counted_bars
+from barcast.runtime.concurrency import concurrently
 from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, LONG
 from barcast.sources.locations import Folder, Source
 

@@ -8,15 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from barcast.concurrency import concurrently
 from barcast.operators.bars import distinct_bars
-from barcast.operators.feed import (
-    REJECTED_UPDATES,
-    parse_updates,
-    rejected_updates,
-    valid_updates,
-    winning_updates,
-)
+from barcast.operators.feed import REJECTED_UPDATES, parse_updates, rejected_updates, valid_updates, winning_updates
+from barcast.runtime.concurrency import concurrently
 from barcast.schemas import ASSET_PRICES, LONG, PRICE_FEED, TEXT, TIMESTAMP, Table, struct
 from barcast.sources.locations import Folder, Source
 
@@ -37,21 +31,20 @@ def parse_feed(source: Source, output: Folder) -> None:
     )
 
 
-def merge_feed(source: Source, tables: Folder) -> DataFrame:
+def merge_feed(source: Source, tables: Folder) -> None:
     """Merge the source's feed into the history in ``tables``, which starts as the source's prices."""
     tables.table(ASSET_PRICES).seed(distinct_bars(source.read(ASSET_PRICES)))
-    return merge_updates(source.read(PRICE_FEED), tables)
+    merge_updates(source.read(PRICE_FEED), tables)
 
 
-def merge_updates(feed: DataFrame, tables: Folder) -> DataFrame:
-    """Upsert each bar's newest valid update, quarantine the invalid ones, and return the former.
+def merge_updates(feed: DataFrame, tables: Folder) -> None:
+    """Upsert each bar's newest valid update and quarantine the invalid ones.
 
     Stored bars remember which update they came from, so feeds may be merged in any order, and again.
     """
     parsed = parse_updates(feed)
-    winners, _ = concurrently(
+    concurrently(
         tables.spark,
         lambda: tables.table(ASSET_PRICES).upsert(winning_updates(parsed)),
         lambda: tables.table(REJECTED_UPDATES).upsert(rejected_updates(parsed)),
     )
-    return winners

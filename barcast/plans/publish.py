@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barcast.concurrency import concurrently
 from barcast.errors import PublishError
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import with_scores
@@ -20,10 +19,11 @@ from barcast.operators.insights import draft_insights, with_call
 from barcast.operators.latest import features_by_run, newest_features, rejected, scorable
 from barcast.operators.requests import with_reason
 from barcast.operators.versions import newest_version
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize
 from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, DATE, INSIGHT_KEY, LONG, TEXT, Table, struct
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder, Source
-from barcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barcast.operators.published import counted_factors, factor_status
+from barcast.runtime.workspace import materialize
 from barcast.schemas import INSIGHT_FACTORS, INSIGHTS, LONG
 from barcast.sources.locations import Folder, Source
-from barcast.sources.workspace import materialize
 
 ORPHAN_FACTORS = INSIGHT_FACTORS.extended("orphan_factors", copies=LONG)
 

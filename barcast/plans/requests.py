@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.errors import PublishError
 from barcast.operators.requests import REJECTED_REQUESTS, rejected_requests, run_outcomes, winning_requests
+from barcast.runtime.concurrency import concurrently
 from barcast.schemas import DATE, INSIGHT_KEY, LONG, REQUEST_VERSION, Table, struct
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder

@@ -8,13 +8,12 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.errors import TrainingError
 from barcast.models.experiments import evaluate
 from barcast.models.stopping import PATIENCE
-from barcast.models.store import save_models
+from barcast.models.store import save_models, save_settings
 from barcast.models.training import FULL_SIZE, Boosting, fit_until_no_gain
-from barcast.operators.dataset import TEST_FRACTION, held_out, model_matrix, train_side, with_side
+from barcast.operators.matrix import TEST_FRACTION, held_out, model_matrix, train_side, with_side
 from barcast.schemas import DATASET
 from barcast.sources.locations import Folder, Source
 
@@ -65,7 +64,9 @@ def train(
         log.info("feature %2d: %s, %d splits", rank, feature, splits)
 
     measured = evaluate(held_out(matrix), [fit.model]).select("accuracy", "auc", "naive_accuracy", "lift")
-    [metrics], _ = concurrently(models.spark, measured.collect, lambda: save_models(models, fit.model))
+    [metrics] = measured.collect()
+    save_settings(models, version, settings)
+    save_models(models, fit.model)
     report = TrainingReport(
         split_date=sides["test"].first,
         train_rows=sides["train"].rows,

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.bars import LOOKBACK_DAYS, within_lookback
-from barcast.operators.dataset import matrix_from_prices
 from barcast.operators.latest import newest_features
+from barcast.operators.matrix import matrix_from_prices
 from barcast.operators.published import with_factor_rows
+from barcast.runtime.workspace import fresh_folder
 from barcast.schemas import ASSET_PRICES, ASSETS, INSIGHTS
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder, Source
-from barcast.sources.workspace import fresh_folder
 
 # Queries never look at the clock, so that they give the same answer on any day.
 AS_OF = date(2024, 12, 31)

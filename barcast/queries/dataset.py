@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.correlation import pairwise_correlations
-from barcast.operators.dataset import build_profile, side_profile, train_side
+from barcast.operators.dataset import build_profile
 from barcast.operators.feature_stats import population_stability, quantile_edges, summaries
+from barcast.operators.matrix import side_profile, train_side
 from barcast.plans.dataset import build_dataset, refresh
 from barcast.queries.common import output_folder, read_matrix
 from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, DATASET, FEATURES

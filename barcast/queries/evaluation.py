@@ -14,7 +14,7 @@ from barcast.models.stopping import loss_by_round, until_stop
 from barcast.models.store import load_model, load_models, split_importance
 from barcast.operators import metrics
 from barcast.operators.backtest import follow_calls
-from barcast.operators.dataset import held_out
+from barcast.operators.matrix import held_out
 from barcast.queries.common import CURRENT_MODEL, PREVIOUS_MODEL, read_matrix
 from barcast.schemas import BAR_KEY, FEATURES, MODEL_NODES, VOLUME_FEATURES
 from barcast.sources.locations import open_source

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.operators.bars import distinct_bars, newest_bars, with_asset
 from barcast.operators.cross_section import (
     benchmark_table,
@@ -29,9 +28,10 @@ from barcast.operators.indicators import (
 )
 from barcast.operators.latest import fill_volume, newest_features, rejected, scorable
 from barcast.queries.common import AS_OF, read_newest
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize
 from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, FEATURE_INPUTS, INDICATORS, TARGETS
 from barcast.sources.locations import Source, open_source
-from barcast.sources.workspace import materialize
 
 
 def technical_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.models.contributions import contributions, node_covers
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import with_scores
 from barcast.models.store import load_model
 from barcast.operators.bars import within_lookback
-from barcast.operators.dataset import train_side
 from barcast.operators.insights import draft_insights, feature_sentences, strongest_calls, with_call
 from barcast.operators.latest import scorable
+from barcast.operators.matrix import train_side
 from barcast.operators.price_checks import with_later_dates
 from barcast.queries.common import AS_OF, CURRENT_MODEL, read_matrix, read_newest
+from barcast.runtime.concurrency import concurrently
 from barcast.schemas import ASSET_PRICES, INSIGHT_KEY
 from barcast.sources.locations import Source, open_source
 

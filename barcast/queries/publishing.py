@@ -8,7 +8,6 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.concurrency import concurrently
 from barcast.errors import PublishError
 from barcast.models.training import FULL_SIZE, Boosting
 from barcast.operators.bars import distinct_bars
@@ -26,11 +25,13 @@ from barcast.queries.common import (
     output_folder,
     store_inventory,
 )
+from barcast.runtime import filesystem
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import transient_folder
 from barcast.schemas import ASSET_PRICES, ASSETS, FACTOR, INSIGHT_FACTORS, INSIGHT_KEY, INSIGHT_REQUESTS, INSIGHTS
-from barcast.sources import filesystem, serving
+from barcast.sources import serving
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Source, open_source
-from barcast.sources.workspace import transient_folder
 
 log = logging.getLogger(__name__)
 

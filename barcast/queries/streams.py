@@ -7,22 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.concurrency import concurrently
 from barcast.models.store import load_model
 from barcast.queries.common import CURRENT_MODEL, FEED_AS_OF, copied_store, output_folder, store_inventory
+from barcast.runtime.concurrency import concurrently
 from barcast.schemas import ASSET_PRICES, INSIGHT_REQUESTS, PRICE_FEED
 from barcast.sources.locations import Source, open_source
 from barcast.streaming.features import NEWEST_INDICATORS, SECTOR_RETURNS, IndicatorStream, SectorReturnStream
 from barcast.streaming.feed import FEED_HEALTH, BarStream, HealthStream
 from barcast.streaming.inputs import replay
 from barcast.streaming.job import StreamJob
-from barcast.streaming.predictions import (
-    LIVE_PREDICTIONS,
-    OUTCOMES,
-    OutcomeStream,
-    PredictionStream,
-    RequestStream,
-)
+from barcast.streaming.predictions import LIVE_PREDICTIONS, OUTCOMES, OutcomeStream, PredictionStream, RequestStream
 
 
 def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

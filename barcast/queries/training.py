@@ -13,13 +13,13 @@ from barcast.models.refit import refit_leaves
 from barcast.models.scoring import scores_by_model, with_scores
 from barcast.models.store import load_model, load_models, save_models, save_settings
 from barcast.models.training import FULL_SIZE, STUDY_SIZE, Boosting, fit_until_no_gain
-from barcast.operators.dataset import held_out, train_side
+from barcast.operators.matrix import held_out, train_side
 from barcast.operators.metrics import predicted_label
 from barcast.plans.dataset import build_dataset
 from barcast.plans.train import train
 from barcast.queries.common import PREVIOUS_MODEL, RETRAINED_MODEL, output_folder, read_matrix
+from barcast.runtime.literals import small_table
 from barcast.schemas import BAR_KEY, MODEL_NODES
-from barcast.sources.literals import small_table
 from barcast.sources.locations import open_source
 
 

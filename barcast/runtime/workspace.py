@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.errors import BarcastError
-from barcast.sources import filesystem
+from barcast.runtime import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

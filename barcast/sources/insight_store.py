@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.operators.requests import with_insight_id
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize
 from barcast.schemas import INSIGHT_FACTORS, INSIGHTS, PREDICTIVE
 from barcast.sources.locations import Folder, Source
-from barcast.sources.workspace import materialize
 
 
 class InsightStore:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.operators.hot_keys import join_around_hot_keys
+from barcast.runtime import filesystem
 from barcast.schemas import FLAG, LONG, Table
-from barcast.sources import filesystem
 from barcast.sources.conform import conform
 
 FULL, CHANGES = "full", "changes"

@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from barcast.errors import SourceError
+from barcast.runtime import filesystem
 from barcast.schemas import LONG, Table
-from barcast.sources import filesystem
 from barcast.sources.conform import conform
 from barcast.sources.keyed_table import KeyedTable
 

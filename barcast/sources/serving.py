@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.errors import PublishError
+from barcast.runtime.workspace import materialize
 from barcast.schemas import FACTOR, INSIGHT_FACTORS, INSIGHT_KEY, PREDICTIVE, Table
-from barcast.sources.workspace import materialize
 
 # The arguments of the serving database's upsert procedure, which prefixes each name with p_.
 UPSERT_PROCEDURE = "upsert_predictive_insight"

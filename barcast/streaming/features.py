@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.bars import asset_history, distinct_bars, newest_bars, with_asset
+from barcast.operators.bars import asset_history, distinct_bars, newest_bars, trading_dates, with_asset
 from barcast.operators.cross_section import daily_means, daily_returns, daily_totals
-from barcast.operators.dataset import trading_dates
 from barcast.operators.feed import UPDATE_ORDER, parse_updates, winning_updates
 from barcast.operators.indicators import INDICATOR_HISTORY, with_daily_return, with_indicators
 from barcast.operators.versions import newest_version

@@ -6,9 +6,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.runtime.workspace import transient_folder
 from barcast.schemas import Table
 from barcast.sources.locations import Folder, Source
-from barcast.sources.workspace import transient_folder
 
 REPLAY_BATCHES = 3
 MIN_ROWS_PER_FILE = 10_000

@@ -7,8 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast.runtime.workspace import scratch_scope
 from barcast.sources.locations import Folder
-from barcast.sources.workspace import scratch_scope
 
 
 class StreamJob(ABC):

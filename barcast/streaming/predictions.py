@@ -7,7 +7,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.concurrency import concurrently
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import with_scores
 from barcast.operators.bars import LOOKBACK_DAYS, distinct_bars, within_lookback
@@ -17,6 +16,7 @@ from barcast.operators.latest import newest_features, scorable
 from barcast.operators.published import with_direction, with_outcome
 from barcast.operators.requests import winning_requests
 from barcast.plans.requests import apply_requests
+from barcast.runtime.concurrency import concurrently
 from barcast.schemas import (
     ASSET_PRICES,
     ASSETS,

@@ -1,5 +1,6 @@
 """Building, splitting and refreshing the training dataset, and the rows that scoring admits."""
 
+import logging
 from random import Random
 
 import pytest
@@ -8,13 +9,14 @@ from pytest import approx
 from barcast.errors import SourceError
 from barcast.operators.bars import distinct_bars, within_lookback
 from barcast.operators.cross_section import benchmark_table, daily_totals, with_benchmarks
-from barcast.operators.dataset import dataset_changes, split_date
+from barcast.operators.dataset import dataset_changes
 from barcast.operators.latest import newest_features, rejected, scorable
+from barcast.operators.matrix import split_date
 from barcast.plans.dataset import BuildReport, build_dataset, refresh
 from barcast.plans.feed import merge_feed
 from barcast.queries.dataset_sql import REFRESH_DATASET
+from barcast.runtime.literals import small_table
 from barcast.schemas import ASSET_PRICES, ASSETS, DATASET
-from barcast.sources.literals import small_table
 from tests.building import asset, bars, day, frame, random_walk, update
 from tests.comparing import assert_same_rows, run_sql
 
@@ -100,6 +102,20 @@ def test_a_refresh_that_stopped_after_the_merge_can_be_run_again(make_source, ou
         assert_same_rows(output.read(DATASET), rebuilt)
 
 
+def test_a_refresh_absorbs_each_merged_update_once_per_build(make_source, output, market, caplog):
+    source, no_feed = make_source(**market, price_feed=[update(1, 1, -200, 90)]), make_source(**market)
+    rebuilt = run_sql(REFRESH_DATASET, source).drop_columns("is_new")
+    merge_feed(source, output)
+
+    for _ in range(2):
+        build_dataset(source, output)
+        refresh(no_feed, output)
+        assert_same_rows(output.read(DATASET), rebuilt)
+    with caplog.at_level(logging.INFO, "barcast"):
+        refresh(source, output)
+    assert "after 0 revised bars" in caplog.text
+
+
 def test_a_refresh_needs_a_dataset(make_source, output):
     with pytest.raises(SourceError, match="build one first"):
         refresh(make_source(), output)

@@ -14,8 +14,8 @@ from barcast.queries.dataset_sql import FEATURE_MATRIX
 from barcast.queries.evaluation import approx_monthly_auc
 from barcast.queries.evaluation_sql import EXACT_MONTHLY_AUC
 from barcast.queries.feed import approx_active_assets, approx_busiest_assets
+from barcast.runtime.literals import small_table
 from barcast.schemas import FEATURES
-from barcast.sources.literals import small_table
 from tests.building import update
 from tests.comparing import assert_same_rows, run_sql
 

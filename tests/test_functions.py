@@ -11,8 +11,8 @@ from barcast.functions.dates import utc_date, utc_hour
 from barcast.functions.numeric import finite, log_loss
 from barcast.functions.text import TITLE, announce, describe, stated_direction
 from barcast.operators.feed import parse_updates, rejected_updates
+from barcast.runtime.literals import small_table
 from barcast.schemas import PRICE_FEED
-from barcast.sources.literals import small_table
 from tests.building import frame, update
 
 

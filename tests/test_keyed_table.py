@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from barcast.runtime.literals import small_table
 from barcast.schemas import LONG, TEXT, Table, struct
 from barcast.sources.keyed_table import KeyedTable
-from barcast.sources.literals import small_table
 
 NOTES = Table("notes", struct(topic=TEXT, number=LONG), ("topic",))
 VERSIONED_NOTES = replace(NOTES, version=struct(edition=LONG))

@@ -15,7 +15,7 @@ from barcast.operators.metrics import bounded_auc, classification_metrics
 from barcast.operators.quantiles import values_at_ranks
 from barcast.operators.slices import SLICE, running_max, running_sum, sliced
 from barcast.queries import feed, feed_sql
-from barcast.sources.literals import small_table
+from barcast.runtime.literals import small_table
 from tests.building import bars, update
 from tests.comparing import assert_same_rows, run_sql
 

@@ -14,7 +14,7 @@ from barcast.models.ensemble import LEAF, Ensemble, Node
 from barcast.models.refit import refit_leaves
 from barcast.models.stopping import until_stop
 from barcast.models.store import load_model, load_models, save_models
-from barcast.operators.dataset import train_side
+from barcast.operators.matrix import train_side
 from barcast.queries.dataset import feature_matrix
 from barcast.queries.dataset_sql import FEATURE_MATRIX
 from barcast.queries.evaluation import permutation_importance, score_history
@@ -22,8 +22,8 @@ from barcast.queries.features_sql import LATEST_FEATURES
 from barcast.queries.predictions import prediction_contributions, score_latest
 from barcast.queries.streams import stream_live_predictions
 from barcast.queries.training import calibrate_probabilities, refit_leaf_values
+from barcast.runtime.literals import small_table
 from barcast.schemas import FEATURES
-from barcast.sources.literals import small_table
 from barcast.sources.locations import Folder
 from tests.building import asset, bars, node_rows, random_tree, random_walk, stump, write_source
 from tests.comparing import assert_same_rows, run_sql

@@ -11,14 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from barcast.concurrency import concurrently
 from barcast.errors import BarcastError, SourceError
 from barcast.operators.bars import within_lookback
 from barcast.plans.extract import EXTRACTED_PRICES, ExtractReport, extract
 from barcast.queries.prices import extract_price_history
+from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize, scratch_scope, shared_folder
 from barcast.schemas import ASSET_PRICES, ASSETS
 from barcast.sources.locations import Folder, open_source
-from barcast.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.building import arrow, asset, bars, day
 from tests.comparing import assert_same_rows, final_plan
 

@@ -10,8 +10,8 @@ from barcast.models.store import load_model
 from barcast.operators.feed import REJECTED_UPDATES
 from barcast.queries import feed_sql, streams_sql
 from barcast.queries.common import CURRENT_MODEL, FEED_AS_OF, store_inventory
+from barcast.runtime import filesystem
 from barcast.schemas import ASSET_PRICES, INSIGHT_REQUESTS, PRICE_FEED
-from barcast.sources import filesystem
 from barcast.sources.insight_store import InsightStore
 from barcast.streaming.features import NEWEST_INDICATORS, SECTOR_RETURNS, IndicatorStream, SectorReturnStream
 from barcast.streaming.feed import FEED_HEALTH, BarStream, HealthStream

@@ -15,7 +15,7 @@ from barcast.models import experiments
 from barcast.models.ensemble import Ensemble, Node
 from barcast.models.store import MODEL_SETTINGS, load_models
 from barcast.models.training import Boosting, fit_classifier, fit_until_no_gain
-from barcast.operators.dataset import held_out, train_side
+from barcast.operators.matrix import held_out, train_side
 from barcast.plans.dataset import build_dataset
 from barcast.plans.retrain import retrain
 from barcast.plans.train import train
