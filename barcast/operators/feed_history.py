@@ -107,11 +107,12 @@ def quote_returns(stored: DataFrame, updates: DataFrame) -> DataFrame:
     The quote first finds its previous date, then joins the queue of that date's versions at its own
     time and takes the newest one ahead of it.
     """
-    from_feed = updates.selectExpr(
+    timed = updates.selectExpr(
         *BAR_KEY, "close_price", "unix_micros(sent_at) AS sent", "update_id", "feed_kind <=> 'live' AS live"
     )
-    from_store = stored.select(*BAR_KEY, "close_price", F.lit(BEFORE_ALL_UPDATES).alias("sent"))
-    versions = materialize(from_feed.unionByName(from_store, allowMissingColumns=True), "versions")
+    from_feed = materialize(timed, "updates")
+    from_store = materialize(_within_reach(stored, from_feed.where("live")), "stored-closes")
+    versions = from_feed.unionByName(from_store, allowMissingColumns=True)
 
     quotes = join_around_hot_keys(versions.where("live"), _earlier_dates(versions), BAR_KEY, "inner")
     questions = quotes.selectExpr(
@@ -150,6 +151,14 @@ def quote_returns(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(stored: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The stored bars that a quote can look back to: from the last one before the asset's first quote on."""
+    first_quoted = quotes.groupBy("asset_id").agg(F.expr("min(trading_date) AS first_quoted"))
+    followed = stored.withColumn("next_date", F.lead("trading_date").over(asset_history()))
+    reachable = followed.join(first_quoted, "asset_id").where("next_date IS NULL OR next_date >= first_quoted")
+    return reachable.select(*BAR_KEY, "close_price", F.lit(BEFORE_ALL_UPDATES).alias("sent"))
+
+
 def _earlier_dates(versions: DataFrame) -> DataFrame:
     """For each quoted bar, the dates that can be a quote's previous one, latest first.
 
