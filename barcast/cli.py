@@ -16,17 +16,18 @@ from barcast.models.store import load_model
 from barcast.models.training import Boosting
 from barcast.operators.bars import LOOKBACK_DAYS
 from barcast.plans.dataset import build_dataset, refresh
+from barcast.plans.delivery import deliver_insights, deliver_requests, load_database
 from barcast.plans.extract import extract
 from barcast.plans.feed import merge_feed, parse_feed
 from barcast.plans.publish import backfill, publish
 from barcast.plans.repair import repair
-from barcast.plans.requests import apply_requests, deliver_requests
+from barcast.plans.requests import apply_requests
 from barcast.plans.retrain import STAGES, retrain
 from barcast.plans.train import train
 from barcast.schemas import INSIGHT_REQUESTS, PRICE_FEED, Table
-from barcast.sources import serving
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder, open_source
+from barcast.sources.serving import open_database
 from barcast.streaming.features import IndicatorStream, SectorReturnStream
 from barcast.streaming.feed import BarStream, HealthStream
 from barcast.streaming.inputs import file_stream
@@ -59,6 +60,7 @@ OPTIONS = {
     "--start-at": {"choices": STAGES, "default": STAGES[0], "help": "stage to go on from"},
     "--query": {"type": _query, "required": True, "help": "module and name, such as prices.price_gaps"},
     "--database": {"required": True, "help": "postgresql:// URL, or the path of a SQLite file"},
+    "--deliver-to": {"help": "also send the insights to this postgresql:// URL or SQLite file"},
     "--feed": {"required": True, "help": "folder in which Parquet files of price updates land"},
     "--requests": {"required": True, "help": "folder in which Parquet files of insight requests land"},
     "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
@@ -124,10 +126,12 @@ def _train(run: Run) -> None:
     train(run.tables, run.models, run.options.model, Boosting(trees=run.options.trees))
 
 
-@job("publish", *SCORING, "--as-of")
+@job("publish", *SCORING, "--as-of", "--deliver-to")
 def _publish(run: Run) -> None:
     """Score each asset's newest bar and publish its insight with factors."""
-    publish(run.source, run.models, run.store, run.options.model, run.as_of, run.options.lookback_days)
+    report = publish(run.source, run.models, run.store, run.options.model, run.as_of, run.options.lookback_days)
+    if run.options.deliver_to:
+        deliver_insights(report.published, open_database(run.options.deliver_to))
 
 
 @job("backfill", *SCORING, "--first", "--last")
@@ -168,11 +172,16 @@ def _apply_requests(run: Run) -> None:
     apply_requests(run.source.read(INSIGHT_REQUESTS), run.store)
 
 
+@job("load-database", "--source", "--database")
+def _load_database(run: Run) -> None:
+    """Fill a new serving database with existing insights and factors."""
+    load_database(run.source, open_database(run.options.database))
+
+
 @job("deliver-requests", "--source", "--database")
 def _deliver_requests(run: Run) -> None:
     """Deliver pending insight requests to the serving database."""
-    connect = serving.postgres if run.options.database.startswith("postgresql://") else serving.sqlite
-    deliver_requests(run.source.read(INSIGHT_REQUESTS), connect(run.options.database), run.tables)
+    deliver_requests(run.source.read(INSIGHT_REQUESTS), open_database(run.options.database), run.tables)
 
 
 @job("repair-factors", "--source")

@@ -36,7 +36,7 @@ def classification_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     does so within slices of the sorted scores and then between the slices' totals, so a group can be
     of any size. It is null where a class is absent.
     """
-    score, order = F.col("raw_score"), ["raw_score"]
+    score, ups, downs, order = F.col("raw_score"), F.col("ups"), F.col("downs"), ["raw_score"]
     counts = scored.groupBy(*by, "raw_score").agg(*_class_counts())
     lower = within_slice(by, order).rowsBetween(Window.unboundedPreceding, -1)
     pieces = (
@@ -46,10 +46,8 @@ def classification_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(
             *_class_totals(),
             _ordered_pairs().alias("pairs"),
-            F.sum(F.when(predicted_label(sigmoid(score)) == 1, F.col("ups")).otherwise(F.col("downs"))).alias(
-                "correct"
-            ),
-            F.sum(F.col("ups") * softplus(-score) + F.col("downs") * softplus(score)).alias("loss"),
+            F.sum(F.when(predicted_label(sigmoid(score)) == 1, ups).otherwise(downs)).alias("correct"),
+            F.sum(ups * softplus(-score) + downs * softplus(score)).alias("loss"),
         )
     )
     totals = (

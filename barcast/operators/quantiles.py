@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from barcast.operators.slices import running_sum
 
 # Numbers the cells of a logarithmic grid in the order of their values, 0 being zero's own cell. A cell
-# is about 1% wide, and fewer than 400,000 of them cover every double.
-GRID_CELL = "if(value = 0, 0, int(signum(value) * ceil(128 * (least(ln(abs(value)), 710) + 746))))"
+# is about 1% wide, and fewer than 400,000 of them cover every double, NaN being the greatest.
+GRID_CELL = "if(value = 0, 0, int(if(value < 0, -1, 1) * ceil(128 * (least(ln(abs(value)), 710) + 746))))"
 
 
 def values_at_ranks(

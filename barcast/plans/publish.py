@@ -81,7 +81,7 @@ def backfill(
     last: date,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> PublishReport:
-    """Leave the tables as daily runs from ``first`` through ``last`` would, with one read and one write.
+    """Leave the tables as daily runs from ``first`` through ``last`` would, at about the cost of one.
 
     Each published row also says how many ``runs`` would have written it, and the last one's ``as_of``.
     """

@@ -1,21 +1,14 @@
-"""Work off pending insight requests, into the stored tables or into the serving database."""
+"""Work off pending insight requests into the stored insight and factor tables."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barcast.errors import PublishError
 from barcast.operators.requests import REJECTED_REQUESTS, rejected_requests, run_outcomes, winning_requests
 from barcast.runtime.concurrency import concurrently
 from barcast.schemas import DATE, INSIGHT_KEY, LONG, REQUEST_VERSION, Table, struct
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder
-from barcast.sources.serving import ServingDatabase, deliver
-
-log = logging.getLogger(__name__)
 
 # Which request last wrote each prediction.
 APPLIED_REQUESTS = Table("applied_requests", struct(asset_id=LONG, event_date=DATE), INSIGHT_KEY, REQUEST_VERSION)
@@ -51,28 +44,3 @@ def apply_requests(requests: DataFrame, store: InsightStore) -> DataFrame:
     )
     applied.upsert(published)
     return published
-
-
-def deliver_requests(requests: DataFrame, database: ServingDatabase, tables: Folder) -> DataFrame:
-    """Deliver the winning requests to the database and count, per asset, what arrived and what failed.
-
-    A request fails if it is invalid or the database refuses it. If nothing but failures came of the
-    run it raises PublishError, so that a broken procedure cannot go unnoticed.
-    """
-    receipts, invalid = concurrently(
-        tables.spark,
-        lambda: deliver(database, winning_requests(requests)),
-        lambda: quarantine_requests(requests, tables),
-    )
-    attempts = receipts.unionByName(invalid.selectExpr("asset_id", "reason AS error"), allowMissingColumns=True)
-    totals = (
-        F.expr("count(insight_id) AS delivered"),
-        F.expr("zeroifnull(sum(factor_rows)) AS factor_rows"),
-        F.expr("count(error) AS failed"),
-        F.expr("min(error) AS first_error"),
-    )
-    run = attempts.agg(*totals).collect()[0]
-    log.info("delivered %d insights with %d factors, %d failed", run.delivered, run.factor_rows, run.failed)
-    if run.failed and not run.delivered:
-        raise PublishError(f"all {run.failed} requests failed, for example with {run.first_error}")
-    return attempts.groupBy("asset_id").agg(*totals)

@@ -1,6 +1,6 @@
 """Every result as one call: ``query(spark, data_dir)`` on a folder of source tables.
 
 A query that stands for a job runs it into a new folder under ``spark.checkpoint.dir`` and returns
-what was written; the source folder is never changed. Beside each module, ``NAME_sql`` states the same
-results in DuckDB's SQL, which the tests compare them with.
+what was written; the source folder is never changed. Where SQL can state a module's results,
+``NAME_sql`` beside it does so for DuckDB, and the tests compare the two.
 """

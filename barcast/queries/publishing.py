@@ -12,9 +12,10 @@ from barcast.errors import PublishError
 from barcast.models.training import FULL_SIZE, Boosting
 from barcast.operators.bars import distinct_bars
 from barcast.operators.published import coverage_by_date, hit_rates, insight_cards, with_factor_rows, with_parent
+from barcast.plans.delivery import deliver_requests, load_database
 from barcast.plans.publish import backfill, publish
 from barcast.plans.repair import repair
-from barcast.plans.requests import apply_requests, check_requests, deliver_requests
+from barcast.plans.requests import apply_requests, check_requests
 from barcast.plans.retrain import retrain
 from barcast.queries.common import (
     AS_OF,
@@ -26,7 +27,6 @@ from barcast.queries.common import (
     store_inventory,
 )
 from barcast.runtime import filesystem
-from barcast.runtime.concurrency import concurrently
 from barcast.runtime.workspace import transient_folder
 from barcast.schemas import ASSET_PRICES, ASSETS, FACTOR, INSIGHT_FACTORS, INSIGHT_KEY, INSIGHT_REQUESTS, INSIGHTS
 from barcast.sources import serving
@@ -172,9 +172,5 @@ def _sqlite_copy(source: Source) -> serving.ServingDatabase:
     if folder.scheme != "file":
         raise PublishError("SQLite needs the checkpoint folder on a mounted file system; pass a database")
     database = serving.sqlite(f"{folder.path}/insights.db")
-    concurrently(
-        spark,
-        lambda: serving.bulk_load(database, INSIGHTS, source.read(INSIGHTS)),
-        lambda: serving.bulk_load(database, INSIGHT_FACTORS, source.read(INSIGHT_FACTORS)),
-    )
+    load_database(source, database)
     return database

@@ -13,7 +13,7 @@ from barcast.sources.locations import Folder, Source
 
 
 class InsightStore:
-    """Both tables start empty unless they are seeded."""
+    """Both tables start empty, unless the folder already has them or they are seeded."""
 
     def __init__(self, folder: Folder):
         self.folder = folder

@@ -14,6 +14,7 @@ may have any number of readers but only one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from uuid import uuid4
 
@@ -31,12 +32,23 @@ COMPACT_AFTER = 32
 
 
 class KeyedTable:
-    """One table in its own folder. After ``compact_after`` upserts it is rewritten as a whole."""
-
-    def __init__(self, spark: SparkSession, path: str, table: Table, compact_after: int = COMPACT_AFTER):
+    """One table in its own folder. After ``compact_after`` upserts it is rewritten as a whole.
+
+    Until its first full write, the table consists of what ``initial`` returns, plus its changes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table: Table,
+        initial: Callable[[], DataFrame | None] = lambda: None,
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.spark = spark
         self.path = path
         self.table = table
+        self.initial = initial
         self.compact_after = compact_after
         self._full = replace(table, schema=StructType([*table.schema, *table.version]))
         self._changes = self._full.extended(table.name, _commit=LONG, _deleted=FLAG)
@@ -45,34 +57,30 @@ class KeyedTable:
         return bool(self._commits())
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows with their version columns; none if nothing was written yet.
+        """The current rows with their version columns.
 
         ``among`` has some of the key's columns and keeps only the rows that match it. It applies
         before the changes do, so the rest of the table is not shuffled.
         """
 
-        def scan(kind: str, layout: Table) -> DataFrame:
-            rows = self._scan([name for name in live if kind in name], layout.schema)
+        def wanted(rows: DataFrame) -> DataFrame:
             return rows if among is None else rows.join(among.distinct(), among.columns, "left_semi")
 
         live = _live(self._commits())
-        base = scan(FULL, self._full)
-        pending = sum(CHANGES in name for name in live)
+        base = wanted(self._base([name for name in live if FULL in name]))
+        pending = [name for name in live if CHANGES in name]
         if not pending:
             return base
-        changes = scan(CHANGES, self._changes)
+        changes = wanted(self._scan(pending, self._changes.schema))
         if self.table.version.fields:
             return self._greatest_versions(base, changes)
-        return self._last_writes(base, changes, overlapping=pending > 1)
+        return self._last_writes(base, changes, overlapping=len(pending) > 1)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Rows without version columns rank below every version."""
-        absent = [column for column in self.table.version if column.name not in rows.columns]
-        if absent:
-            rows = rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
         if self.table.sorted_by:
             rows = rows.sortWithinPartitions(*self.table.sorted_by)
-        self._commit(conform(rows, self._full), _next_number(self._commits()), FULL)
+        self._commit(self._in_full_layout(rows), _next_number(self._commits()), FULL)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents; do nothing if it already has some."""
@@ -109,6 +117,16 @@ class KeyedTable:
         names = filesystem.list_names(self.spark, self.path) if live else []
         return [f"{self.path}/{name}" for name in names if name[0].isdigit() and name < live[0]]
 
+    def _base(self, full_writes: list[str]) -> DataFrame:
+        rows = None if full_writes else self.initial()
+        if rows is None:
+            return self._scan(full_writes, self._full.schema)
+        return self._in_full_layout(rows.distinct() if self.table.version.fields else rows)
+
+    def _in_full_layout(self, rows: DataFrame) -> DataFrame:
+        absent = {name: F.lit(None) for name in self.table.version.names if name not in rows.columns}
+        return conform(rows.withColumns(absent) if absent else rows, self._full)
+
     def _last_writes(self, base: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
         key = self.table.key
         if self.table.hot_keys:

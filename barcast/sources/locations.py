@@ -22,21 +22,24 @@ class Folder:
     path: str
 
     def table(self, table: Table) -> KeyedTable:
-        """The writable table of that name."""
-        return KeyedTable(self.spark, f"{self.path}/{table.name}", table)
+        """The writable table of that name. It starts as the delivered one, whose files it never changes."""
+        return KeyedTable(self.spark, f"{self.path}/{table.name}", table, lambda: self._read_delivered(table))
 
     def delivered(self, table: Table) -> str:
         """Where the table lies when it comes as plain Parquet."""
         return f"{self.path}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        """The table's declared columns. What a job wrote goes before what was delivered."""
+        """The table's declared columns, with whatever jobs have written to it."""
         written = self.table(table)
-        if written.exists():
-            return written.read().selectExpr(*table.columns)
-        if not filesystem.exists(self.spark, self.delivered(table)):
+        rows = written.read().selectExpr(*table.columns) if written.exists() else self._read_delivered(table)
+        if rows is None:
             raise SourceError(f"no table {table.name} in {self.path}")
-        return conform(self.spark.read.parquet(self.delivered(table)), table)
+        return rows
+
+    def _read_delivered(self, table: Table) -> DataFrame | None:
+        path = self.delivered(table)
+        return conform(self.spark.read.parquet(path), table) if filesystem.exists(self.spark, path) else None
 
 
 @dataclass(frozen=True)

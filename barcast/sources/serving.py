@@ -6,6 +6,7 @@ back the id that the factors need. Each task therefore holds one DB-API connecti
 
 from __future__ import annotations
 
+import os
 import sqlite3
 from collections.abc import Callable, Iterator
 from contextlib import closing
@@ -85,9 +86,10 @@ def sqlite(path: str, connections: int = 4) -> ServingDatabase:
 
     SQLite has no procedures, so the procedure's one statement is sent in its place.
     """
+    file = os.path.abspath(path)
 
     def connect() -> sqlite3.Connection:
-        connection = sqlite3.connect(path, timeout=SQLITE_LOCK_SECONDS, isolation_level=None)
+        connection = sqlite3.connect(file, timeout=SQLITE_LOCK_SECONDS, isolation_level=None)
         connection.execute(f"PRAGMA cache_size = -{SQLITE_CACHE_KIB}")
         return connection
 
@@ -96,6 +98,11 @@ def sqlite(path: str, connections: int = 4) -> ServingDatabase:
     return ServingDatabase(connect, SQLITE_UPSERT, "?", connections)
 
 
+def open_database(location: str) -> ServingDatabase:
+    """PostgreSQL for one of its URLs, otherwise a SQLite file."""
+    return postgres(location) if location.startswith(("postgresql://", "postgres://")) else sqlite(location)
+
+
 def deliver(database: ServingDatabase, drafts: DataFrame) -> DataFrame:
     """Publish drafts, one per asset and date, and return a receipt for each.
 

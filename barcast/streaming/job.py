@@ -12,7 +12,10 @@ from barcast.sources.locations import Folder
 
 
 class StreamJob(ABC):
-    """Keeps tables in a folder current. The checkpoint lies beside them, under the job's ``name``."""
+    """Keeps tables in a folder current. The checkpoint lies beside them, under the job's ``name``.
+
+    A job that starts from stored data seeds its tables when it is created, unless they exist.
+    """
 
     name: str
 

@@ -1,23 +1,32 @@
 """The command line, from source tables to published insights."""
 
+import sqlite3
+from contextlib import closing
+
 import pytest
 
 from barcast.cli import JOBS, main
 from barcast.schemas import ASSET_PRICES, INSIGHT_FACTORS, INSIGHTS, PRICE_FEED
 
 
-def test_the_daily_chain_of_jobs(small, output):
+def test_the_daily_chain_of_jobs(small, output, tmp_path):
+    database = str(tmp_path / "serving.db")
+
     def run(job, *options):
         return main([job, "--tables", output.path, *options])
 
     assert run("extract", "--source", small.path) == 0
     assert run("build-dataset", "--source", output.path) == 0
     assert run("train", "--model", "v1", "--trees", "2") == 0
-    assert run("publish", "--source", output.path, "--model", "v1", "--as-of", "2024-12-31") == 0
+    scoring = "--source", output.path, "--model", "v1", "--as-of", "2024-12-31"
+    assert run("publish", *scoring, "--deliver-to", database) == 0
 
     insights = output.read(INSIGHTS).collect()
     assert {row.model_version for row in insights} == {"v1"}
     assert output.read(INSIGHT_FACTORS).count() == 3 * len(insights)
+    with closing(sqlite3.connect(database)) as connection:
+        served = connection.execute("SELECT title FROM insights JOIN insight_factors ON insight_id = id").fetchall()
+    assert sorted(served) == sorted([(row.title,) for row in insights] * 3)
 
 
 def test_a_stream_takes_in_the_files_that_have_landed(small, output, tmp_path):

@@ -49,6 +49,19 @@ def test_the_greatest_version_wins_whenever_it_came(spark, output, notes):
     assert contents(table) == [("a", 2, 9), ("b", 0, None)]
 
 
+@pytest.mark.parametrize(
+    ("layout", "expected"),
+    [(NOTES, [("a", 3), ("b", 2), ("b", 2)]), (VERSIONED_NOTES, [("a", 3, 1), ("b", 2, None)])],
+)
+def test_an_upsert_builds_on_a_delivered_table_instead_of_hiding_it(output, notes, layout, expected):
+    notes(("a", 1), ("b", 2), ("b", 2)).write.parquet(output.delivered(layout))
+    table = output.table(layout)
+    table.upsert(notes(("a", 3)).withColumn("edition", F.lit(1)))
+    assert contents(table) == expected
+    table.compact()
+    assert contents(table) == expected
+
+
 def test_a_failed_write_changes_nothing(spark, output, notes):
     table = output.table(NOTES)
     table.overwrite(notes(("a", 1)))

@@ -81,6 +81,11 @@ def test_order_statistics_are_exact(spark):
     }
 
 
+def test_a_value_that_overflowed_to_nan_ranks_last(spark):
+    values = small_table(spark, [("a", float("nan")), ("a", 2.0), ("a", -1.0)], "name string, value double")
+    assert values_at_ranks(values, ["name"], lambda count: [count - 1]).collect() == [("a", [2.0])]
+
+
 def test_metrics_of_a_worked_example(spark):
     examples = ((1, 0.9), (1, 0.5), (0, 0.5), (0, 0.6), (0, 0.1))
     rows = [("m", label, log(prob / (1 - prob))) for label, prob in examples]

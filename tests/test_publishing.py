@@ -14,10 +14,11 @@ import pytest
 from barcast.errors import ModelError, PublishError
 from barcast.operators.feed import REJECTED_UPDATES
 from barcast.operators.requests import REJECTED_REQUESTS
+from barcast.plans.delivery import deliver_requests
 from barcast.plans.feed import merge_feed
 from barcast.plans.publish import FAILED_INSIGHTS, UNSCORED_ASSETS, backfill, publish
 from barcast.plans.repair import ORPHAN_FACTORS, repair
-from barcast.plans.requests import apply_requests, deliver_requests
+from barcast.plans.requests import apply_requests
 from barcast.schemas import ASSET_PRICES, INSIGHT_FACTORS, INSIGHT_REQUESTS, INSIGHTS
 from barcast.sources import serving
 from barcast.sources.insight_store import InsightStore
