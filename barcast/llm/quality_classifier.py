@@ -65,7 +65,9 @@ class QualityModel:
         return docs.withColumn("score", sigmoid(LOG_ODDS_PER_MARGIN * (margin("text") + self.bias)))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: QualityTraining = QualityTraining()) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, settings: QualityTraining = QualityTraining()
+) -> QualityModel:
     """Learn ``labels`` (doc_id, quality) from a bounded sample of the labelled documents.
 
     Null labels are skipped, and repeated rows and copied texts count once. With one class only, every

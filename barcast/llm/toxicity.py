@@ -103,9 +103,9 @@ def fit_toxicity_model(
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         maxBins=128,
-        minInstancesPerNode=2,
+        minInstancesPerNode=5,
         seed=settings.seed,
-    ).fit(examples.where(~for_calibration).repartition(tasks, "draw").sortWithinPartitions("draw").coalesce(tasks))
+    ).fit(examples.where(~for_calibration).repartition(tasks, "draw").sortWithinPartitions("draw"))
 
     # Two made-up certainties pin the ends of the curve where the calibration texts do not reach.
     ends = small_table(spark, [(0.0, 0), (1.0, 1)], "raw_score double, label int")

@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import sorted_distinct
 from barcast.llm.words import as_strings, raw_bytes, row_chunks, split_words, text_chunks
 
 # Common English insults and obscenities. Other words and languages are learned from the labels.
@@ -39,9 +38,11 @@ NEARBY_WORDS = 4
 # Labelled texts fall into folds. Lexicon number n leaves out fold n, and the last leaves out none.
 FOLDS = 5
 
-# A term's weight is the share of toxic texts among those with it, as if so many clean ones had it too.
-PRIOR_DOCUMENTS = 2
-MIN_WEIGHT = 0.5
+# A term's weight is the share of its mentions that toxic texts make, counting a few per text at most
+# and as if clean ones made a few more.
+MAX_MENTIONS = 5
+PRIOR_MENTIONS = 2
+MIN_WEIGHT = 0.55
 
 FEATURES = (
     "insult_density",
@@ -68,25 +69,28 @@ def learn_lexicon(examples: DataFrame, max_terms: int) -> pa.Table:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_chunks(batches):
             words = split_words(rows["text"])
-            cells = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy()
             for spellings in _terms(_bare(words.distinct)):
                 terms = spellings.dictionary_encode()
-                pairs = sorted_distinct(terms.indices.to_numpy()[words.codes] * np.int64(len(rows)) + words.owners)
+                pairs = terms.indices.to_numpy()[words.codes] * np.int64(len(rows)) + words.owners
+                pairs, mentions = np.unique(pairs, return_counts=True)
                 term, text = np.divmod(pairs, len(rows))
-                keys, texts = np.unique(term * 2 * FOLDS + cells[text], return_counts=True)
-                term, cell = np.divmod(keys, 2 * FOLDS)
-                columns = terms.dictionary.take(term).cast(pa.string()), cell // 2, cell % 2, texts
-                yield pa.record_batch(list(columns), ["term", "fold", "label", "texts"])
-
-    counts = examples.mapInArrow(count, "term string, fold long, label long, texts long")
-    shares = (
-        f"sum(if(fold != {fold}, label * texts, 0)) / (sum(if(fold != {fold}, texts, 0)) + {PRIOR_DOCUMENTS})"
-        for fold in range(FOLDS + 1)
-    )
+                uses = {"term": term, "mentions": np.minimum(mentions, MAX_MENTIONS)}
+                uses = pa.table(uses | {name: rows[name].take(text) for name in ("fold", "label")})
+                sums = uses.group_by(["term", "fold", "label"], use_threads=False)
+                sums = sums.aggregate([("mentions", "sum"), ("mentions", "max")])
+                yield from sums.set_column(0, "term", terms.dictionary.take(sums["term"])).to_batches()
+
+    def weight(left_out: int) -> Column:
+        toxic, clean = (f"int(fold != {left_out} AND label = {label})" for label in (1, 0))
+        # The toxic text that uses a term most counts once only, so that no single rant makes an entry.
+        evidence = F.expr(f"sum({toxic} * mentions_sum) - max({toxic} * (mentions_max - 1))")
+        return evidence / (evidence + F.expr(f"sum({clean} * mentions_sum)") + PRIOR_MENTIONS)
+
     weighed = (
-        counts.where(F.octet_length("term").between(2, MAX_TERM_BYTES))
+        examples.mapInArrow(count, "term string, fold long, label int, mentions_sum long, mentions_max long")
+        .where(F.octet_length("term").between(2, MAX_TERM_BYTES))
         .groupBy("term")
-        .agg(F.array(*map(F.expr, shares)).alias("weights"))
+        .agg(F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
     )
     strongest = F.array_max("weights")
     return weighed.where(strongest >= MIN_WEIGHT).orderBy(strongest.desc(), "term").limit(max_terms).toArrow()
