@@ -181,9 +181,10 @@ def _log_factorial(count: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Sorting a text's three-word windows puts equal ones side by side, with no shuffle and no hashing."""
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    # Inside a lambda, slice() would copy all the words for every window.
     windows = F.transform(
-        starts, lambda at: F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("words"), at.alias("at"))
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda at: F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at")),
     )
 
     def count_covered(ordered: Column) -> Column:
