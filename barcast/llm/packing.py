@@ -8,7 +8,7 @@ lengths of the whole corpus, and each shard is solved by bin completion.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from itertools import chain
 from math import ceil
 from pathlib import Path
 
@@ -17,23 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from barcast.llm.arrays import offsets_of, packed, ranges
 from barcast.llm.bin_completion import complete_bins
+from barcast.llm.encoder import Encoder
 from barcast.llm.tables import once_per_worker, settle
-from barcast.llm.words import WordMemo, row_chunks, split_words
+from barcast.llm.words import row_chunks
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 8192
 STEPS_PER_PIECE = 30
 
-TOKEN = np.dtype("<u4")
-WORDS_PER_CALL = 2048
-
-# A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
-SPACING_PROBE = " It's  one\tsmall\n\nstep, 42 ?\r\n"
-
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """Each whole ``text`` as token ids and then ``end_id``, cut into pieces only where it exceeds ``capacity``.
@@ -43,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
     on the submitting machine only. A null or empty text is the end id alone. Every row is cut, also a
     repeated one or one without an id. Other columns are ignored, and an empty table has no pieces.
     """
-    encoder = once_per_worker(docs.sparkSession, _Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = once_per_worker(docs.sparkSession, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_chunks(batches):
@@ -77,7 +71,8 @@ def place_pieces(
     counted = pieces.select(F.struct("*").alias("row")).groupBy("row").count()
     numbered = settle(counted.selectExpr("row.*", "explode(sequence(0L, count - 1)) AS copy"), "pieces")
     shards = max(1, ceil(numbered.count() / shard_pieces))
-    schema = StructType([*numbered.drop("copy").schema, *StructType.fromDDL("sequence_id long, offset long, copy long")])
+    added = StructType.fromDDL("sequence_id long, offset long, copy long")
+    schema = StructType([*numbered.drop("copy").schema, *added])
 
     def place(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "copy")])
@@ -103,37 +98,3 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     ids = "aggregate(pieces.ids, binary(''), (joined, more) -> concat(joined, more)) AS ids"
     sequences = placed.groupBy("sequence_id").agg(pieces)
     return sequences.selectExpr("sequence_id", ids, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
-
-
-class _Encoder:
-    """Tokenizes each distinct word only once where the tokenizer allows it, and otherwise text by text."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = b"".join(self._encode_words(SPACING_PROBE.split())) == self._encode_text(SPACING_PROBE)
-        self.memo = WordMemo(self._encode_words)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each has."""
-        if not self.by_word:
-            return _joined([self._encode_text(text or "") for text in texts.to_pylist()])
-        words = split_words(texts)
-        ids, sizes = _joined(self.memo(words.spellings()))
-        return ids[ranges(offsets_of(sizes)[words.codes], sizes[words.codes])], words.total(sizes)
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for some in batched(words, WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN).tobytes()
-            bounds = TOKEN.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from (ids[start:stop] for start, stop in pairwise(bounds.tolist()))
-
-
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-    return np.frombuffer(b"".join(encoded), TOKEN), sizes

@@ -78,8 +78,7 @@ def _spaced_words(texts: pa.Array) -> Words:
 
 
 def _counting_memo(scores: dict[str, float], byte_fallback: bool) -> WordMemo[int]:
-    counter = _PieceCounter(scores, byte_fallback)
-    return WordMemo(lambda words: map(counter.count, words))
+    return WordMemo(_PieceCounter(scores, byte_fallback).count)
 
 
 class _PieceCounter:

@@ -112,7 +112,7 @@ def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class WordMemo[T]:
     """Remembers what ``compute`` says about words, forgetting those that have not come up for a while."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]], generation_words: int = 400_000):
+    def __init__(self, compute: Callable[[str], T], generation_words: int = 400_000):
         self.compute = compute
         self.generation_words = generation_words
         self.recent: dict[str, T] = {}
@@ -122,10 +122,10 @@ class WordMemo[T]:
     def __call__(self, words: list[str]) -> list[T]:
         if max(len(self.recent), self.recent_chars // 16) > self.generation_words:
             self.older, self.recent, self.recent_chars = self.recent, {}, 0
-        recent, older = self.recent, self.older
-        absent = [word for word in words if word not in recent]
-        unknown = [word for word in absent if word not in older]
-        recent.update({word: older.pop(word) for word in absent if word in older})
-        recent.update(zip(unknown, self.compute(unknown), strict=True))
-        self.recent_chars += sum(map(len, absent))
-        return [recent[word] for word in words]
+        answers = list(map(self.recent.get, words))
+        for at in [at for at, answer in enumerate(answers) if answer is None]:
+            word = words[at]
+            answer = self.older.pop(word, None)
+            answers[at] = self.recent[word] = self.compute(word) if answer is None else answer
+            self.recent_chars += len(word)
+        return answers
