@@ -44,14 +44,15 @@ MAX_MENTIONS = 5
 PRIOR_MENTIONS = 2
 MIN_WEIGHT = 0.55
 
+# Of features that split equally well a tree takes the first, so those that padding cannot dilute lead.
 FEATURES = (
-    "insult_density",
-    "word_density",
+    "strongest_term",
     "strongest_word",
+    "term_evidence",
     "word_evidence",
-    "stem_density",
-    "strongest_stem",
-    "stem_evidence",
+    "term_density",
+    "word_density",
+    "insult_density",
     "second_person_density",
     "second_person_proximity",
     "capitals_rate",
@@ -128,17 +129,19 @@ def _measure(texts: pa.Array, numbers: np.ndarray, terms: pa.Array, weights: np.
     is_address = per_word(pc.is_in(plain, pa.array(SECOND_PERSON)))
     is_disguised = per_word(pc.match_substring_regex(bare, DISGUISE))
     found = {"insult_density": total(is_insult) / sizes}
-    offence = is_insult.astype(float)
-    for kind, spellings in (("word", plain), ("stem", stems)):
-        weight = weights[per_word(pc.index_in(spellings, terms).fill_null(-1)), numbers[owners]]
+    by_word, by_stem = (
+        weights[per_word(pc.index_in(spellings, terms).fill_null(-1)), numbers[owners]] for spellings in (plain, stems)
+    )
+    by_either = np.maximum(by_word, by_stem)
+    for kind, weight in (("word", by_word), ("term", by_either)):
         hits = np.flatnonzero(weight)
         found[f"strongest_{kind}"] = np.zeros(len(texts))
         np.maximum.at(found[f"strongest_{kind}"], owners[hits], weight[hits])
         # As log-odds, a term seen in many toxic texts outweighs any number of chance entries.
         found[f"{kind}_evidence"] = np.bincount(owners[hits], np.log(weight[hits] / (1 - weight[hits])), len(texts))
         found[f"{kind}_density"] = found[f"{kind}_evidence"] / sizes
-        offence = np.maximum(offence, weight)
 
+    offence = np.maximum(by_either, is_insult)
     found["second_person_density"] = total(is_address) / sizes
     found["second_person_proximity"] = total(offence * _closeness(is_address, owners)) / sizes
     found["capitals_rate"] = total(per_word(pc.utf8_is_upper(bare)) & (per_word(pc.utf8_length(bare)) > 1)) / sizes
