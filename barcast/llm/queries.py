@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.errors import SourceError
+from barcast.llm.chat import format_chats
 from barcast.llm.embedding_dedup import embedding_groups
 from barcast.llm.jaccard_join import near_duplicate_groups
 from barcast.llm.labelled import Holdout
 from barcast.llm.licenses import license_spans, summarize_licenses
 from barcast.llm.mixing import mix_sources, word_count
-from barcast.llm.packing import cut_pieces, place_pieces
+from barcast.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from barcast.llm.quality_classifier import QualityModel, fit_quality_model
 from barcast.llm.quality_rules import apply_quality_rules
 from barcast.llm.tables import settle
@@ -71,6 +72,17 @@ def sequence_packing(spark: SparkSession, folder: str, tokenizer_folder: str | N
     return packing_plan(read_table(spark, folder, "documents"), tokenizer_folder)
 
 
+def training_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their token ids and the documents in them."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_folder))
+    return assemble_sequences(place_pieces(pieces))
+
+
+def chat_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss covers."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of unigram tokens."""
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY, tokenizer_folder))
