@@ -26,6 +26,10 @@ QUALITY_HOLDOUT = Holdout(folds=3, remainder=1)
 TOXICITY_HOLDOUT = Holdout(folds=5, remainder=0)
 DECISION_SCORE = 0.5
 
+# Executor and Python worker each hold a batch several times over, outside the heap.
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8_000_000
+
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -90,6 +94,8 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The named table. A session without a limit of its own on Arrow batches gets one that suits texts."""
+    spark.conf.set(ARROW_BATCH_LIMIT, spark.conf.get(ARROW_BATCH_LIMIT, str(ARROW_BATCH_BYTES)))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -20,8 +20,8 @@ from barcast.llm.arrays import offsets_of, run_starts
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Working arrays are some ten times the size of the texts, so a task takes only this much at once.
-CHUNK_BYTES = 4 << 20
+# Working arrays are up to forty times the size of the texts, so a task takes only this much at once.
+CHUNK_BYTES = 2 << 20
 
 # An odd multiplier that spreads bits well: 2**64 over the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
