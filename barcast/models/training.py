@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.errors import ModelError, TrainingError
-from barcast.models.ensemble import MAX_DEPTH, MAX_TREES, Ensemble, Node
+from barcast.models.ensemble import MAX_DEPTH, Ensemble, Node
 from barcast.models.scoring import raw_score
 from barcast.models.stopping import PATIENCE, loss_by_round, until_stop
 from barcast.runtime.workspace import enable_checkpoints
 from barcast.schemas import BAR_KEY, FEATURES
 
 # Every tree level is a Spark job, so small inputs get few tasks and large ones tasks of bounded size.
+# In between, the number of tasks and their size both grow with the square root of the rows.
+ROWS_PER_TASK_GROWTH = 40
 MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -50,8 +52,8 @@ class Boosting:
     features: tuple[str, ...] = FEATURES
 
     def __post_init__(self) -> None:
-        if self.max_depth > MAX_DEPTH or not 1 <= self.trees <= MAX_TREES:
-            raise ValueError(f"a model holds 1 to {MAX_TREES} trees of depth {MAX_DEPTH} at most")
+        if self.max_depth > MAX_DEPTH or self.trees < 1:
+            raise ValueError(f"a model holds one or more trees of depth {MAX_DEPTH} at most")
 
 
 FULL_SIZE = Boosting()
@@ -141,8 +143,8 @@ def _examples(rows: DataFrame, features: Sequence[str], target: str) -> tuple[Da
     if count == 0:
         raise TrainingError("there are no rows to train on")
     enable_checkpoints(spark)
-    spread = min(spark.sparkContext.defaultParallelism, ceil(count / MIN_ROWS_PER_TASK))
-    laid_out = rows.repartition(max(spread, ceil(count / MAX_ROWS_PER_TASK)), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    rows_per_task = min(max(ROWS_PER_TASK_GROWTH * isqrt(count), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    laid_out = rows.repartition(ceil(count / rows_per_task), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
     examples = laid_out.select(_feature_vector(features).alias("features"), F.col(target).alias("label"))
     return examples.checkpoint(), count
 

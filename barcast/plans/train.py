@@ -14,6 +14,7 @@ from barcast.models.stopping import PATIENCE
 from barcast.models.store import save_models, save_settings
 from barcast.models.training import FULL_SIZE, Boosting, fit_until_no_gain
 from barcast.operators.matrix import TEST_FRACTION, held_out, model_matrix, train_side, with_side
+from barcast.runtime.concurrency import concurrently
 from barcast.schemas import DATASET
 from barcast.sources.locations import Folder, Source
 
@@ -44,7 +45,8 @@ def train(
 ) -> TrainingReport:
     """Fit on the earlier dates, measure on the last ones, and save the model in place of ``version``.
 
-    The test rows also choose the stopping round, so the figures lean slightly optimistic.
+    The test rows also choose the stopping round, so the figures lean slightly optimistic. A model that
+    does not score them as MLlib's own trees do raises ModelError and is not saved.
     """
     matrix = model_matrix(with_side(dataset.read(DATASET), test_fraction))
     spans = matrix.groupBy("side").agg(
@@ -64,7 +66,7 @@ def train(
         log.info("feature %2d: %s, %d splits", rank, feature, splits)
 
     measured = evaluate(held_out(matrix), [fit.model]).select("accuracy", "auc", "naive_accuracy", "lift")
-    [metrics] = measured.collect()
+    [metrics], _ = concurrently(models.spark, measured.collect, lambda: fit.verify(fit.model, held_out(matrix)))
     save_settings(models, version, settings)
     save_models(models, fit.model)
     report = TrainingReport(

@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -22,7 +23,7 @@ from barcast.plans.train import train
 from barcast.queries import training
 from barcast.queries.dataset import feature_matrix
 from barcast.queries.publishing import retrain_and_publish
-from barcast.schemas import BAR_KEY, DATASET, FEATURES, INSIGHTS
+from barcast.schemas import BAR_KEY, DATASET, FEATURES, INSIGHTS, MODEL_NODES
 from barcast.sources.locations import Folder
 from tests.building import asset, bars, day, insight, random_walk, write_source
 
@@ -116,6 +117,24 @@ def test_a_fit_uses_only_its_features_and_ignores_row_order(matrix):
     assert list(model.nodes()) == list(again.nodes())
 
 
+def test_a_fit_is_the_same_on_clusters_of_any_size(spark, monkeypatch):
+    noise = (f"xxhash64(id, {slot}) / 1e19 AS {name}" for slot, name in enumerate(FEATURES))
+    rows = spark.range(50_000).selectExpr("id AS asset_id", "DATE '2024-12-31' AS trading_date", *noise)
+    rows, fits = rows.withColumn("label", F.expr("bigint(return_1d + xxhash64(asset_id) / 1e19 > 0)")), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits.append(np.array(list(fit_classifier(rows, FEW, "m").nodes())))
+    assert fits[0] == approx(fits[1], abs=1e-12)
+
+
+def test_a_model_that_was_converted_wrongly_is_not_saved(source, output, monkeypatch):
+    build_dataset(source, output)
+    monkeypatch.setattr("barcast.models.training.FEATURES", FEATURES[::-1])
+    with pytest.raises(ModelError, match="away from the model as fitted"):
+        train(output, output, "m", FEW)
+    assert not output.table(MODEL_NODES).exists()
+
+
 def test_noise_is_not_learned(matrix):
     noise = matrix.withColumn("label", F.pmod(F.xxhash64("asset_id", "trading_date"), 2))
     [measured] = experiments.evaluate(held_out(noise), [fit_classifier(train_side(noise), FEW, "m")]).collect()
