@@ -12,7 +12,6 @@ from barcast.errors import ModelError
 from barcast.schemas import FEATURES
 
 MAX_DEPTH = 5
-MAX_TREES = 1000
 MAX_LEAVES = 2**MAX_DEPTH
 NODE_NUMBERS = 2 * MAX_LEAVES
 TOP_FACTORS = 3
@@ -36,15 +35,15 @@ class Ensemble:
     """Trees whose leaf values add up to a score. Each node field is a (tree, node number) array.
 
     A row goes left where its feature is at most the threshold, or is missing (NaN) and the node has
-    ``missing_left``. The limits on depth and trees bound what is sent to every task.
+    ``missing_left``.
     """
 
     def __init__(self, version: str, nodes: Iterable[Node]):
         nodes = list(nodes)
         self.version = version
         self.tree_numbers = sorted({node.tree_no for node in nodes})
-        if not 1 <= len(self) <= MAX_TREES:
-            raise ModelError(f"model {version} must have 1 to {MAX_TREES} trees, not {len(self)}")
+        if not nodes:
+            raise ModelError(f"model {version} has no trees")
         if not all(0 < node.node_no < NODE_NUMBERS and LEAF <= node.slot < len(FEATURES) for node in nodes):
             raise ModelError(f"model {version} is deeper than {MAX_DEPTH} splits or tests an unknown slot")
 

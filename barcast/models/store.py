@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from barcast.errors import ModelError
 from barcast.models.ensemble import TOP_FACTORS, Ensemble, Node
 from barcast.models.training import Boosting
 from barcast.runtime.literals import small_table
+from barcast.runtime.workspace import materialize
 from barcast.schemas import FEATURES, MODEL_NODES, TEXT, Table, struct
 from barcast.sources.locations import Folder, Source
 
-MAX_LOADED_NODES = 1_000_000
+# Models that are applied together travel with every task, so only about this many nodes are.
+NODES_PER_PASS = 1_000_000
 
 MODEL_SETTINGS = Table("model_settings", struct(model_version=TEXT, settings=TEXT), ("model_version",))
 
@@ -27,11 +30,8 @@ def load_models(source: Source, *versions: str) -> list[Ensemble]:
     nodes = source.read(MODEL_NODES)
     if versions:
         nodes = nodes.where(F.col("model_version").isin(*versions))
-    rows = nodes.take(MAX_LOADED_NODES + 1)
-    if len(rows) > MAX_LOADED_NODES:
-        raise ModelError(f"more than {MAX_LOADED_NODES} tree nodes; load fewer models at a time")
     by_version = defaultdict(list)
-    for version, *fields in rows:
+    for version, *fields in nodes.collect():
         by_version[version].append(Node(*fields))
     absent = [version for version in versions if version not in by_version]
     if absent:
@@ -43,6 +43,20 @@ def load_model(source: Source, version: str) -> Ensemble:
     return load_models(source, version)[0]
 
 
+def for_every_model(source: Source, measure: Callable[[list[Ensemble]], DataFrame]) -> DataFrame:
+    """What ``measure`` says about all saved models, which are loaded in groups of ``NODES_PER_PASS`` nodes."""
+    groups: list[list[str]] = [[]]
+    room = NODES_PER_PASS
+    for version, nodes in sorted(source.read(MODEL_NODES).groupBy("model_version").count().collect()):
+        if groups[-1] and nodes > room:
+            groups.append([])
+            room = NODES_PER_PASS
+        groups[-1].append(version)
+        room -= nodes
+    earlier = [materialize(measure(load_models(source, *group)), "measured") for group in groups[:-1]]
+    return reduce(lambda rows, more: rows.unionByName(more), earlier, measure(load_models(source, *groups[-1])))
+
+
 def save_models(folder: Folder, *models: Ensemble) -> None:
     """Store the models at once, replacing those of the same versions and keeping all others."""
     folder.table(MODEL_NODES).upsert(node_table(folder.spark, models))

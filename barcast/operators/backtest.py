@@ -5,35 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.functions.numeric import clipped, share
-from barcast.operators.bars import asset_history
-from barcast.operators.matrix import RETURN_LIMIT
+from barcast.functions.numeric import change, share
+from barcast.operators.bars import asset_history, distinct_bars
 from barcast.operators.metrics import leans_up
+from barcast.schemas import BAR_KEY
 
 
-def follow_calls(scored: DataFrame, limit: float = RETURN_LIMIT) -> DataFrame:
+def follow_calls(scored: DataFrame, prices: DataFrame) -> DataFrame:
     """Per date, the result of equal stakes, long on every up call and short on every down call.
 
-    A stake is held until the asset's next bar, without costs, and its return is clipped to ``limit``
-    so that splits do not decide the result. ``turnover`` is the share of calls that reverse the
-    asset's previous one, and ``drawdown`` how far the compounded ``growth`` lies below its peak.
+    A stake is held until the asset's next bar, without costs. It earns the full change in the adjusted
+    close, so a split is no move. Calls without two positive adjusted closes are ``unpriced_calls`` and
+    take no stake. ``turnover`` is the share of calls that reverse the asset's previous one, ``growth``
+    and ``hold_growth`` compound the two returns, and ``drawdown`` is how far ``growth`` lies below its peak.
     """
+    since = prices.where(F.col("trading_date") >= scored.selectExpr("min(trading_date)").first()[0])
+    close = F.when(F.col("adjusted_close") > 0, F.col("adjusted_close"))
+    move = change(F.lead(close).over(asset_history()), close).alias("move")
+    moves = distinct_bars(since, ["adjusted_close"]).select(*BAR_KEY, move)
+
     side = F.when(leans_up(F.col("prob_up")), 1).otherwise(-1)
-    stakes = scored.select(
-        "trading_date",
-        side.alias("stake"),
-        clipped("target_next_return", limit).alias("move"),
-        (side != F.lag(side).over(asset_history())).alias("reversed"),
-    )
-    days = stakes.groupBy("trading_date").agg(
+    stakes = scored.select(*BAR_KEY, side.alias("stake"), (side != F.lag(side).over(asset_history())).alias("reversed"))
+    days = stakes.join(moves, list(BAR_KEY), "left").groupBy("trading_date").agg(
         F.expr("count_if(stake > 0) AS up_calls"),
         F.expr("count_if(stake < 0) AS down_calls"),
+        F.expr("count_if(move IS NULL) AS unpriced_calls"),
         share(F.col("reversed")).alias("turnover"),
         F.expr("avg(move) AS hold_return"),
         F.expr("avg(stake * move) AS call_return"),
     )
     # The windows run over one row per calendar day.
     so_far = Window.orderBy("trading_date")
-    compounded = days.withColumn("growth", F.product(1 + F.col("call_return")).over(so_far))
+    compounded = days.select(
+        "*",
+        F.product(1 + F.zeroifnull("hold_return")).over(so_far).alias("hold_growth"),
+        F.product(1 + F.zeroifnull("call_return")).over(so_far).alias("growth"),
+    )
     peak = F.greatest(F.lit(1.0), F.max("growth").over(so_far))
     return compounded.withColumn("drawdown", 1 - F.col("growth") / peak)

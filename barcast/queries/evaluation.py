@@ -1,22 +1,25 @@
-"""How the saved models do on the dataset. Models load first, so an absent one fails before any price is read."""
+"""How the saved models do on the dataset. A named model loads first, so an absent one fails at once."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import month_start
 from barcast.functions.numeric import sigmoid
+from barcast.models.ensemble import Ensemble
 from barcast.models.experiments import evaluate
 from barcast.models.permutation import loss_when_shuffled
 from barcast.models.scoring import raw_score, scores_by_model, with_scores
 from barcast.models.stopping import loss_by_round, until_stop
-from barcast.models.store import load_model, load_models, split_importance
+from barcast.models.store import for_every_model, load_model, load_models, split_importance
 from barcast.operators import metrics
 from barcast.operators.backtest import follow_calls
 from barcast.operators.matrix import held_out
 from barcast.queries.common import CURRENT_MODEL, PREVIOUS_MODEL, read_matrix
-from barcast.schemas import BAR_KEY, FEATURES, MODEL_NODES, VOLUME_FEATURES
+from barcast.schemas import ASSET_PRICES, BAR_KEY, FEATURES, MODEL_NODES, VOLUME_FEATURES
 from barcast.sources.locations import open_source
 
 
@@ -29,8 +32,7 @@ def score_history(spark: SparkSession, data_dir: str, version: str = CURRENT_MOD
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's metrics on the held-out dates, against always guessing the majority class."""
     source = open_source(spark, data_dir)
-    models = load_models(source)
-    return evaluate(held_out(read_matrix(source)), models)
+    return for_every_model(source, partial(evaluate, held_out(read_matrix(source))))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str, version: str = CU
 
 def call_backtest(spark: SparkSession, data_dir: str, version: str = CURRENT_MODEL) -> DataFrame:
     """What following every call on the held-out dates would have returned, against simply holding."""
-    return follow_calls(held_out(_scored(spark, data_dir, version, "target_next_return")))
+    return follow_calls(held_out(_scored(spark, data_dir, version)), open_source(spark, data_dir).read(ASSET_PRICES))
 
 
 def compare_models(
@@ -82,9 +84,13 @@ def volume_fill_impact(spark: SparkSession, data_dir: str, version: str = CURREN
 def approx_monthly_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's AUC by month over the whole history, never more than 0.005 off."""
     source = open_source(spark, data_dir)
-    models = load_models(source)
-    scored = scores_by_model(read_matrix(source), models, month_start("trading_date"), "label")
-    return metrics.bounded_auc(scored, ["model_version", "month_start"])
+    matrix = read_matrix(source)
+
+    def monthly_auc(models: list[Ensemble]) -> DataFrame:
+        scored = scores_by_model(matrix, models, month_start("trading_date"), "label")
+        return metrics.bounded_auc(scored, ["model_version", "month_start"])
+
+    return for_every_model(source, monthly_auc)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, version: str = CURRENT_MODEL) -> DataFrame:
@@ -97,8 +103,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, version: str = CU
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's held-out loss tree by tree, up to where training should have stopped."""
     source = open_source(spark, data_dir)
-    models = load_models(source)
-    return until_stop(loss_by_round(held_out(read_matrix(source)), models))
+    return until_stop(for_every_model(source, partial(loss_by_round, held_out(read_matrix(source)))))
 
 
 def _scored(spark: SparkSession, data_dir: str, version: str, *extra: str) -> DataFrame:

@@ -83,18 +83,25 @@ CONFIDENCE_CALIBRATION = statement(
 CALL_BACKTEST = statement(
     _HELD_OUT,
     scored("held_out", version=CURRENT_MODEL),
+    """gains AS (
+        SELECT asset_id, trading_date,
+            lead(price) OVER (PARTITION BY asset_id ORDER BY trading_date) / price - 1 AS gain
+        FROM (SELECT *, CASE WHEN adjusted_close > 0 THEN adjusted_close END AS price FROM stored))""",
     """days AS (
         SELECT trading_date, count(*) FILTER (direction = 'up') AS up_calls,
-            count(*) FILTER (direction = 'down') AS down_calls, avg((direction != earlier)::INT) AS turnover,
+            count(*) FILTER (direction = 'down') AS down_calls, count(*) - count(gain) AS unpriced_calls,
+            avg((direction != earlier)::INT) AS turnover,
             avg(gain) AS hold_return, avg(if(direction = 'up', gain, -gain)) AS call_return
         FROM (
-            SELECT *, least(greatest(target_next_return, -0.1), 0.1) AS gain,
-                lag(direction) OVER (PARTITION BY asset_id ORDER BY trading_date) AS earlier
-            FROM scored)
+            SELECT *, lag(direction) OVER (PARTITION BY asset_id ORDER BY trading_date) AS earlier
+            FROM scored JOIN gains USING (asset_id, trading_date))
         GROUP BY ALL)""",
     """
     SELECT *, 1 - growth / greatest(1, max(growth) OVER (ORDER BY trading_date)) AS drawdown
-    FROM (SELECT *, product(1 + call_return) OVER (ORDER BY trading_date) AS growth FROM days)""",
+    FROM (
+        SELECT *, product(1 + coalesce(hold_return, 0)) OVER (ORDER BY trading_date) AS hold_growth,
+            product(1 + coalesce(call_return, 0)) OVER (ORDER BY trading_date) AS growth
+        FROM days)""",
 )
 
 COMPARE_MODELS = statement(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from barcast.models import experiments
 from barcast.models.calibration import calibrate
+from barcast.models.ensemble import Ensemble
 from barcast.models.refit import refit_leaves
 from barcast.models.scoring import scores_by_model, with_scores
-from barcast.models.store import load_model, load_models, save_models, save_settings
+from barcast.models.store import for_every_model, load_model, save_models, save_settings
 from barcast.models.training import FULL_SIZE, STUDY_SIZE, Boosting, fit_until_no_gain
 from barcast.operators.matrix import held_out, train_side
 from barcast.operators.metrics import predicted_label
@@ -99,6 +100,9 @@ def refit_leaf_values(spark: SparkSession, data_dir: str, version: str = PREVIOU
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic correction to every saved model on the train side and check it on the held-out dates."""
     source = open_source(spark, data_dir)
-    models = load_models(source)
-    scored = scores_by_model(read_matrix(source), models, "side", "label")
-    return calibrate(scored, [model.version for model in models])
+    matrix = read_matrix(source)
+
+    def corrections(models: list[Ensemble]) -> DataFrame:
+        return calibrate(scores_by_model(matrix, models, "side", "label"), [model.version for model in models])
+
+    return for_every_model(source, corrections)

@@ -17,13 +17,13 @@ from barcast.models.store import load_model, load_models, save_models
 from barcast.operators.matrix import train_side
 from barcast.queries.dataset import feature_matrix
 from barcast.queries.dataset_sql import FEATURE_MATRIX
-from barcast.queries.evaluation import permutation_importance, score_history
+from barcast.queries.evaluation import early_stopping_curve, evaluate_models, permutation_importance, score_history
 from barcast.queries.features_sql import LATEST_FEATURES
 from barcast.queries.predictions import prediction_contributions, score_latest
 from barcast.queries.streams import stream_live_predictions
 from barcast.queries.training import calibrate_probabilities, refit_leaf_values
 from barcast.runtime.literals import small_table
-from barcast.schemas import FEATURES
+from barcast.schemas import ASSET_PRICES, ASSETS, FEATURES
 from barcast.sources.locations import Folder
 from tests.building import asset, bars, node_rows, random_tree, random_walk, stump, write_source
 from tests.comparing import assert_same_rows, run_sql
@@ -125,6 +125,18 @@ def test_an_absent_model_fails_before_prices_are_looked_for(spark, output, query
         query(spark, output.path)
 
 
+@pytest.mark.parametrize("query", [evaluate_models, early_stopping_curve])
+def test_models_of_any_size_are_measured_in_groups(spark, source, make_source, monkeypatch, query):
+    long_model = [node for no in range(1, 1002) for node in stump(no, no % 15, 0.0, -0.001, 0.001)]
+    tables = {table.name: source.read(table).toArrow().to_pylist() for table in (ASSETS, ASSET_PRICES)}
+    nodes = node_rows("long", long_model) + node_rows("short", NODES) + node_rows("tiny", stump(1, 0, 0.0, -1, 1))
+    many = make_source(**tables, model_nodes=nodes)
+    at_once = query(spark, many.path).toArrow()
+    assert set(at_once["model_version"].to_pylist()) == {"long", "short", "tiny"}
+    monkeypatch.setattr("barcast.models.store.NODES_PER_PASS", 2000)
+    assert_same_rows(query(spark, many.path), at_once)
+
+
 def test_a_curve_stops_once_patience_runs_out(spark):
     losses = [("m", no, loss) for no, loss in enumerate([5.0, 6.0, 4.0, 4.0, 7.0, 1.0], start=1)]
     curve = until_stop(small_table(spark, losses, "model_version string, round_no long, log_loss double"), patience=2)
