@@ -46,9 +46,9 @@ def within_lookback(prices: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -
     return prices.where(F.col("trading_date").between(as_of - timedelta(days), as_of))
 
 
-def trading_dates(rows: DataFrame) -> list[date]:
+def trading_dates(rows: DataFrame, column: str = "trading_date") -> list[date]:
     """The distinct dates in order: at most one per calendar day, whatever the number of rows."""
-    return sorted(row.trading_date for row in rows.select("trading_date").distinct().collect())
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 def newest_bars(bars: DataFrame, count: int = 1) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.operators.hot_keys import join_around_hot_keys
+from barcast.schemas import Table
+
 
 def newest_version(rows: DataFrame, key: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
     """Per key the whole row that is greatest in ``order``, beside any other aggregates asked for.
@@ -18,3 +21,29 @@ def newest_version(rows: DataFrame, key: Sequence[str], order: Sequence[str], *a
     newest = F.expr(f"max_by(struct({', '.join(rest)}), struct({', '.join(order)})) AS _newest")
     groups = rows.groupBy(*key).agg(newest, *also)
     return groups.selectExpr(*key, "_newest.*", *groups.columns[len(key) + 1 :])
+
+
+def apply_changes(base: DataFrame, changes: DataFrame, table: Table, overlapping: bool = True) -> DataFrame:
+    """The rows of a table after upserts, whose rows have a ``_commit`` number and may be ``_deleted``.
+
+    Only changed keys are resolved; other rows pass through a join that Spark broadcasts while the
+    changes are small. Unless the upserts are ``overlapping``, no key is in two of them.
+    """
+    key = table.key
+    if table.hot_keys:
+        last = changes.groupBy(*key).agg(F.max("_commit").alias("_last"))
+        if overlapping:
+            changes = join_around_hot_keys(changes, last, key, "inner").where("_commit = _last")
+        untouched = join_around_hot_keys(base, last, key, "left_anti")
+        return untouched.unionByName(changes.where("NOT _deleted").select(base.columns)).select(base.columns)
+
+    is_changed = [base[name].eqNullSafe(changes[name]) for name in key]
+    untouched = base.join(changes, is_changed, "left_anti")
+    if table.version.fields:
+        rivals = base.where(F.isnotnull(table.version.names[-1])).join(changes, is_changed, "left_semi")
+        winners = newest_version(rivals.union(changes.select(base.columns)), key, table.version.names)
+        return untouched.unionByName(winners)
+    if overlapping:
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_commit"))
+        changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+    return untouched.union(changes.where("NOT _deleted").select(base.columns))

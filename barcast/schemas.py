@@ -64,6 +64,7 @@ VOLUME_FEATURES = ("volume_change_1d", "volume_vs_avg")
 REQUIRED_FEATURES = tuple(name for name in FEATURES if name not in VOLUME_FEATURES)
 
 PREDICTIVE = "predictive"
+HISTORICAL = "historical"
 
 
 def struct(**columns: T.DataType) -> T.StructType:
@@ -77,8 +78,11 @@ class Table:
 
     An upsert replaces all rows that share a ``key``. Where ``version`` is set, those extra columns
     are stored with each row and the greatest version of a key wins, whenever it was written.
-    ``hot_keys`` says that one key, which is then never null, may hold any number of rows. Whole files
-    are sorted by ``sorted_by``, so that a filter on those columns can skip most of each.
+    ``hot_keys`` says that one key, which is then never null, may hold any number of rows. A table is
+    partitioned by the month of ``dated_by``, a date that never changes for a key, and its files are
+    sorted by ``sorted_by``, so that a filter on those columns can skip most of each.
+
+    Asset ids are declared as numbers, but rows that bring text ids keep them as they are.
     """
 
     name: str
@@ -86,12 +90,27 @@ class Table:
     key: tuple[str, ...]
     version: T.StructType = field(default_factory=T.StructType)
     hot_keys: bool = False
+    dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def asset_ids(self) -> list[str]:
+        """The columns that hold an asset's id."""
+        return [column.name for column in self.schema if column.name in ("asset_id", "id") and column.dataType == LONG]
+
+    def has_text_ids(self, found: T.StructType) -> bool:
+        """Whether rows of that schema name their assets by text."""
+        return any(column.name.lower() in self.asset_ids and column.dataType == TEXT for column in found)
+
+    def with_text_ids(self, wanted: bool = True) -> Table:
+        """The same layout for a market whose asset ids are text, if that is wanted."""
+        retyped = {name: TEXT for name in self.asset_ids if wanted}
+        return replace(self, schema=struct(**{column.name: column.dataType for column in self.schema} | retyped))
+
     def extended(self, name: str, /, **columns: T.DataType) -> Table:
         """The same layout under another name, with more columns at the end."""
         return replace(self, name=name, schema=T.StructType([*self.schema, *struct(**columns)]))
@@ -112,7 +131,7 @@ ASSET_PRICES = Table(
     struct(asset_id=LONG, trading_date=DATE, **doubles(*BAR_NUMBERS)),
     BAR_KEY,
     UPDATE_VERSION,
-    sorted_by=("trading_date",),
+    dated_by="trading_date",
 )
 PRICE_FEED = Table(
     "price_feed",

@@ -7,30 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from barcast.errors import SourceError
-from barcast.schemas import Table
+from barcast.functions.parsing import parse_number
+from barcast.schemas import DATE, DOUBLE, Table
+
+# Stored dates may carry a time of day, but not the partial dates and trailing text that a cast lets pass.
+STORED_DATE = r"\A *[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}[0-9:.]*(?:Z|[+-][0-9:]+)?)? *\z"
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Select the declared columns and convert those of another type, such as decimal prices.
 
     A missing column fails at once and an unreadable value fails the job that meets it; neither
-    becomes null. Columns of the right type are left bare, so filters on them reach the source.
+    becomes null. Numbers in text are held to the same rules as the feed's. Columns of the right type
+    are left bare, so filters on them reach the source, and so are asset ids that are text.
     """
     found = {column.name.lower(): column.dataType.simpleString() for column in rows.schema}
     missing = [name for name in table.columns if name not in found]
     if missing:
         raise SourceError(f"table {table.name} lacks the columns {', '.join(missing)}")
     conversions = {
-        column.name: _convert(table, column)
-        for column in table.schema
+        column.name: _convert(table, column, from_text=found[column.name] == "string")
+        for column in table.with_text_ids(table.has_text_ids(rows.schema)).schema
         if found[column.name] != column.dataType.simpleString()
     }
     declared = rows.selectExpr(*table.columns)
     return declared.withColumns(conversions) if conversions else declared
 
 
-def _convert(table: Table, column: StructField) -> Column:
+def _convert(table: Table, column: StructField, from_text: bool) -> Column:
     raw = F.col(column.name)
+    complaint = F.raise_error(F.concat(F.lit(f"unreadable value in {table.name}.{column.name}: "), raw.cast("string")))
+    if from_text and column.dataType == DOUBLE:
+        number = parse_number(column.name)
+        return F.when(F.abs(number) >= float("inf"), complaint).otherwise(number)
     converted = raw.try_cast(column.dataType)
-    complaint = F.concat(F.lit(f"unreadable value in {table.name}.{column.name}: "), raw.cast("string"))
-    return F.when(raw.isNotNull(), F.coalesce(converted, F.raise_error(complaint)))
+    if from_text and column.dataType == DATE:
+        converted = F.when(raw.rlike(STORED_DATE), converted)
+    return F.when(raw.isNotNull(), F.coalesce(converted, complaint))

@@ -3,36 +3,49 @@
 Plain Parquet has no upsert, and overwriting it in place loses the table if the job dies. Here every
 write goes to a new subfolder, which counts only once an empty marker of the same name exists::
 
-    insights/00000001-full-3f9a1c2e/       every row
-    insights/00000002-changes-81d07b44/    the new rows of some keys
-    insights/_commits/...                  the markers
+    closes/00000001-full-3f9a1c2e/month=2024-12/       every row
+    closes/00000002-changes-81d07b44/month=2025-01/    the new rows of some keys
+    closes/00000003-months-5c20e7aa/month=2025-01/     every row of the months that had changes
+    closes/_commits/...                                the markers
 
-The table is its last full write with the later changes applied, so an upsert costs what it changes.
+The table is its last full write with the later ones applied, so an upsert costs what it changes.
 Nothing is deleted: a DataFrame keeps showing the table as it was when ``read`` was called. A table
 may have any number of readers but only one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
+from datetime import date
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barcast.operators.hot_keys import join_around_hot_keys
+from barcast.errors import SourceError
+from barcast.operators.key_filter import key_filter
+from barcast.operators.versions import apply_changes
 from barcast.runtime import filesystem
 from barcast.schemas import FLAG, LONG, Table
 from barcast.sources.conform import conform
 
-FULL, CHANGES = "full", "changes"
+FULL, CHANGES, MONTHS = "full", "changes", "months"
+TEXT_IDS = "-text-ids"
 COMPACT_AFTER = 32
 
 
+class _Piece(NamedTuple):
+    """A write's folder of one month, or with an empty ``month`` all of a write that is not partitioned."""
+
+    commit: str
+    month: str
+
+
 class KeyedTable:
-    """One table in its own folder. After ``compact_after`` upserts it is rewritten as a whole.
+    """One table in its own folder. After ``compact_after`` upserts, the months they touched are rewritten.
 
     Until its first full write, the table consists of what ``initial`` returns, plus its changes.
     """
@@ -52,40 +65,63 @@ class KeyedTable:
         self.compact_after = compact_after
         self._full = replace(table, schema=StructType([*table.schema, *table.version]))
         self._changes = self._full.extended(table.name, _commit=LONG, _deleted=FLAG)
+        self._months_of: dict[str, set[str]] = {}
 
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows with their version columns.
+    def last_write(self) -> int:
+        """The number of the newest write; 0 before the first."""
+        return max(map(_number, self._commits()), default=0)
+
+    def read(self, among: DataFrame | None = None, months: Iterable[date] | None = None) -> DataFrame:
+        """The current rows with their version columns. Months without pending changes are only scanned.
+
+        ``among`` has columns that never change for a key, and keeps only the rows that match it, before
+        anything is shuffled. With ``months``, only the files of the months with those dates are opened.
+        """
+        commits = self._commits()
+        pieces, initial = self._pieces(commits), self._initial_rows(commits)
+        if among is not None:
+            declared = StructType([self.table.schema[name] for name in among.columns])
+            among = conform(among, replace(self.table, schema=declared))
+        narrow = key_filter(among)
+        if months is not None:
+            wanted = {f"{day.year:04d}-{day.month:02d}" for day in months}
+            pieces = [piece for piece in pieces if piece.month.partition("=")[2] in {"", *wanted}]
+
+        def select(rows: DataFrame) -> DataFrame:
+            return narrow(rows if months is None else rows.where(self._month().isin(wanted)))
+
+        changed = [piece for piece in pieces if CHANGES in piece.commit]
+        touched = {"", *(piece.month for piece in changed)}
+        quiet = [piece for piece in pieces if changed and piece.month not in touched]
+        if initial is None:
+            rows = select(self._scan(set(pieces) - {*changed, *quiet}, self._full, commits))
+        else:
+            rows = self._in_full_layout(select(initial).distinct() if self.table.version.fields else select(initial))
+        if changed:
+            changes = select(self._scan(changed, self._changes, commits))
+            rows = apply_changes(rows, changes, self.table, overlapping=len({piece.commit for piece in changed}) > 1)
+        return rows.union(select(self._scan(quiet, self._full, commits))) if quiet else rows
+
+    def written_after(self, number: int) -> DataFrame:
+        """The rows of the later writes that are still in use, as they were written."""
+        commits = self._commits()
+        return self._scan([one for one in self._pieces(commits) if _number(one.commit) > number], self._full, commits)
+
+    def overwrite(self, rows: DataFrame, gather: bool = True) -> None:
+        """Replace the whole table. Rows without version columns rank below every version.
 
-        ``among`` has some of the key's columns and keeps only the rows that match it. It applies
-        before the changes do, so the rest of the table is not shuffled.
+        Unless a month's rows are gathered first, which takes a shuffle, every task writes a file of them.
         """
+        rows = self._in_full_layout(rows)
+        self._commit(self._gathered(rows) if gather else rows, self.last_write() + 1, FULL)
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows.join(among.distinct(), among.columns, "left_semi")
-
-        live = _live(self._commits())
-        base = wanted(self._base([name for name in live if FULL in name]))
-        pending = [name for name in live if CHANGES in name]
-        if not pending:
-            return base
-        changes = wanted(self._scan(pending, self._changes.schema))
-        if self.table.version.fields:
-            return self._greatest_versions(base, changes)
-        return self._last_writes(base, changes, overlapping=len(pending) > 1)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Rows without version columns rank below every version."""
-        if self.table.sorted_by:
-            rows = rows.sortWithinPartitions(*self.table.sorted_by)
-        self._commit(self._in_full_layout(rows), _next_number(self._commits()), FULL)
-
-    def seed(self, rows: DataFrame) -> None:
+    def seed(self, rows: DataFrame, gather: bool = True) -> None:
         """Give the table its first contents; do nothing if it already has some."""
         if not self.exists():
-            self.overwrite(rows)
+            self.overwrite(rows, gather)
 
     def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> DataFrame:
         """Replace the stored rows of every key in ``rows`` by the given ones, and return them as written.
@@ -96,74 +132,93 @@ class KeyedTable:
         if delete_when is not None and self.table.version.fields:
             raise ValueError(f"table {self.table.name} is versioned and cannot delete rows")
         commits = self._commits()
-        number = _next_number(commits)
+        if commits and commits[-1].endswith(TEXT_IDS) != self.table.has_text_ids(rows.schema):
+            raise SourceError(f"table {self.table.name} cannot hold both numbers and text as asset ids")
+        number = _number(commits[-1]) + 1 if commits else 1
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         flagged = rows.withColumns({"_commit": F.expr(f"{number}L"), "_deleted": deleted})
-        written = self._commit(conform(flagged, self._changes), number, CHANGES)
-        if sum(CHANGES in name for name in _live(commits)) + 1 >= self.compact_after:
-            self.compact()
-        return self._scan([written], self._full.schema)
+        written = [self._commit(conform(flagged, self._changes), number, CHANGES)]
+        if sum(CHANGES in name for name in [*commits, *written][-self.compact_after :]) == self.compact_after:
+            self._fold_changes()
+        return self._scan(self._pieces(written), self._full, written)
 
     def compact(self) -> str:
-        """Fold pending changes in and return a folder that any Parquet reader can take as the table."""
+        """Fold all writes into one and return its folder, which any Parquet reader can take as the table."""
         commits = self._commits()
-        if not commits or CHANGES in commits[-1]:
+        if not commits or FULL not in commits[-1]:
             self.overwrite(self.read())
         return f"{self.path}/{self._commits()[-1]}"
 
     def superseded(self) -> list[str]:
         """Subfolders that no new reader will use, for a retention policy to remove."""
-        live = _live(self._commits())
-        names = filesystem.list_names(self.spark, self.path) if live else []
-        return [f"{self.path}/{name}" for name in names if name[0].isdigit() and name < live[0]]
+        used, newest = {piece.commit for piece in self._pieces(self._commits())}, self.last_write()
+        writes = [name for name in filesystem.list_names(self.spark, self.path) if name[0].isdigit()]
+        return [f"{self.path}/{name}" for name in writes if _number(name) < newest and name not in used]
 
-    def _base(self, full_writes: list[str]) -> DataFrame:
-        rows = None if full_writes else self.initial()
-        if rows is None:
-            return self._scan(full_writes, self._full.schema)
-        return self._in_full_layout(rows.distinct() if self.table.version.fields else rows)
+    def _fold_changes(self) -> None:
+        commits = self._commits()
+        pieces = self._pieces(commits)
+        if self._initial_rows(commits) is not None or not all(piece.month for piece in pieces):
+            self.compact()
+            return
+        changed = {piece for piece in pieces if CHANGES in piece.commit}
+        touched = {piece.month for piece in changed}
+        base = self._scan({piece for piece in pieces if piece.month in touched} - changed, self._full, commits)
+        rows = apply_changes(base, self._scan(changed, self._changes, commits), self.table)
+        self._commit(self._gathered(rows), _number(commits[-1]) + 1, MONTHS, touched)
+
+    def _initial_rows(self, commits: list[str]) -> DataFrame | None:
+        return None if commits and FULL in commits[0] else self.initial()
 
     def _in_full_layout(self, rows: DataFrame) -> DataFrame:
         absent = {name: F.lit(None) for name in self.table.version.names if name not in rows.columns}
         return conform(rows.withColumns(absent) if absent else rows, self._full)
 
-    def _last_writes(self, base: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
-        key = self.table.key
-        if self.table.hot_keys:
-            untouched = join_around_hot_keys(base, changes.select(*key).distinct(), key, "left_anti")
-        else:
-            untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in key], "left_anti")
-        if overlapping:
-            newest_first = Window.partitionBy(*key).orderBy(F.desc("_commit"))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return untouched.unionByName(changes.where("NOT _deleted").selectExpr(*self._full.columns))
-
-    def _greatest_versions(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        # Shuffling by the leading key column alone lets per-asset windows downstream reuse the shuffle.
-        rows = base.unionByName(changes.selectExpr(*self._full.columns)).repartition(self.table.key[0])
-        newest_first = Window.partitionBy(*self.table.key).orderBy(*map(F.desc, self.table.version.names))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
-        if not names:
-            nulls = (f"cast(null AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> str:
-        name = f"{number:08d}-{kind}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{name}")
+    def _month(self) -> Column:
+        return F.expr(f"left(string({self.table.dated_by}), 7)")
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        if not self.table.dated_by:
+            return rows
+        return rows.withColumn("month", self._month()).hint("rebalance", "month").drop("month")
+
+    def _scan(self, pieces: Iterable[_Piece], layout: Table, commits: list[str]) -> DataFrame:
+        schema = layout.with_text_ids(bool(commits) and commits[-1].endswith(TEXT_IDS)).schema
+        if paths := [f"{self.path}/{commit}/{month}" for commit, month in sorted(pieces)]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = (f"cast(null AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+    def _commit(self, rows: DataFrame, number: int, kind: str, replaced_months: Iterable[str] = ()) -> str:
+        name = f"{number:08d}-{kind}-{uuid4().hex[:8]}{TEXT_IDS if self.table.has_text_ids(rows.schema) else ''}"
+        folders = {"month": self._month()} if self.table.dated_by else {}
+        if order := [*folders, *self.table.sorted_by]:
+            rows = rows.withColumns(folders).sortWithinPartitions(*order)
+        rows.write.partitionBy(*folders).parquet(f"{self.path}/{name}")
+        for month in replaced_months:
+            # A month whose last row was deleted needs its folder too.
+            filesystem.touch(self.spark, f"{self.path}/{name}/{month}/_replaced")
         filesystem.touch(self.spark, f"{self.path}/_commits/{name}")
         return name
 
     def _commits(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.path}/_commits")
-
-
-def _live(commits: list[str]) -> list[str]:
-    """The last full write and everything after it."""
-    return commits[max((at for at, name in enumerate(commits) if FULL in name), default=0) :]
-
-
-def _next_number(commits: list[str]) -> int:
-    return int(commits[-1].partition("-")[0]) + 1 if commits else 1
+        """The last full write and everything after it."""
+        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
+        return names[max((at for at, name in enumerate(names) if FULL in name), default=0) :]
+
+    def _pieces(self, commits: list[str]) -> list[_Piece]:
+        pieces, replaced, folded = [], set(), False
+        for name in reversed(commits):
+            if folded and CHANGES in name:
+                continue
+            if name not in self._months_of:
+                entries = filesystem.list_names(self.spark, f"{self.path}/{name}") if self.table.dated_by else ["all"]
+                self._months_of[name] = {entry if "=" in entry else "" for entry in entries if entry[0] not in "_."}
+            pieces += [_Piece(name, month) for month in self._months_of[name] - replaced]
+            if MONTHS in name:
+                replaced, folded = replaced | self._months_of[name], True
+        return pieces
+
+
+def _number(commit: str) -> int:
+    return int(commit.partition("-")[0])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql.types import NumericType
 
 from barcast.errors import SourceError
 from barcast.runtime import filesystem
@@ -53,25 +54,45 @@ class Database:
     fetch_size: int = 10_000
 
     def read(self, table: Table) -> DataFrame:
-        """The table's declared columns, fetched in parallel as disjoint ranges of its first id.
+        """The table's declared columns, fetched in parallel as disjoint ranges of an id or its text key.
 
         Unlike pages taken by offset, ranges neither overlap nor skip rows. Filters and column lists
         applied to the result are sent to the database.
         """
-        reader = self._reader().option("dbtable", table.name)
-        ids = [column.name for column in table.schema if column.dataType == LONG]
-        column = next((name for name in reader.load().columns if name.lower() in ids), None)
-        if column is not None:
-            bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table.name}'
-            lowest, highest = self._reader().option("query", bounds).load().collect()[0]
-            if lowest is not None:
-                reader = reader.options(
-                    partitionColumn=column,
-                    lowerBound=int(lowest),
-                    upperBound=int(highest),
-                    numPartitions=self.connections,
-                )
-        return conform(reader.load(), table)
+        whole = self._reader().option("dbtable", table.name).load()
+        numbers = [column.name for column in table.schema if column.dataType == LONG]
+        for column in whole.schema:
+            if column.name.lower() in numbers and isinstance(column.dataType, NumericType):
+                return conform(self._by_number(table, column.name), table)
+        for column in whole.schema:
+            # A database cannot order large objects.
+            if column.name.lower() in table.key[:1] and column.metadata.get("jdbcClientType") != "CLOB":
+                return conform(self._by_text(table, column.name), table)
+        return conform(whole, table)
+
+    def _by_number(self, table: Table, column: str) -> DataFrame:
+        bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table.name}'
+        lowest, highest = (int(bound or 0) for bound in self._ask(bounds)[0])
+        ranges = {"partitionColumn": column, "lowerBound": lowest, "upperBound": highest}
+        return self._reader().options(dbtable=table.name, numPartitions=self.connections, **ranges).load()
+
+    def _by_text(self, table: Table, column: str) -> DataFrame:
+        """The database picks and orders the bounds itself, since only it knows its collation."""
+        [(count,)] = self._ask(f'SELECT COUNT("{column}") AS keyed FROM {table.name}')
+        keys = f'SELECT "{column}" AS bound FROM {table.name} WHERE "{column}" IS NOT NULL ORDER BY 1'
+        picks = " UNION ".join(
+            f"SELECT bound FROM ({keys} OFFSET {count * no // self.connections} ROWS FETCH FIRST 1 ROW ONLY) picked"
+            for no in range(self.connections)
+        )
+        found = self._ask(f"SELECT bound FROM ({picks}) bounds ORDER BY 1")[1:]
+        bounds = ["'" + str(bound).replace("'", "''") + "'" for (bound,) in found]
+        # Each range leaves out all before it, so together they hold each row once whatever the bounds are.
+        below = [f'"{column}" < {bound}' for bound in bounds] + [f'"{column}" IS NOT NULL']
+        ranges = [" AND NOT ".join([test, *below[:no]]) for no, test in enumerate(below)]
+        return self._reader().jdbc(self.url, table.name, predicates=[*ranges, f'"{column}" IS NULL'])
+
+    def _ask(self, query: str) -> list[Row]:
+        return self._reader().option("query", query).load().collect()
 
     def _reader(self) -> DataFrameReader:
         settings = {"url": self.url, "fetchsize": self.fetch_size, **self.options}

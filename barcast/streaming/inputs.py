@@ -29,6 +29,7 @@ def replay(source: Source, table: Table, batches: int = REPLAY_BATCHES) -> DataF
     table is first copied, unchanged, into smaller ones.
     """
     spark, rows = source.spark, source.read(table)
+    table = table.with_text_ids(table.has_text_ids(rows.schema))
     is_plain = isinstance(source, Folder) and not source.table(table).exists()
     if is_plain and len(rows.inputFiles()) >= batches:
         landing = source.delivered(table)

@@ -1,6 +1,7 @@
 """Replacing and upserting stored tables."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barcast.runtime.literals import small_table
-from barcast.schemas import LONG, TEXT, Table, struct
+from barcast.schemas import DATE, LONG, TEXT, Table, struct
 from barcast.sources.keyed_table import KeyedTable
 
 NOTES = Table("notes", struct(topic=TEXT, number=LONG), ("topic",))
@@ -90,6 +91,41 @@ def test_changes_are_folded_into_one_plain_folder(spark, tmp_path, notes):
     assert sorted(spark.read.parquet(table.compact()).collect()) == contents(table) == [("a", 3), ("b", 2)]
 
 
+def test_only_the_months_in_question_are_read_and_rewritten(spark, tmp_path):
+    diary = Table("diary", struct(day=DATE, number=LONG), ("day",), dated_by="day")
+    table = KeyedTable(spark, str(tmp_path / "diary"), diary, compact_after=2)
+
+    def entries(*rows):
+        return small_table(spark, [(date(2024, month, 9), number) for month, number in rows], diary.schema)
+
+    def folders(rows):
+        return {(Path(file).parts[-3][:10], Path(file).parts[-2]) for file in rows.inputFiles()}
+
+    table.overwrite(entries((1, 1), (2, 2), (3, 3)))
+    for change in ((2, 20), (3, None), (4, 40), (4, 41), (2, 21)):
+        table.upsert(entries(change), delete_when=F.isnull("number"))
+    reopened = KeyedTable(spark, table.path, diary)
+
+    assert [(day.month, number) for day, number in contents(reopened)] == [(1, 1), (2, 21), (4, 41)]
+    assert folders(reopened.read(months=[date(2024, 1, 31)])) == {("00000001-f", "month=2024-01")}
+    assert folders(reopened.read()) == {
+        ("00000001-f", "month=2024-01"),
+        ("00000004-m", "month=2024-02"),
+        ("00000007-m", "month=2024-04"),
+        ("00000008-c", "month=2024-02"),
+    }
+    assert [int(Path(path).name[:8]) for path in reopened.superseded()] == [2, 3, 5, 6]
+
+
+def test_a_hot_key_in_several_upserts_is_not_gathered(spark, output, as_if_large):
+    table = output.table(replace(NOTES, hot_keys=True))
+    for start in (0, 8000):
+        table.upsert(spark.range(start, start + 8000, numPartitions=8).selectExpr("'hot' AS topic", "id AS number"))
+    tasks = table.read().groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("number")).collect()
+    assert sum(task[1] for task in tasks) == 8000 and min(task[2] for task in tasks) == 8000
+    assert max(task[1] for task in tasks) <= 4000
+
+
 def test_rows_are_stored_with_the_declared_types(spark, output):
     table = output.table(NOTES)
     table.overwrite(spark.sql("SELECT 'extra' AS other, '7' AS number, 1 AS topic"))

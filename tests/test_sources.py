@@ -10,16 +10,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from barcast.errors import BarcastError, SourceError
 from barcast.operators.bars import within_lookback
 from barcast.plans.extract import EXTRACTED_PRICES, ExtractReport, extract
+from barcast.queries.dataset import build_training_dataset
 from barcast.queries.prices import extract_price_history
 from barcast.runtime.concurrency import concurrently
 from barcast.runtime.workspace import materialize, scratch_scope, shared_folder
-from barcast.schemas import ASSET_PRICES, ASSETS
-from barcast.sources.locations import Folder, open_source
-from tests.building import arrow, asset, bars, day
+from barcast.schemas import ASSET_PRICES, ASSETS, INSIGHT_FACTORS
+from barcast.sources.locations import Database, Folder, open_source
+from tests.building import arrow, asset, bars, day, factor, frame
 from tests.comparing import assert_same_rows, final_plan
 
 
@@ -47,7 +49,9 @@ def test_a_missing_column_fails_instead_of_reading_as_null(make_source):
         ("close_price", Decimal("12.50"), 12.5),
         ("volume", 7, 7.0),
         ("volume", "3e2", 300.0),
+        ("volume", " NaN ", None),
         ("trading_date", "2024-12-31", day(0)),
+        ("trading_date", "2024-12-31T00:00:00Z", day(0)),
     ],
 )
 def test_other_types_are_converted(make_source, name, stored, read):
@@ -64,13 +68,25 @@ def test_an_unreadable_value_fails_the_job(make_source, configure, ansi):
         prices.collect()
 
 
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [("close_price", "9.5f"), ("close_price", "9d"), ("volume", "0x1p3"), ("trading_date", "2024-12-31 or so")],
+)
+def test_text_that_only_a_cast_would_accept_fails_a_build(spark, make_source, name, text):
+    source = with_column(make_source(), name, [text])
+    with pytest.raises(PySparkException, match=f"asset_prices.{name}: {text}"):
+        build_training_dataset(spark, source.path)
+
+
 def test_an_extract_reconciles_and_can_be_the_next_source(make_source, output):
     source = make_source(assets=[asset(1)], asset_prices=bars(2, [3, 4])[::-1] + bars(1, [5, 6, 7]) * 3)
     for _ in range(2):
         assert extract(source, output) == ExtractReport(assets_copied=1, price_rows_read=11, bars_written=5)
 
     assert_same_rows(output.read(ASSET_PRICES), source.read(ASSET_PRICES).distinct())
-    for file in Path(output.table(EXTRACTED_PRICES).compact()).glob("*.parquet"):
+    files = list(Path(output.table(EXTRACTED_PRICES).compact()).rglob("*.parquet"))
+    assert files
+    for file in files:
         positions = [(row["asset_id"], row["bar_no"]) for row in pq.read_table(file).to_pylist()]
         assert positions == sorted(positions)
 
@@ -96,6 +112,16 @@ def test_a_database_is_read_in_parallel_and_filters_there(spark, database_url):
     assert "ReadSchema: struct<close_price:double>" in plan
 
 
+@pytest.mark.parametrize("count", [0, 200])
+def test_a_text_key_is_read_in_several_ranges(spark, count):
+    url, keys = f"jdbc:derby:memory:{uuid4().hex};create=true", [f"it's {no % 90} é" for no in range(count)]
+    factors = frame(spark, INSIGHT_FACTORS, [factor(insight_id=key) for key in keys])
+    factors.write.option("createTableColumnTypes", "insight_id VARCHAR(40)").jdbc(url, INSIGHT_FACTORS.name)
+    read = Database(spark, url, connections=4).read(INSIGHT_FACTORS)
+    assert_same_rows(read, factors)
+    assert all(row["count"] < count / 3 for row in read.groupBy(F.spark_partition_id()).count().collect())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(BarcastError, match="spark.checkpoint.dir"):
