@@ -1,14 +1,15 @@
 """Delivering insights to the relational database that an application reads them from.
 
 Spark's JDBC writer can only append, while the database wants its upsert procedure called and gives
-back the id that the factors need. Each task therefore holds one DB-API connection of its own.
+back the id that the factors need. Each task therefore opens DB-API connections of its own.
 """
 
 from __future__ import annotations
 
 import os
 import sqlite3
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -18,27 +19,25 @@ from typing import Any
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barcast.errors import PublishError
 from barcast.runtime.workspace import materialize
-from barcast.schemas import FACTOR, INSIGHT_FACTORS, INSIGHT_KEY, PREDICTIVE, Table
+from barcast.schemas import FACTOR, INSIGHT_FACTORS, INSIGHT_KEY, LONG, PREDICTIVE, TEXT, Table, struct
 
 # The arguments of the serving database's upsert procedure, which prefixes each name with p_.
 UPSERT_PROCEDURE = "upsert_predictive_insight"
 UPSERT_ARGUMENTS = ("asset_id", "event_date", "title", "summary", "confidence", "model_version")
 
 INSIGHTS_PER_COMMIT = 2000
+RETRY_PAUSES_SECONDS = (0.2, 1, 5)
 SQLITE_LOCK_SECONDS = 600
 SQLITE_CACHE_KIB = 131_072
 
-RECEIPT = pa.schema(
-    {"asset_id": pa.int64(), "insight_id": pa.string(), "factor_rows": pa.int64(), "error": pa.string()}
-)
-
+# Without a declared type, SQLite keeps an asset id as it comes, be it a number or text.
 SQLITE_TABLES = f"""
     CREATE TABLE IF NOT EXISTS insights (
-        id TEXT PRIMARY KEY, asset_id INTEGER, insight_type TEXT NOT NULL, event_date TEXT,
+        id TEXT PRIMARY KEY, asset_id, insight_type TEXT NOT NULL, event_date TEXT,
         title TEXT, summary TEXT, confidence REAL, model_version TEXT);
     CREATE UNIQUE INDEX IF NOT EXISTS one_prediction_per_day
         ON insights (asset_id, event_date) WHERE insight_type = '{PREDICTIVE}';
@@ -106,21 +105,18 @@ def open_database(location: str) -> ServingDatabase:
 def deliver(database: ServingDatabase, drafts: DataFrame) -> DataFrame:
     """Publish drafts, one per asset and date, and return a receipt for each.
 
-    An insight and its factors succeed or fail together, and a failure costs no other insight. A task
-    that is run again repeats upserts that change nothing.
+    An insight and its factors succeed or fail together, and a refusal costs no other insight. Lock
+    timeouts, deadlocks and lost connections are no refusals: they are retried, and fail the task if they
+    last. A task that is run again repeats upserts that change nothing.
     """
+    receipt = struct(asset_id=drafts.schema["asset_id"].dataType, insight_id=TEXT, factor_rows=LONG, error=TEXT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(database.connect()) as connection:
-            cursor = connection.cursor()
-            for chunk in batched((draft for batch in batches for draft in batch.to_pylist()), INSIGHTS_PER_COMMIT):
-                cursor.execute("BEGIN")
-                receipts = [_deliver_one(database, cursor, draft, connection.DatabaseError) for draft in chunk]
-                cursor.execute("COMMIT")
-                yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
+        for chunk in batched((draft for batch in batches for draft in batch.to_pylist()), INSIGHTS_PER_COMMIT):
+            yield pa.RecordBatch.from_pylist(_deliver_together(database, chunk), to_arrow_schema(receipt))
 
     outgoing = _dates_as_text(drafts.selectExpr(*UPSERT_ARGUMENTS, "array_compact(factors) AS factors"))
-    receipts = outgoing.repartition(database.connections, *INSIGHT_KEY).mapInArrow(send, from_arrow_schema(RECEIPT))
+    receipts = outgoing.repartition(database.connections, *INSIGHT_KEY).mapInArrow(send, receipt)
     return materialize(receipts, "receipts")
 
 
@@ -154,8 +150,24 @@ def bulk_load(database: ServingDatabase, table: Table, rows: DataFrame) -> None:
     pieces.mapInArrow(load, "unused int").collect()
 
 
-def _deliver_one(database: ServingDatabase, cursor: Any, draft: dict, refusal: type[Exception]) -> dict:
-    receipt = {"asset_id": draft["asset_id"]}
+def _deliver_together(database: ServingDatabase, drafts: Sequence[dict]) -> list[dict]:
+    """One transaction. Closing a connection rolls it back, so each attempt starts clean."""
+    pauses = list(RETRY_PAUSES_SECONDS)
+    while True:
+        with closing(database.connect()) as connection:
+            try:
+                connection.cursor().execute("BEGIN")
+                receipts = [_deliver_one(database, connection, draft) for draft in drafts]
+                connection.cursor().execute("COMMIT")
+                return receipts
+            except connection.OperationalError:
+                if not pauses:
+                    raise
+        time.sleep(pauses.pop(0))
+
+
+def _deliver_one(database: ServingDatabase, connection: Any, draft: dict) -> dict:
+    receipt, cursor = {"asset_id": draft["asset_id"]}, connection.cursor()
     cursor.execute("SAVEPOINT insight")
     try:
         cursor.execute(database.upsert, [draft[name] for name in UPSERT_ARGUMENTS])
@@ -164,8 +176,9 @@ def _deliver_one(database: ServingDatabase, cursor: Any, draft: dict, refusal: t
         cursor.execute(f"DELETE FROM insight_factors WHERE insight_id = {database.placeholder}", [insight_id])
         cursor.executemany(_insert_statement(INSIGHT_FACTORS, database.placeholder), factors)
         receipt.update(insight_id=str(insight_id), factor_rows=len(factors))
-    except refusal as error:
-        # If the connection itself is gone this fails too, and Spark retries the task.
+    except connection.OperationalError:
+        raise
+    except connection.DatabaseError as error:
         cursor.execute("ROLLBACK TO SAVEPOINT insight")
         receipt.update(error=f"{type(error).__name__}: {error}")
     cursor.execute("RELEASE SAVEPOINT insight")

@@ -4,6 +4,7 @@ import logging
 import sqlite3
 import sys
 from contextlib import closing
+from dataclasses import replace
 from hashlib import md5
 from math import nan
 from random import Random
@@ -202,6 +203,27 @@ def test_delivery_isolates_failures_and_can_be_repeated(spark, output, database)
         assert ask(database, SERVED) == [(True, 1, "new", 1), (True, 1, "old", 2), (False, 2, "new", 0)]
 
 
+def test_a_timeout_is_retried_while_a_refusal_is_counted(spark, output, database):
+    ask(database, "CREATE TRIGGER slow BEFORE INSERT ON insight_factors BEGIN SELECT wait_for_lock(); END")
+    waits = []
+
+    def wait_for_lock():
+        waits.append(None)
+        if len(waits) == 2:
+            raise TimeoutError
+
+    def connect():
+        connection = database.connect()
+        connection.create_function("wait_for_lock", 0, wait_for_lock)
+        return connection
+
+    requests = [request(1, 1), request(2, 2), request(3, 3, factors=[factor("refused")])]
+    flaky = replace(database, connect=connect, connections=1)
+    outcome = deliver_requests(frame(spark, INSIGHT_REQUESTS, requests), flaky, output)
+    assert sorted(outcome.select("asset_id", "delivered", "failed").collect()) == [(1, 1, 0), (2, 1, 0), (3, 0, 1)]
+    assert ask(database, SERVED) == [(True, 1, "new", 1), (True, 1, "old", 2), (False, 2, "new", 1)]
+
+
 def test_a_delivery_of_nothing_but_failures_fails_and_changes_nothing(spark, output, database):
     before = ask(database, SERVED)
     with pytest.raises(PublishError, match="no such factor"):
