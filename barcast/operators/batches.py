@@ -15,19 +15,6 @@ def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop rows that repeat within one Arrow batch, without a shuffle and without state.
-
-    A stream's ``dropDuplicates`` has no map-side step and would send every copy of a row to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """The ``total`` at each flat ``position`` of the fixed-shape array that ``measure`` gives per batch."""
 

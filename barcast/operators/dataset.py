@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from barcast.schemas import ASSETS, BAR_KEY, BENCHMARKS, DATASET
 # A bar is left out of the dataset for the first of these columns that it lacks.
 DROP_REASONS = {"no_ma_50": "ma_50", "no_volatility": "volatility_20d", "no_target": "target_next_return"}
 
+# Reads a table like ``KeyedTable.read``: narrowed to the keys in ``among`` or to some ``months``.
+Reader = Callable[..., DataFrame]
+
 
 def is_trainable() -> Column:
     """Whether a bar has enough history behind it and a known next return."""
@@ -30,10 +36,10 @@ def labelled_bars(prices: DataFrame, assets: DataFrame) -> DataFrame:
     return with_benchmarks(rows, benchmark_table(daily_totals(daily_returns(prices, assets))))
 
 
-def dataset_changes(stored: DataFrame, bars: DataFrame, assets: DataFrame, revised: DataFrame) -> DataFrame:
-    """What to upsert into a ``stored`` dataset after the bars with the keys in ``revised`` changed.
+def dataset_changes(read_dataset: Reader, read_prices: Reader, assets: DataFrame, revised: DataFrame) -> DataFrame:
+    """What to upsert into a stored dataset after the bars with the keys in ``revised`` changed.
 
-    ``bars`` is the history after the change. A revised bar reaches one bar back, through the target,
+    The prices are those after the change. A revised bar reaches one bar back, through the target,
     and as far ahead as the longest window; only those rows get new indicators. It also moves the
     means of its own date and of its next bar's, where every stored row gets new benchmarks. Rows of
     the result that are not ``is_trainable`` have to leave the dataset.
@@ -41,7 +47,7 @@ def dataset_changes(stored: DataFrame, bars: DataFrame, assets: DataFrame, revis
     own_columns = [name for name in DATASET.columns if name not in BENCHMARKS]
     history = asset_history()
     affected = (
-        bars.join(revised, "asset_id", "left_semi")
+        distinct_bars(read_prices(revised.select("asset_id")))
         .join(revised.selectExpr(*BAR_KEY, "1 AS _revised"), list(BAR_KEY), "left")
         .withColumn("_revisions", F.count("_revised").over(history))
     )
@@ -57,17 +63,40 @@ def dataset_changes(stored: DataFrame, bars: DataFrame, assets: DataFrame, revis
         .where("_reached")
     )
     described = with_asset(reached, assets, *ASSETS.columns).selectExpr(*own_columns, "_moves_means")
-    totals = daily_totals(with_asset(with_daily_return(bars), assets, "sector"))
-    recomputed, means = concurrently(
-        bars.sparkSession,
-        lambda: materialize(described, "recomputed"),
-        lambda: benchmark_table(totals),
+    recomputed = materialize(described, "recomputed")
+
+    # On the other dates the means stand, and are needed again only for a row that enters the dataset.
+    known = read_dataset(recomputed.select(*BAR_KEY)).select(*BAR_KEY, *BENCHMARKS, F.lit(True).alias("_stored"))
+    recomputed = materialize(recomputed.join(known, list(BAR_KEY), "left"), "compared")
+    needs_means = recomputed.where(F.col("_moves_means") | (is_trainable() & F.isnull("_stored")))
+    dates = trading_dates(needs_means)
+    means, on_moved_dates = concurrently(
+        revised.sparkSession,
+        lambda: benchmark_table(daily_totals(with_asset(_returns_on(dates, read_prices), assets, "sector"))),
+        lambda: read_dataset(recomputed.where("_moves_means").select("trading_date")),
     )
 
-    moved = F.col("trading_date").isin(trading_dates(recomputed.where("_moves_means")))
-    bystanders = stored.where(moved).join(recomputed, list(BAR_KEY), "left_anti")
-    rows = recomputed.selectExpr(*own_columns).unionByName(bystanders.selectExpr(*own_columns))
-    return with_benchmarks(rows, means)
+    has_new_means = F.col("trading_date").isin(dates)
+    bystanders = on_moved_dates.join(recomputed, list(BAR_KEY), "left_anti").select(own_columns)
+    renewed = with_benchmarks(recomputed.where(has_new_means).select(own_columns).union(bystanders), means)
+    return renewed.unionByName(recomputed.where(~has_new_means).select(DATASET.columns))
+
+
+def _returns_on(dates: list[date], read_prices: Reader) -> DataFrame:
+    """The daily return of every bar on these dates.
+
+    Nearly every bar's predecessor lies in its own month or the one before, so only those are read.
+    Assets that are new or come back from a pause are looked up in full.
+    """
+    months = {day.replace(day=1) for day in dates}
+    months |= {month - timedelta(1) for month in months if month > date.min}
+
+    def returns(prices: DataFrame) -> DataFrame:
+        return with_daily_return(distinct_bars(prices, ["close_price"])).where(F.col("trading_date").isin(dates))
+
+    is_near = F.expr("(previous_date >= add_months(trunc(trading_date, 'month'), -1)) IS TRUE")
+    recent = materialize(returns(read_prices(months=months)), "returns")
+    return recent.where(is_near).union(returns(read_prices(recent.where(~is_near).select("asset_id"))).where(~is_near))
 
 
 def build_profile(prices: DataFrame, assets: DataFrame) -> DataFrame:

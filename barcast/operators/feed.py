@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import utc_date, utc_hour
 from barcast.functions.numeric import finite
 from barcast.functions.parsing import parse_date, parse_number
-from barcast.operators.batches import thin_copies
 from barcast.operators.versions import newest_version
 from barcast.schemas import BAR_KEY, BAR_NUMBERS, PRICE_FEED, TEXT, UPDATE_VERSION
 
@@ -18,6 +17,12 @@ UPDATE_ORDER = tuple(UPDATE_VERSION.names)
 ENVELOPE = ("update_id", "sent_at", "feed_kind", "asset_id")
 TEXT_FIELDS = ("trading_date", *BAR_NUMBERS)
 
+FAULTS = {
+    "invalid": "reason IS NOT NULL",
+    "no_volume": "reason IS NULL AND volume IS NULL",
+    "backdated": "reason IS NULL AND trading_date < sent_date",
+}
+
 REJECTED_UPDATES = PRICE_FEED.extended("rejected_updates", reason=TEXT)
 
 
@@ -58,33 +63,56 @@ def winning_updates(parsed: DataFrame, numbers: Sequence[str] = BAR_NUMBERS) ->
     return newest_version(versions, BAR_KEY, UPDATE_ORDER)
 
 
-def with_merge_action(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Say for each merged bar how it differs from the ``stored`` bars it was merged into."""
+def decisive_updates(parsed: DataFrame) -> DataFrame:
+    """What a merge needs of the parsed feed, from one pass: each bar's winner and each invalid update once.
+
+    Spark applies the limit in every task before the shuffle, so a flooded bar costs no more.
+    """
+    alone = parsed.withColumn("_invalid_id", F.expr("if(reason IS NULL, null, update_id)"))
+    newest_first = Window.partitionBy(*BAR_KEY, "_invalid_id").orderBy(*map(F.desc, UPDATE_ORDER))
+    return alone.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").select(parsed.columns)
+
+
+def merged_bars(prices: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored bars with the winning updates applied, each with its version and the ``action`` taken."""
     numbers = f"struct({', '.join(BAR_NUMBERS)})"
+    # Dropping copies by bar, not by asset, leaves the rows partitioned as the join needs them.
+    stored = prices.select(*BAR_KEY, *map(finite, BAR_NUMBERS)).dropDuplicates(list(BAR_KEY))
     before = stored.selectExpr(*BAR_KEY, f"{numbers} AS before")
-    return merged.join(before, list(BAR_KEY), "left").selectExpr(
+    after = winners.selectExpr(*BAR_KEY, f"{numbers} AS after", *UPDATE_ORDER)
+    return before.join(after, list(BAR_KEY), "full").selectExpr(
         *BAR_KEY,
-        *BAR_NUMBERS,
-        "update_id",
-        f"""CASE WHEN update_id IS NULL THEN 'kept'
-                 WHEN before IS NULL THEN 'inserted'
-                 WHEN before = {numbers} THEN 'unchanged'
-                 ELSE 'updated' END AS action""",
+        *(f"coalesce(after, before).{name} AS {name}" for name in BAR_NUMBERS),
+        *UPDATE_ORDER,
+        """CASE WHEN after IS NULL THEN 'kept'
+                WHEN before IS NULL THEN 'inserted'
+                WHEN before = after THEN 'unchanged'
+                ELSE 'updated' END AS action""",
     )
 
 
-def hourly_health(parsed: DataFrame) -> DataFrame:
-    """Distinct updates per UTC hour sent and kind, with their faults. Works on batches and streams."""
-    valid = F.isnull("reason")
-    faults = {
-        "invalid": ~valid,
-        "no_volume": valid & F.isnull("volume"),
-        "backdated": valid & (F.col("trading_date") < utc_date("sent_at")),
-    }
-    flagged = parsed.withColumns({"hour_start": utc_hour("sent_at"), **faults})
-    return (
-        thin_copies(flagged.select("update_id", "hour_start", "feed_kind", *faults))
-        .dropDuplicates(["update_id"])
-        .groupBy("hour_start", "feed_kind")
-        .agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in faults))
+def as_stored(bars: DataFrame) -> DataFrame:
+    """Give bars the null version, which every update outranks."""
+    return bars.selectExpr("*", "timestamp(null) AS sent_at", "bigint(null) AS update_id")
+
+
+def overlay(known: DataFrame, updates: DataFrame) -> DataFrame:
+    """Versioned bars with winning updates applied, by asset; ``revised`` marks the bars that have one."""
+    old = known.selectExpr(*updates.columns, "false AS revised")
+    both = old.unionByName(updates.selectExpr("*", "true AS revised")).repartition("asset_id")
+    return newest_version(both, BAR_KEY, UPDATE_ORDER, F.max("revised").alias("any_revised")).selectExpr(
+        *updates.columns, "any_revised AS revised"
     )
+
+
+def flagged_updates(parsed: DataFrame) -> DataFrame:
+    """Each update once, with the UTC date and hour it was sent and a flag for each of the ``FAULTS``."""
+    sent = parsed.withColumns({"sent_date": utc_date("sent_at"), "hour_start": utc_hour("sent_at")})
+    flags = (f"{condition} AS {name}" for name, condition in FAULTS.items())
+    return sent.selectExpr("update_id", "sent_date", "hour_start", "feed_kind", *flags).distinct()
+
+
+def hourly_health(flagged: DataFrame) -> DataFrame:
+    """The number of updates and of each fault, per hour sent and kind."""
+    hours = flagged.groupBy("hour_start", "feed_kind")
+    return hours.agg(F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in FAULTS))

@@ -23,11 +23,7 @@ def newest_features(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """
 
     def own_features() -> DataFrame:
-        bars = distinct_bars(prices, FEATURE_INPUTS)
-        counted = bars.withColumn("bars", F.count("*").over(Window.partitionBy("asset_id")))
-        newest = newest_bars(with_indicators(newest_bars(counted, FEATURE_HISTORY)))
-        named = with_asset(newest, assets, "symbol", "sector")
-        return materialize(named.selectExpr(*BAR_KEY, "symbol", "sector", "bars", *OWN_FEATURES), "newest")
+        return materialize(newest_own_features(distinct_bars(prices, FEATURE_INPUTS), assets), "newest")
 
     def means() -> DataFrame:
         return benchmark_table(daily_totals(daily_returns(prices, assets)))
@@ -35,6 +31,13 @@ def newest_features(prices: DataFrame, assets: DataFrame) -> DataFrame:
     return with_benchmarks(*concurrently(prices.sparkSession, own_features, means))
 
 
+def newest_own_features(bars: DataFrame, assets: DataFrame) -> DataFrame:
+    """The part of ``newest_features`` that follows from an asset's own bars."""
+    counted = bars.withColumn("bars", F.count("*").over(Window.partitionBy("asset_id")))
+    newest = newest_bars(with_indicators(newest_bars(counted, FEATURE_HISTORY)))
+    return with_asset(newest, assets, "symbol", "sector").select(*BAR_KEY, "symbol", "sector", "bars", *OWN_FEATURES)
+
+
 def fill_volume(features: DataFrame) -> DataFrame:
     """Set missing volume features to 0 and say so in ``volume_filled``.
 

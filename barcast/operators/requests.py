@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.versions import newest_version
@@ -54,18 +54,20 @@ def predictions(insights: DataFrame) -> DataFrame:
     return insights.where(F.col("insight_type") == PREDICTIVE)
 
 
-def with_insight_id(drafts: DataFrame, insights: DataFrame) -> DataFrame:
-    """Give drafts, one per asset and date, their ``id`` and the ``action`` that publishing them takes.
+def hashed_id(insight_type: str) -> Column:
+    """The id that a new insight of that type gets for its asset and date, so that a repeated run repeats it."""
+    return F.md5(F.concat_ws("|", F.lit(insight_type), *INSIGHT_KEY))
 
-    A draft takes the id of the stored prediction it replaces. A new one gets a hash of its key, so
-    that repeating a run repeats its ids, or a random id if some other insight has that hash.
+
+def with_insight_id(drafts: DataFrame, stored: DataFrame, taken: DataFrame) -> DataFrame:
+    """Settle the ``id`` that drafts propose, one per asset and date, and add the ``action`` of publishing them.
+
+    A draft takes the id of the ``stored`` insight it replaces. A new one keeps its own, or gets a random
+    one if that is among the ``taken`` ids.
     """
-    stored = predictions(insights).selectExpr(*INSIGHT_KEY, "id AS stored_id")
-    hashed = f"md5(concat_ws('|', '{PREDICTIVE}', {', '.join(INSIGHT_KEY)})) AS hashed_id"
-    taken = insights.selectExpr("id AS hashed_id", "true AS taken")
-    matched = drafts.selectExpr("*", hashed).join(stored, list(INSIGHT_KEY), "left")
-    return matched.join(taken, "hashed_id", "left").selectExpr(
-        *drafts.columns,
-        "coalesce(stored_id, if(taken, uuid(), hashed_id)) AS id",
+    matched = drafts.join(stored.selectExpr(*INSIGHT_KEY, "id AS stored_id"), list(INSIGHT_KEY), "left")
+    return matched.join(taken.selectExpr("id", "true AS taken"), "id", "left").selectExpr(
+        *drafts.drop("id").columns,
+        "coalesce(stored_id, if(taken, uuid(), id)) AS id",
         "if(stored_id IS NULL, 'inserted', 'updated') AS action",
     )

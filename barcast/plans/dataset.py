@@ -10,17 +10,19 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from barcast.errors import SourceError
+from barcast.functions.numeric import finite
 from barcast.operators.dataset import dataset_changes, is_trainable, labelled_bars
-from barcast.plans.feed import merge_feed
+from barcast.plans.feed import merge_updates
 from barcast.runtime.concurrency import concurrently
+from barcast.runtime.literals import small_table
 from barcast.runtime.workspace import materialize
-from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, DATASET, DATE, LONG, Table, struct
+from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, BAR_NUMBERS, DATASET, LONG, PRICE_FEED, Table, struct
 from barcast.sources.locations import Folder, Source
 
 log = logging.getLogger(__name__)
 
-# Which update of each bar the stored dataset is known to reflect.
-ABSORBED_UPDATES = Table("absorbed_updates", struct(asset_id=LONG, trading_date=DATE, update_id=LONG), BAR_KEY)
+# The last write to the price history that the stored dataset is known to reflect.
+ABSORBED_WRITE = Table("absorbed_write", struct(number=LONG), key=())
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ def build_dataset(source: Source, output: Folder) -> BuildReport:
     assets, prices = source.read(ASSETS), source.read(ASSET_PRICES)
     before_dropping = Observation()
     bars = labelled_bars(prices, assets).observe(before_dropping, F.expr("count(*) AS bars"))
-    dataset, absorbed = output.table(DATASET), output.table(ABSORBED_UPDATES)
+    dataset, absorbed = output.table(DATASET), output.table(ABSORBED_WRITE)
     if absorbed.exists():
         absorbed.overwrite(absorbed.read().limit(0))
     dataset.overwrite(bars.where(is_trainable()))
@@ -68,17 +70,21 @@ def refresh(source: Source, tables: Folder) -> None:
     """Merge the source's feed into ``tables`` and rewrite only the dataset rows that revised bars affect.
 
     Those are all bars whose update the dataset has not absorbed yet, whoever merged it: this run, a
-    stream, or a refresh that stopped halfway. A change to the asset list needs a new build.
+    stream, or a refresh that stopped halfway. A change to the asset list needs a new build. The first
+    refresh copies the source's price rows, repeats included; none shuffles the history.
     """
-    dataset, absorbed = tables.table(DATASET), tables.table(ABSORBED_UPDATES)
+    dataset, absorbed = tables.table(DATASET), tables.table(ABSORBED_WRITE)
     if not dataset.exists():
         raise SourceError(f"no dataset to refresh in {tables.path}; build one first")
-    merge_feed(source, tables)
-    history = tables.table(ASSET_PRICES).read()
-    updates = history.where("update_id IS NOT NULL").select(*ABSORBED_UPDATES.columns)
-    revised = materialize(updates.join(absorbed.read(), updates.columns, "left_anti"), "revised")
+    history = tables.table(ASSET_PRICES)
+    history.seed(source.read(ASSET_PRICES).select(*BAR_KEY, *map(finite, BAR_NUMBERS)), gather=False)
+    merge_updates(source.read(PRICE_FEED), tables)
 
-    changes = dataset_changes(dataset.read(), history.select(*ASSET_PRICES.columns), source.read(ASSETS), revised)
-    dataset.upsert(changes, delete_when=~is_trainable())
-    absorbed.upsert(revised)
-    log.info("refreshed %s after %d revised bars", dataset.path, revised.count())
+    newest = history.last_write()
+    written = history.written_after(max((row.number for row in absorbed.read().collect()), default=0))
+    revised = materialize(written.where("update_id IS NOT NULL").select(*BAR_KEY).distinct(), "revised")
+    if count := revised.count():
+        changes = dataset_changes(dataset.read, history.read, source.read(ASSETS), revised)
+        dataset.upsert(changes, delete_when=~is_trainable())
+    absorbed.overwrite(small_table(tables.spark, [(newest,)], ABSORBED_WRITE.schema))
+    log.info("refreshed %s after %d revised bars", dataset.path, count)

@@ -1,17 +1,22 @@
-"""Take in the price feed: type it, or merge it into the stored history.
-
-Valid and invalid updates each parse the feed for themselves, which costs no more than caching it would.
-"""
+"""Take in the price feed: type it, or merge it into the stored history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from barcast.operators.bars import distinct_bars
-from barcast.operators.feed import REJECTED_UPDATES, parse_updates, rejected_updates, valid_updates, winning_updates
+from barcast.operators.bars import trading_dates
+from barcast.operators.feed import (
+    REJECTED_UPDATES,
+    decisive_updates,
+    merged_bars,
+    parse_updates,
+    rejected_updates,
+    valid_updates,
+)
 from barcast.runtime.concurrency import concurrently
-from barcast.schemas import ASSET_PRICES, LONG, PRICE_FEED, TEXT, TIMESTAMP, Table, struct
+from barcast.runtime.workspace import materialize
+from barcast.schemas import ASSET_PRICES, BAR_KEY, LONG, PRICE_FEED, TEXT, TIMESTAMP, UPDATE_VERSION, Table, struct
 from barcast.sources.locations import Folder, Source
 
 PRICE_UPDATES = Table(
@@ -20,6 +25,9 @@ PRICE_UPDATES = Table(
     PRICE_FEED.key,
 )
 
+# The first write of a history also says what its merge did to each bar.
+MERGED_PRICES = ASSET_PRICES.extended(ASSET_PRICES.name, action=TEXT)
+
 
 def parse_feed(source: Source, output: Folder) -> None:
     """Write the valid updates typed, and the others as they came with their reason."""
@@ -33,18 +41,32 @@ def parse_feed(source: Source, output: Folder) -> None:
 
 def merge_feed(source: Source, tables: Folder) -> None:
     """Merge the source's feed into the history in ``tables``, which starts as the source's prices."""
-    tables.table(ASSET_PRICES).seed(distinct_bars(source.read(ASSET_PRICES)))
-    merge_updates(source.read(PRICE_FEED), tables)
+    if tables.table(ASSET_PRICES).exists():
+        merge_updates(source.read(PRICE_FEED), tables)
+        return
+    updates = materialize(decisive_updates(parse_updates(source.read(PRICE_FEED))), "updates")
+    merged = merged_bars(source.read(ASSET_PRICES), updates.where("reason IS NULL"))
+    concurrently(
+        tables.spark,
+        lambda: tables.table(MERGED_PRICES).overwrite(merged),
+        lambda: tables.table(REJECTED_UPDATES).upsert(rejected_updates(updates)),
+    )
 
 
 def merge_updates(feed: DataFrame, tables: Folder) -> None:
-    """Upsert each bar's newest valid update and quarantine the invalid ones.
+    """Upsert each bar's newest valid update, unless a newer one is stored, and quarantine the invalid ones.
 
     Stored bars remember which update they came from, so feeds may be merged in any order, and again.
     """
-    parsed = parse_updates(feed)
-    concurrently(
-        tables.spark,
-        lambda: tables.table(ASSET_PRICES).upsert(winning_updates(parsed)),
-        lambda: tables.table(REJECTED_UPDATES).upsert(rejected_updates(parsed)),
-    )
+    history = tables.table(ASSET_PRICES)
+    updates = materialize(decisive_updates(parse_updates(feed)), "updates")
+
+    def merge() -> None:
+        winners, version = updates.where("reason IS NULL"), f"struct({', '.join(UPDATE_VERSION.names)})"
+        if history.exists():
+            stored = history.read(winners.select(*BAR_KEY), trading_dates(winners)).where("update_id IS NOT NULL")
+            compared = winners.join(stored.selectExpr(*BAR_KEY, f"{version} AS stored"), list(BAR_KEY), "left")
+            winners = compared.where(f"stored IS NULL OR {version} > stored")
+        history.upsert(winners)
+
+    concurrently(tables.spark, merge, lambda: tables.table(REJECTED_UPDATES).upsert(rejected_updates(updates)))

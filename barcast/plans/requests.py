@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barcast.operators.bars import trading_dates
 from barcast.operators.requests import REJECTED_REQUESTS, rejected_requests, run_outcomes, winning_requests
 from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize
 from barcast.schemas import DATE, INSIGHT_KEY, LONG, REQUEST_VERSION, Table, struct
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder
 
 # Which request last wrote each prediction.
-APPLIED_REQUESTS = Table("applied_requests", struct(asset_id=LONG, event_date=DATE), INSIGHT_KEY, REQUEST_VERSION)
+APPLIED_REQUESTS = Table(
+    "applied_requests", struct(asset_id=LONG, event_date=DATE), INSIGHT_KEY, REQUEST_VERSION, dated_by="event_date"
+)
 
 
 def quarantine_requests(requests: DataFrame, tables: Folder) -> DataFrame:
@@ -25,22 +29,24 @@ def check_requests(requests: DataFrame, tables: Folder) -> DataFrame:
     return run_outcomes(requests)
 
 
-def apply_requests(requests: DataFrame, store: InsightStore) -> DataFrame:
+def apply_requests(requests: DataFrame, store: InsightStore, factors: bool = True) -> DataFrame:
     """Publish the winning requests, quarantine the invalid ones, and return those that were published.
 
     A request older than one applied by an earlier call changes nothing, and the same request may be
-    applied again, so requests can arrive in any order and a stopped call can be repeated.
+    applied again, so requests can arrive in any order and a stopped call can be repeated. Without
+    ``factors``, the factor table is neither read nor written.
     """
-    applied = store.folder.table(APPLIED_REQUESTS)
-    version = f"struct({', '.join(REQUEST_VERSION.names)})"
-    before = applied.read().selectExpr(*INSIGHT_KEY, f"{version} AS applied")
-    winners = winning_requests(requests).join(before, list(INSIGHT_KEY), "left")
-    due = winners.where(f"applied IS NULL OR {version} >= applied").drop("applied")
-
-    published, _ = concurrently(
+    winners, _ = concurrently(
         store.folder.spark,
-        lambda: store.upsert(due),
+        lambda: materialize(winning_requests(requests if factors else requests.drop("factors")), "winners"),
         lambda: quarantine_requests(requests, store.folder),
     )
+    applied = store.folder.table(APPLIED_REQUESTS)
+    if applied.exists():
+        version = f"struct({', '.join(REQUEST_VERSION.names)})"
+        before = applied.read(winners.select(*INSIGHT_KEY), trading_dates(winners, "event_date"))
+        compared = winners.join(before.selectExpr(*INSIGHT_KEY, f"{version} AS applied"), list(INSIGHT_KEY), "left")
+        winners = materialize(compared.where(f"applied IS NULL OR {version} >= applied").drop("applied"), "due")
+    published = store.upsert(winners) if factors else store.upsert_without_factors(winners)
     applied.upsert(published)
     return published

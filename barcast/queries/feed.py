@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.bars import distinct_bars
-from barcast.operators.feed import REJECTED_UPDATES, parse_updates, valid_updates, with_merge_action
+from barcast.operators.feed import REJECTED_UPDATES, parse_updates, valid_updates
 from barcast.operators.feed_history import bar_revisions, quote_returns, version_panel
 from barcast.operators.feed_load import active_assets, busiest_assets
-from barcast.plans.feed import PRICE_UPDATES, merge_feed, parse_feed
+from barcast.plans.feed import MERGED_PRICES, PRICE_UPDATES, merge_feed, parse_feed
 from barcast.queries.common import output_folder
 from barcast.schemas import ASSET_PRICES, PRICE_FEED
 from barcast.sources.locations import open_source
@@ -26,7 +26,7 @@ def merge_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert new, late and corrected bars into the history; return it with what happened to each bar."""
     source, output = open_source(spark, data_dir), output_folder(spark, "prices")
     merge_feed(source, output)
-    return with_merge_action(output.table(ASSET_PRICES).read(), distinct_bars(source.read(ASSET_PRICES)))
+    return output.table(MERGED_PRICES).read().select(*ASSET_PRICES.columns, "update_id", "action")
 
 
 def union_panels(spark: SparkSession, data_dir: str) -> DataFrame:

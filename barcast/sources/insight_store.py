@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.requests import with_insight_id
+from barcast.operators.requests import hashed_id, predictions, with_insight_id
 from barcast.runtime.concurrency import concurrently
 from barcast.runtime.workspace import materialize
-from barcast.schemas import INSIGHT_FACTORS, INSIGHTS, PREDICTIVE
+from barcast.schemas import INSIGHT_FACTORS, INSIGHT_KEY, INSIGHTS, PREDICTIVE
 from barcast.sources.locations import Folder, Source
 
 
@@ -34,12 +34,25 @@ class InsightStore:
         Insights go first, so a factor never lacks its parent. If the job stops between the writes,
         the same call finds those insights by their key and completes their factors.
         """
-        typed = drafts.withColumn("insight_type", F.lit(PREDICTIVE))
-        published = materialize(with_insight_id(typed, self.insights.read()), "published")
-        self.insights.upsert(published)
+        published = self.upsert_without_factors(drafts)
         self.replace_factors(published)
         return published
 
+    def upsert_without_factors(self, drafts: DataFrame) -> DataFrame:
+        """The first half of ``upsert``, which needs no factor table. Drafts are read three times.
+
+        Only the stored insights with the drafts' keys or ids take part in a join.
+        """
+        typed = drafts.withColumns({"insight_type": F.lit(PREDICTIVE), "id": hashed_id(PREDICTIVE)})
+        same_day, same_id = concurrently(
+            self.folder.spark,
+            lambda: self.insights.read(among=typed.select(*INSIGHT_KEY)),
+            lambda: self.insights.read(among=typed.select("id")),
+        )
+        published = materialize(with_insight_id(typed, predictions(same_day), same_id), "published")
+        self.insights.upsert(published)
+        return published
+
     def replace_factors(self, published: DataFrame) -> None:
         """Give each insight exactly its listed ``factors``; a null or empty list removes the old ones."""
         listed = published.selectExpr("id AS insight_id", "explode_outer(factors) AS factor")

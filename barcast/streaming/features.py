@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.bars import asset_history, distinct_bars, newest_bars, trading_dates, with_asset
 from barcast.operators.cross_section import daily_means, daily_returns, daily_totals
-from barcast.operators.feed import UPDATE_ORDER, parse_updates, winning_updates
+from barcast.operators.feed import as_stored, overlay, parse_updates, winning_updates
 from barcast.operators.indicators import INDICATOR_HISTORY, with_daily_return, with_indicators
-from barcast.operators.versions import newest_version
+from barcast.runtime.workspace import materialize
 from barcast.schemas import (
     ASSET_PRICES,
     ASSETS,
@@ -26,8 +24,8 @@ from barcast.schemas import (
     doubles,
     struct,
 )
-from barcast.sources.keyed_table import KeyedTable
 from barcast.sources.locations import Folder, Source
+from barcast.streaming.history import BarHistory
 from barcast.streaming.job import StreamJob
 
 VERSIONED_BAR = {"asset_id": LONG, "trading_date": DATE, "sent_at": TIMESTAMP, "update_id": LONG}
@@ -42,7 +40,7 @@ BAR_RETURNS = Table(
     "bar_returns",
     struct(**VERSIONED_BAR, sector=TEXT, **doubles("close_price", "return_1d")),
     BAR_KEY,
-    sorted_by=("trading_date",),
+    dated_by="trading_date",
 )
 SECTOR_RETURNS = Table(
     "sector_returns",
@@ -70,11 +68,12 @@ class IndicatorStream(StreamJob):
         super().__init__(tables)
         self.bars, self.indicators = tables.table(INDICATOR_BARS), tables.table(NEWEST_INDICATORS)
         stored = distinct_bars(source.read(ASSET_PRICES), FEATURE_INPUTS)
-        self.bars.seed(_as_stored(newest_bars(stored, INDICATOR_HISTORY)))
+        self.bars.seed(as_stored(newest_bars(stored, INDICATOR_HISTORY)))
         self.indicators.seed(newest_bars(with_indicators(self.bars.read())))
 
     def apply(self, batch: DataFrame) -> None:
-        bars = _overlay(self.bars, batch, FEATURE_INPUTS)
+        updates = materialize(winning_updates(parse_updates(batch), FEATURE_INPUTS), "updates")
+        bars = overlay(self.bars.read(updates.select("asset_id")), updates)
         kept = self.bars.upsert(newest_bars(bars, INDICATOR_HISTORY))
         self.indicators.upsert(newest_bars(with_indicators(kept)))
 
@@ -91,32 +90,18 @@ class SectorReturnStream(StreamJob):
     def __init__(self, tables: Folder, source: Source):
         super().__init__(tables)
         self.assets = source.read(ASSETS)
-        self.returns, self.means = tables.table(BAR_RETURNS), tables.table(SECTOR_RETURNS)
-        self.returns.seed(_as_stored(daily_returns(source.read(ASSET_PRICES), self.assets)))
-        self.means.seed(_sector_means(self.returns.read()))
+        self.returns = BarHistory(tables, BAR_RETURNS, as_stored(daily_returns(source.read(ASSET_PRICES), self.assets)))
+        self.means = tables.table(SECTOR_RETURNS)
+        self.means.seed(_sector_means(self.returns.bars.read()))
 
     def apply(self, batch: DataFrame) -> None:
-        bars = with_daily_return(_overlay(self.returns, batch, ["close_price"]))
+        updates = materialize(winning_updates(parse_updates(batch), ["close_price"]), "updates")
+        bars = with_daily_return(overlay(self.returns.around(updates), updates))
         moved = bars.withColumn("moved", F.col("revised") | F.lag("revised").over(asset_history()))
-        written = self.returns.upsert(with_asset(moved.where("moved"), self.assets, "sector"))
-        on_those_dates = self.returns.read().where(F.col("trading_date").isin(trading_dates(written)))
+        dates = trading_dates(self.returns.upsert(with_asset(moved.where("moved"), self.assets, "sector")))
+        on_those_dates = self.returns.bars.read(months=dates).where(F.col("trading_date").isin(dates))
         self.means.upsert(_sector_means(on_those_dates))
 
 
-def _as_stored(bars: DataFrame) -> DataFrame:
-    """Give bars the null version, which every update outranks."""
-    return bars.selectExpr("*", "timestamp(null) AS sent_at", "bigint(null) AS update_id")
-
-
-def _overlay(known: KeyedTable, batch: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """The bars of the batch's assets with its updates applied; ``revised`` marks those it has one for."""
-    updates = winning_updates(parse_updates(batch), numbers)
-    old = known.read(among=batch.select("asset_id")).selectExpr(*updates.columns, "false AS revised")
-    both = old.unionByName(updates.selectExpr("*", "true AS revised")).repartition("asset_id")
-    return newest_version(both, BAR_KEY, UPDATE_ORDER, F.max("revised").alias("any_revised")).selectExpr(
-        *updates.columns, "any_revised AS revised"
-    )
-
-
 def _sector_means(returns: DataFrame) -> DataFrame:
     return daily_means(daily_totals(returns)).where("sector IS NOT NULL")

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from barcast.operators.feed import hourly_health, parse_updates
+from barcast.operators.bars import trading_dates
+from barcast.operators.feed import FAULTS, flagged_updates, hourly_health, parse_updates
 from barcast.plans.feed import merge_updates
-from barcast.schemas import LONG, TEXT, TIMESTAMP, Table, struct
+from barcast.schemas import DATE, FLAG, LONG, TEXT, TIMESTAMP, Table, struct
 from barcast.streaming.job import StreamJob
 
 FEED_HEALTH = Table(
     "feed_health",
-    struct(hour_start=TIMESTAMP, feed_kind=TEXT, updates=LONG, invalid=LONG, no_volume=LONG, backdated=LONG),
+    struct(hour_start=TIMESTAMP, feed_kind=TEXT, updates=LONG, **dict.fromkeys(FAULTS, LONG)),
     ("hour_start", "feed_kind"),
 )
-
-# A repeat may come at any time, so every update id stays in state. State of that size belongs on disk,
-# and a checkpoint should hold only what changed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SEEN_UPDATES = Table(
+    "seen_updates",
+    struct(update_id=LONG, sent_date=DATE, hour_start=TIMESTAMP, feed_kind=TEXT, **dict.fromkeys(FAULTS, FLAG)),
+    ("sent_date", "update_id"),
+    dated_by="sent_date",
+    sorted_by=("sent_date",),
+)
 
 
 class BarStream(StreamJob):
@@ -39,26 +35,17 @@ class BarStream(StreamJob):
 
 
 class HealthStream(StreamJob):
-    """Counts the feed's updates and their faults per hour sent in ``feed_health``."""
+    """Counts the feed's updates and their faults per hour sent in ``feed_health``.
+
+    The query itself has no state. A repeat may come at any time, but always names the hour of its
+    original, so the hours of a batch are counted afresh from the ``seen_updates`` of those hours.
+    """
 
     name = "feed-health"
 
     def apply(self, batch: DataFrame) -> None:
-        self.tables.table(FEED_HEALTH).upsert(batch)
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with _unless_configured(stream.sparkSession, STATE_ON_DISK):
-            return super().start(hourly_health(parse_updates(stream)), every)
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks while a query starts; the query keeps its own copy."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        seen = self.tables.table(SEEN_UPDATES)
+        written = seen.upsert(flagged_updates(parse_updates(batch)))
+        days = trading_dates(written, "sent_date")
+        same_hours = seen.read(written.select("hour_start"), days).where(F.col("sent_date").isin(days))
+        self.tables.table(FEED_HEALTH).upsert(hourly_health(same_hours))

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import with_scores
-from barcast.operators.bars import LOOKBACK_DAYS, distinct_bars, within_lookback
-from barcast.operators.feed import parse_updates, winning_updates
+from barcast.operators.bars import LOOKBACK_DAYS, distinct_bars, trading_dates, with_asset
+from barcast.operators.cross_section import benchmark_table, daily_totals, with_benchmarks
+from barcast.operators.feed import as_stored, overlay, parse_updates, winning_updates
+from barcast.operators.indicators import with_daily_return, with_next_return
 from barcast.operators.insights import with_call
-from barcast.operators.latest import newest_features, scorable
+from barcast.operators.latest import newest_own_features, scorable
 from barcast.operators.published import with_direction, with_outcome
 from barcast.operators.requests import winning_requests
 from barcast.plans.requests import apply_requests
 from barcast.runtime.concurrency import concurrently
+from barcast.runtime.workspace import materialize
 from barcast.schemas import (
     ASSET_PRICES,
     ASSETS,
@@ -27,6 +30,7 @@ from barcast.schemas import (
     FLAG,
     INSIGHT_KEY,
     LONG,
+    OWN_FEATURES,
     REQUEST_VERSION,
     TEXT,
     UPDATE_VERSION,
@@ -36,10 +40,17 @@ from barcast.schemas import (
 )
 from barcast.sources.insight_store import InsightStore
 from barcast.sources.locations import Folder, Source
+from barcast.streaming.features import VERSIONED_BAR
+from barcast.streaming.history import BarHistory
 from barcast.streaming.job import StreamJob
 
 LOOKBACK_BARS = Table(
-    "lookback_bars", struct(asset_id=LONG, trading_date=DATE, **doubles(*FEATURE_INPUTS)), BAR_KEY, UPDATE_VERSION
+    "lookback_bars", struct(**VERSIONED_BAR, sector=TEXT, **doubles(*FEATURE_INPUTS, "return_1d")), ("asset_id",)
+)
+OWN_FEATURE_ROWS = Table(
+    "own_features",
+    struct(asset_id=LONG, trading_date=DATE, symbol=TEXT, sector=TEXT, **doubles(*OWN_FEATURES)),
+    ("asset_id",),
 )
 LIVE_PREDICTIONS = Table(
     "live_predictions",
@@ -54,8 +65,16 @@ LIVE_PREDICTIONS = Table(
     ),
     ("asset_id",),
 )
-CLOSES = Table("closes", struct(asset_id=LONG, trading_date=DATE, close_price=DOUBLE), BAR_KEY, UPDATE_VERSION)
-CALLS = Table("calls", struct(asset_id=LONG, event_date=DATE, direction=TEXT), INSIGHT_KEY, REQUEST_VERSION)
+CLOSES = Table(
+    "closes",
+    struct(asset_id=LONG, trading_date=DATE, close_price=DOUBLE),
+    BAR_KEY,
+    UPDATE_VERSION,
+    dated_by="trading_date",
+)
+CALLS = Table(
+    "calls", struct(asset_id=LONG, event_date=DATE, direction=TEXT), INSIGHT_KEY, REQUEST_VERSION, dated_by="event_date"
+)
 OUTCOMES = Table(
     "prediction_outcomes",
     struct(
@@ -68,6 +87,7 @@ OUTCOMES = Table(
         correct=FLAG,
     ),
     INSIGHT_KEY,
+    dated_by="event_date",
 )
 
 
@@ -75,7 +95,8 @@ class PredictionStream(StreamJob):
     """Keeps ``live_predictions`` as of a fixed date, or without one as of each batch's UTC date.
 
     Any quote moves its day's market mean, which is a feature of every asset. So each batch scores the
-    whole market again, from the lookback's bars alone.
+    whole market again, but only the assets it names get new windows. At the start and whenever the date
+    changes, the bars that have left the lookback are removed.
     """
 
     name = "predictions"
@@ -91,22 +112,40 @@ class PredictionStream(StreamJob):
         super().__init__(tables)
         self.model, self.as_of, self.lookback_days = model, as_of, lookback_days
         self.assets = source.read(ASSETS)
-        self.bars, self.predictions = tables.table(LOOKBACK_BARS), tables.table(LIVE_PREDICTIONS)
-        self.bars.seed(distinct_bars(self._still_relevant(source.read(ASSET_PRICES)), FEATURE_INPUTS))
-        if not self.predictions.exists():
-            self._score()
+        self.bars, self.own, self.predictions = map(tables.table, (LOOKBACK_BARS, OWN_FEATURE_ROWS, LIVE_PREDICTIONS))
+        self.day = self._today()
+        if self.bars.exists():
+            self._start_day(self.bars.read())
+        else:
+            self._start_day(as_stored(distinct_bars(self._still_relevant(source.read(ASSET_PRICES)), FEATURE_INPUTS)))
+        self._score()
 
     def apply(self, batch: DataFrame) -> None:
-        self.bars.upsert(winning_updates(self._still_relevant(parse_updates(batch)), FEATURE_INPUTS))
+        if self.day != (today := self._today()):
+            self.day = today
+            self._start_day(self.bars.read())
+        updates = materialize(winning_updates(self._still_relevant(parse_updates(batch)), FEATURE_INPUTS), "updates")
+        named = self.bars.upsert(self._with_returns(overlay(self.bars.read(updates.select("asset_id")), updates)))
+        self.own.upsert(self._own_features(named))
         self._score()
 
+    def _start_day(self, bars: DataFrame) -> None:
+        self.bars.overwrite(self._with_returns(self._still_relevant(bars)))
+        self.own.overwrite(self._own_features(self.bars.read()))
+
     def _score(self) -> None:
-        recent = within_lookback(self.bars.read(), self._today(), self.lookback_days)
-        features = scorable(newest_features(recent, self.assets))
-        self.predictions.overwrite(with_call(with_scores(features, self.model)))
+        features = with_benchmarks(self.own.read(), benchmark_table(daily_totals(self.bars.read())))
+        self.predictions.overwrite(with_call(with_scores(scorable(features), self.model)))
+
+    def _with_returns(self, bars: DataFrame) -> DataFrame:
+        return with_asset(with_daily_return(bars.drop("sector", "return_1d")), self.assets, "sector")
+
+    def _own_features(self, bars: DataFrame) -> DataFrame:
+        so_far = bars.where(F.col("trading_date") <= self.day).select(*BAR_KEY, *FEATURE_INPUTS)
+        return newest_own_features(so_far, self.assets)
 
     def _still_relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("trading_date") >= F.date_sub(F.lit(self._today()), self.lookback_days))
+        return rows.where(F.col("trading_date") >= F.date_sub(F.lit(self.day), self.lookback_days))
 
     def _today(self) -> date:
         return self.as_of or datetime.now(UTC).date()
@@ -132,8 +171,8 @@ class OutcomeStream(StreamJob):
 
     def __init__(self, tables: Folder, source: Source):
         super().__init__(tables)
-        self.closes, self.calls, self.outcomes = map(tables.table, (CLOSES, CALLS, OUTCOMES))
-        self.closes.seed(distinct_bars(source.read(ASSET_PRICES), ["close_price"]))
+        self.closes = BarHistory(tables, CLOSES, distinct_bars(source.read(ASSET_PRICES), ["close_price"]))
+        self.calls, self.outcomes = tables.table(CALLS), tables.table(OUTCOMES)
 
     @staticmethod
     def combine(requests: DataFrame, feed: DataFrame) -> DataFrame:
@@ -149,8 +188,10 @@ class OutcomeStream(StreamJob):
             lambda: self.closes.upsert(winning_updates(parse_updates(feed), ["close_price"])),
         )
 
-        named = calls.select(*INSIGHT_KEY).union(closes.select(*BAR_KEY))
-        changes = named.groupBy("asset_id").agg(F.min("event_date").alias("since"))
-        assets = named.select("asset_id")
-        judged = with_outcome(self.calls.read(assets).join(changes, "asset_id"), self.closes.read(assets))
-        self.outcomes.upsert(judged.where("coalesce(next_date, event_date) >= since"))
+        # A close decides the call of its own date and that of the bar before it.
+        named = closes.select(*BAR_KEY).union(calls.select(*INSIGHT_KEY))
+        bars = materialize(self.closes.around(named), "closes")
+        revised = closes.selectExpr("asset_id", "trading_date AS next_date")
+        followed = with_next_return(bars).join(revised, revised.columns)
+        due = materialize(named.union(followed.select(*BAR_KEY)).toDF(*INSIGHT_KEY), "due")
+        self.outcomes.upsert(with_outcome(self.calls.read(due, trading_dates(due, "event_date")), bars))

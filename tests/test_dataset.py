@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from barcast.errors import SourceError
-from barcast.operators.bars import distinct_bars, within_lookback
+from barcast.operators.bars import within_lookback
 from barcast.operators.cross_section import benchmark_table, daily_totals, with_benchmarks
 from barcast.operators.dataset import dataset_changes
 from barcast.operators.latest import newest_features, rejected, scorable
@@ -83,8 +83,7 @@ def test_a_refresh_touches_only_what_a_revision_can_reach(spark, make_source, ou
     build_dataset(source, output)
     revised = small_table(spark, [(1, day(-200))], "asset_id long, trading_date date")
 
-    history = distinct_bars(source.read(ASSET_PRICES))
-    changes = dataset_changes(output.read(DATASET), history, source.read(ASSETS), revised)
+    changes = dataset_changes(output.table(DATASET).read, source.table(ASSET_PRICES).read, source.read(ASSETS), revised)
 
     assert dict(changes.groupBy("asset_id").count().collect()) == {1: 1 + 50, 2: 2, 3: 2}
 
@@ -102,6 +101,17 @@ def test_a_refresh_that_stopped_after_the_merge_can_be_run_again(make_source, ou
         assert_same_rows(output.read(DATASET), rebuilt)
 
 
+def test_a_refresh_reaches_across_long_pauses_and_lets_new_rows_in(make_source, output, market):
+    paused = bars(4, range(100, 160), end=-330) + bars(4, [170, 171], end=-199)
+    one_short = bars(5, range(100, 150), end=-50, step=2)
+    market["asset_prices"] += paused + one_short
+    source = make_source(**market, price_feed=[update(1, 1, -200, 90), update(2, 5, -141, 104)])
+    build_dataset(source, output)
+    refresh(source, output)
+    assert output.read(DATASET).where("asset_id = 5").count() == 1
+    assert_same_rows(output.read(DATASET), run_sql(REFRESH_DATASET, source).drop_columns("is_new"))
+
+
 def test_a_refresh_absorbs_each_merged_update_once_per_build(make_source, output, market, caplog):
     source, no_feed = make_source(**market, price_feed=[update(1, 1, -200, 90)]), make_source(**market)
     rebuilt = run_sql(REFRESH_DATASET, source).drop_columns("is_new")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barcast.models.ensemble import Ensemble
 from barcast.models.store import load_model
 from barcast.operators.feed import REJECTED_UPDATES
 from barcast.queries import feed_sql, streams_sql
@@ -17,7 +18,15 @@ from barcast.streaming.features import NEWEST_INDICATORS, SECTOR_RETURNS, Indica
 from barcast.streaming.feed import FEED_HEALTH, BarStream, HealthStream
 from barcast.streaming.inputs import file_stream, replay
 from barcast.streaming.job import StreamJob
-from barcast.streaming.predictions import LIVE_PREDICTIONS, OUTCOMES, OutcomeStream, PredictionStream, RequestStream
+from barcast.streaming.predictions import (
+    LIVE_PREDICTIONS,
+    LOOKBACK_BARS,
+    OUTCOMES,
+    OutcomeStream,
+    PredictionStream,
+    RequestStream,
+)
+from tests.building import asset, bars, day, frame, request, stump, update
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -102,6 +111,31 @@ def test_outcomes(awkward, output, backwards, run_with_a_crash):
     assert_ends_as(output.read(OUTCOMES), streams_sql.STREAM_PREDICTION_OUTCOMES, awkward)
 
 
+def test_single_updates_find_their_neighbours_across_long_pauses(spark, make_source, output):
+    prices = bars(1, [10, 11], end=-300) + bars(1, [12, 13], end=-100) + bars(2, range(50, 90), step=10)
+    feed = [update(1, 1, -200, 30), update(2, 1, -300, 40), update(3, 1, 90, 5), update(4, 3, -200, 7)]
+    calls = [request(1, 1, -300), request(2, 1, -200), request(3, 1, -100)]
+    source = make_source(assets=[asset(1), asset(2)], asset_prices=prices, price_feed=feed, insight_requests=calls)
+    sectors, outcomes = SectorReturnStream(output, source), OutcomeStream(output, source)
+    for row in feed:
+        batch = frame(spark, PRICE_FEED, [row])
+        sectors.apply(batch)
+        outcomes.apply(outcomes.combine(frame(spark, INSIGHT_REQUESTS, calls if row is feed[0] else []), batch))
+    assert_ends_as(output.read(SECTOR_RETURNS), streams_sql.STREAM_SECTOR_RETURNS, source)
+    assert_ends_as(output.read(OUTCOMES), streams_sql.STREAM_PREDICTION_OUTCOMES, source)
+
+
+def test_bars_that_leave_the_lookback_are_removed(spark, make_source, output):
+    prices = bars(1, range(1, 61)) + bars(2, range(1, 61), end=-5)
+    source = make_source(assets=[asset(1), asset(2)], asset_prices=prices)
+    job = PredictionStream(output, source, Ensemble("m", stump(1, 0, 0.0, -1, 1)), day(0), lookback_days=30)
+    assert output.read(LIVE_PREDICTIONS).count() == 2
+    job.as_of = day(8)
+    job.apply(frame(spark, PRICE_FEED, [update(1, 1, 8, 70)]))
+    assert min(row.trading_date for row in output.read(LOOKBACK_BARS).collect()) == day(-22)
+    assert output.read(LIVE_PREDICTIONS).select("asset_id", "trading_date").collect() == [(1, day(8))]
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(medium, output):
     sizes = []
 
