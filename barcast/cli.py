@@ -15,8 +15,10 @@ from barcast.errors import BarcastError
 from barcast.models.store import load_model
 from barcast.models.training import Boosting
 from barcast.operators.bars import LOOKBACK_DAYS
+from barcast.operators.moves import VOLATILITY_MULTIPLE
 from barcast.plans.dataset import build_dataset, refresh
 from barcast.plans.delivery import deliver_insights, deliver_requests, load_database
+from barcast.plans.explain import explain_moves
 from barcast.plans.extract import extract
 from barcast.plans.feed import merge_feed, parse_feed
 from barcast.plans.publish import backfill, publish
@@ -57,6 +59,7 @@ OPTIONS = {
     "--last": {"type": date.fromisoformat, "required": True, "help": "date of the last missed run"},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "calendar days of prices to score from"},
     "--trees": {"type": int, "default": Boosting.trees, "help": "most trees to fit"},
+    "--multiple": {"type": float, "default": VOLATILITY_MULTIPLE, "help": "volatilities from which a move is unusual"},
     "--start-at": {"choices": STAGES, "default": STAGES[0], "help": "stage to go on from"},
     "--query": {"type": _query, "required": True, "help": "module and name, such as prices.price_gaps"},
     "--database": {"required": True, "help": "postgresql:// URL, or the path of a SQLite file"},
@@ -64,10 +67,11 @@ OPTIONS = {
     "--feed": {"required": True, "help": "folder in which Parquet files of price updates land"},
     "--requests": {"required": True, "help": "folder in which Parquet files of insight requests land"},
     "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
+    "--text-ids": {"action": "store_true", "help": "the landing files name assets by text, not by number"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: stop when caught up)"},
 }
 SCORING = ("--source", "--models", "--model", "--lookback-days")
-STREAMING = ("--files-per-batch", "--every")
+STREAMING = ("--files-per-batch", "--text-ids", "--every")
 
 
 class Run:
@@ -83,9 +87,13 @@ class Run:
             secrets = {option: os.environ[name] for option, name in JDBC_VARIABLES.items() if name in os.environ}
             self.source = open_source(spark, options.source, secrets)
         if "feed" in options:
-            self.feed = file_stream(spark, options.feed, PRICE_FEED, options.files_per_batch)
+            self.feed = self._landing(options.feed, PRICE_FEED)
         if "requests" in options:
-            self.requests = file_stream(spark, options.requests, INSIGHT_REQUESTS, options.files_per_batch)
+            self.requests = self._landing(options.requests, INSIGHT_REQUESTS)
+
+    def _landing(self, path: str, table: Table) -> DataFrame:
+        layout = table.with_text_ids(self.options.text_ids)
+        return file_stream(self.tables.spark, path, layout, self.options.files_per_batch)
 
 
 Job = Callable[[Run], None]
@@ -148,6 +156,12 @@ def _retrain(run: Run) -> None:
     retrain(run.source, run.tables, options.model, run.as_of, Boosting(trees=options.trees), options.start_at)
 
 
+@job("explain-moves", "--source", "--multiple")
+def _explain_moves(run: Run) -> None:
+    """Publish a note on every unusually large past move that has none."""
+    explain_moves(run.source, run.store, run.options.multiple)
+
+
 @job("parse-feed", "--source")
 def _parse_feed(run: Run) -> None:
     """Type the price feed and quarantine unreadable updates."""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.numeric import change
 from barcast.operators.bars import asset_history, counted_bars, distinct_bars
 from barcast.operators.indicators import with_daily_return
 from barcast.schemas import BAR_KEY, FEATURE_INPUTS
 
+SPLIT_TOLERANCE = 0.1
+
 BAR_FAULTS = {
     "missing_close": "close_price IS NULL",
     "nonpositive_close": "close_price <= 0",
@@ -61,18 +64,24 @@ def trading_gaps(prices: DataFrame) -> DataFrame:
     return gaps.select("asset_id", "previous_date", "trading_date", "missed_dates", "return_1d")
 
 
-def return_disagreements(prices: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Bars whose raw and adjusted returns lie more than ``tolerance`` apart, as at a split."""
-    pairs = distinct_bars(prices, ["close_price", "adjusted_close"]).select(
-        "*",
-        F.lag("close_price").over(asset_history()).alias("previous_close"),
-        F.lag("adjusted_close").over(asset_history()).alias("previous_adjusted"),
-    )
-    usable = pairs.where(" AND ".join(f"{name} > 0" for name in pairs.columns if name not in BAR_KEY))
-    returns = usable.selectExpr(
-        *BAR_KEY,
-        "try_divide(close_price, previous_close) - 1 AS raw_return",
-        "try_divide(adjusted_close, previous_adjusted) - 1 AS adjusted_return",
+def with_both_returns(bars: DataFrame) -> DataFrame:
+    """Add ``raw_return`` and ``adjusted_return``, each null unless both of its prices are positive."""
+
+    def daily(price: str) -> Column:
+        positive = F.when(F.col(price) > 0, F.col(price))
+        return change(positive, F.lag(positive).over(asset_history()))
+
+    return bars.withColumns({"raw_return": daily("close_price"), "adjusted_return": daily("adjusted_close")})
+
+
+def returns_disagree(tolerance: float = SPLIT_TOLERANCE) -> Column:
+    """Whether a bar has both returns and they lie more than ``tolerance`` apart, as at a split."""
+    return (F.abs(F.col("raw_return") - F.col("adjusted_return")) > tolerance).eqNullSafe(True)
+
+
+def return_disagreements(prices: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> DataFrame:
+    """The bars whose ``returns_disagree``, with the split ratio that would explain it."""
+    returns = with_both_returns(distinct_bars(prices, ["close_price", "adjusted_close"]))
+    return returns.where(returns_disagree(tolerance)).selectExpr(
+        *BAR_KEY, "raw_return", "adjusted_return", "try_divide(1 + adjusted_return, 1 + raw_return) AS implied_ratio"
     )
-    apart = returns.where(F.abs(F.col("raw_return") - F.col("adjusted_return")) > tolerance)
-    return apart.selectExpr("*", "try_divide(1 + adjusted_return, 1 + raw_return) AS implied_ratio")

@@ -11,14 +11,17 @@ from barcast.models.contributions import contributions, node_covers
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import with_scores
 from barcast.models.store import load_model
-from barcast.operators.bars import within_lookback
+from barcast.operators.bars import distinct_bars, trading_dates, within_lookback
+from barcast.operators.feed import parse_updates
 from barcast.operators.insights import draft_insights, feature_sentences, strongest_calls, with_call
 from barcast.operators.latest import scorable
 from barcast.operators.matrix import train_side
 from barcast.operators.price_checks import with_later_dates
+from barcast.operators.replay import against_hindsight, daily_versions, features_as_known
 from barcast.queries.common import AS_OF, CURRENT_MODEL, read_matrix, read_newest
 from barcast.runtime.concurrency import concurrently
-from barcast.schemas import ASSET_PRICES, INSIGHT_KEY
+from barcast.runtime.workspace import materialize
+from barcast.schemas import ASSET_PRICES, ASSETS, FEATURE_INPUTS, INSIGHT_KEY, PRICE_FEED
 from barcast.sources.locations import Source, open_source
 
 
@@ -48,6 +51,16 @@ def stale_predictions(
     return stale.select("asset_id", "symbol", "trading_date", "later_dates", "direction", "confidence")
 
 
+def point_in_time_replay(spark: SparkSession, data_dir: str, version: str = CURRENT_MODEL) -> DataFrame:
+    """Every feed day's calls on the prices known that day, and which ones later updates would have changed."""
+    source = open_source(spark, data_dir)
+    model = load_model(source, version)
+    versions = materialize(daily_versions(parse_updates(source.read(PRICE_FEED))), "versions")
+    stored = distinct_bars(source.read(ASSET_PRICES), FEATURE_INPUTS)
+    features = features_as_known(stored, versions, source.read(ASSETS), trading_dates(versions, "known_from"))
+    return against_hindsight(with_call(with_scores(features, model)))
+
+
 def describe_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every current feature value with its plain-language sentence."""
     return feature_sentences(scorable(read_newest(open_source(spark, data_dir), as_of)))

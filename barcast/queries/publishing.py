@@ -7,12 +7,15 @@ from datetime import date
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.errors import PublishError
 from barcast.models.training import FULL_SIZE, Boosting
 from barcast.operators.bars import distinct_bars
+from barcast.operators.moves import VOLATILITY_MULTIPLE, notes
 from barcast.operators.published import coverage_by_date, hit_rates, insight_cards, with_factor_rows, with_parent
 from barcast.plans.delivery import deliver_requests, load_database
+from barcast.plans.explain import explain_moves
 from barcast.plans.publish import backfill, publish
 from barcast.plans.repair import repair
 from barcast.plans.requests import apply_requests, check_requests
@@ -87,9 +90,21 @@ def backfill_predictions(
     )
 
 
+def explain_past_moves(spark: SparkSession, data_dir: str, multiple: float = VOLATILITY_MULTIPLE) -> DataFrame:
+    """Give every unusually large move a note; returns the moves with their parts, notes and factors as written."""
+    source = open_source(spark, data_dir)
+    store = copied_store(source)
+    moves = explain_moves(source, store, multiple).drop("symbol")
+    written = with_factor_rows(notes(store.insights.read()), store.factors.read()).groupBy(*INSIGHT_KEY)
+    counts = written.agg(F.count("*").alias("notes"), F.sum("factor_rows").alias("factor_rows"))
+    return moves.join(counts, list(INSIGHT_KEY), "left")
+
+
 def upsert_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending requests; returns the resulting insights with what happened to each."""
-    store, published = _apply_pending(open_source(spark, data_dir))
+    source, store = open_source(spark, data_dir), InsightStore(output_folder(spark, "insights"))
+    store.insights.seed(source.read(INSIGHTS))
+    published = apply_requests(source.read(INSIGHT_REQUESTS), store, factors=False)
     return store.insights.read().join(published.select("id", "action"), "id", "left").selectExpr(
         "id",
         "if(action = 'inserted', null, id) AS stored_id",
@@ -100,7 +115,9 @@ def upsert_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending requests; returns the resulting factors with their parent and their origin."""
-    store, published = _apply_pending(open_source(spark, data_dir))
+    source = open_source(spark, data_dir)
+    store = copied_store(source)
+    published = apply_requests(source.read(INSIGHT_REQUESTS), store)
     insights = store.insights.read().join(published.select("id", "action"), "id", "left")
     return with_parent(store.factors.read(), insights).selectExpr(
         "insight_id",
@@ -157,11 +174,6 @@ class _StoppingStore(InsightStore):
         raise InterruptedError("stopped on purpose before the factors were written")
 
 
-def _apply_pending(source: Source) -> tuple[InsightStore, DataFrame]:
-    store = copied_store(source)
-    return store, apply_requests(source.read(INSIGHT_REQUESTS), store)
-
-
 def _as_written(store: InsightStore, published: DataFrame, *extra: str) -> DataFrame:
     return store.insights.read().join(published.selectExpr("id", "action", *extra), "id")
 

@@ -11,6 +11,7 @@ from barcast.queries.common_sql import (
     LATEST,
     LATEST_STORED,
     NEXT_MOVES,
+    PANEL,
     PUBLISHED,
     REQUESTS,
     STATED_DIRECTION,
@@ -18,6 +19,7 @@ from barcast.queries.common_sql import (
     lookback,
     statement,
 )
+from barcast.queries.prices_sql import SPLIT_JUMPS
 
 PUBLISH_INSIGHTS = statement(
     LATEST_STORED,
@@ -139,3 +141,22 @@ LATEST_INSIGHT_CARDS = statement(
         coalesce(factors, []) AS factors
     FROM assets a LEFT JOIN newest n ON n.asset_id = a.id LEFT JOIN lists ON lists.insight_id = n.id""",
 )
+
+EXPLAIN_PAST_MOVES = statement(
+    ALL_BARS,
+    PANEL,
+    f"""unusual AS (
+        SELECT asset_id, trading_date AS event_date, return_1d, market_return_1d AS market_part,
+            if(sector IS NULL, 0, sector_return_1d - market_return_1d) AS sector_part
+        FROM (SELECT *, lag(volatility_20d) OVER (PARTITION BY asset_id ORDER BY trading_date) AS usual FROM panel)
+        ANTI JOIN ({SPLIT_JUMPS}) USING (asset_id, trading_date)
+        WHERE close_price > 0 AND usual > 1e-6 AND abs(return_1d) > 3 * usual)""",
+    """noted AS (
+        SELECT asset_id, event_date, count(DISTINCT id) AS given_notes, count(insight_id) AS given_factors
+        FROM insights LEFT JOIN insight_factors ON insight_id = id WHERE insight_type = 'historical' GROUP BY ALL)""",
+    """
+    SELECT unusual.*, return_1d - market_part - sector_part AS own_part,
+        if(given_notes IS NULL, 'inserted', 'kept') AS action, coalesce(given_notes, 1) AS notes,
+        coalesce(given_factors, 3) AS factor_rows
+    FROM unusual LEFT JOIN noted USING (asset_id, event_date)""",
+)
