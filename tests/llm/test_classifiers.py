@@ -79,6 +79,12 @@ def test_labels_that_never_differ(spark, marks, good, toxic):
         assert {row.score >= 0.5 for row in fit(docs, labels(spark, column, marks)).score(docs).collect()} == {expected}
 
 
+def test_too_few_labels_for_any_lexicon(spark):
+    docs = documents(spark, ["one text", None, "another"])
+    model = fit_toxicity_model(docs, labels(spark, "toxic", [0, 1]), FEW_TREES)
+    assert len(model.lexicon) == 0 and all(0 <= row.score <= 1 for row in model.score(docs).collect())
+
+
 def test_junk_is_recognised_in_words_never_seen(spark, quality_model):
     rows = by_id(quality_model.score(documents(spark, ["quite new words here", "quite$$$ new$$$ words$$$ here$$$"])))
     assert rows[0].score > 0.5 > rows[1].score
