@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from array import array
 from string import punctuation
 
 import numpy as np
@@ -14,6 +13,7 @@ from barcast.llm.arrays import offsets_of, ranges
 from barcast.llm.words import WordMemo, split_words
 
 TOKEN = np.dtype("<u4")
+IDS = pa.list_(pa.uint32())
 
 # A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
 SPACING_PROBE = " It's  one\tsmall\n\nstep, 42 ?\r\n"
@@ -34,8 +34,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.by_word = b"".join(map(self._encode_text, SPACING_PROBE.split())) == self._encode_text(SPACING_PROBE)
-        self.memo = WordMemo(self._encode_word)
+        self.by_word = sum(map(self._encode_text, SPACING_PROBE.split()), []) == self._encode_text(SPACING_PROBE)
+        self.memo = WordMemo(self._encode_word, IDS)
 
         framed = {letter: self._split(f"a{letter}a") for letter in LETTERS}
         self.spellings = {
@@ -52,19 +52,19 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and how many each text has."""
         if not self.by_word:
-            return _joined([self._encode_text(text or "") for text in texts.to_pylist()])
+            return _joined(pa.array((self._encode_text(text or "") for text in texts.to_pylist()), IDS))
         words = split_words(texts)
-        ids, sizes = _joined(self.memo(words.spellings()))
+        ids, sizes = _joined(self.memo(words.distinct))
         return ids[ranges(offsets_of(sizes)[words.codes], sizes[words.codes])], words.total(sizes)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> list[int]:
         if self.has_shortcut and (plain := self.plain.fullmatch(word)):
             tokens = self.model.tokenize(plain[1].translate(self.spellings))
-            return array("I", [token.id for token in tokens]).tobytes() + self.endings[plain[2]]
+            return [token.id for token in tokens] + self.endings[plain[2]]
         return self._encode_text(word)
 
-    def _encode_text(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _encode_text(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _split(self, text: str) -> list[str]:
         """The pieces that the tokenizer would hand to its model."""
@@ -74,6 +74,5 @@ class Encoder:
         return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-    return np.frombuffer(b"".join(encoded), np.uint32).astype(TOKEN, copy=False), sizes
+def _joined(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().to_numpy().astype(TOKEN, copy=False), lists.value_lengths().to_numpy().astype(np.int64)

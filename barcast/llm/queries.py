@@ -28,7 +28,7 @@ DECISION_SCORE = 0.5
 
 # Executor and Python worker each hold a batch several times over, outside the heap.
 ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8_000_000
+ARROW_BATCH_BYTES = 4_000_000
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 PACKING_TOKENIZER = "word_bpe_49k.json"

@@ -63,7 +63,7 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         chunks = (_spaced_words(texts[chunk]) for chunk in text_chunks(texts))
-        totals = [words.total(np.array(memo()(words.spellings()), np.int64)) for words in chunks]
+        totals = [words.total(memo()(words.distinct).to_numpy()) for words in chunks]
         return pa.array(np.concatenate(totals))
 
     return docs.withColumn("n_tokens", count(F.concat(F.lit(" "), F.nullif("text", F.lit("")))))
@@ -77,8 +77,8 @@ def _spaced_words(texts: pa.Array) -> Words:
     return Words.of(words, starts.searchsorted(offsets))
 
 
-def _counting_memo(scores: dict[str, float], byte_fallback: bool) -> WordMemo[int]:
-    return WordMemo(_PieceCounter(scores, byte_fallback).count)
+def _counting_memo(scores: dict[str, float], byte_fallback: bool) -> WordMemo:
+    return WordMemo(_PieceCounter(scores, byte_fallback).count, pa.int64())
 
 
 class _PieceCounter:

@@ -50,9 +50,6 @@ class Words:
         """The text that each word stands in."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
-    def spellings(self) -> list[str]:
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same on every machine."""
         spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -99,6 +96,8 @@ def as_strings(content: bytes | np.ndarray | pa.Buffer, offsets: np.ndarray) ->
 
 def text_chunks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts with about ``CHUNK_BYTES`` each."""
+    # With one allocator between them, Arrow and NumPy reuse the memory that the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(run_starts(starts // CHUNK_BYTES)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
@@ -109,23 +108,26 @@ def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"]))
 
 
-class WordMemo[T]:
-    """Remembers what ``compute`` says about words, forgetting those that have not come up for a while."""
+class WordMemo:
+    """Remembers what ``compute`` says about the most recently seen words, in ``max_bytes`` of Arrow arrays."""
 
-    def __init__(self, compute: Callable[[str], T], generation_words: int = 400_000):
+    def __init__(self, compute: Callable[[str], object], kind: pa.DataType, max_bytes: int = 20 << 20):
         self.compute = compute
-        self.generation_words = generation_words
-        self.recent: dict[str, T] = {}
-        self.older: dict[str, T] = {}
-        self.recent_chars = 0
-
-    def __call__(self, words: list[str]) -> list[T]:
-        if max(len(self.recent), self.recent_chars // 16) > self.generation_words:
-            self.older, self.recent, self.recent_chars = self.recent, {}, 0
-        answers = list(map(self.recent.get, words))
-        for at in [at for at, answer in enumerate(answers) if answer is None]:
-            word = words[at]
-            answer = self.older.pop(word, None)
-            answers[at] = self.recent[word] = self.compute(word) if answer is None else answer
-            self.recent_chars += len(word)
+        self.max_bytes = max_bytes
+        self.known = pa.schema({"word": pa.string(), "answer": kind}).empty_table()
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        """The answer for each of some distinct words."""
+        distinct = distinct.cast(pa.string())
+        places = pc.index_in(self.known["word"], distinct)
+        asked_again = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), asked_again)
+        computed = map(self.compute, distinct.take(new).to_numpy(zero_copy_only=False))
+        recalled = self.known["answer"].filter(places.is_valid())
+        answers = pa.concat_arrays([*recalled.chunks, pa.array(computed, recalled.type)])
+        answers = answers.take(np.concatenate([asked_again, new]).argsort())
+
+        self.known = self.known.filter(places.is_null())
+        known = pa.concat_tables([pa.table([distinct, answers], self.known.schema), self.known.combine_chunks()])
+        self.known = known[: len(known) * self.max_bytes // max(known.nbytes, self.max_bytes)]
         return answers

@@ -18,7 +18,7 @@ from tests.llm.corpus import documents, labels, prose
 @given(st.lists(st.none() | st.text(" \t\n\x0b abÄZ😀\x00"), min_size=1), st.integers(0, 2))
 def test_words_are_those_of_the_pattern_also_in_a_sliced_array(texts, skipped):
     words = split_words(pa.array(["skipped"] * skipped + texts, pa.string())[skipped:])
-    spelled = [words.spellings()[code] for code in words.codes]
+    spelled = words.distinct.take(words.codes).to_pylist()
     found = [spelled[start:stop] for start, stop in zip(words.bounds, words.bounds[1:], strict=False)]
     assert found == [re.findall(WORD, text or "") for text in texts]
 
@@ -30,11 +30,11 @@ def test_chunks_cover_every_text_once():
 
 def test_the_memo_stays_bounded_and_keeps_words_in_use():
     asked = []
-    memo = WordMemo(lambda word: asked.append(word) or len(word), generation_words=10)
+    memo = WordMemo(lambda word: asked.append(word) or len(word), pa.int64(), max_bytes=200)
     for batch in range(50):
-        assert memo(["the", f"rare{batch}"]) == [3, len(f"rare{batch}")]
+        assert memo(pa.array([f"rare{batch}", "the"])).to_pylist() == [len(f"rare{batch}"), 3]
     assert asked.count("the") == 1
-    assert len(memo.recent) + len(memo.older) <= 24
+    assert len(memo.known) <= 12
 
 
 def test_components_of_a_long_path_a_star_and_random_links(spark):
