@@ -61,6 +61,9 @@ FULL_SIZE = Boosting()
 # Studies compare many models of one fixed size rather than stopping each one early.
 STUDY_SIZE = Boosting(trees=20)
 
+# Fewer trees than this would favour the higher learning rate only for getting there sooner.
+TUNING_SIZE = Boosting(trees=100)
+
 
 @dataclass(frozen=True)
 class StoppedFit:

@@ -13,7 +13,7 @@ from barcast.models.ensemble import Ensemble
 from barcast.models.refit import refit_leaves
 from barcast.models.scoring import scores_by_model, with_scores
 from barcast.models.store import for_every_model, load_model, save_models, save_settings
-from barcast.models.training import FULL_SIZE, STUDY_SIZE, Boosting, fit_until_no_gain
+from barcast.models.training import FULL_SIZE, STUDY_SIZE, TUNING_SIZE, Boosting, fit_until_no_gain
 from barcast.operators.matrix import held_out, train_side
 from barcast.operators.metrics import predicted_label
 from barcast.plans.dataset import build_dataset
@@ -58,7 +58,7 @@ def walk_forward_predictions(spark: SparkSession, data_dir: str, settings: Boost
     return experiments.walk_forward(read_matrix(open_source(spark, data_dir)), settings)
 
 
-def tune_classifier(spark: SparkSession, data_dir: str, settings: Boosting = STUDY_SIZE) -> DataFrame:
+def tune_classifier(spark: SparkSession, data_dir: str, settings: Boosting = TUNING_SIZE) -> DataFrame:
     """Choose depth and learning rate on a validation period, save that model, and return all trials."""
     output = output_folder(spark, "models")
     model, chosen, trials = experiments.tune(read_matrix(open_source(spark, data_dir)), "tuned", settings)
