@@ -43,8 +43,11 @@ def test_quality_on_held_out_documents(spark, data_root):
 
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
+    scores = queries.toxicity_scores(spark, folder)
+    recalls = held_out_recalls(spark, folder, scores, "toxic")
+    assert recalls[0] > 0.99 and recalls[1] > 0.9
     # Some junk is labelled toxic although none of its words is, which nothing could tell from the text.
-    recalls = held_out_recalls(spark, folder, queries.toxicity_scores(spark, folder), "toxic", "toxic <= quality")
+    recalls = held_out_recalls(spark, folder, scores, "toxic", "toxic <= quality")
     assert recalls[0] > 0.99 and recalls[1] > 0.95
 
 
