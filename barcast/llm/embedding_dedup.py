@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import offsets_of, run_starts, sorted_distinct
 from barcast.llm.components import connected_components, least_ids, merge_labels
 from barcast.llm.hnsw import Graph
-from barcast.llm.tables import look_up, settle
+from barcast.llm.tables import group_in_tasks, look_up, settle, total
 
 VERIFIED_AT_ONCE = 128
+MEETINGS_PER_TASK = 4
 
 # Graphs compare in single precision, so they are asked for a little more than is needed.
 GRAPH_ROUNDING = 1e-4
@@ -98,7 +99,8 @@ def build_graphs(distinct: DataFrame, search: VectorSearch) -> DataFrame:
         neighbours = table[np.arange(table.shape[1]) < widths[:, None]]
         return shard.append_column("neighbours", pa.ListArray.from_arrays(offsets_of(widths), neighbours))
 
-    return settle(nodes.groupBy("space", "shard").applyInArrow(build, f"{NODES}, neighbours array<int>"), "graphs")
+    shards = group_in_tasks(nodes, "space", "shard", tasks=distinct.count() / search.shard_vectors)
+    return settle(shards.applyInArrow(build, f"{NODES}, neighbours array<int>"), "graphs")
 
 
 def _comparable(embeddings: DataFrame) -> DataFrame:
@@ -124,9 +126,10 @@ def _search_shards(graphs: DataFrame, search: VectorSearch) -> DataFrame:
     def meet(key: tuple[pa.Scalar, ...], host: pa.Table, guest: pa.Table) -> pa.Table:
         return _meet(host.sort_by("draw"), None if key[1] == key[2] else guest.sort_by("draw"), search)
 
-    meeting = "space", "host", "guest"
-    pairs = hosts.groupBy(*meeting).cogroup(guests.where("host != guest").toDF(*guests.columns).groupBy(*meeting))
-    return pairs.applyInArrow(meet, "vec_id long, links long, root long")
+    sides = hosts, guests.where("host != guest").toDF(*guests.columns)
+    tasks = total(graphs, "shards") / (2 * search.shard_vectors * MEETINGS_PER_TASK)
+    hosting, visiting = (group_in_tasks(side, "space", "host", "guest", tasks=tasks) for side in sides)
+    return hosting.cogroup(visiting).applyInArrow(meet, "vec_id long, links long, root long")
 
 
 def _meet(host: pa.Table, guest: pa.Table | None, search: VectorSearch) -> pa.Table:

@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from barcast.llm.components import connected_components
 from barcast.llm.divide_skip import InvertedIndex
 from barcast.llm.shingles import fingerprints, private_shingles, with_shingles
-from barcast.llm.tables import look_up, settle, total
+from barcast.llm.tables import group_in_tasks, look_up, settle, total
+
+BLOCKS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,7 @@ class _Blocks:
         self.documents = self._represented(texts)
         self.sets = self._plausible_sets(texts)
         self.prefixes = self._prefixes()
-        self.members = self._dealt()
+        self.members, self.count = self._dealt()
 
     def visits(self, grouped: DataFrame) -> DataFrame:
         """Tiles in which members search other blocks, enough to find every link between two of their groups.
@@ -147,7 +149,7 @@ class _Blocks:
     def tiles(self, seats: DataFrame) -> GroupedData:
         """The sets of the seated documents, by the task that searches them."""
         sets = self.sets.join(self.members.select("doc_id", "shared"), "doc_id")
-        return seats.join(sets, "doc_id").groupBy("block", "slice")
+        return group_in_tasks(seats.join(sets, "doc_id"), "block", "slice", tasks=self.count / BLOCKS_PER_TASK)
 
     def connect(self, seats: DataFrame) -> DataFrame:
         """Links that connect the same groups as all links within the tiles would."""
@@ -202,8 +204,11 @@ class _Blocks:
         prefixes = ranked.where(f"100 * rest >= {self.percent} * size")
         return settle(prefixes.selectExpr("doc_id", "size", "shared", "shingle", reach), "prefixes")
 
-    def _dealt(self) -> DataFrame:
-        """Each document follows the most typical one that it shares a prefix shingle with: its ``leader``."""
+    def _dealt(self) -> tuple[DataFrame, int]:
+        """The members with their blocks, and the number of blocks.
+
+        Each document follows the most typical one that it shares a prefix shingle with: its ``leader``.
+        """
         leaders = self.prefixes.groupBy("shingle").agg(
             F.expr("min(struct(1 - shared / size AS oddness, doc_id)) AS leader"), F.expr("count(*) AS holders")
         )
@@ -214,7 +219,8 @@ class _Blocks:
         cell = F.pmod(F.xxhash64("doc_id"), F.coalesce("cells", F.lit(1)))
         count = max(1, ceil(total(followers, "size") / self.block_shingles))
         members = look_up(followers, settle(crowds.where("cells > 1"), "crowds"), "leader", "left")
-        return members.select(*followers.columns, F.pmod(F.xxhash64("leader", cell), F.lit(count)).alias("block"))
+        block = F.pmod(F.xxhash64("leader", cell), F.lit(count))
+        return members.select(*followers.columns, block.alias("block")), count
 
 
 class _Tile:

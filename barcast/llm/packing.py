@@ -21,11 +21,12 @@ from pyspark.sql.types import StructType
 from barcast.llm.arrays import offsets_of, packed, ranges
 from barcast.llm.bin_completion import complete_bins
 from barcast.llm.encoder import Encoder
-from barcast.llm.tables import once_per_worker, settle
+from barcast.llm.tables import group_in_tasks, once_per_worker, settle
 from barcast.llm.words import row_chunks
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 8192
+SHARDS_PER_TASK = 32
 STEPS_PER_PIECE = 30
 
 
@@ -89,7 +90,7 @@ def place_pieces(
 
     # A shard's number is the id of its first sequence.
     dealt = numbered.withColumn("sequence_id", F.pmod(F.xxhash64(*numbered), F.lit(shards)))
-    return dealt.groupBy("sequence_id").applyInArrow(place, schema)
+    return group_in_tasks(dealt, "sequence_id", tasks=shards / SHARDS_PER_TASK).applyInArrow(place, schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

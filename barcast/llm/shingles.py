@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import offsets_of, packed, ranges, run_starts, unpacked
+from barcast.llm.tables import group_in_tasks
 from barcast.llm.words import SPREAD, row_chunks, split_words
 
 # A bucket tells its shingles apart by 32 bits, so among this many only one in 4,000 is mistaken for another.
 BUCKET_SHINGLES = 1_000_000
+BUCKETS_PER_TASK = 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
@@ -94,5 +96,6 @@ def private_shingles(texts: DataFrame, width: int, corpus_shingles: int) -> Data
         return pa.table({"owners": pa.ListArray.from_arrays([0, len(sole)], sole)})
 
     postings = texts.mapInArrow(scatter, "bucket long, keys binary, owners binary")
-    owners = postings.groupBy("bucket").applyInArrow(sole_owners, "owners array<long>")
+    by_bucket = group_in_tasks(postings, "bucket", tasks=buckets / BUCKETS_PER_TASK)
+    owners = by_bucket.applyInArrow(sole_owners, "owners array<long>")
     return owners.select(F.explode("owners").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("private"))

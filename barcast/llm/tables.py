@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.hot_keys import join_around_hot_keys
 from barcast.runtime.workspace import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -39,6 +41,17 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
     return join_around_hot_keys(rows, lookup, [key], how)
 
 
+def group_in_tasks(rows: DataFrame, *keys: str, tasks: float) -> GroupedData:
+    """Group the rows in the session's shuffle partitions, or in so many ``tasks`` if those are more.
+
+    Adaptive execution merges small partitions of a grouping but never splits large ones. Without this
+    a task, and so the work that a lost executor takes with it, would grow with the corpus.
+    """
+    if tasks > int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)):
+        rows = rows.repartition(ceil(tasks), *keys)
+    return rows.groupBy(*keys)
+
+
 def total(rows: DataFrame, column: str) -> int:
     """The sum of a column; 0 without rows."""
     return rows.select(F.sum(column)).first()[0] or 0

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,6 +57,15 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch,
     assert sorted(tables.look_up(rows, lookup, "key", "left_anti").collect()) == expected
 
 
+@pytest.mark.parametrize("tasks, expected", [(0, 8), (8, 8), (19.5, 20)])
+def test_tasks_outgrow_the_shuffle_partitions_in_one_shuffle(spark, as_if_large, tasks, expected):
+    groups = tables.group_in_tasks(spark.range(300).selectExpr("id % 100 AS key"), "key", tasks=tasks)
+    sizes = groups.applyInArrow(lambda rows: pa.table({"size": [len(rows)]}), "size long")
+    assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sizes.rdd.getNumPartitions() == expected
+    assert [row.size for row in sizes.collect()] == [3] * 100
+
+
 def test_the_labelled_sample_is_bounded_and_ignores_the_layout(spark):
     docs = documents(spark, [prose(seed, 5) for seed in range(400)])
     marks = labels(spark, "quality", [None, 0, 1, 7] * 200)
