@@ -89,9 +89,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     with the square of the largest group of near copies.
     """
     blocks = _Blocks(docs, similarity)
-    at_home = blocks.members.selectExpr("doc_id", "block", "-1L AS slice", "true AS indexed", "true AS asks")
-    visits = blocks.visits(blocks.members.withColumn("group", F.col("block"))).drop("group")
-    tiles = blocks.tiles(at_home.unionByName(visits).withColumn("group", F.col("doc_id")))
+    tiles = blocks.tiles(blocks.every_meeting())
 
     def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = _Tile(pa.Table.from_batches(batches), similarity.percent)
@@ -106,6 +104,32 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     return links, blocks.documents.select("doc_id", "representative_id")
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per ``doc_id``, ``n_links``: how many other documents it links with directly; odd rows as for the groups.
+
+    Links are counted in the task that finds them, so no pair is ever a row. Exact copies cost nothing,
+    but the search time grows with the square of the largest group of near copies.
+    """
+    blocks = _Blocks(docs, similarity)
+    represented = blocks.documents.groupBy(F.col("representative_id").alias("doc_id"))
+    represented = settle(represented.agg(F.count("*").alias("copies")), "copy-counts")
+
+    def count_links(rows: pa.Table) -> pa.Table:
+        tile = _Tile(rows, similarity.percent)
+        copies, links = tile.rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        for asker in tile.askers:
+            others = [other for other, _ in tile.partners(asker)]
+            links[others] += copies[asker]
+            links[asker] += copies[others].sum()
+        return pa.table({"representative_id": tile.ids, "links": links}).filter(links > 0)
+
+    tiles = blocks.tiles(blocks.every_meeting().join(represented, "doc_id"))
+    near = tiles.applyInArrow(count_links, "representative_id long, links long")
+    totals = near.union(represented.selectExpr("doc_id", "copies - 1")).groupBy("representative_id")
+    totals = settle(totals.agg(F.sum("links").alias("n_links")), "link-counts")
+    return blocks.documents.join(totals, "representative_id").select("doc_id", "n_links")
+
+
 class _Blocks:
     """The documents that may have a partner (``members``), dealt into blocks of bounded size."""
 
@@ -146,6 +170,12 @@ class _Blocks:
         both = asking.withColumn("asks", F.lit(True)).unionByName(indexed.withColumn("asks", F.lit(False)))
         return both.selectExpr("doc_id", "block", "slice", "group", "NOT asks AS indexed", "asks")
 
+    def every_meeting(self) -> DataFrame:
+        """Tiles in which each link between two members is found exactly once, none being skipped as connected."""
+        at_home = self.members.selectExpr("doc_id", "block", "-1L AS slice", "true AS indexed", "true AS asks")
+        visits = self.visits(self.members.withColumn("group", F.col("block"))).drop("group")
+        return at_home.unionByName(visits).withColumn("group", F.col("doc_id"))
+
     def tiles(self, seats: DataFrame) -> GroupedData:
         """The sets of the seated documents, by the task that searches them."""
         sets = self.sets.join(self.members.select("doc_id", "shared"), "doc_id")
@@ -228,7 +258,7 @@ class _Tile:
 
     def __init__(self, rows: pa.Table, percent: int):
         rows = rows.sort_by([("indexed", "descending"), ("group", "ascending"), ("doc_id", "ascending")])
-        self.percent = percent
+        self.rows, self.percent = rows, percent
         self.ids, self.shared, self.sets = (rows[name].to_numpy() for name in ("doc_id", "shared", "shingles"))
         self.groups = rows["group"].to_numpy().copy()
         self.sizes = np.array([len(one) for one in self.sets])

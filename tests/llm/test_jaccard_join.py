@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barcast.llm import divide_skip, queries, queries_sql, shingles
-from barcast.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from barcast.llm.jaccard_join import Similarity, drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, by_id, documents, prose, with_clashing_columns
 
 SMALL_BLOCKS = Similarity(block_shingles=600)
@@ -76,6 +76,20 @@ def test_every_link_between_different_sets_is_listed_once(spark, tangled_texts):
     assert {row.representative_id for row in membership.collect()} == set(first_with.values())
 
 
+def test_link_counts_against_brute_force(spark, tangled_texts):
+    texts = [*tangled_texts, *tangled_texts[:40], *ODD_TEXTS, *ODD_TEXTS]
+    split = [(text or "").encode().lower().split() for text in texts]
+    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()} for words in split]
+    expected = dict.fromkeys(range(len(texts)), 0)
+    for (left, one), (right, other) in combinations(enumerate(sets), 2):
+        if (overlap := len(one & other)) and 100 * overlap >= 75 * (len(one) + len(other) - overlap):
+            expected[left] += 1
+            expected[right] += 1
+    docs = with_clashing_columns(documents(spark, texts))
+    counted = by_id(link_counts(docs.union(docs.limit(8)), SMALL_BLOCKS))
+    assert {key: row.n_links for key, row in counted.items()} == expected
+
+
 def test_odd_rows(spark):
     at_threshold = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, ODD_TEXTS[-1] + " more", "ONE", "one one", "ünï çödé", "Ünï çödé", *at_threshold]
@@ -91,3 +105,4 @@ def test_an_empty_table(spark):
     docs = with_clashing_columns(documents(spark, []))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and kept.collect() == []
+    assert link_counts(docs).collect() == []
