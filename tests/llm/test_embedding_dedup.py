@@ -23,7 +23,7 @@ def test_the_query_groups_as_sql_does(spark, corpus_folder):
     assert_matches_sql(groups, queries_sql.EMBEDDING_DUPLICATES, embeddings=embeddings)
 
 
-@pytest.mark.parametrize("shard_vectors", [150, 20_000])
+@pytest.mark.parametrize("shard_vectors", [60, 150, 20_000])
 def test_crowds_pairs_copies_and_a_chain(spark, shard_vectors):
     random, lone = np.random.default_rng(1), unit_vectors(600, 24)
     crowd = lone[0] + 0.03 * random.standard_normal((200, 24))

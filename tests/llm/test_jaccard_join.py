@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.llm import divide_skip, queries, queries_sql, shingles
+from barcast.llm import divide_skip, jaccard_join, queries, queries_sql, shingles
 from barcast.llm.jaccard_join import Similarity, drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, by_id, documents, prose, with_clashing_columns
 
@@ -58,6 +58,8 @@ def test_the_query_groups_as_sql_does(spark, corpus_folder):
 
 def test_groups_that_span_many_blocks(spark, tangled_texts, monkeypatch):
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 1000)
+    monkeypatch.setattr(shingles, "BUCKETS_PER_TASK", 1)
+    monkeypatch.setattr(jaccard_join, "BLOCKS_PER_TASK", 1)
     docs = documents(spark, tangled_texts)
     assert_matches_sql(near_duplicate_groups(docs, SMALL_BLOCKS), queries_sql.NEAR_DUPLICATES, documents=docs)
 
