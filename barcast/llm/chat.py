@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.llm.arrays import offsets_of, ranges
+from barcast.llm.tables import look_up, settle
 from barcast.llm.words import as_strings, raw_bytes, row_chunks
 
 SECTION_TURNS = 1024
@@ -32,6 +33,7 @@ RECORDS = pa.schema(
         "conv_id": pa.int64(),
         "section": pa.int64(),
         "part": pa.int64(),
+        "whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -46,6 +48,7 @@ DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+DIGEST_OR_RECORD = pa.schema({"digest": pa.struct(DIGESTS), "record": pa.struct(RECORDS)})
 DIGESTS_PER_BATCH = 10_000
 
 
@@ -119,9 +122,9 @@ def format_chats(
 ) -> DataFrame:
     """Render rows of (conv_id, turn, role, text) as records of ``text`` and ``loss_spans``, in code points.
 
-    A conversation is one record unless it is very long. It then continues, between turns, in a new
-    ``section`` every ``section_turns`` turn numbers, which spreads it over tasks, and in a new ``part``
-    every ``record_bytes``. A single turn is never cut.
+    A conversation is one record, marked ``whole``, unless it is very long. It then continues, between
+    turns, in a new ``section`` every ``section_turns`` turn numbers from 0, which spreads it over tasks,
+    and in a new ``part`` every ``record_bytes``. A single turn is never cut.
 
     Null roles and texts are empty ones. Turns without a number come last, turns that tie go by role and
     text, and repeated rows are all rendered. Rows without a ``conv_id`` form one conversation. Other
@@ -129,23 +132,25 @@ def format_chats(
     """
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
+        "xxhash64(bigint(conv_id)) AS key",
         f"turn div {section_turns} AS section",
         "turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    # Unnumbered turns join the last section, which for all but very long conversations is section 0.
-    last_sections = rows.where("section != 0").groupBy(F.col("conv_id").alias("long_id")).agg(F.max("section"))
-    unnumbered = rows.where("turn IS NULL").join(last_sections, F.expr("conv_id <=> long_id"), "left")
-    unnumbered = unnumbered.withColumn("section", F.greatest("max(section)", F.lit(0))).select(rows.columns)
+    long_chats = rows.where("section != 0").groupBy("key").agg(F.max("section").alias("last_section"))
     in_order = Window.partitionBy("conv_id", "section").orderBy(F.asc_nulls_last("turn"), "role", "text")
     size = F.octet_length("role") + F.octet_length("text") + 1
     before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
+    last_part = F.max("part").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ordered = (
-        rows.where("turn IS NOT NULL")
-        .unionByName(unnumbered)
+        look_up(rows, settle(long_chats, "long-chats"), "key", "left")
+        # Unnumbered turns join the last section, which for all but very long conversations is section 0.
+        .withColumn("section", F.coalesce("section", F.greatest("last_section", F.lit(0))))
         .withColumn("part", F.floor(before / record_bytes))
         .withColumn("opens", ~F.lag("part").over(in_order).eqNullSafe(F.col("part")))
+        .withColumn("whole", F.isnull("last_section") & (last_part == 0))
+        .drop("key", "last_section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
     )
 
@@ -159,17 +164,28 @@ def digest_chats(records: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Read the output of ``format_chats`` back and fingerprint each conversation, to prove nothing was lost.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` the
-    unescaped text under the loss mask. SHA-256 is sequential, so a conversation's records stream through
-    one task, one at a time.
+    unescaped text under the loss mask. A whole record is digested where it lies. SHA-256 is sequential,
+    so the records of a longer conversation are brought to one task and stream through it, one at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_chunks(batches):
+            outcomes = [
+                {"digest": _digest(record["conv_id"], [record], template)} if record["whole"] else {"record": record}
+                for record in rows.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(outcomes, DIGEST_OR_RECORD)
+
+    def digest_continued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (record for rows in row_chunks(batches) for record in rows.to_pylist())
         digests = (_digest(conv_id, own, template) for conv_id, own in groupby(stream, itemgetter("conv_id")))
         return (pa.RecordBatch.from_pylist(some, DIGESTS) for some in batched(digests, DIGESTS_PER_BATCH))
 
-    in_order = records.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return in_order.mapInArrow(digest, from_arrow_schema(DIGESTS))
+    either = settle(records.mapInArrow(digest_whole, from_arrow_schema(DIGEST_OR_RECORD)), "chat-digests")
+    continued = either.where("NOT record.whole").select("record.*")
+    in_order = continued.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    finished = either.where("digest IS NOT NULL").select("digest.*")
+    return finished.union(in_order.mapInArrow(digest_continued, from_arrow_schema(DIGESTS)))
 
 
 def _whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +222,7 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
     start, end = (char_at[width * trained + text_segment + step] - record_start for step in (0, 1))
     spans = pa.StructArray.from_arrays([start, end], ["start", "end"])
 
-    keys = turns.select(["conv_id", "section", "part"]).take(firsts).columns
+    keys = turns.select(["conv_id", "section", "part", "whole"]).take(firsts).columns
     texts = as_strings(buffer, byte_at[width * bounds])
     return pa.record_batch([*keys, texts, pa.ListArray.from_arrays(trained.searchsorted(bounds), spans)], RECORDS)
 

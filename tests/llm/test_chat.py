@@ -62,6 +62,17 @@ def test_a_huge_conversation_is_spread_over_bounded_records(spark, configure):
     assert [row[1:5] for row in digest_chats(records).collect()] == [expected_digest(turns)]
 
 
+def test_whole_and_continued_conversations_are_read_back_from_any_layout(spark):
+    texts = {1: ["short", "chat"], 2: ["x" * 500], 3: ["x" * 500, "second part"], 4: ["section"] * 5}
+    rows = [(conv_id, turn, "assistant", text) for conv_id, own in texts.items() for turn, text in enumerate(own)]
+    records = format_chats(small_table(spark, rows, TURNS), section_turns=4, record_bytes=100)
+    marks = sorted(records.select("conv_id", "whole").collect())
+    assert marks == [(1, True), (2, True), (3, False), (3, False), (4, False), (4, False)]
+    assert {key: row[1:5] for key, row in by_id(digest_chats(records.repartition(5))).items()} == {
+        key: expected_digest([("assistant", text) for text in own]) for key, own in texts.items()
+    }
+
+
 def test_an_empty_table(spark):
     assert digest_chats(format_chats(small_table(spark, [], TURNS))).collect() == []
 
