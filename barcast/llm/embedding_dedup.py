@@ -1,10 +1,11 @@
 """Groups of near-duplicate embeddings, found in sharded HNSW graphs.
 
 Equal vectors are represented by one of them. The rest of each label are dealt at random into shards of
-bounded size, each with a graph of its own, and every two shards of a label meet in one task, where one
-queries the other. The task first widens its beam until an audit against brute force passes. Each hit
-is followed along the graph's short edges, so a crowd of near copies is found whole however narrow the
-beam, and each candidate is verified in double precision. Tasks return counts and stars, never all pairs.
+bounded size. The task that builds a shard's graph queries it with the shard's own vectors, and every two
+shards of a label then meet in one task, where one queries the other. A task first widens its beam until
+an audit against brute force passes. Each hit is followed along the graph's short edges, so a crowd of
+near copies is found whole however narrow the beam, and each candidate is verified in double precision.
+Tasks return counts and stars, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from barcast.llm.arrays import offsets_of, run_starts, sorted_distinct
 from barcast.llm.components import connected_components, least_ids, merge_labels
@@ -31,7 +34,7 @@ MEETINGS_PER_TASK = 4
 GRAPH_ROUNDING = 1e-4
 
 NODE_COLUMNS = ["vec_id", "draw", "copies", "vector"]
-NODES = "space binary, shard long, shards long, vec_id long, draw long, copies long, vector array<double>"
+LINKS = pa.schema({"vec_id": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,14 @@ def embedding_groups(embeddings: DataFrame, search: VectorSearch = VectorSearch(
 
     A label of n vectors takes n * n / (2 * ``shard_vectors``) searches, in tasks of bounded size.
     """
-    rows = settle(_comparable(embeddings), "vectors")
+    vectors = _comparable(embeddings)
+    rows = vectors.groupBy("vec_id").agg(F.expr("max(struct(space, fingerprint)) AS content"))
+    rows = settle(rows.select("vec_id", "content.*"), "vector-fingerprints")
     distinct = rows.where("space IS NOT NULL").groupBy("space", "fingerprint")
-    distinct = distinct.agg(*map(F.expr, ("min(vec_id) AS vec_id", "count(*) AS copies", "first(vector) AS vector")))
-    distinct = settle(distinct, "distinct-vectors")
+    distinct = settle(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
 
-    found = settle(_search_shards(build_graphs(distinct, search), search), "vector-links")
+    graphs = _build_graphs(distinct, vectors, search)
+    found = graphs.where("links > 0").select(LINKS.names).union(_search_other_shards(graphs, search))
     partners = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
     summary = distinct.join(partners, "vec_id", "left").join(components, "vec_id", "left")
@@ -84,11 +89,12 @@ def embedding_groups(embeddings: DataFrame, search: VectorSearch = VectorSearch(
     return groups.withColumn("kept", F.expr("vec_id = component_id"))
 
 
-def build_graphs(distinct: DataFrame, search: VectorSearch) -> DataFrame:
-    """The index: one row per vector, with its shard and its ``neighbours`` there, from the bottom layer up."""
+def _build_graphs(distinct: DataFrame, vectors: DataFrame, search: VectorSearch) -> DataFrame:
+    """The index: per distinct vector its shard, its ``neighbours`` from the bottom layer up, and its links there."""
     keyed = distinct.withColumns({"key": F.xxhash64("space"), "draw": F.xxhash64("vec_id")})
     counts = keyed.groupBy("key").agg(F.ceil(F.count("*") / search.shard_vectors).alias("shards"))
-    nodes = look_up(keyed, settle(counts, "shard-counts"), "key")
+    contents = vectors.select("fingerprint", "vector").dropDuplicates(["fingerprint"])
+    nodes = look_up(keyed, settle(counts, "shard-counts"), "key").join(contents, "fingerprint")
     nodes = nodes.selectExpr("space", "pmod(draw, shards) AS shard", "shards", *NODE_COLUMNS)
 
     def build(shard: pa.Table) -> pa.Table:
@@ -97,39 +103,51 @@ def build_graphs(distinct: DataFrame, search: VectorSearch) -> DataFrame:
         table = np.hstack([np.pad(layer, ((0, len(shard) - len(layer)), (0, 0))) for layer in layers])
         widths = sum(layer.shape[1] * (np.arange(len(shard)) < len(layer)) for layer in layers)
         neighbours = table[np.arange(table.shape[1]) < widths[:, None]]
-        return shard.append_column("neighbours", pa.ListArray.from_arrays(offsets_of(widths), neighbours))
+        shard = shard.append_column("neighbours", pa.ListArray.from_arrays(offsets_of(widths), neighbours))
+        found = _meet(shard, None, search)
+        return shard.append_column("links", found["links"]).append_column("root", found["root"])
 
     shards = group_in_tasks(nodes, "space", "shard", tasks=distinct.count() / search.shard_vectors)
-    return settle(shards.applyInArrow(build, f"{NODES}, neighbours array<int>"), "graphs")
+    schema = StructType([*nodes.schema, *StructType.fromDDL("neighbours array<int>, links long, root long")])
+    return settle(shards.applyInArrow(build, schema), "graphs")
 
 
 def _comparable(embeddings: DataFrame) -> DataFrame:
-    """One row per id. Vectors are compared within a ``space``; those that link with nothing have none."""
-    given = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "cast(embedding AS array<double>) AS vector")
-    once = given.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.expr("max(struct(label, vector)) AS row"))
+    """Each ``vector`` with the ``space`` it is compared in and a 128-bit ``fingerprint`` that equal ones there share.
+
+    A vector that links with nothing has no space, and a fingerprint of its own. Single-precision
+    vectors stay so until a task compares them, which halves what is shuffled and stored.
+    """
+    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", f"cast(embedding AS {kind}) AS vector")
     usable = F.expr(
         "label IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('infinity'))"
     )
-    rows = once.select("vec_id", "row.*")
     rows = rows.withColumn("space", F.when(usable, F.expr("unhex(md5(concat_ws(' ', size(vector), label)))")))
-    content = F.coalesce(F.expr("concat(space, binary(string(vector)))"), F.expr("binary(string(vec_id))"))
-    return rows.select("vec_id", "space", F.unhex(F.md5(content)).alias("fingerprint"), "vector")
+    content = "space, vector, if(space IS NULL, vec_id, null)"
+    fingerprint = f"struct(xxhash64(0, {content}) AS high, xxhash64(1, {content}) AS low) AS fingerprint"
+    return rows.where("vec_id IS NOT NULL").selectExpr("vec_id", "space", fingerprint, "vector")
 
 
-def _search_shards(graphs: DataFrame, search: VectorSearch) -> DataFrame:
+def _search_other_shards(graphs: DataFrame, search: VectorSearch) -> DataFrame:
     """Per meeting of two shards, each linked vector's number of ``links`` there and the ``root`` it leads to."""
-    hosts = graphs.selectExpr(
-        "space", "shard AS host", "explode(sequence(shard, shards - 1)) AS guest", *NODE_COLUMNS, "neighbours"
+    hosts = graphs.where("shards > 1 AND shard < shards - 1").selectExpr(
+        "space", "shard AS host", "explode(sequence(shard + 1, shards - 1)) AS guest", *NODE_COLUMNS, "neighbours"
+    )
+    guests = graphs.where("shard > 0").selectExpr(
+        "space", "explode(sequence(0L, shard - 1)) AS host", "shard AS guest", *NODE_COLUMNS
     )
-    guests = graphs.selectExpr("space", "explode(sequence(0L, shard)) AS host", "shard AS guest", *NODE_COLUMNS)
 
-    def meet(key: tuple[pa.Scalar, ...], host: pa.Table, guest: pa.Table) -> pa.Table:
-        return _meet(host.sort_by("draw"), None if key[1] == key[2] else guest.sort_by("draw"), search)
+    def meet(host: pa.Table, guest: pa.Table) -> pa.Table:
+        if not len(host) or not len(guest):
+            return LINKS.empty_table()
+        found = _meet(host.sort_by("draw"), guest.sort_by("draw"), search)
+        return found.filter(pc.greater(found["links"], 0))
 
-    sides = hosts, guests.where("host != guest").toDF(*guests.columns)
+    sides = hosts, guests.toDF(*guests.columns)
     tasks = total(graphs, "shards") / (2 * search.shard_vectors * MEETINGS_PER_TASK)
     hosting, visiting = (group_in_tasks(side, "space", "host", "guest", tasks=tasks) for side in sides)
-    return hosting.cogroup(visiting).applyInArrow(meet, "vec_id long, links long, root long")
+    return settle(hosting.cogroup(visiting).applyInArrow(meet, from_arrow_schema(LINKS)), "vector-links")
 
 
 def _meet(host: pa.Table, guest: pa.Table | None, search: VectorSearch) -> pa.Table:
@@ -150,7 +168,7 @@ def _meet(host: pa.Table, guest: pa.Table | None, search: VectorSearch) -> pa.Ta
         links[inside] += copies[some] @ linked
         left, right = np.nonzero(linked)
         labels = merge_labels(labels, some[left], inside[right])
-    return pa.table({"vec_id": ids, "links": links, "root": least_ids(labels, ids)}).filter(links > 0)
+    return pa.table([ids, links, least_ids(labels, ids)], LINKS)
 
 
 def _candidates(
@@ -208,7 +226,7 @@ def _graph(shard: pa.Table) -> Graph:
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     return _normalized(np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]))
 

@@ -1,4 +1,4 @@
-from math import inf, nan
+from math import cos, inf, nan, sin
 
 import numpy as np
 import pytest
@@ -36,17 +36,26 @@ def test_crowds_pairs_copies_and_a_chain(spark, shard_vectors):
     assert_matches_sql(groups, queries_sql.EMBEDDING_DUPLICATES, embeddings=embeddings)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("shard_vectors", [1, 20_000], ids=["some shards empty", "one shard"])
+def test_odd_rows(spark, shard_vectors):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]]
     rows = [(vector, 1) for vector in useless * 2] + [([1.0, 1.0], None)] * 2 + [([1.0, 1.0], 2), ([1.0, 1.0, 0.0], 1)]
     rows += [([1.0, 1.0], 1), ([1e30, 1e30], 1), ([1e-30, 1e-30], 1), ([2.0], 1), ([3.0], 1), ([-3.0], 1)]
     numbered = [(at, *row) for at, row in enumerate(rows)]
     embeddings = small_table(spark, [*numbered, numbered[16], (None, [1.0, 1.0], 1)], EMBEDDINGS)
-    found = by_id(embedding_groups(with_clashing_columns(embeddings)))
+    found = by_id(embedding_groups(with_clashing_columns(embeddings), VectorSearch(shard_vectors=shard_vectors)))
     linked = {16: (2, 16), 17: (2, 16), 18: (2, 16), 19: (1, 19), 20: (1, 19)}
     assert {key: row[1:3] for key, row in found.items()} == {key: linked.get(key, (0, key)) for key in range(len(rows))}
 
 
+def test_double_precision_vectors_are_not_rounded(spark):
+    # Rounded to single precision, the two tilted vectors would be mirror images with one cosine.
+    inside, outside = np.arccos([0.98 + 1e-12, 0.98 - 1e-12]).tolist()
+    rows = [(at, [cos(angle), sin(angle)], "topic") for at, angle in enumerate([0.0, inside, -outside])]
+    groups = embedding_groups(small_table(spark, rows, "vec_id long, embedding array<double>, label string"))
+    assert sorted(groups.collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_an_empty_table(spark):
     assert embedding_groups(small_table(spark, [], EMBEDDINGS)).collect() == []
 
