@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from barcast.llm import queries
+from barcast.llm.model_store import save_model
 
+FITS = (queries.quality_model, queries.toxicity_model)
+SCORERS = (queries.quality_scores, queries.toxicity_scores)
 JOBS = (
     queries.quality_rules,
-    queries.quality_scores,
-    queries.toxicity_scores,
+    *FITS,
+    *SCORERS,
     queries.license_scan,
     queries.near_duplicates,
     queries.embedding_duplicates,
@@ -25,17 +28,24 @@ JOBS = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and write its result as Parquet."""
+    """Run one job and write its result: a Parquet table, or a fitted model."""
     parser = argparse.ArgumentParser(prog="barcast.llm", description="Jobs from documents to training data.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.add_argument("--source", required=True, help="folder of NAME.parquet tables")
         command.add_argument("--output", required=True, help="folder to create for the result")
+        if job in SCORERS:
+            command.add_argument("--model", dest="model_folder", help="folder of a saved model")
         command.set_defaults(job=job)
-    options = parser.parse_args(arguments)
-    spark = SparkSession.builder.appName(f"barcast {options.job.__name__}").getOrCreate()
-    options.job(spark, options.source).write.parquet(options.output)
+    options = vars(parser.parse_args(arguments))
+    job, source, output = (options.pop(name) for name in ("job", "source", "output"))
+    spark = SparkSession.builder.appName(f"barcast {job.__name__}").getOrCreate()
+    result = job(spark, source, **options)
+    if job in FITS:
+        save_model(spark, result, output)
+    else:
+        result.write.parquet(output)
 
 
 if __name__ == "__main__":

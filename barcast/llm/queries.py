@@ -14,6 +14,7 @@ from barcast.llm.jaccard_join import near_duplicate_groups
 from barcast.llm.labelled import Holdout
 from barcast.llm.licenses import license_spans, summarize_licenses
 from barcast.llm.mixing import mix_sources, word_count
+from barcast.llm.model_store import load_quality_model, load_toxicity_model
 from barcast.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from barcast.llm.quality_classifier import QualityModel, fit_quality_model
 from barcast.llm.quality_rules import apply_quality_rules
@@ -45,14 +46,16 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return summarize_licenses(license_spans(read_table(spark, folder, "documents")))
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is to be good."""
-    return _predictions(quality_model(spark, folder).score(read_table(spark, folder, "documents")), QUALITY_HOLDOUT)
+def quality_scores(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """How likely each document is to be good, by a saved model or else by one fitted on the folder's labels."""
+    model = load_quality_model(spark, model_folder) if model_folder else quality_model(spark, folder)
+    return _predictions(model.score(read_table(spark, folder, "documents")), QUALITY_HOLDOUT)
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is to be toxic."""
-    return _predictions(toxicity_model(spark, folder).score(read_table(spark, folder, "documents")), TOXICITY_HOLDOUT)
+def toxicity_scores(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """How likely each document is to be toxic, by a saved model or else by one fitted on the folder's labels."""
+    model = load_toxicity_model(spark, model_folder) if model_folder else toxicity_model(spark, folder)
+    return _predictions(model.score(read_table(spark, folder, "documents")), TOXICITY_HOLDOUT)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.errors import ModelError
 from barcast.llm import queries
+from barcast.llm.__main__ import main
+from barcast.llm.model_store import load_quality_model, load_toxicity_model, save_model
 from barcast.llm.quality_classifier import QualityTraining, dual_coordinate_descent, fit_quality_model, log_count_ratios
-from barcast.llm.toxicity import ToxicityTraining, fit_toxicity_model
+from barcast.llm.toxicity import ConstantModel, ToxicityTraining, fit_toxicity_model
 from barcast.llm.toxicity_features import FEATURES, FOLDS, toxicity_features
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, labels, prose, with_clashing_columns
 
@@ -88,6 +91,36 @@ def test_too_few_labels_for_any_lexicon(spark):
     assert len(model.lexicon) == 0 and all(0 <= row.score <= 1 for row in model.score(docs).collect())
 
 
+@pytest.mark.parametrize("name, load", [("quality_model", load_quality_model), ("toxicity_model", load_toxicity_model)])
+def test_a_saved_model_gives_the_very_same_scores(spark, request, tmp_path, name, load):
+    model, docs = request.getfixturevalue(name), documents(spark, [*ODD_TEXTS, "ba$$$ de$$$", "you grobnik"])
+    save_model(spark, model, f"{tmp_path}/model")
+    assert by_id(load(spark, f"{tmp_path}/model").score(docs)) == by_id(model.score(docs))
+
+
+def test_a_model_is_neither_overwritten_nor_mistaken_for_another(spark, tmp_path):
+    save_model(spark, ConstantModel(0.0), f"{tmp_path}/model")
+    with pytest.raises(ModelError, match="already exists"):
+        save_model(spark, ConstantModel(1.0), f"{tmp_path}/model")
+    assert load_toxicity_model(spark, f"{tmp_path}/model") == ConstantModel(0.0)
+    with pytest.raises(ModelError, match="other inputs"):
+        load_quality_model(spark, f"{tmp_path}/model")
+    (tmp_path / "stopped" / "summary").mkdir(parents=True)
+    for name in ("absent", "stopped"):
+        with pytest.raises(ModelError, match="no complete model"):
+            load_toxicity_model(spark, f"{tmp_path}/{name}")
+
+
+def test_the_command_line_fits_once_and_scores_a_corpus_without_labels(spark, tmp_path):
+    for folder in ("labelled", "new"):
+        documents(spark, ["one text", None]).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+    labels(spark, "quality", [0, 0]).write.parquet(f"{tmp_path}/labelled/labels.parquet")
+    model, scores = f"{tmp_path}/model", f"{tmp_path}/scores"
+    main(["quality-model", "--source", f"{tmp_path}/labelled", "--output", model])
+    main(["quality-scores", "--source", f"{tmp_path}/new", "--model", model, "--output", scores])
+    assert [row.predicted for row in spark.read.parquet(scores).collect()] == [0, 0]
+
+
 def test_junk_is_recognised_in_words_never_seen(spark, quality_model):
     rows = by_id(quality_model.score(documents(spark, ["quite new words here", "quite$$$ new$$$ words$$$ here$$$"])))
     assert rows[0].score > 0.5 > rows[1].score
