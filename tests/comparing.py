@@ -1,24 +1,21 @@
 """Comparing results regardless of row order and of float noise."""
 
 import math
-import os
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.building import SOURCE_TABLES
-
 
 def run_sql(sql, folder):
-    """The result of a DuckDB statement over the source tables in a folder."""
+    """The result of a DuckDB statement over the Parquet tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SOURCE_TABLES:
-            if os.path.exists(folder.delivered(table)):
-                connection.read_parquet(folder.delivered(table)).create_view(table.name)
+        for table in Path(folder.path).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
