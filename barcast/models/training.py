@@ -1,41 +1,34 @@
-"""Fitting boosted trees with MLlib and converting them to the stored layout.
+"""Fitting boosted trees and converting them to the stored layout.
 
-MLlib has no missing values, so a null feature is fitted as the lowest double: it then goes left at
-every split, which the stored layout states as ``missing_left``. MLlib also has no starting score; its
-first tree plays that part at full weight, and the learning rate applies from the second tree on.
+The method is that of MLlib's gradient-boosted trees. A null feature is fitted as the lowest double: it
+then goes left at every split, which the stored layout states as ``missing_left``. There is no starting
+score; the first tree plays that part at full weight, and the learning rate applies from the second on.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from math import ceil, isqrt
-from sys import float_info
+from contextlib import closing
+from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.errors import ModelError, TrainingError
+from barcast.models.binning import MAX_BINS, bin_edges, binned_blocks, comparable, to_bins
+from barcast.models.boosting import Residuals, Tree, boost, feature_draws, logistic_residuals, squared_residuals
 from barcast.models.ensemble import MAX_DEPTH, Ensemble, Node
 from barcast.models.scoring import raw_score
 from barcast.models.stopping import PATIENCE, loss_by_round, until_stop
-from barcast.runtime.workspace import enable_checkpoints
-from barcast.schemas import BAR_KEY, FEATURES
+from barcast.schemas import FEATURES
 
-# Every tree level is a Spark job, so small inputs get few tasks and large ones tasks of bounded size.
-# In between, the number of tasks and their size both grow with the square root of the rows.
-ROWS_PER_TASK_GROWTH = 40
-MIN_ROWS_PER_TASK = 15_000
-MAX_ROWS_PER_TASK = 2_000_000
-
-# An MLlib classifier's trees add up to half the log-odds.
+# A classifier's trees add up to half the log-odds while it is fitted.
 LOG_ODDS_PER_MARGIN = 2.0
 
-SPLIT_OR_LEAF = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+LABEL_SIGN = "CASE label WHEN 1 THEN 1Y WHEN 0 THEN -1Y ELSE raise_error('a label must be 0 or 1') END"
 
 
 @dataclass(frozen=True)
@@ -54,6 +47,10 @@ class Boosting:
     def __post_init__(self) -> None:
         if self.max_depth > MAX_DEPTH or self.trees < 1:
             raise ValueError(f"a model holds one or more trees of depth {MAX_DEPTH} at most")
+        if not (0 < self.learning_rate <= 1 and 0 < self.feature_fraction <= 1):
+            raise ValueError("the learning rate and the feature fraction must be above 0 and at most 1")
+        if self.max_depth < 0 or self.min_leaf_rows < 1 or not 2 <= self.max_bins <= MAX_BINS:
+            raise ValueError(f"a fit needs a depth of 0 or more, rows in every leaf and 2 to {MAX_BINS} bins")
 
 
 FULL_SIZE = Boosting()
@@ -71,31 +68,35 @@ class StoppedFit:
 
     model: Ensemble
     losses: list[float]
-    fitted: GBTClassificationModel
+    fitted: list[Tree]
+    edges: list[np.ndarray]
     features: tuple[str, ...]
 
     def verify(self, copy: Ensemble, rows: DataFrame, tolerance: float = 1e-9) -> None:
-        """Fail unless ``copy`` scores every row as MLlib itself does with the trees that were kept."""
-        whole = _to_ensemble(self.fitted, copy.version, self.features)
-        expected = LOG_ODDS_PER_MARGIN * vector_to_array("rawPrediction")[1]
-        if len(whole) > len(self.model):
-            expected -= raw_score(whole.trees(len(self.model), len(whole)))
-        scored = self.fitted.transform(rows.withColumn("features", _feature_vector(self.features)))
-        gap = scored.select(F.max(F.abs(raw_score(copy) - expected))).collect()[0][0]
+        """Fail unless ``copy`` scores every row as the kept trees do on the bins they were fitted with."""
+        fitted, edges = self.fitted, self.edges
+
+        @F.arrow_udf("double")
+        def as_fitted(*features: pa.Array) -> pa.Array:
+            bins = to_bins(features, edges)
+            return pa.array(LOG_ODDS_PER_MARGIN * sum(tree.values(bins) for tree in fitted))
+
+        gap = rows.select(F.max(F.abs(raw_score(copy) - as_fitted(*comparable(self.features))))).collect()[0][0]
         if gap is not None and not gap <= tolerance:
             raise ModelError(f"model {copy.version} scores up to {gap} away from the model as fitted")
 
 
 def fit_classifier(rows: DataFrame, settings: Boosting, version: str) -> Ensemble:
     """Fit exactly ``settings.trees`` trees to the 0/1 ``label`` of a model matrix."""
-    examples, _ = _examples(rows, settings.features, "label")
-    return _to_ensemble(GBTClassifier(**_parameters(settings)).fit(examples), version, settings.features)
+    edges, trees = _start_fit(rows, F.expr(LABEL_SIGN), logistic_residuals, settings)
+    return _to_ensemble(list(trees), edges, LOG_ODDS_PER_MARGIN, version, settings.features)
 
 
 def fit_regressor(rows: DataFrame, target: str, settings: Boosting, version: str) -> Ensemble:
     """Fit exactly ``settings.trees`` trees to a numeric column of a model matrix, by squared error."""
-    examples, _ = _examples(rows, settings.features, target)
-    return _to_ensemble(GBTRegressor(**_parameters(settings)).fit(examples), version, settings.features)
+    checked = f"if(abs({target}) < double('infinity'), double({target}), raise_error('a target must be finite'))"
+    edges, trees = _start_fit(rows, F.expr(checked), squared_residuals, settings)
+    return _to_ensemble(list(trees), edges, 1.0, version, settings.features)
 
 
 def fit_until_no_gain(
@@ -103,70 +104,42 @@ def fit_until_no_gain(
 ) -> StoppedFit:
     """Fit a classifier until ``patience`` rounds bring no lower loss on ``holdout``; keep the best round.
 
-    MLlib can neither wait for a loss to recover nor continue a fit. The number of trees is therefore
-    guessed from the rows, since more rows overfit later. If that curve has not stopped, a longer fit
-    follows; it begins with the same trees, so the guess affects only the cost and not the model.
+    The losses are measured whenever the fit reaches the first round at which it could stop.
     """
-    examples, count = _examples(train, settings.features, "label")
-    trees = min(settings.trees, patience + 1 + isqrt(count) // 10)
-    while True:
-        fitted = GBTClassifier(**_parameters(replace(settings, trees=trees))).fit(examples)
-        model = _to_ensemble(fitted, version, settings.features)
-        curve = sorted(until_stop(loss_by_round(holdout, [model]), patience).collect())
-        if not curve:
-            raise TrainingError("there are no held-out rows to stop on")
-        stop = curve[-1]
-        if stop.round_no - stop.best_round >= patience or trees == settings.trees:
-            losses = [point.log_loss for point in curve]
-            return StoppedFit(model.trees(0, stop.best_round), losses, fitted, settings.features)
-        trees = min(settings.trees, patience + 3 * stop.best_round)
-
-
-def _parameters(settings: Boosting) -> dict[str, object]:
-    return {
-        "maxIter": settings.trees,
-        "stepSize": settings.learning_rate,
-        "maxDepth": settings.max_depth,
-        "featureSubsetStrategy": str(float(settings.feature_fraction)),
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": settings.max_bins,
-        "seed": settings.seed,
-    }
-
-
-def _feature_vector(features: Sequence[str]) -> Column:
-    # greatest() skips nulls, which makes a missing feature the lowest double.
-    clamped = (f"least(greatest({name}, {-float_info.max}d), {float_info.max}d)" for name in features)
-    return array_to_vector(F.expr(f"array({', '.join(clamped)})"))
-
-
-def _examples(rows: DataFrame, features: Sequence[str], target: str) -> tuple[DataFrame, int]:
-    """Vectors and labels, and their number. The layout depends only on the rows, as MLlib samples by position."""
-    spark, count = rows.sparkSession, rows.count()
+    edges, trees = _start_fit(train, F.expr(LABEL_SIGN), logistic_residuals, settings)
+    fitted, best_round = [], 1
+    with closing(trees):
+        while len(fitted) < min(settings.trees, best_round + patience):
+            fitted += islice(trees, best_round + patience - len(fitted))
+            model = _to_ensemble(fitted, edges, LOG_ODDS_PER_MARGIN, version, settings.features)
+            curve = sorted(until_stop(loss_by_round(holdout, [model]), patience).collect())
+            if not curve:
+                raise TrainingError("there are no held-out rows to stop on")
+            best_round = curve[-1].best_round
+    losses = [point.log_loss for point in curve]
+    return StoppedFit(model.trees(0, best_round), losses, fitted[:best_round], edges, settings.features)
+
+
+def _start_fit(
+    rows: DataFrame, target: Column, residuals: Residuals, settings: Boosting
+) -> tuple[list[np.ndarray], Iterator[Tree]]:
+    """Each feature's bin edges, and the trees, which are fitted to all rows as they are asked for."""
+    count, features, depth = rows.count(), settings.features, settings.max_depth
     if count == 0:
         raise TrainingError("there are no rows to train on")
-    enable_checkpoints(spark)
-    rows_per_task = min(max(ROWS_PER_TASK_GROWTH * isqrt(count), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
-    laid_out = rows.repartition(ceil(count / rows_per_task), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-    examples = laid_out.select(_feature_vector(features).alias("features"), F.col(target).alias("label"))
-    return examples.checkpoint(), count
+    edges = bin_edges(rows, count, features, settings.max_bins, settings.seed)
+    blocks = binned_blocks(rows, count, features, edges, target.alias("_target"))
+    draws = feature_draws(rows.sparkSession, len(features), settings.feature_fraction, depth, settings.seed)
+    draws = islice(draws, settings.trees)
+    return edges, boost(blocks, residuals, draws, settings.learning_rate, depth, settings.min_leaf_rows)
 
 
 def _to_ensemble(
-    fitted: GBTClassificationModel | GBTRegressionModel, version: str, features: Sequence[str]
+    trees: Sequence[Tree], edges: Sequence[np.ndarray], scale: float, version: str, features: Sequence[str]
 ) -> Ensemble:
-    scale = LOG_ODDS_PER_MARGIN if isinstance(fitted, GBTClassificationModel) else 1.0
-    # The description lists every tree's nodes in preorder, with doubles in full precision.
-    listing = SPLIT_OR_LEAF.finditer(fitted.toDebugString)
-
-    def subtree(tree_no: int, node_no: int, weight: float) -> Iterator[Node]:
-        feature, threshold, prediction = next(listing).groups()
-        if prediction is not None:
-            yield Node(tree_no, node_no, leaf_value=scale * weight * float(prediction))
-            return
-        yield Node(tree_no, node_no, FEATURES.index(features[int(feature)]), float(threshold), True)
-        yield from subtree(tree_no, 2 * node_no, weight)
-        yield from subtree(tree_no, 2 * node_no + 1, weight)
-
-    trees = (subtree(tree_no, 1, weight) for tree_no, weight in enumerate(fitted.treeWeights, start=1))
-    return Ensemble(version, (node for tree in trees for node in tree))
+    nodes = []
+    for tree_no, tree in enumerate(trees, start=1):
+        for node_no, (at, last_left) in tree.splits.items():
+            nodes.append(Node(tree_no, node_no, FEATURES.index(features[at]), float(edges[at][last_left]), True))
+        nodes += [Node(tree_no, node_no, leaf_value=scale * value) for node_no, value in tree.leaves.items()]
+    return Ensemble(version, nodes)

@@ -46,7 +46,7 @@ def train(
     """Fit on the earlier dates, measure on the last ones, and save the model in place of ``version``.
 
     The test rows also choose the stopping round, so the figures lean slightly optimistic. A model that
-    does not score them as MLlib's own trees do raises ModelError and is not saved.
+    does not score them as the fitted trees do raises ModelError and is not saved.
     """
     matrix = model_matrix(with_side(dataset.read(DATASET), test_fraction))
     spans = matrix.groupBy("side").agg(

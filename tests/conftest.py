@@ -1,5 +1,7 @@
+import json
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
@@ -81,3 +83,34 @@ def configure(spark):
 def as_if_large(configure):
     """Plan as on big data: nothing is small enough to broadcast unasked, and partitions stay apart."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def cost(spark, tmp_path_factory):
+    """Run an action with an event log of its own, and add up what its tasks read and shuffled."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(action, *arguments):
+        folder = tmp_path_factory.mktemp("events")
+        location, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener("log", no_attempt, location, plain)
+        context.listenerBus().waitUntilEmpty()
+        logger.start()
+        context.addSparkListener(logger)
+        try:
+            action(*arguments)
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        assert tasks
+        return SimpleNamespace(
+            rows_read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            rows_shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+            bytes_shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        )
+
+    return measure
