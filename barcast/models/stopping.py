@@ -24,15 +24,15 @@ def log_losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
 
 
-def loss_by_round(rows: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
-    """Each model's mean log loss after each of its trees, from one pass over the labelled rows."""
+def loss_by_round(rows: DataFrame, models: Sequence[Ensemble], skip: int = 0) -> DataFrame:
+    """Each model's mean log loss after each of its trees but the first ``skip``, from one pass over the rows."""
 
     def losses(batch: pa.RecordBatch) -> np.ndarray:
         features, labels = features_of(batch), batch["label"].to_numpy()
-        staged = (model.tree_scores(features).cumsum(axis=1) for model in models)
+        staged = (model.tree_scores(features).cumsum(axis=1)[:, skip:] for model in models)
         return np.concatenate([[], *(log_losses(scores, labels[:, None]).sum(axis=0) for scores in staged)])
 
-    rounds = [(model.version, round_no + 1) for model in models for round_no in range(len(model))]
+    rounds = [(model.version, round_no + 1) for model in models for round_no in range(skip, len(model))]
     names = small_table(
         rows.sparkSession,
         [(position, *entry) for position, entry in enumerate(rounds)],

@@ -23,6 +23,7 @@ from barcast.models.boosting import Residuals, Tree, boost, feature_draws, logis
 from barcast.models.ensemble import MAX_DEPTH, Ensemble, Node
 from barcast.models.scoring import raw_score
 from barcast.models.stopping import PATIENCE, loss_by_round, until_stop
+from barcast.runtime.literals import small_table
 from barcast.schemas import FEATURES
 
 # A classifier's trees add up to half the log-odds while it is fitted.
@@ -104,17 +105,19 @@ def fit_until_no_gain(
 ) -> StoppedFit:
     """Fit a classifier until ``patience`` rounds bring no lower loss on ``holdout``; keep the best round.
 
-    The losses are measured whenever the fit reaches the first round at which it could stop.
+    Whenever the fit reaches the first round at which it could stop, the new rounds' losses are measured.
     """
     edges, trees = _start_fit(train, F.expr(LABEL_SIGN), logistic_residuals, settings)
-    fitted, best_round = [], 1
+    fitted, measured, best_round = [], [], 1
     with closing(trees):
         while len(fitted) < min(settings.trees, best_round + patience):
             fitted += islice(trees, best_round + patience - len(fitted))
             model = _to_ensemble(fitted, edges, LOG_ODDS_PER_MARGIN, version, settings.features)
-            curve = sorted(until_stop(loss_by_round(holdout, [model]), patience).collect())
-            if not curve:
+            new_rounds = loss_by_round(holdout, [model], skip=len(measured))
+            measured += new_rounds.collect()
+            if not measured:
                 raise TrainingError("there are no held-out rows to stop on")
+            curve = sorted(until_stop(small_table(train.sparkSession, measured, new_rounds.schema), patience).collect())
             best_round = curve[-1].best_round
     losses = [point.log_loss for point in curve]
     return StoppedFit(model.trees(0, best_round), losses, fitted[:best_round], edges, settings.features)

@@ -10,8 +10,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from barcast.models import binning, boosting
-from barcast.models.training import Boosting, fit_classifier, fit_regressor
+from barcast.models import binning, boosting, training
+from barcast.models.stopping import loss_by_round
+from barcast.models.training import Boosting, fit_classifier, fit_regressor, fit_until_no_gain
 from barcast.runtime.workspace import materialize
 from barcast.schemas import FEATURES
 
@@ -20,7 +21,7 @@ ROWS = 6000
 
 @pytest.fixture(scope="module")
 def matrix(spark):
-    noise = (f"nullif(xxhash64(id, {slot}) % {9**(slot % 4 + 1)} / 9, 0) AS {name}" for slot, name in enumerate(FEATURES))
+    noise = (f"nullif(xxhash64(id, {no}) % {9 ** (no % 4 + 1)} / 9, 0) AS {name}" for no, name in enumerate(FEATURES))
     keys = "id AS asset_id", "DATE '2024-01-01' + int(id % 40) AS trading_date", "string(id % 3) AS sector"
     rows = spark.range(ROWS, numPartitions=3).selectExpr(*keys, "if(id % 40 < 34, 'train', 'test') AS side", *noise)
     rows = rows.selectExpr("*", "coalesce(return_1d, 1) + xxhash64(asset_id) / 5e18 AS move")
@@ -49,3 +50,27 @@ def test_the_trees_are_those_of_mllib(matrix, learner):
 def test_more_trees_shuffle_nothing_more(matrix, cost):
     one, three = (cost(fit_classifier, matrix, Boosting(trees=trees, max_depth=2), "m") for trees in (1, 3))
     assert three.rows_shuffled == one.rows_shuffled
+
+
+def test_stopping_measures_each_round_once(matrix, monkeypatch):
+    rounds = []
+
+    def recorded(*arguments, **options):
+        curve = loss_by_round(*arguments, **options)
+        rounds.extend(point.round_no for point in curve.collect())
+        return curve
+
+    monkeypatch.setattr(training, "loss_by_round", recorded)
+    fit = fit_until_no_gain(matrix, matrix, Boosting(trees=12, max_depth=1), "m", patience=3)
+    assert sorted(rounds) == list(range(1, 13))
+    assert fit.losses == approx([point.log_loss for point in sorted(loss_by_round(matrix, [fit.model]).collect())])
+
+
+def test_tasks_blocks_and_caches_do_not_change_the_trees(spark, matrix, monkeypatch):
+    settings, held = Boosting(trees=8, max_depth=2), set(spark.sparkContext._jsc.getPersistentRDDs())
+    expected = fit_classifier(matrix, settings, "m")
+    monkeypatch.setattr(binning, "MIN_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(binning, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(boosting, "TREES_PER_LINEAGE", 6)
+    assert list(fit_classifier(matrix, settings, "m").nodes()) == list(expected.nodes())
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
