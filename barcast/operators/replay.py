@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import utc_date
-from barcast.operators.bars import LOOKBACK_DAYS, newest_bars, with_asset
+from barcast.operators.bars import LOOKBACK_DAYS, asset_history, with_asset
 from barcast.operators.cross_section import benchmark_table, daily_totals, with_benchmarks
 from barcast.operators.feed import UPDATE_ORDER
 from barcast.operators.indicators import FEATURE_HISTORY, with_indicators
@@ -33,42 +33,102 @@ def features_as_known(
     """The scorable rows of each run (``as_of``) twice: as it saw them, and with ``hindsight`` of all versions.
 
     An asset has at most one version per bar and day however much it floods the feed, so its versions
-    fit in one row. Each run filters that row, and only the bars behind its newest features are shuffled.
+    fit in one row. A return or a bar's features are computed once for the span of runs that see them alike.
     """
+    histories = with_asset(_histories(stored, versions, runs, lookback_days), assets, "sector")
+    histories = on_all_cores(materialize(histories, "version-histories"))
+
+    day = ("as_of", "hindsight", "trading_date")
+    spans = daily_totals(_returns(histories, lookback_days), by=("hindsight", "sector", "first_run", "last_run"))
+    sums = (F.sum(name).alias(name) for name in ("bars", "with_return", "return_sum"))
+    means = benchmark_table(_in_each_run(spans, runs).groupBy(*day, "sector").agg(*sums), day)
+    return scorable(with_benchmarks(_in_each_run(_newest(histories, lookback_days), runs), means, day))
+
+
+def _histories(stored: DataFrame, versions: DataFrame, runs: Sequence[date], lookback_days: int) -> DataFrame:
+    """Per asset, with and without ``hindsight``, its ``versions`` in order, each ``seen_from`` and ``seen_to`` a day.
+
+    A version that came by its own date counts as seen from the first run, as no run looks ahead. Its
+    bar starts at position ``place``; ``anchor`` is where the last earlier bar that was never late does.
+    """
+    first, last = (F.lit(pick(runs, default=None)).cast("date") for pick in (min, max))
     everything = versions.unionByName(stored, allowMissingColumns=True)
-    if runs:
-        everything = everything.where(F.col("trading_date") >= F.date_sub(F.lit(runs[0]), lookback_days))
+    everything = everything.where(F.col("trading_date").between(F.date_sub(first, lookback_days), last))
     bar = "OVER (PARTITION BY asset_id, trading_date ORDER BY known_from NULLS FIRST)"
     lived = everything.repartition("asset_id").selectExpr("*", f"lead(known_from) {bar} AS replaced_on")
-    version = F.struct("trading_date", "known_from", "replaced_on", *FEATURE_INPUTS)
-    histories = lived.groupBy("asset_id").agg(F.sort_array(F.collect_list(version)).alias("versions"))
-    histories = materialize(with_asset(histories, assets, "sector"), "version-histories")
-
-    is_seen = f"""bar.trading_date BETWEEN as_of - {lookback_days} AND as_of AND if(
-        hindsight,
-        bar.replaced_on IS NULL,
-        (bar.known_from <= as_of) IS NOT FALSE AND (bar.replaced_on > as_of) IS NOT FALSE)"""
-    views = (
-        on_all_cores(histories)
-        .withColumn("as_of", F.explode(F.lit(list(runs)).cast("array<date>")))
-        .withColumn("hindsight", F.explode(F.lit([False, True])))
-        # As a generator's output, the filtered bars are computed once and not in every later expression.
-        .selectExpr("asset_id", "sector", "as_of", "hindsight", f"explode(array(filter(versions, bar -> {is_seen})))")
-        .withColumnRenamed("col", "bars")
+    seen = (
+        lived.selectExpr("*", "explode(array(false, true)) AS hindsight")
+        .where("replaced_on IS NULL OR (NOT hindsight AND replaced_on > trading_date)")
+        .withColumn("late_on", F.expr("if(NOT hindsight AND known_from > trading_date, known_from, null)"))
+        .withColumns({"seen_from": F.greatest("late_on", first), "seen_to": F.least(F.expr("replaced_on - 1"), last)})
     )
+    history = Window.partitionBy("asset_id", "hindsight").orderBy(F.unix_date("trading_date"))
+    on_time = F.when(F.col("seen_from") == first, F.col("place"))
+    anchor = F.zeroifnull(F.max(on_time).over(history.rangeBetween(Window.unboundedPreceding, -1)))
+    placed = seen.withColumn("place", F.rank().over(history) - 1).withColumn("anchor", anchor)
+    version = F.struct("trading_date", "seen_from", "seen_to", "place", "anchor", *FEATURE_INPUTS)
+    histories = placed.groupBy("asset_id", "hindsight").agg(F.sort_array(F.collect_list(version)).alias("versions"))
+    starts = F.sort_array(F.array_union(F.array(first), "versions.seen_from"))
+    return histories.withColumns({"starts": starts, "final_run": last})
 
-    daily = "try_divide(bar.close_price, get(bars, at - 1).close_price) - 1 AS return_1d"
-    returns = views.selectExpr("*", f"inline(transform(bars, (bar, at) -> struct(bar.trading_date, {daily})))")
-    day = ("as_of", "hindsight", "trading_date")
-    means = benchmark_table(daily_totals(returns, by=("as_of", "hindsight", "sector")), day)
 
-    # Indicators run per asset, so each view of an asset stands in as an asset of its own.
-    windows = views.where(F.size("bars") >= FEATURE_HISTORY).selectExpr(
-        "struct(asset_id, sector, as_of, hindsight) AS asset_id",
-        f"inline(slice(bars, -{FEATURE_HISTORY}, {FEATURE_HISTORY}))",
+def _returns(histories: DataFrame, lookback_days: int) -> DataFrame:
+    """Each version's return over each version that was for a time the bar before it, with the runs that saw it.
+
+    Going back from a bar, a version precedes it until one of those in between becomes known.
+    """
+    predecessors = """
+        sequence(bar.place - 1, bar.anchor), array(bar.place - 1),
+        (found, at) -> if(
+            versions[at].seen_from < versions[element_at(found, -1)].seen_from, concat(found, array(at)), found)"""
+    measured = f"""transform(found, (at, no) -> struct(
+        bar.trading_date,
+        try_divide(bar.close_price, versions[at].close_price) - 1 AS return_1d,
+        greatest(bar.trading_date, bar.seen_from, versions[at].seen_from) AS first_run,
+        least(bar.seen_to, versions[at].trading_date + {lookback_days}, versions[get(found, no - 1)].seen_from - 1)
+            AS last_run))"""
+    each = f"transform(filter(versions, bar -> bar.place > 0), bar -> aggregate({predecessors}, found -> {measured}))"
+    return histories.selectExpr("hindsight", "sector", f"inline(flatten({each}))")
+
+
+def _newest(histories: DataFrame, lookback_days: int) -> DataFrame:
+    """The own features of each bar, with the runs for which it is the newest and has that history behind it.
+
+    Between two days with late versions an asset's history only grows, so one pass serves all those runs.
+    """
+    periods = "transform(starts, (since, at) -> struct(since, least(get(starts, at + 1) - 1, final_run) AS through))"
+    is_seen = f"""bar.trading_date BETWEEN since - {lookback_days} AND through
+        AND since BETWEEN bar.seen_from AND bar.seen_to"""
+    # Indicators run per asset, so each period of an asset stands in as an asset of its own.
+    views = histories.selectExpr("*", f"inline({periods})").selectExpr(
+        "struct(asset_id, sector, hindsight, since, through) AS asset_id",
+        # As a generator's output, the filtered bars are computed once and not in every later expression.
+        f"explode(array(filter(versions, bar -> {is_seen}))) AS bars",
     )
-    newest = newest_bars(with_indicators(windows)).select("asset_id.*", "trading_date", *OWN_FEATURES)
-    return scorable(with_benchmarks(newest, means, day))
+    oldest = f"greatest(1, size(filter(bars, bar -> bar.trading_date <= asset_id.since)) - {FEATURE_HISTORY - 1})"
+    windows = views.selectExpr("asset_id", f"inline(slice(bars, {oldest}, size(bars)))")
+    spans = with_indicators(windows).select(
+        "asset_id.*",
+        "trading_date",
+        *OWN_FEATURES,
+        F.lag("trading_date", FEATURE_HISTORY - 1).over(asset_history()).alias("oldest_date"),
+        F.lead("trading_date").over(asset_history()).alias("next_date"),
+    )
+    return spans.where("oldest_date IS NOT NULL").selectExpr(
+        *BAR_KEY,
+        "sector",
+        "hindsight",
+        *OWN_FEATURES,
+        "greatest(since, trading_date) AS first_run",
+        f"least(through, next_date - 1, oldest_date + {lookback_days}) AS last_run",
+    )
+
+
+def _in_each_run(rows: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Each row once for every run (``as_of``) from its ``first_run`` through its ``last_run``."""
+    days = "explode(if(first_run <= last_run, sequence(unix_date(first_run), unix_date(last_run)), null)) AS as_of"
+    dated = rows.selectExpr("*", days).withColumn("as_of", F.date_from_unix_date("as_of"))
+    return dated.where(F.col("as_of").isin(list(runs))).drop("first_run", "last_run")
 
 
 def against_hindsight(calls: DataFrame) -> DataFrame:
