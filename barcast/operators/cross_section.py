@@ -77,6 +77,13 @@ def benchmark_table(totals: DataFrame, day: Sequence[str] = DAY) -> DataFrame:
     return materialize(daily_means(totals, day).selectExpr(*wanted), "daily-means")
 
 
+def recorded_benchmarks(rows: DataFrame) -> DataFrame:
+    """The ``benchmark_table`` that these rows' market and sector means were taken from."""
+    groups = rows.groupBy(*DAY, F.expr("struct(sector) AS _sector"))
+    means = groups.agg(*(F.max(name).alias(name) for name in ("market_return_1d", "sector_return_1d")))
+    return materialize(means, "daily-means")
+
+
 def with_benchmarks(rows: DataFrame, means: DataFrame, day: Sequence[str] = DAY) -> DataFrame:
     """Add the market and sector mean of each row's date, and its ``return_1d`` in excess of each.
 

@@ -8,8 +8,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.operators.bar_sets import with_membership
 from barcast.operators.bars import asset_history, distinct_bars, trading_dates, with_asset
-from barcast.operators.cross_section import benchmark_table, daily_returns, daily_totals, with_benchmarks
+from barcast.operators.cross_section import (
+    benchmark_table,
+    daily_returns,
+    daily_totals,
+    recorded_benchmarks,
+    with_benchmarks,
+)
 from barcast.operators.indicators import INDICATOR_HISTORY, with_daily_return, with_indicators, with_price_indicators
 from barcast.runtime.concurrency import concurrently
 from barcast.runtime.workspace import materialize
@@ -43,43 +50,64 @@ def dataset_changes(read_dataset: Reader, read_prices: Reader, assets: DataFrame
     and as far ahead as the longest window; only those rows get new indicators. It also moves the
     means of its own date and of its next bar's, where every stored row gets new benchmarks. Rows of
     the result that are not ``is_trainable`` have to leave the dataset.
+
+    The dates that need new means are found from the closes alone, so the wide rows are computed once
+    and are neither shuffled nor stored on the way.
     """
     own_columns = [name for name in DATASET.columns if name not in BENCHMARKS]
+    prices = read_prices(revised.select("asset_id"))
+    closes = with_price_indicators(_with_reach(distinct_bars(prices, ["close_price"]), revised))
+    flags = "_reached", "_moves_means", is_trainable().alias("_trainable")
+    affected = materialize(closes.select(*BAR_KEY, "return_1d", *flags), "affected")
+    reached = affected.where("_reached")
+
+    def read_others(*arguments: object, **options: object) -> DataFrame:
+        done = affected.selectExpr("asset_id AS _done").distinct()
+        return read_prices(*arguments, **options).join(done, F.expr("asset_id <=> _done"), "left_anti")
+
+    def means_on(dates: list[date]) -> DataFrame:
+        own = affected.where(F.col("trading_date").isin(dates)).select(*BAR_KEY, "return_1d")
+        returns = own.union(_returns_on(dates, read_others).select(own.columns))
+        return benchmark_table(daily_totals(with_asset(returns, assets, "sector")))
+
+    # On the other dates the means stand, and are needed again only for a row that enters the dataset.
+    moved = trading_dates(reached.where("_moves_means"))
+    is_moved = F.col("trading_date").isin(moved)
+    steady = reached.where(~is_moved)
+    known = read_dataset(steady.select(*BAR_KEY)).where(~is_moved)
+    dates = [*moved, *trading_dates(steady.where("_trainable").join(known, list(BAR_KEY), "left_anti"))]
+    standing = with_asset(known.where(~F.col("trading_date").isin(dates)).drop("sector"), assets, "sector")
+    new_means, old_means, on_moved_dates = concurrently(
+        revised.sparkSession,
+        lambda: means_on(dates),
+        lambda: recorded_benchmarks(standing),
+        lambda: read_dataset(reached.where("_moves_means").select("trading_date")),
+    )
+
+    recomputed = with_indicators(_with_reach(distinct_bars(prices), revised)).where("_reached")
+    bystanders = with_membership(on_moved_dates, reached, "_reached").where("NOT _reached")
+    rows = with_asset(recomputed, assets, *ASSETS.columns).select(own_columns).union(bystanders.select(own_columns))
+    return with_benchmarks(rows, new_means.union(old_means))
+
+
+def _with_reach(bars: DataFrame, revised: DataFrame) -> DataFrame:
+    """Add whether a revision has ``_reached`` each bar's indicators, and whether it ``_moves_means`` on its date."""
     history = asset_history()
-    affected = (
-        distinct_bars(read_prices(revised.select("asset_id")))
-        .join(revised.selectExpr(*BAR_KEY, "1 AS _revised"), list(BAR_KEY), "left")
-        .withColumn("_revisions", F.count("_revised").over(history))
+    # One row per asset meets the bars where they lie, whereas a join by bar would shuffle them twice more.
+    dates = revised.groupBy("asset_id").agg(F.collect_set("trading_date").alias("_revised"))
+    counted = bars.join(dates, "asset_id", "left").selectExpr(
+        *bars.columns, "array_contains(_revised, trading_date) AS _revised"
     )
 
     def revisions_at(offset: int) -> Column:
         beyond = F.col("_revisions") if offset > 0 else F.lit(0)
         return F.coalesce(F.lead("_revisions", offset).over(history), beyond)
 
-    reached = (
-        with_indicators(affected)
-        .withColumn("_reached", revisions_at(1) > revisions_at(-INDICATOR_HISTORY))
-        .withColumn("_moves_means", F.col("_revisions") > revisions_at(-2))
-        .where("_reached")
+    return counted.withColumn("_revisions", F.count_if("_revised").over(history)).select(
+        *bars.columns,
+        (revisions_at(1) > revisions_at(-INDICATOR_HISTORY)).alias("_reached"),
+        (F.col("_revisions") > revisions_at(-2)).alias("_moves_means"),
     )
-    described = with_asset(reached, assets, *ASSETS.columns).selectExpr(*own_columns, "_moves_means")
-    recomputed = materialize(described, "recomputed")
-
-    # On the other dates the means stand, and are needed again only for a row that enters the dataset.
-    known = read_dataset(recomputed.select(*BAR_KEY)).select(*BAR_KEY, *BENCHMARKS, F.lit(True).alias("_stored"))
-    recomputed = materialize(recomputed.join(known, list(BAR_KEY), "left"), "compared")
-    needs_means = recomputed.where(F.col("_moves_means") | (is_trainable() & F.isnull("_stored")))
-    dates = trading_dates(needs_means)
-    means, on_moved_dates = concurrently(
-        revised.sparkSession,
-        lambda: benchmark_table(daily_totals(with_asset(_returns_on(dates, read_prices), assets, "sector"))),
-        lambda: read_dataset(recomputed.where("_moves_means").select("trading_date")),
-    )
-
-    has_new_means = F.col("trading_date").isin(dates)
-    bystanders = on_moved_dates.join(recomputed, list(BAR_KEY), "left_anti").select(own_columns)
-    renewed = with_benchmarks(recomputed.where(has_new_means).select(own_columns).union(bystanders), means)
-    return renewed.unionByName(recomputed.where(~has_new_means).select(DATASET.columns))
 
 
 def _returns_on(dates: list[date], read_prices: Reader) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.operators.bar_sets import with_membership
 from barcast.operators.hot_keys import join_around_hot_keys
 from barcast.schemas import Table
 
@@ -38,7 +39,10 @@ def apply_changes(base: DataFrame, changes: DataFrame, table: Table, overlapping
         return untouched.unionByName(changes.where("NOT _deleted").select(base.columns)).select(base.columns)
 
     is_changed = [base[name].eqNullSafe(changes[name]) for name in key]
-    untouched = base.join(changes, is_changed, "left_anti")
+    if table.wide_bars:
+        untouched = with_membership(base, changes, "_changed").where("NOT _changed").drop("_changed")
+    else:
+        untouched = base.join(changes, is_changed, "left_anti")
     if table.version.fields:
         rivals = base.where(F.isnotnull(table.version.names[-1])).join(changes, is_changed, "left_semi")
         winners = newest_version(rivals.union(changes.select(base.columns)), key, table.version.names)

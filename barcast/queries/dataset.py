@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.operators.bar_sets import with_membership
 from barcast.operators.correlation import pairwise_correlations
 from barcast.operators.dataset import build_profile
 from barcast.operators.feature_stats import population_stability, quantile_edges, summaries
@@ -25,10 +26,10 @@ def refresh_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dataset, bring it up to date with the price feed, and return it with new rows marked."""
     source, output = open_source(spark, data_dir), output_folder(spark, "dataset")
     build_dataset(source, output)
-    before = output.read(DATASET).selectExpr(*BAR_KEY, "true AS was_there")
+    before = output.read(DATASET).select(*BAR_KEY).dropna()
     refresh(source, output)
-    rows = output.read(DATASET).join(before, list(BAR_KEY), "left")
-    return rows.selectExpr(*DATASET.columns, "was_there IS NULL AS is_new")
+    rows = with_membership(output.read(DATASET), before, "was_there")
+    return rows.selectExpr(*DATASET.columns, "NOT was_there AS is_new")
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

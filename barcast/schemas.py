@@ -80,7 +80,8 @@ class Table:
     are stored with each row and the greatest version of a key wins, whenever it was written.
     ``hot_keys`` says that one key, which is then never null, may hold any number of rows. A table is
     partitioned by the month of ``dated_by``, a date that never changes for a key, and its files are
-    sorted by ``sorted_by``, so that a filter on those columns can skip most of each.
+    sorted by ``sorted_by``, so that a filter on those columns can skip most of each. ``wide_bars`` are
+    keyed by asset and date, and have too many columns to be shuffled for a lookup of their keys.
 
     Asset ids are declared as numbers, but rows that bring text ids keep them as they are.
     """
@@ -92,6 +93,7 @@ class Table:
     hot_keys: bool = False
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    wide_bars: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -156,6 +158,7 @@ DATASET = Table(
         ]
     ),
     BAR_KEY,
+    wide_bars=True,
 )
 MODEL_NODES = Table(
     "model_nodes",
