@@ -1,8 +1,10 @@
 """The booster against MLlib's own, and what a fit costs, on made-up rows."""
 
 import re
+from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
-import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from barcast.models import binning, boosting, training
+from barcast.models import binning, boosting, experiments, training
 from barcast.models.stopping import loss_by_round
 from barcast.models.training import Boosting, fit_classifier, fit_regressor, fit_until_no_gain
 from barcast.runtime.workspace import materialize
@@ -74,3 +76,9 @@ def test_tasks_blocks_and_caches_do_not_change_the_trees(spark, matrix, monkeypa
     monkeypatch.setattr(boosting, "TREES_PER_LINEAGE", 6)
     assert list(fit_classifier(matrix, settings, "m").nodes()) == list(expected.nodes())
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
+def test_a_fit_that_goes_on_grows_no_tree_twice(matrix):
+    with patch.object(boosting, "_grow", wraps=boosting._grow) as grow:
+        fit = fit_until_no_gain(matrix, matrix, Boosting(trees=14, max_depth=1), "m", patience=4)
+    assert grow.call_count == len(fit.model) == 14
