@@ -82,3 +82,10 @@ def test_a_fit_that_goes_on_grows_no_tree_twice(matrix):
     with patch.object(boosting, "_grow", wraps=boosting._grow) as grow:
         fit = fit_until_no_gain(matrix, matrix, Boosting(trees=14, max_depth=1), "m", patience=4)
     assert grow.call_count == len(fit.model) == 14
+
+
+def test_a_fit_writes_no_copy_of_its_rows(spark, matrix):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.rglob("*"))
+    fit_classifier(matrix, Boosting(trees=2, max_depth=1), "m")
+    assert folder.is_dir() and set(folder.rglob("*")) <= before
