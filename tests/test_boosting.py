@@ -89,3 +89,8 @@ def test_a_fit_writes_no_copy_of_its_rows(spark, matrix):
     before = set(folder.rglob("*"))
     fit_classifier(matrix, Boosting(trees=2, max_depth=1), "m")
     assert folder.is_dir() and set(folder.rglob("*")) <= before
+
+
+def test_long_text_ids_add_nothing_to_the_shuffle_of_a_fit(matrix, cost):
+    named = matrix.withColumn("asset_id", F.sha2(F.col("asset_id").cast("string"), 256))
+    assert cost(fit_classifier, named, Boosting(trees=1, max_depth=1), "m").bytes_shuffled < 20 * ROWS
