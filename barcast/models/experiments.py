@@ -15,7 +15,7 @@ from barcast.errors import TrainingError
 from barcast.functions.numeric import clipped, log_loss, sigmoid
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import chosen_score, raw_score, scores_by_model
-from barcast.models.training import Boosting, fit_classifier, fit_regressor
+from barcast.models.training import Boosting, fit_classifier, fit_classifiers, fit_regressor
 from barcast.operators.bars import trading_dates
 from barcast.operators.matrix import RETURN_LIMIT, held_out, train_side, with_side
 from barcast.operators.metrics import classification_metrics
@@ -86,7 +86,7 @@ def ablate(
 ) -> DataFrame:
     """Fit one model per set of features on the same rows, and measure each on the test side."""
     train = train_side(matrix)
-    models = _fit_all({name: (train, replace(settings, features=used)) for name, used in feature_sets.items()})
+    models = fit_classifiers(train, {name: replace(settings, features=used) for name, used in feature_sets.items()})
     train_rows = train.count()
     sets = small_table(
         matrix.sparkSession,

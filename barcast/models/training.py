@@ -7,14 +7,16 @@ score; the first tree plays that part at full weight, and the learning rate appl
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.errors import ModelError, TrainingError
@@ -23,6 +25,7 @@ from barcast.models.boosting import Residuals, Tree, boost, feature_draws, logis
 from barcast.models.ensemble import MAX_DEPTH, Ensemble, Node
 from barcast.models.scoring import raw_score
 from barcast.models.stopping import PATIENCE, loss_by_round, until_stop
+from barcast.runtime.concurrency import concurrently
 from barcast.runtime.literals import small_table
 from barcast.schemas import FEATURES
 
@@ -89,14 +92,24 @@ class StoppedFit:
 
 def fit_classifier(rows: DataFrame, settings: Boosting, version: str) -> Ensemble:
     """Fit exactly ``settings.trees`` trees to the 0/1 ``label`` of a model matrix."""
-    edges, trees = _start_fit(rows, F.expr(LABEL_SIGN), logistic_residuals, settings)
-    return _to_ensemble(list(trees), edges, LOG_ODDS_PER_MARGIN, version, settings.features)
+    return fit_classifiers(rows, {version: settings})[0]
+
+
+def fit_classifiers(rows: DataFrame, fits: Mapping[str, Boosting]) -> list[Ensemble]:
+    """One classifier per version, side by side. The rows are read, binned and shuffled once for all."""
+    examples = _examples(rows, LABEL_SIGN, *fits.values())
+
+    def fit(version: str, settings: Boosting) -> Ensemble:
+        edges, trees = examples.start_fit(logistic_residuals, settings)
+        return _to_ensemble(list(trees), edges, LOG_ODDS_PER_MARGIN, version, settings.features)
+
+    return concurrently(rows.sparkSession, *(partial(fit, *entry) for entry in fits.items()))
 
 
 def fit_regressor(rows: DataFrame, target: str, settings: Boosting, version: str) -> Ensemble:
     """Fit exactly ``settings.trees`` trees to a numeric column of a model matrix, by squared error."""
     checked = f"if(abs({target}) < double('infinity'), double({target}), raise_error('a target must be finite'))"
-    edges, trees = _start_fit(rows, F.expr(checked), squared_residuals, settings)
+    edges, trees = _examples(rows, checked, settings).start_fit(squared_residuals, settings)
     return _to_ensemble(list(trees), edges, 1.0, version, settings.features)
 
 
@@ -107,7 +120,7 @@ def fit_until_no_gain(
 
     Whenever the fit reaches the first round at which it could stop, the new rounds' losses are measured.
     """
-    edges, trees = _start_fit(train, F.expr(LABEL_SIGN), logistic_residuals, settings)
+    edges, trees = _examples(train, LABEL_SIGN, settings).start_fit(logistic_residuals, settings)
     fitted, measured, best_round = [], [], 1
     with closing(trees):
         while len(fitted) < min(settings.trees, best_round + patience):
@@ -123,18 +136,33 @@ def fit_until_no_gain(
     return StoppedFit(model.trees(0, best_round), losses, fitted[:best_round], edges, settings.features)
 
 
-def _start_fit(
-    rows: DataFrame, target: Column, residuals: Residuals, settings: Boosting
-) -> tuple[list[np.ndarray], Iterator[Tree]]:
-    """Each feature's bin edges, and the trees, which are fitted to all rows as they are asked for."""
-    count, features, depth = rows.count(), settings.features, settings.max_depth
+@dataclass(frozen=True)
+class _Examples:
+    """Binned rows, with the bin edges of their features in the blocks' order."""
+
+    spark: SparkSession
+    edges: dict[str, np.ndarray]
+    blocks: RDD[Block]
+
+    def start_fit(self, residuals: Residuals, settings: Boosting) -> tuple[list[np.ndarray], Iterator[Tree]]:
+        """The edges of the features in use, and the trees, which are fitted to all rows as they are asked for."""
+        used, depth = [list(self.edges).index(name) for name in settings.features], settings.max_depth
+        blocks = self.blocks.map(lambda block: (block[0][used], *block[1:]))
+        draws = feature_draws(self.spark, len(used), settings.feature_fraction, depth, settings.seed)
+        draws = islice(draws, settings.trees)
+        trees = boost(blocks, residuals, draws, settings.learning_rate, depth, settings.min_leaf_rows)
+        return [self.edges[name] for name in settings.features], trees
+
+
+def _examples(rows: DataFrame, target: str, *fits: Boosting) -> _Examples:
+    if len({(fit.max_bins, fit.seed) for fit in fits}) != 1:
+        raise ValueError("fits that share their rows must share max_bins and seed")
+    count, features = rows.count(), list(dict.fromkeys(name for fit in fits for name in fit.features))
     if count == 0:
         raise TrainingError("there are no rows to train on")
-    edges = bin_edges(rows, count, features, settings.max_bins, settings.seed)
-    blocks = binned_blocks(rows, count, features, edges, target.alias("_target"))
-    draws = feature_draws(rows.sparkSession, len(features), settings.feature_fraction, depth, settings.seed)
-    draws = islice(draws, settings.trees)
-    return edges, boost(blocks, residuals, draws, settings.learning_rate, depth, settings.min_leaf_rows)
+    edges = bin_edges(rows, count, features, fits[0].max_bins, fits[0].seed)
+    blocks = binned_blocks(rows, count, features, edges, F.expr(f"{target} AS _target"))
+    return _Examples(rows.sparkSession, dict(zip(features, edges, strict=True)), blocks)
 
 
 def _to_ensemble(

@@ -94,3 +94,12 @@ def test_a_fit_writes_no_copy_of_its_rows(spark, matrix):
 def test_long_text_ids_add_nothing_to_the_shuffle_of_a_fit(matrix, cost):
     named = matrix.withColumn("asset_id", F.sha2(F.col("asset_id").cast("string"), 256))
     assert cost(fit_classifier, named, Boosting(trees=1, max_depth=1), "m").bytes_shuffled < 20 * ROWS
+
+
+def test_an_ablation_bins_its_rows_once_and_fits_the_same_trees(matrix):
+    with patch.object(training, "binned_blocks", wraps=binning.binned_blocks) as binned:
+        experiments.ablate(matrix, Boosting(trees=1, max_depth=1))
+    assert binned.call_count == 1
+    fits = {name: Boosting(trees=2, max_depth=2, features=FEATURES[at::2]) for at, name in enumerate("ab")}
+    for model in training.fit_classifiers(matrix, fits):
+        assert list(model.nodes()) == list(fit_classifier(matrix, fits[model.version], "m").nodes())
