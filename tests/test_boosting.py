@@ -103,3 +103,8 @@ def test_an_ablation_bins_its_rows_once_and_fits_the_same_trees(matrix):
     fits = {name: Boosting(trees=2, max_depth=2, features=FEATURES[at::2]) for at, name in enumerate("ab")}
     for model in training.fit_classifiers(matrix, fits):
         assert list(model.nodes()) == list(fit_classifier(matrix, fits[model.version], "m").nodes())
+
+
+def test_more_trees_per_sector_shuffle_nothing_more(matrix, cost):
+    one, three = (cost(experiments.fit_by_sector, matrix, Boosting(trees=trees, max_depth=1)) for trees in (1, 3))
+    assert three.rows_shuffled == one.rows_shuffled
