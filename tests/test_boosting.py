@@ -108,3 +108,7 @@ def test_an_ablation_bins_its_rows_once_and_fits_the_same_trees(matrix):
 def test_more_trees_per_sector_shuffle_nothing_more(matrix, cost):
     one, three = (cost(experiments.fit_by_sector, matrix, Boosting(trees=trees, max_depth=1)) for trees in (1, 3))
     assert three.rows_shuffled == one.rows_shuffled
+
+
+def test_a_walk_shuffles_blocks_and_not_the_rows_of_each_fold(matrix, cost):
+    assert cost(experiments.walk_forward, matrix, Boosting(trees=2, max_depth=1)).rows_shuffled < ROWS / 10
