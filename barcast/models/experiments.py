@@ -62,7 +62,7 @@ def tune(
     periods = with_side(train_side(matrix))
     fit, validation = train_side(periods), held_out(periods)
     grid = [replace(settings, max_depth=depth, learning_rate=rate) for depth, rate in sorted(product(depths, rates))]
-    models = _fit_all({f"trial:{no}": (fit, trial) for no, trial in enumerate(grid)})
+    models = fit_classifiers(fit, {f"trial:{no}": trial for no, trial in enumerate(grid)})
 
     scores = validation.select("label", *(raw_score(model).alias(model.version) for model in models))
     means = (F.avg(log_loss(F.col(model.version), F.col("label"))) for model in models)

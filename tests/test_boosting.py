@@ -112,3 +112,9 @@ def test_more_trees_per_sector_shuffle_nothing_more(matrix, cost):
 
 def test_a_walk_shuffles_blocks_and_not_the_rows_of_each_fold(matrix, cost):
     assert cost(experiments.walk_forward, matrix, Boosting(trees=2, max_depth=1)).rows_shuffled < ROWS / 10
+
+
+def test_tuning_bins_its_rows_once_for_all_trials(matrix):
+    with patch.object(training, "binned_blocks", wraps=binning.binned_blocks) as binned:
+        experiments.tune(matrix, "m", Boosting(trees=1), depths=(1, 2))
+    assert binned.call_count == 1
