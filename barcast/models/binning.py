@@ -47,7 +47,7 @@ def bin_edges(rows: DataFrame, count: int, features: Sequence[str], bins: int, s
 def to_bins(columns: Iterable[pa.Array], edges: Sequence[np.ndarray]) -> np.ndarray:
     """A (feature, row) array that holds b where a value is at most edge b and above the edge before."""
     pairs = zip(edges, as_matrix(columns).T, strict=True)
-    return np.array([cuts.searchsorted(values) for cuts, values in pairs], np.uint8)
+    return np.array([_cuts_below(cuts, values) for cuts, values in pairs])
 
 
 def binned_blocks(
@@ -67,6 +67,15 @@ def binned_blocks(
     return packed.repartition(tasks).rdd.mapPartitions(lambda records: _unpack(records, len(features)))
 
 
+def _cuts_below(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A binary search for all values at once, which unlike searchsorted() has no branch to mispredict."""
+    padded = np.concatenate([cuts, np.full(MAX_BINS - len(cuts), np.inf)])
+    below, width = np.zeros(len(values), np.uint8), MAX_BINS
+    while width := width // 2:
+        below += (padded[width - 1 :].take(below, mode="wrap") < values).view(np.uint8) * np.uint8(width)
+    return below
+
+
 def _unpack(records: Iterable[Row], features: int) -> Iterator[Block]:
     records = iter(records)
     for first in records:

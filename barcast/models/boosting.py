@@ -6,8 +6,9 @@ sums reach the driver, which picks the splits from them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+import gc
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache, partial
 from itertools import count
 from math import ceil, frexp, ldexp, log
 from operator import add
@@ -33,29 +34,32 @@ class Tree(NamedTuple):
     splits: dict[int, tuple[int, int]]
     leaves: dict[int, float]
 
-    def members(self, bins: np.ndarray) -> dict[int, np.ndarray]:
-        """Per node, a mask of the rows that reach it."""
-        reach = {1: np.ones(bins.shape[1], bool)}
-        for node, (feature, last_left) in self.splits.items():
-            reach[2 * node] = reach[node] & (bins[feature] <= last_left)
-            reach[2 * node + 1] = reach[node] ^ reach[2 * node]
-        return reach
+    def ends(self, bins: np.ndarray, marks: Mapping[int, int]) -> np.ndarray:
+        """The mark, below 256, of the unsplit node that each row reaches; 0 where that node has none."""
+        ends = {node: np.uint8(mark) for node, mark in marks.items()}
+        for node, (feature, last_left) in reversed(self.splits.items()):
+            left, right = ends.pop(2 * node, None), ends.pop(2 * node + 1, None)
+            # Unlike where(), these choices between the two sides have no branch to mispredict.
+            if left is not None and right is not None:
+                ends[node] = left ^ ((left ^ right) * (bins[feature] > last_left).view(np.uint8))
+            elif left is not None:
+                ends[node] = left * (bins[feature] <= last_left).view(np.uint8)
+            elif right is not None:
+                ends[node] = right * (bins[feature] > last_left).view(np.uint8)
+        return np.broadcast_to(ends[1], bins.shape[1])
 
     def values(self, bins: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""
-        by_number = np.zeros(max(self.leaves) + 1)
-        by_number[list(self.leaves)] = list(self.leaves.values())
-        ends = {node: np.uint8(node) for node in self.leaves}
-        for node, (feature, last_left) in reversed(self.splits.items()):
-            left, right = ends.pop(2 * node), ends.pop(2 * node + 1)
-            # Unlike where(), this choice between the two sides has no branch to mispredict.
-            ends[node] = left ^ ((left ^ right) * (bins[feature] > last_left).view(np.uint8))
-        return np.broadcast_to(by_number.take(ends[1]), bins.shape[1])
+        positions = {node: at for at, node in enumerate(self.leaves)}
+        return np.array(list(self.leaves.values())).take(self.ends(bins, positions), mode="wrap")
 
 
 def logistic_residuals(signs: np.ndarray, margins: np.ndarray) -> np.ndarray:
     """The negative gradient of twice the log loss, for labels -1 and 1 and margins of half the log-odds."""
-    return 4 * signs / (1 + np.exp(2 * signs * margins))
+    odds = 2 * signs * margins
+    np.exp(odds, out=odds)
+    odds += 1
+    return np.divide(4 * signs, odds, out=odds)
 
 
 def squared_residuals(targets: np.ndarray, margins: np.ndarray) -> np.ndarray:
@@ -70,10 +74,11 @@ def feature_draws(spark: SparkSession, features: int, fraction: float, depth: in
         chosen = np.tile(np.arange(features), (TREES_PER_DRAW * nodes, 1))
         if kept < features:
             generators = map(spark._jvm.java.util.Random, range(first, first + TREES_PER_DRAW))
-            places = (f"int(rand({one.nextLong()}L) * (id + 1))" for one in generators for _ in range(nodes))
-            others = spark.range(kept, features, numPartitions=1)
-            for feature, replaced in others.selectExpr("id", f"array({', '.join(places)})").collect():
-                chosen[np.arange(len(chosen)), replaced] = feature
+            draws = ", ".join(f"rand({one.nextLong()}L)" for one in generators for _ in range(nodes))
+            # Over listed values, Spark needs no job and compiles no code for these hundreds of expressions.
+            others = f"VALUES {', '.join(map(str, range(kept, features)))} AS others(id)"
+            for feature, drawn in spark.sql(f"SELECT id, array({draws}) AS drawn FROM {others}").collect():
+                chosen[np.arange(len(chosen)), (np.array(drawn) * (feature + 1)).astype(int)] = feature
         yield from np.split(chosen[:, :kept], TREES_PER_DRAW)
 
 
@@ -124,22 +129,37 @@ def _histograms(
     nodes: Sequence[int],
     blocks: Iterable[Block],
 ) -> Iterator[np.ndarray]:
-    """A task's (node, feature, bin) sums: residuals in the real part and the row count in the imaginary."""
-    sums = None
-    for bins, targets, margins in map(partial(_advanced, pending), blocks):
+    """A task's (node, feature, bin) sums: residuals in the real part and the row count in the imaginary.
+
+    The rows of all ``nodes`` are picked out together, and only they get margins and residuals.
+    """
+    _settle_worker()
+    sums, marks = None, {node: at for at, node in enumerate(nodes, start=1)}
+    for block in blocks:
         if sums is None:
-            sums = np.zeros((len(nodes), len(bins), MAX_BINS), complex)
-        reach = tree.members(bins)
-        for node, of_node in zip(nodes, sums, strict=True):
-            own = bins, targets, margins
-            if node > 1:
-                inside = np.flatnonzero(reach[node])
-                own = [values.take(inside, axis=-1) for values in own]
-            terms = np.rint((residuals(*own[1:]) if residuals else own[1]) / step) * step + 1j
-            for of_feature, places in zip(of_node, own[0], strict=True):
-                np.add.at(of_feature, places.astype(np.intp), terms)
+            sums = np.zeros((len(block[0]), len(nodes) * MAX_BINS), complex)
+        starts = np.uint16(0)
+        if tree.splits:
+            reached = tree.ends(block[0], marks)
+            inside = np.flatnonzero(reached > 0)
+            block = [values.take(inside, axis=-1, mode="wrap") for values in block]
+            starts = (reached.take(inside) - 1) * np.uint16(MAX_BINS)
+        bins, targets, margins = _advanced(pending, block)
+        steps = (residuals(targets, margins) if residuals else targets) / step
+        terms, places = np.full(len(steps), 1j), np.empty(len(steps), np.intp)
+        np.multiply(np.rint(steps, out=steps), step, out=terms.real)
+        for of_feature, own_bins in zip(sums, bins, strict=True):
+            places[:] = starts + own_bins
+            np.add.at(of_feature, places, terms)
     if sums is not None:
-        yield sums
+        yield sums.reshape(len(sums), len(nodes), MAX_BINS).swapaxes(0, 1)
+
+
+@cache
+def _settle_worker() -> None:
+    """Exempt the loaded modules from the garbage collection that follows each task and delays the next."""
+    gc.collect()
+    gc.freeze()
 
 
 def _grow(

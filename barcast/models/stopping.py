@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.models.ensemble import Ensemble
+from barcast.models.binning import Block
+from barcast.models.boosting import Tree
+from barcast.models.ensemble import LEAF, Ensemble
 from barcast.models.scoring import features_of
 from barcast.operators.batches import sum_over_batches
 from barcast.runtime.literals import small_table
@@ -24,8 +29,47 @@ def log_losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
 
 
-def loss_by_round(rows: DataFrame, models: Sequence[Ensemble], skip: int = 0) -> DataFrame:
-    """Each model's mean log loss after each of its trees but the first ``skip``, from one pass over the rows."""
+@dataclass(frozen=True)
+class BinnedRows:
+    """Rows whose targets are 0/1 labels, binned by the ``edges`` that a fit takes its thresholds from."""
+
+    spark: SparkSession
+    edges: dict[str, np.ndarray]
+    blocks: RDD[Block]
+
+    def losses(self, model: Ensemble, skip: int) -> list[float]:
+        """The mean log loss of a model of that fit after each of its trees but the first ``skip``."""
+        trees = self._on_bins(model)
+
+        def measure(block: Block) -> np.ndarray:
+            bins, labels, _ = block
+            scores, totals = np.zeros(len(labels)), [len(labels)]
+            for at, tree in enumerate(trees):
+                scores += tree.values(bins)
+                if at >= skip:
+                    totals.append(log_losses(scores, labels).sum())
+            return np.array(totals)
+
+        totals = self.blocks.map(measure).reduce(add)
+        return (totals[1:] / totals[0]).tolist()
+
+    def _on_bins(self, model: Ensemble) -> list[Tree]:
+        trees, features = {number: Tree({}, {}) for number in model.tree_numbers}, list(self.edges)
+        for node in model.nodes():
+            if node.slot == LEAF:
+                trees[node.tree_no].leaves[node.node_no] = node.leaf_value
+            else:
+                name = FEATURES[node.slot]
+                last_left = int(self.edges[name].searchsorted(node.threshold))
+                trees[node.tree_no].splits[node.node_no] = features.index(name), last_left
+        return list(trees.values())
+
+
+def loss_by_round(rows: DataFrame | BinnedRows, models: Sequence[Ensemble], skip: int = 0) -> DataFrame:
+    """Each model's mean log loss after each of its trees but the first ``skip``. A DataFrame is read once."""
+    if isinstance(rows, BinnedRows):
+        points = [(one.version, *point) for one in models for point in enumerate(rows.losses(one, skip), skip + 1)]
+        return small_table(rows.spark, points, "model_version string, round_no long, log_loss double")
 
     def losses(batch: pa.RecordBatch) -> np.ndarray:
         features, labels = features_of(batch), batch["label"].to_numpy()

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.errors import ModelError, TrainingError
-from barcast.models.binning import MAX_BINS, bin_edges, binned_blocks, comparable, to_bins
+from barcast.models.binning import MAX_BINS, Block, bin_edges, binned_blocks, comparable, to_bins
 from barcast.models.boosting import Residuals, Tree, boost, feature_draws, logistic_residuals, squared_residuals
 from barcast.models.ensemble import MAX_DEPTH, Ensemble, Node
 from barcast.models.scoring import raw_score
-from barcast.models.stopping import PATIENCE, loss_by_round, until_stop
+from barcast.models.stopping import PATIENCE, BinnedRows, loss_by_round, until_stop
 from barcast.runtime.concurrency import concurrently
 from barcast.runtime.literals import small_table
 from barcast.schemas import FEATURES
@@ -119,17 +119,17 @@ def fit_until_no_gain(
     """Fit a classifier until ``patience`` rounds bring no lower loss on ``holdout``; keep the best round.
 
     Whenever the fit reaches the first round at which it could stop, the new rounds' losses are measured.
+    The held-out rows are read and binned once for that.
     """
     edges, trees = _examples(train, LABEL_SIGN, settings).start_fit(logistic_residuals, settings)
+    binned = _binned_holdout(holdout, dict(zip(settings.features, edges, strict=True)))
     fitted, measured, best_round = [], [], 1
     with closing(trees):
         while len(fitted) < min(settings.trees, best_round + patience):
             fitted += islice(trees, best_round + patience - len(fitted))
             model = _to_ensemble(fitted, edges, LOG_ODDS_PER_MARGIN, version, settings.features)
-            new_rounds = loss_by_round(holdout, [model], skip=len(measured))
+            new_rounds = loss_by_round(binned, [model], skip=len(measured))
             measured += new_rounds.collect()
-            if not measured:
-                raise TrainingError("there are no held-out rows to stop on")
             curve = sorted(until_stop(small_table(train.sparkSession, measured, new_rounds.schema), patience).collect())
             best_round = curve[-1].best_round
     losses = [point.log_loss for point in curve]
@@ -165,6 +165,15 @@ def _examples(rows: DataFrame, target: str, *fits: Boosting) -> _Examples:
     return _Examples(rows.sparkSession, dict(zip(features, edges, strict=True)), blocks)
 
 
+def _binned_holdout(rows: DataFrame, edges: dict[str, np.ndarray]) -> BinnedRows:
+    if not (count := rows.count()):
+        raise TrainingError("there are no held-out rows to stop on")
+    # A saved model takes NaN for a missing value.
+    as_scored = rows.selectExpr(*(f"nanvl({name}, null) AS {name}" for name in edges), "label")
+    label = F.expr(f"tinyint({LABEL_SIGN} > 0) AS _target")
+    return BinnedRows(rows.sparkSession, edges, binned_blocks(as_scored, count, [*edges], [*edges.values()], label))
+
+
 def _to_ensemble(
     trees: Sequence[Tree], edges: Sequence[np.ndarray], scale: float, version: str, features: Sequence[str]
 ) -> Ensemble:

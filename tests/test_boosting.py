@@ -5,6 +5,8 @@ from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -118,3 +120,22 @@ def test_tuning_bins_its_rows_once_for_all_trials(matrix):
     with patch.object(training, "binned_blocks", wraps=binning.binned_blocks) as binned:
         experiments.tune(matrix, "m", Boosting(trees=1), depths=(1, 2))
     assert binned.call_count == 1
+
+
+def test_more_rounds_read_the_held_out_rows_no_more_often(matrix, cost):
+    few, many = (cost(fit_until_no_gain, matrix, matrix, Boosting(trees=n, max_depth=1), "m", 2) for n in (3, 7))
+    assert many.rows_read - few.rows_read < ROWS
+
+
+def test_the_held_out_losses_are_those_of_the_saved_model_on_odd_values(matrix):
+    odd = "array(double('nan'), double('inf'), double('-inf'), null, return_1d)[int(asset_id % 5)]"
+    holdout = matrix.withColumn("return_1d", F.expr(odd))
+    fit = fit_until_no_gain(matrix, holdout, Boosting(trees=3, features=FEATURES[::-2]), "m")
+    expected = [point.log_loss for point in sorted(loss_by_round(holdout, [fit.model]).collect())]
+    assert fit.losses[: len(fit.model)] == approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 127, 128, 255])
+def test_a_bin_is_the_number_of_edges_below_the_value(count):
+    edges, values = np.arange(float(count)), np.arange(-1, 257, 0.5)
+    assert binning.to_bins([pa.array(values)], [edges]).tolist() == [edges.searchsorted(values).tolist()]
