@@ -19,6 +19,9 @@ from barcast.runtime.workspace import materialize
 
 DAY = ("trading_date",)
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_MEAN = 128
+
 
 def daily_returns(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """One row per bar with its close, daily return and sector. Only closes are read and shuffled."""
@@ -77,6 +80,16 @@ def benchmark_table(totals: DataFrame, day: Sequence[str] = DAY) -> DataFrame:
     return materialize(daily_means(totals, day).selectExpr(*wanted), "daily-means")
 
 
+def broadcast_if_small(means: DataFrame) -> DataFrame:
+    """A ``benchmark_table`` for rows that are too wide to shuffle, whatever the session's settings.
+
+    It is measured, broadcast up to ``MAX_BROADCAST_BYTES``, and beyond that joined as usual.
+    """
+    size = f"{BYTES_PER_MEAN} + 2L * zeroifnull(octet_length(_sector.sector))"
+    is_small = means.selectExpr(f"zeroifnull(sum({size}))").collect()[0][0] <= MAX_BROADCAST_BYTES
+    return F.broadcast(means) if is_small else means
+
+
 def recorded_benchmarks(rows: DataFrame) -> DataFrame:
     """The ``benchmark_table`` that these rows' market and sector means were taken from."""
     groups = rows.groupBy(*DAY, F.expr("struct(sector) AS _sector"))

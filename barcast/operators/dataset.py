@@ -12,6 +12,7 @@ from barcast.operators.bar_sets import with_membership
 from barcast.operators.bars import asset_history, distinct_bars, trading_dates, with_asset
 from barcast.operators.cross_section import (
     benchmark_table,
+    broadcast_if_small,
     daily_returns,
     daily_totals,
     recorded_benchmarks,
@@ -34,13 +35,15 @@ def is_trainable() -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in DROP_REASONS.values()))
 
 
-def labelled_bars(prices: DataFrame, assets: DataFrame) -> DataFrame:
+def labelled_bars(prices: DataFrame, assets: DataFrame, measure_means: bool = False) -> DataFrame:
     """Every bar with all the dataset's columns; the dataset is those that are ``is_trainable``.
 
-    The means come from a pass over the closes alone, so the wide rows are never shuffled.
+    The means come from a pass over the closes alone, so the wide rows are not shuffled as long as the
+    means are broadcast. The session's threshold decides that, or with ``measure_means`` their own size.
     """
     rows = with_asset(with_indicators(distinct_bars(prices)), assets, *ASSETS.columns)
-    return with_benchmarks(rows, benchmark_table(daily_totals(daily_returns(prices, assets))))
+    means = benchmark_table(daily_totals(daily_returns(prices, assets)))
+    return with_benchmarks(rows, broadcast_if_small(means) if measure_means else means)
 
 
 def dataset_changes(read_dataset: Reader, read_prices: Reader, assets: DataFrame, revised: DataFrame) -> DataFrame:

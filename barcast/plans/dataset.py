@@ -41,7 +41,7 @@ def build_dataset(source: Source, output: Folder) -> BuildReport:
     """Compute features and labels over the whole price history and replace the stored dataset."""
     assets, prices = source.read(ASSETS), source.read(ASSET_PRICES)
     before_dropping = Observation()
-    bars = labelled_bars(prices, assets).observe(before_dropping, F.expr("count(*) AS bars"))
+    bars = labelled_bars(prices, assets, measure_means=True).observe(before_dropping, F.expr("count(*) AS bars"))
     dataset, absorbed = output.table(DATASET), output.table(ABSORBED_WRITE)
     if absorbed.exists():
         absorbed.overwrite(absorbed.read().limit(0))

@@ -2,9 +2,11 @@
 
 import re
 
+from barcast.operators import cross_section
 from barcast.operators.dataset import labelled_bars
+from barcast.plans.dataset import build_dataset
 from barcast.queries import dataset, dataset_sql, features, predictions, prices
-from barcast.schemas import ASSET_PRICES, ASSETS
+from barcast.schemas import ASSET_PRICES, ASSETS, DATASET
 from tests.comparing import assert_same_rows, final_plan, run_sql
 
 
@@ -45,3 +47,17 @@ def test_only_the_lookback_and_its_columns_are_read(spark, small, configure):
 def test_top_calls_are_cut_before_the_shuffle(spark, small):
     plan = final_plan(predictions.top_predictions(spark, small.path))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def test_a_build_shuffles_no_dataset_rows_where_the_session_broadcasts_nothing(medium, output, as_if_large, cost):
+    prices, assets = medium.read(ASSET_PRICES), medium.read(ASSETS)
+    totals = cross_section.daily_totals(cross_section.daily_returns(prices, assets))
+    beyond_means = cost(build_dataset, medium, output).rows_shuffled
+    beyond_means -= cost(cross_section.benchmark_table, totals).rows_shuffled
+    assert beyond_means < output.read(DATASET).count() / 10
+
+
+def test_means_beyond_the_bound_are_not_broadcast(small, as_if_large, monkeypatch):
+    monkeypatch.setattr(cross_section, "MAX_BROADCAST_BYTES", 1000)
+    rows = labelled_bars(small.read(ASSET_PRICES), small.read(ASSETS), measure_means=True)
+    assert "Broadcast" not in final_plan(rows)
