@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import chain
 from math import ceil
+from operator import or_
 from sys import float_info
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barcast.operators.batches import as_matrix
+from barcast.runtime.concurrency import concurrently
 from barcast.schemas import BAR_KEY
 
 MAX_BINS = 256
@@ -28,20 +32,34 @@ ROWS_PER_BLOCK = 60_000
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Part(NamedTuple):
+    """The rows that meet a condition, and how many they are."""
+
+    condition: Column
+    rows: int
+
+
 def comparable(features: Sequence[str]) -> list[Column]:
     """The features as finite numbers. greatest() skips nulls, which makes a missing one the lowest double."""
     return [F.expr(f"least(greatest({name}, {-float_info.max}d), {float_info.max}d) AS {name}") for name in features]
 
 
-def bin_edges(rows: DataFrame, count: int, features: Sequence[str], bins: int, seed: int) -> list[np.ndarray]:
-    """Per feature, the thresholds that a split may choose from.
+def bin_edges(
+    rows: DataFrame, parts: Sequence[Part], features: Sequence[str], bins: int, seed: int
+) -> list[list[np.ndarray]]:
+    """Per part of the rows and feature, the thresholds that a split may choose from, all from one scan.
 
-    As in MLlib, they are quantiles of about ``bins`` squared of the ``count`` rows. Those are picked
+    As in MLlib, they are quantiles of about ``bins`` squared of the part's rows. Those are picked
     by key, so the edges do not depend on how the rows are partitioned.
     """
-    picked = F.pmod(F.xxhash64(*BAR_KEY, F.lit(seed)), F.lit(count)) < max(bins**2, MIN_EDGE_ROWS)
-    values = rows.where(picked).select(comparable(features)).toArrow()
-    return [_even_cuts(column.to_numpy(), min(bins, count)) for column in values.columns]
+    key, wanted = F.xxhash64(*BAR_KEY, F.lit(seed)), max(bins**2, MIN_EDGE_ROWS)
+    picked = [part.condition & (F.pmod(key, F.lit(part.rows)) < wanted) for part in parts]
+    sample = rows.where(reduce(or_, picked)).select(*_flags(picked), *comparable(features)).toArrow()
+    own = (sample.select(features).filter(sample[at]) for at in range(len(parts)))
+    return [
+        [_even_cuts(column.to_numpy(), min(bins, part.rows)) for column in values.columns]
+        for part, values in zip(parts, own, strict=True)
+    ]
 
 
 def to_bins(columns: Iterable[pa.Array], edges: Sequence[np.ndarray]) -> np.ndarray:
@@ -54,17 +72,60 @@ def binned_blocks(
     rows: DataFrame, count: int, features: Sequence[str], edges: Sequence[np.ndarray], target: Column
 ) -> RDD[Block]:
     """All ``count`` rows, dealt evenly over the cluster. They are binned before they are shuffled."""
+    return _dealt(_packed(rows, [F.lit(True)], features, [edges], target), count)
+
+
+def binned_parts(
+    rows: DataFrame, parts: Sequence[Part], features: Sequence[str], edges: Sequence[list[np.ndarray]], target: Column
+) -> list[RDD[Block]]:
+    """The same for parts that may overlap, each binned by its own edges, from one scan.
+
+    The parts are meant to be fitted side by side, so each gets a share of the cores that suits its size.
+    """
+    packed = _packed(rows, [part.condition for part in parts], features, edges, target).persist()
+    largest = max(part.rows for part in parts)
 
+    def deal(at: int, part: Part) -> RDD[Block]:
+        blocks = _dealt(packed.where(F.col("part") == at), part.rows, part.rows / largest)
+        # The shuffle has to run while the packed rows are still cached.
+        blocks.count()
+        return blocks
+
+    try:
+        packed.count()
+        return concurrently(rows.sparkSession, *(partial(deal, *entry) for entry in enumerate(parts)))
+    finally:
+        packed.unpersist()
+
+
+def _flags(conditions: Sequence[Column]) -> list[Column]:
+    return [condition.eqNullSafe(True).alias(f"_in_{at}") for at, condition in enumerate(conditions)]
+
+
+def _packed(
+    rows: DataFrame,
+    conditions: Sequence[Column],
+    features: Sequence[str],
+    edges: Sequence[Sequence[np.ndarray]],
+    target: Column,
+) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, last = batch.columns
-            bins, targets = to_bins(columns, edges).tobytes(), last.to_numpy()
-            yield pa.record_batch({"bins": [bins], "targets": [targets.tobytes()], "dtype": [targets.dtype.str]})
+            for at, own_edges in enumerate(edges):
+                if inside := batch[at].true_count:
+                    *columns, last = (batch.filter(batch[at]) if inside < len(batch) else batch).columns[len(edges) :]
+                    bins, targets = to_bins(columns, own_edges).tobytes(), last.to_numpy()
+                    record = {"part": at, "bins": bins, "targets": targets.tobytes(), "dtype": targets.dtype.str}
+                    yield pa.RecordBatch.from_pylist([record])
+
+    used = rows.where(reduce(or_, conditions)).select(*_flags(conditions), *comparable(features), target)
+    return used.mapInArrow(pack, "part long, bins binary, targets binary, dtype string")
+
 
-    packed = rows.select(*comparable(features), target).mapInArrow(pack, "bins binary, targets binary, dtype string")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _dealt(packed: DataFrame, count: int, share: float = 1) -> RDD[Block]:
+    cores = ceil(share * packed.sparkSession.sparkContext.defaultParallelism)
     tasks = min(ceil(count / MIN_ROWS_PER_TASK), cores * ceil(count / (cores * MAX_ROWS_PER_TASK)))
-    return packed.repartition(tasks).rdd.mapPartitions(lambda records: _unpack(records, len(features)))
+    return packed.repartition(tasks).rdd.mapPartitions(_unpack)
 
 
 def _cuts_below(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -76,13 +137,13 @@ def _cuts_below(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
     return below
 
 
-def _unpack(records: Iterable[Row], features: int) -> Iterator[Block]:
+def _unpack(records: Iterable[Row]) -> Iterator[Block]:
     records = iter(records)
     for first in records:
         bins, targets, size = [], [], 0
         for record in chain([first], records):
-            bins.append(np.frombuffer(record.bins, np.uint8).reshape(features, -1))
             targets.append(np.frombuffer(record.targets, record.dtype))
+            bins.append(np.frombuffer(record.bins, np.uint8).reshape(-1, len(targets[-1])))
             if (size := size + len(targets[-1])) >= ROWS_PER_BLOCK:
                 break
         yield np.hstack(bins), np.hstack(targets), np.zeros(size)

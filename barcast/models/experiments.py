@@ -15,7 +15,7 @@ from barcast.errors import TrainingError
 from barcast.functions.numeric import clipped, log_loss, sigmoid
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import chosen_score, raw_score, scores_by_model
-from barcast.models.training import Boosting, fit_classifier, fit_classifiers, fit_regressor
+from barcast.models.training import Boosting, fit_classifier, fit_classifiers, fit_on_parts, fit_regressor
 from barcast.operators.bars import trading_dates
 from barcast.operators.matrix import RETURN_LIMIT, held_out, train_side, with_side
 from barcast.operators.metrics import classification_metrics
@@ -111,8 +111,8 @@ def fit_by_sector(
     sizes = train.where("sector IS NOT NULL").groupBy("sector").count()
     large = dict(sorted(sizes.where(F.col("count") * 100 >= total * min_percent).collect()))
 
-    own_rows = {f"sector:{name}": (train.where(F.col("sector") == name), settings) for name in large}
-    models = _fit_all({"pooled": (train, settings), **own_rows})
+    own_rows = {f"sector:{name}": F.col("sector") == name for name in large}
+    models = fit_on_parts(train, {"pooled": F.lit(True), **own_rows}, settings)
     position = F.zeroifnull(F.array_position(F.lit(list(large)).cast("array<string>"), F.col("sector")))
     predictions = held_out(matrix).select(
         *BAR_KEY,

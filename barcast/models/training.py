@@ -16,11 +16,11 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.errors import ModelError, TrainingError
-from barcast.models.binning import MAX_BINS, Block, bin_edges, binned_blocks, comparable, to_bins
+from barcast.models.binning import MAX_BINS, Block, Part, bin_edges, binned_blocks, binned_parts, comparable, to_bins
 from barcast.models.boosting import Residuals, Tree, boost, feature_draws, logistic_residuals, squared_residuals
 from barcast.models.ensemble import MAX_DEPTH, Ensemble, Node
 from barcast.models.scoring import raw_score
@@ -98,12 +98,22 @@ def fit_classifier(rows: DataFrame, settings: Boosting, version: str) -> Ensembl
 def fit_classifiers(rows: DataFrame, fits: Mapping[str, Boosting]) -> list[Ensemble]:
     """One classifier per version, side by side. The rows are read, binned and shuffled once for all."""
     examples = _examples(rows, LABEL_SIGN, *fits.values())
+    return concurrently(rows.sparkSession, *(partial(examples.classifier, *entry) for entry in fits.items()))
 
-    def fit(version: str, settings: Boosting) -> Ensemble:
-        edges, trees = examples.start_fit(logistic_residuals, settings)
-        return _to_ensemble(list(trees), edges, LOG_ODDS_PER_MARGIN, version, settings.features)
 
-    return concurrently(rows.sparkSession, *(partial(fit, *entry) for entry in fits.items()))
+def fit_on_parts(rows: DataFrame, conditions: Mapping[str, Column], settings: Boosting) -> list[Ensemble]:
+    """Per version, the classifier of the rows that meet its condition. All fits share their scans of the rows."""
+    counts = rows.agg(*map(F.count_if, conditions.values())).collect()[0]
+    if not all(counts):
+        raise TrainingError("there are no rows to train on")
+    spark, features, parts = rows.sparkSession, settings.features, list(map(Part, conditions.values(), counts))
+    edges = bin_edges(rows, parts, features, settings.max_bins, settings.seed)
+    blocks = binned_parts(rows, parts, features, edges, F.expr(f"{LABEL_SIGN} AS _target"))
+
+    def fit(at: int, version: str) -> Ensemble:
+        return _Examples(spark, dict(zip(features, edges[at], strict=True)), blocks[at]).classifier(version, settings)
+
+    return concurrently(spark, *(partial(fit, *entry) for entry in enumerate(conditions)))
 
 
 def fit_regressor(rows: DataFrame, target: str, settings: Boosting, version: str) -> Ensemble:
@@ -153,6 +163,10 @@ class _Examples:
         trees = boost(blocks, residuals, draws, settings.learning_rate, depth, settings.min_leaf_rows)
         return [self.edges[name] for name in settings.features], trees
 
+    def classifier(self, version: str, settings: Boosting) -> Ensemble:
+        edges, trees = self.start_fit(logistic_residuals, settings)
+        return _to_ensemble(list(trees), edges, LOG_ODDS_PER_MARGIN, version, settings.features)
+
 
 def _examples(rows: DataFrame, target: str, *fits: Boosting) -> _Examples:
     if len({(fit.max_bins, fit.seed) for fit in fits}) != 1:
@@ -160,7 +174,7 @@ def _examples(rows: DataFrame, target: str, *fits: Boosting) -> _Examples:
     count, features = rows.count(), list(dict.fromkeys(name for fit in fits for name in fit.features))
     if count == 0:
         raise TrainingError("there are no rows to train on")
-    edges = bin_edges(rows, count, features, fits[0].max_bins, fits[0].seed)
+    [edges] = bin_edges(rows, [Part(F.lit(True), count)], features, fits[0].max_bins, fits[0].seed)
     blocks = binned_blocks(rows, count, features, edges, F.expr(f"{target} AS _target"))
     return _Examples(rows.sparkSession, dict(zip(features, edges, strict=True)), blocks)
 

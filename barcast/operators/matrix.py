@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.bars import distinct_bars, trading_dates, with_asset
-from barcast.operators.cross_section import benchmark_table, daily_totals, with_benchmarks
+from barcast.operators.cross_section import benchmark_table, broadcast_if_small, daily_totals, with_benchmarks
 from barcast.operators.dataset import is_trainable
 from barcast.operators.indicators import with_indicators
 from barcast.runtime.concurrency import concurrently
@@ -59,7 +59,7 @@ def matrix_from_prices(prices: DataFrame, assets: DataFrame, *extra: str) -> Dat
     rows, means = concurrently(
         panel.sparkSession,
         lambda: with_side(panel.where("trainable")),
-        lambda: benchmark_table(daily_totals(panel)),
+        lambda: broadcast_if_small(benchmark_table(daily_totals(panel))),
     )
     return model_matrix(with_benchmarks(rows, means), *extra)
 

@@ -139,3 +139,17 @@ def test_the_held_out_losses_are_those_of_the_saved_model_on_odd_values(matrix):
 def test_a_bin_is_the_number_of_edges_below_the_value(count):
     edges, values = np.arange(float(count)), np.arange(-1, 257, 0.5)
     assert binning.to_bins([pa.array(values)], [edges]).tolist() == [edges.searchsorted(values).tolist()]
+
+
+def test_more_sector_models_read_the_rows_no_more_often(matrix, cost):
+    pooled, four = (cost(experiments.fit_by_sector, matrix, Boosting(trees=1, max_depth=1), at) for at in (90, 5))
+    assert four.rows_read - pooled.rows_read < ROWS
+
+
+def test_fits_that_share_their_scans_are_those_of_each_part_alone(spark, matrix):
+    conditions = {"all": F.lit(True), "few": F.expr("asset_id < 200"), "nullable": F.expr("return_1d > 0")}
+    settings, held = Boosting(trees=2, max_depth=2), set(spark.sparkContext._jsc.getPersistentRDDs())
+    for model in training.fit_on_parts(matrix, conditions, settings):
+        alone = fit_classifier(matrix.where(conditions[model.version]), settings, "m")
+        assert list(model.nodes()) == list(alone.nodes())
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held

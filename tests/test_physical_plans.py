@@ -61,3 +61,7 @@ def test_means_beyond_the_bound_are_not_broadcast(small, as_if_large, monkeypatc
     monkeypatch.setattr(cross_section, "MAX_BROADCAST_BYTES", 1000)
     rows = labelled_bars(small.read(ASSET_PRICES), small.read(ASSETS), measure_means=True)
     assert "Broadcast" not in final_plan(rows)
+
+
+def test_scanning_the_matrix_shuffles_nothing_where_the_session_broadcasts_nothing(spark, small, as_if_large):
+    assert shuffles(final_plan(dataset.feature_matrix(spark, small.path))) == []
