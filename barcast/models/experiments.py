@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
 from itertools import product
 from math import ceil
 
@@ -15,11 +14,10 @@ from barcast.errors import TrainingError
 from barcast.functions.numeric import clipped, log_loss, sigmoid
 from barcast.models.ensemble import Ensemble
 from barcast.models.scoring import chosen_score, raw_score, scores_by_model
-from barcast.models.training import Boosting, fit_classifier, fit_classifiers, fit_on_parts, fit_regressor
+from barcast.models.training import Boosting, fit_classifiers, fit_on_parts, fit_regressor
 from barcast.operators.bars import trading_dates
 from barcast.operators.matrix import RETURN_LIMIT, held_out, train_side, with_side
 from barcast.operators.metrics import classification_metrics
-from barcast.runtime.concurrency import concurrently
 from barcast.runtime.literals import small_table
 from barcast.schemas import BAR_KEY, FEATURES, OWN_FEATURES, REQUIRED_FEATURES
 
@@ -36,7 +34,7 @@ def walk_forward(matrix: DataFrame, settings: Boosting, blocks: int = 5, first_f
     sizes = dict(rows.groupBy("fold").count().collect())
 
     folds = range(first_fold, blocks)
-    models = _fit_all({f"fold:{fold}": (rows.where(F.col("fold") < fold), settings) for fold in folds})
+    models = fit_on_parts(rows, {f"fold:{fold}": F.col("fold") < fold for fold in folds}, settings)
     train_rows = F.lit([sum(sizes[block] for block in range(fold)) for fold in folds])
     position = F.col("fold") - first_fold
     return rows.where(position >= 0).select(
@@ -135,8 +133,3 @@ def regress_next_return(matrix: DataFrame, settings: Boosting, limit: float = RE
 def evaluate(rows: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
     """The classification metrics of each model on the same labelled rows."""
     return classification_metrics(scores_by_model(rows, models, "label"), ["model_version"])
-
-
-def _fit_all(fits: Mapping[str, tuple[DataFrame, Boosting]]) -> list[Ensemble]:
-    spark = next(iter(fits.values()))[0].sparkSession
-    return concurrently(spark, *(partial(fit_classifier, *fit, version) for version, fit in fits.items()))

@@ -153,3 +153,8 @@ def test_fits_that_share_their_scans_are_those_of_each_part_alone(spark, matrix)
         alone = fit_classifier(matrix.where(conditions[model.version]), settings, "m")
         assert list(model.nodes()) == list(alone.nodes())
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
+def test_more_folds_read_the_rows_no_more_often(matrix, cost):
+    one, three = (cost(experiments.walk_forward, matrix, Boosting(trees=1, max_depth=1), 5, first) for first in (4, 2))
+    assert three.rows_read - one.rows_read < ROWS
