@@ -16,6 +16,7 @@ from functools import partial
 from itertools import batched
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -46,9 +47,12 @@ SQLITE_TABLES = f"""
         weight REAL, explanation TEXT);
     CREATE INDEX IF NOT EXISTS factors_of_insight ON insight_factors (insight_id);
 """
+
+# New ids start with the time, so that a transaction adds to a few index pages and not to one per insight.
+SQLITE_NEW_ID = "printf('%012x', CAST(julianday('now') * 86400000 AS INTEGER)) || lower(hex(randomblob(10)))"
 SQLITE_UPSERT = f"""
     INSERT INTO insights (id, insight_type, {", ".join(UPSERT_ARGUMENTS)})
-    VALUES (lower(hex(randomblob(16))), '{PREDICTIVE}', ?, ?, ?, ?, ?, ?)
+    VALUES ({SQLITE_NEW_ID}, '{PREDICTIVE}', ?, ?, ?, ?, ?, ?)
     ON CONFLICT (asset_id, event_date) WHERE insight_type = '{PREDICTIVE}' DO UPDATE SET
         title = excluded.title, summary = excluded.summary,
         confidence = excluded.confidence, model_version = excluded.model_version
@@ -90,6 +94,8 @@ def sqlite(path: str, connections: int = 4) -> ServingDatabase:
     def connect() -> sqlite3.Connection:
         connection = sqlite3.connect(file, timeout=SQLITE_LOCK_SECONDS, isolation_level=None)
         connection.execute(f"PRAGMA cache_size = -{SQLITE_CACHE_KIB}")
+        # Otherwise each savepoint copies the pages that it changes to a temporary file.
+        connection.execute("PRAGMA temp_store = MEMORY")
         return connection
 
     with closing(connect()) as connection:
@@ -116,8 +122,8 @@ def deliver(database: ServingDatabase, drafts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(_deliver_together(database, chunk), to_arrow_schema(receipt))
 
     outgoing = _dates_as_text(drafts.selectExpr(*UPSERT_ARGUMENTS, "array_compact(factors) AS factors"))
-    receipts = outgoing.repartition(database.connections, *INSIGHT_KEY).mapInArrow(send, receipt)
-    return materialize(receipts, "receipts")
+    in_index_order = outgoing.repartition(database.connections, *INSIGHT_KEY).sortWithinPartitions(*INSIGHT_KEY)
+    return materialize(in_index_order.mapInArrow(send, receipt), "receipts")
 
 
 def bulk_load(database: ServingDatabase, table: Table, rows: DataFrame) -> None:
@@ -137,7 +143,7 @@ def bulk_load(database: ServingDatabase, table: Table, rows: DataFrame) -> None:
             is_first_attempt = cursor.rowcount == 1
             for batch in batches:
                 if is_first_attempt:
-                    records = zip(*(column.to_pylist() for column in batch.columns), strict=True)
+                    records = zip(*map(_plain_values, batch.columns), strict=True)
                     copies = (values for *values, count in records for _ in range(count))
                     cursor.executemany(_insert_statement(table, mark), copies)
             cursor.execute("COMMIT")
@@ -185,6 +191,13 @@ def _deliver_one(database: ServingDatabase, connection: Any, draft: dict) -> dic
     return receipt
 
 
+def _plain_values(column: pa.Array) -> list:
+    """Text or numbers as Python values. Unlike to_pylist(), this makes no Arrow scalar of each on the way."""
+    values = np.full(len(column), None)
+    values[column.is_valid().to_numpy(zero_copy_only=False)] = column.drop_null().to_numpy(zero_copy_only=False)
+    return values.tolist()
+
+
 def _insert_statement(table: Table, placeholder: str) -> str:
     marks = ", ".join([placeholder] * len(table.columns))
     return f"INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES ({marks})"

@@ -231,6 +231,22 @@ def test_a_delivery_of_nothing_but_failures_fails_and_changes_nothing(spark, out
     assert ask(database, SERVED) == before
 
 
+def test_new_insights_reach_the_indexes_in_order(spark, output, database):
+    requests = frame(spark, INSIGHT_REQUESTS, [request(no, no) for no in Random(3).sample(range(100, 400), 300)])
+    deliver_requests(requests, replace(database, connections=1), output)
+    deliver_requests(frame(spark, INSIGHT_REQUESTS, [request(400, 400)]), database, output)
+    added = ask(database, "SELECT asset_id, id FROM insights WHERE asset_id >= 100 ORDER BY rowid")
+    assets, ids = zip(*added, strict=True)
+    assert assets == tuple(range(100, 401))
+    assert ids[-1] == max(ids) and set(map(len, ids)) == {32}
+
+
+def test_a_load_keeps_large_ids_and_nulls(spark, tmp_path):
+    database = serving.sqlite(str(tmp_path / "loaded.db"), connections=1)
+    serving.bulk_load(database, INSIGHTS, frame(spark, INSIGHTS, [insight("é", 2**62 + 1), insight("", None)]))
+    assert ask(database, "SELECT id, asset_id FROM insights ORDER BY id") == [("", None), ("é", 2**62 + 1)]
+
+
 def test_postgres_is_reached_through_its_procedure(monkeypatch):
     monkeypatch.setitem(sys.modules, "psycopg", None)
     with pytest.raises(PublishError, match="psycopg"):
