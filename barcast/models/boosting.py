@@ -1,7 +1,8 @@
 """Gradient boosting as a series of Spark aggregations over binned rows.
 
 Each tree level is one job that sums the residuals of all rows per node, feature and bin. Only those
-sums reach the driver, which picks the splits from them.
+sums reach the driver, which picks the splits from them. The first two levels share a job whenever the
+tree before foretells the root's split.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ TREES_PER_CACHE = 3
 TREES_PER_LINEAGE = 60
 TREES_PER_DRAW = 10
 
+# How fast a residual falls as its margin rises: exactly for squared errors, and near even odds for the log loss.
+RESIDUAL_SLOPE = 2
+
 Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -101,8 +105,11 @@ def boost(
             sums = partial(_histograms, trees[applied:], residuals if trees else None, step, tree, nodes)
             return cached[-1].mapPartitions(sums).treeReduce(add, levels)
 
+        forecast = None
         for subsets in draws:
-            trees.append(_grow(measure, iter(subsets), rate if trees else 1.0, depth, min_leaf_rows))
+            guess = _best_split(forecast, subsets[0], min_leaf_rows) if len(trees) > 1 and depth > 1 else None
+            tree, forecast = _grow(measure, iter(subsets), guess, rate if trees else 1.0, depth, min_leaf_rows)
+            trees.append(tree)
             largest += max(map(abs, trees[-1].leaves.values()))
             while len(cached) > 1:
                 cached.pop(0).unpersist()
@@ -138,18 +145,18 @@ def _histograms(
     for block in blocks:
         if sums is None:
             sums = np.zeros((len(block[0]), len(nodes) * MAX_BINS), complex)
-        starts = np.uint16(0)
-        if tree.splits:
-            reached = tree.ends(block[0], marks)
+        reached = tree.ends(block[0], marks)
+        if len(nodes) <= len(tree.splits):
             inside = np.flatnonzero(reached > 0)
-            block = [values.take(inside, axis=-1, mode="wrap") for values in block]
-            starts = (reached.take(inside) - 1) * np.uint16(MAX_BINS)
+            reached, *block = (values.take(inside, axis=-1, mode="clip") for values in (reached, *block))
         bins, targets, margins = _advanced(pending, block)
         steps = (residuals(targets, margins) if residuals else targets) / step
-        terms, places = np.full(len(steps), 1j), np.empty(len(steps), np.intp)
+        terms, places = np.full(len(steps), 1j), ((reached - 1) * np.uint16(MAX_BINS)).astype("<i8")
         np.multiply(np.rint(steps, out=steps), step, out=terms.real)
+        # A place's lowest byte is the bin, so the node above it is written once for all features.
+        lowest_bytes = places.view(np.uint8)[:: places.itemsize]
         for of_feature, own_bins in zip(sums, bins, strict=True):
-            places[:] = starts + own_bins
+            lowest_bytes[:] = own_bins
             np.add.at(of_feature, places, terms)
     if sums is not None:
         yield sums.reshape(len(sums), len(nodes), MAX_BINS).swapaxes(0, 1)
@@ -165,13 +172,19 @@ def _settle_worker() -> None:
 def _grow(
     measure: Callable[[Tree, list[int]], np.ndarray],
     subsets: Iterator[np.ndarray],
+    guess: tuple[int, int] | None,
     weight: float,
     depth: int,
     min_leaf_rows: int,
-) -> Tree:
-    """Grow a tree level by level. Of two siblings the smaller is measured; the other is the parent's rest."""
+) -> tuple[Tree, np.ndarray]:
+    """Grow a tree level by level, and forecast the sums at the root of the next.
+
+    Of two siblings the smaller is measured; the other is the parent's rest. The root is measured as the two
+    sides of the ``guess`` at its split, which saves a pass if the guess is right and changes nothing if not.
+    """
     tree = Tree({}, {})
-    sums = {1: measure(tree, [1])[0]}
+    sides = measure(Tree({1: guess}, {}), [2, 3]) if guess else measure(tree, [1])
+    sums = {1: sides.sum(axis=0)}
     totals, level = {1: sums[1][0].sum()}, [1]
     for levels_left in reversed(range(depth)):
         children, smaller = [], []
@@ -183,12 +196,27 @@ def _grow(
             totals[2 * node + 1] = totals[node] - totals[2 * node]
             children += [2 * node, 2 * node + 1]
             smaller.append(min(children[-2:], key=lambda child: totals[child].imag))
-        if smaller and levels_left:
+        if smaller and tree.splits == {1: guess}:
+            sums[2], sums[3] = sides
+        elif smaller and levels_left:
             for node, measured in zip(smaller, measure(tree, smaller), strict=True):
                 sums[node], sums[node ^ 1] = measured, sums[node // 2] - measured
         level = children[::-1]
-    means = {node: float(total.real / total.imag) for node, total in totals.items() if node not in tree.splits}
-    return Tree(tree.splits, {node: weight * mean for node, mean in means.items()})
+    values = {node: weight * float(total.real / total.imag) for node, total in totals.items()}
+    tree.leaves.update({node: value for node, value in values.items() if node not in tree.splits})
+    return tree, sums[1] - RESIDUAL_SLOPE * _added_margins(tree, sums, values)
+
+
+def _added_margins(tree: Tree, sums: Mapping[int, np.ndarray], values: Mapping[int, float]) -> np.ndarray:
+    """About what a tree adds to the margins per feature and bin, by the row counts of its deepest measured nodes."""
+    added = np.zeros(sums[1].shape)
+    for node in (node for node in sums if 2 * node not in sums):
+        per_row = np.full(added.shape, values[node])
+        if node in tree.splits:
+            feature, last_left = tree.splits[node]
+            per_row[feature] = np.where(np.arange(MAX_BINS) <= last_left, values[2 * node], values[2 * node + 1])
+        added += per_row * sums[node].imag
+    return added
 
 
 def _is_uniform(sums: np.ndarray) -> bool:

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
@@ -158,3 +159,18 @@ def test_fits_that_share_their_scans_are_those_of_each_part_alone(spark, matrix)
 def test_more_folds_read_the_rows_no_more_often(matrix, cost):
     one, three = (cost(experiments.walk_forward, matrix, Boosting(trees=1, max_depth=1), 5, first) for first in (4, 2))
     assert three.rows_read - one.rows_read < ROWS
+
+
+def test_most_trees_take_their_first_two_levels_from_one_pass(matrix):
+    with patch.object(RDD, "treeReduce", autospec=True, side_effect=RDD.treeReduce) as passes:
+        model = fit_classifier(matrix, Boosting(trees=12, max_depth=2), "m")
+    assert len(list(model.nodes())) == 12 * 7
+    assert 12 <= passes.call_count < 18
+
+
+@pytest.mark.parametrize("guess", [None, (3, 40), (0, 255)])
+def test_the_guess_at_a_root_does_not_change_the_trees(matrix, monkeypatch, guess):
+    settings, grow = Boosting(trees=5, max_depth=3), boosting._grow
+    expected = fit_classifier(matrix, settings, "m")
+    monkeypatch.setattr(boosting, "_grow", lambda measure, subsets, _, *rest: grow(measure, subsets, guess, *rest))
+    assert list(fit_classifier(matrix, settings, "m").nodes()) == list(expected.nodes())
