@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.runtime.workspace import materialize
+
 MAX_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_ASSET, BYTES_PER_WORD = 72, 12
 
@@ -17,11 +19,12 @@ BIT = f"shiftleft(1L, int({DAY_NUMBER} & 63))"
 def with_membership(bars: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add whether each bar's asset and date are among ``keys``; null matches null.
 
-    The keys become one row per asset with a bit per day. Those rows are broadcast up to
-    ``MAX_BROADCAST_BYTES``, and beyond that joined as usual.
+    The keys become one row per asset with a bit per day. Those rows are stored, so the keys are read once.
+    They are broadcast up to ``MAX_BROADCAST_BYTES``, and beyond that joined as usual.
     """
     words = keys.groupBy(F.expr("asset_id AS _asset"), F.expr(f"{WORD} AS word")).agg(F.expr(f"bit_or({BIT}) AS bits"))
-    days = words.groupBy("_asset").agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS _days"))
+    by_asset = words.groupBy("_asset").agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS _days"))
+    days = materialize(by_asset, "bar-set")
     size = f"{BYTES_PER_ASSET} + zeroifnull(octet_length(string(_asset))) + {BYTES_PER_WORD} * size(_days)"
     if days.selectExpr(f"zeroifnull(sum({size}))").collect()[0][0] <= MAX_BROADCAST_BYTES:
         days = F.broadcast(days)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barcast.operators.bar_sets import with_membership
@@ -19,9 +19,11 @@ from barcast.operators.cross_section import (
     with_benchmarks,
 )
 from barcast.operators.indicators import INDICATOR_HISTORY, with_daily_return, with_indicators, with_price_indicators
+from barcast.operators.versions import newest_version
 from barcast.runtime.concurrency import concurrently
+from barcast.runtime.literals import small_table
 from barcast.runtime.workspace import materialize
-from barcast.schemas import ASSETS, BAR_KEY, BENCHMARKS, DATASET
+from barcast.schemas import ASSETS, BAR_KEY, BAR_NUMBERS, BENCHMARKS, DATASET
 
 # A bar is left out of the dataset for the first of these columns that it lacks.
 DROP_REASONS = {"no_ma_50": "ma_50", "no_volatility": "volatility_20d", "no_target": "target_next_return"}
@@ -54,19 +56,22 @@ def dataset_changes(read_dataset: Reader, read_prices: Reader, assets: DataFrame
     means of its own date and of its next bar's, where every stored row gets new benchmarks. Rows of
     the result that are not ``is_trainable`` have to leave the dataset.
 
-    The dates that need new means are found from the closes alone, so the wide rows are computed once
-    and are neither shuffled nor stored on the way.
+    The revised assets' history is resolved once and stored as plain bars. The dates that need new means
+    are found from those, so the wide rows are computed once and are neither shuffled nor stored on the way.
     """
+    spark = revised.sparkSession
     own_columns = [name for name in DATASET.columns if name not in BENCHMARKS]
-    prices = read_prices(revised.select("asset_id"))
-    closes = with_price_indicators(_with_reach(distinct_bars(prices, ["close_price"]), revised))
-    flags = "_reached", "_moves_means", is_trainable().alias("_trainable")
-    affected = materialize(closes.select(*BAR_KEY, "return_1d", *flags), "affected")
+    revisions = materialize(revised.groupBy("asset_id").agg(F.collect_set("trading_date").alias("_revised")), "revised")
+    bars = _with_reach(distinct_bars(read_prices(revisions.select("asset_id"))), revisions)
+    flagged = with_price_indicators(bars).select(*bars.columns, "return_1d", is_trainable().alias("_trainable"))
+    seen, moved_dates = Observation(), F.expr("collect_set(if(_moves_means, trading_date, null)) AS moved")
+    affected = materialize(flagged.observe(seen, moved_dates), "affected")
     reached = affected.where("_reached")
 
     def read_others(*arguments: object, **options: object) -> DataFrame:
-        done = affected.selectExpr("asset_id AS _done").distinct()
-        return read_prices(*arguments, **options).join(done, F.expr("asset_id <=> _done"), "left_anti")
+        # As a filter, unlike a join, this is applied before the reader resolves the bars' versions.
+        is_revised = revisions.where(F.col("asset_id") == F.col("price.asset_id").outer()).exists()
+        return read_prices(*arguments, **options).alias("price").where(~is_revised)
 
     def means_on(dates: list[date]) -> DataFrame:
         own = affected.where(F.col("trading_date").isin(dates)).select(*BAR_KEY, "return_1d")
@@ -74,41 +79,45 @@ def dataset_changes(read_dataset: Reader, read_prices: Reader, assets: DataFrame
         return benchmark_table(daily_totals(with_asset(returns, assets, "sector")))
 
     # On the other dates the means stand, and are needed again only for a row that enters the dataset.
-    moved = trading_dates(reached.where("_moves_means"))
+    moved = sorted(seen.get["moved"])
     is_moved = F.col("trading_date").isin(moved)
-    steady = reached.where(~is_moved)
+    steady = materialize(reached.where(~is_moved).select(*BAR_KEY, "_trainable"), "steady")
     known = read_dataset(steady.select(*BAR_KEY)).where(~is_moved)
     dates = [*moved, *trading_dates(steady.where("_trainable").join(known, list(BAR_KEY), "left_anti"))]
     standing = with_asset(known.where(~F.col("trading_date").isin(dates)).drop("sector"), assets, "sector")
     new_means, old_means, on_moved_dates = concurrently(
-        revised.sparkSession,
+        spark,
         lambda: means_on(dates),
         lambda: recorded_benchmarks(standing),
-        lambda: read_dataset(reached.where("_moves_means").select("trading_date")),
+        lambda: read_dataset(small_table(spark, [(day,) for day in moved], "trading_date date")),
     )
 
-    recomputed = with_indicators(_with_reach(distinct_bars(prices), revised)).where("_reached")
+    recomputed = with_indicators(affected.where("_needed").select(*BAR_KEY, *BAR_NUMBERS, "_reached")).where("_reached")
     bystanders = with_membership(on_moved_dates, reached, "_reached").where("NOT _reached")
     rows = with_asset(recomputed, assets, *ASSETS.columns).select(own_columns).union(bystanders.select(own_columns))
     return with_benchmarks(rows, new_means.union(old_means))
 
 
-def _with_reach(bars: DataFrame, revised: DataFrame) -> DataFrame:
-    """Add whether a revision has ``_reached`` each bar's indicators, and whether it ``_moves_means`` on its date."""
+def _with_reach(bars: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The bars of the assets in ``revisions``, which lists the ``_revised`` dates of each, with three flags.
+
+    They say whether a revision has ``_reached`` a bar's indicators, whether the bar is ``_needed`` to compute
+    such indicators, and whether it ``_moves_means`` on its date.
+    """
     history = asset_history()
     # One row per asset meets the bars where they lie, whereas a join by bar would shuffle them twice more.
-    dates = revised.groupBy("asset_id").agg(F.collect_set("trading_date").alias("_revised"))
-    counted = bars.join(dates, "asset_id", "left").selectExpr(
-        *bars.columns, "array_contains(_revised, trading_date) AS _revised"
+    counted = bars.join(revisions, "asset_id").selectExpr(
+        *bars.columns, "array_contains(_revised, trading_date) AS _revised", "size(_revised) AS _in_all"
     )
 
-    def revisions_at(offset: int) -> Column:
-        beyond = F.col("_revisions") if offset > 0 else F.lit(0)
+    def revisions_at(offset: int, at_end: str = "_revisions") -> Column:
+        beyond = F.col(at_end) if offset > 0 else F.lit(0)
         return F.coalesce(F.lead("_revisions", offset).over(history), beyond)
 
     return counted.withColumn("_revisions", F.count_if("_revised").over(history)).select(
         *bars.columns,
         (revisions_at(1) > revisions_at(-INDICATOR_HISTORY)).alias("_reached"),
+        (revisions_at(INDICATOR_HISTORY, "_in_all") > revisions_at(-INDICATOR_HISTORY - 1)).alias("_needed"),
         (F.col("_revisions") > revisions_at(-2)).alias("_moves_means"),
     )
 
@@ -117,17 +126,27 @@ def _returns_on(dates: list[date], read_prices: Reader) -> DataFrame:
     """The daily return of every bar on these dates.
 
     Nearly every bar's predecessor lies in its own month or the one before, so only those are read.
-    Assets that are new or come back from a pause are looked up in full.
+    Assets that are new or come back from a pause are also looked up in the older history.
     """
     months = {day.replace(day=1) for day in dates}
-    months |= {month - timedelta(1) for month in months if month > date.min}
+    months |= set(map(_month_before, months)) - {None}
+    read_since = max((month for month in months if _month_before(month) not in months), default=date.min)
 
     def returns(prices: DataFrame) -> DataFrame:
         return with_daily_return(distinct_bars(prices, ["close_price"])).where(F.col("trading_date").isin(dates))
 
     is_near = F.expr("(previous_date >= add_months(trunc(trading_date, 'month'), -1)) IS TRUE")
     recent = materialize(returns(read_prices(months=months)), "returns")
-    return recent.where(is_near).union(returns(read_prices(recent.where(~is_near).select("asset_id"))).where(~is_near))
+    far = recent.where(~is_near)
+    older = read_prices(far.select("asset_id")).where(f"trading_date IS NULL OR trading_date < DATE '{read_since}'")
+    looked_up = returns(older.select(*BAR_KEY, "close_price").union(far.select(*BAR_KEY, "close_price")))
+    # Of the two predecessors found for a bar, the later is the true one.
+    resolved = newest_version(far.union(looked_up.where(~is_near)), BAR_KEY, ["previous_date", "return_1d"])
+    return recent.where(is_near).union(resolved)
+
+
+def _month_before(month: date) -> date | None:
+    return (month - timedelta(1)).replace(day=1) if month > date.min else None
 
 
 def build_profile(prices: DataFrame, assets: DataFrame) -> DataFrame:

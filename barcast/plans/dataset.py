@@ -15,7 +15,6 @@ from barcast.operators.dataset import dataset_changes, is_trainable, labelled_ba
 from barcast.plans.feed import merge_updates
 from barcast.runtime.concurrency import concurrently
 from barcast.runtime.literals import small_table
-from barcast.runtime.workspace import materialize
 from barcast.schemas import ASSET_PRICES, ASSETS, BAR_KEY, BAR_NUMBERS, DATASET, LONG, PRICE_FEED, Table, struct
 from barcast.sources.locations import Folder, Source
 
@@ -82,8 +81,8 @@ def refresh(source: Source, tables: Folder) -> None:
 
     newest = history.last_write()
     written = history.written_after(max((row.number for row in absorbed.read().collect()), default=0))
-    revised = materialize(written.where("update_id IS NOT NULL").select(*BAR_KEY).distinct(), "revised")
-    if count := revised.count():
+    revised = written.where("update_id IS NOT NULL").select(*BAR_KEY)
+    if count := revised.distinct().count():
         changes = dataset_changes(dataset.read, history.read, source.read(ASSETS), revised)
         dataset.upsert(changes, delete_when=~is_trainable())
     absorbed.overwrite(small_table(tables.spark, [(newest,)], ABSORBED_WRITE.schema))
