Answer most quotes in one pass in live_quote_returns

Symptom: live_quote_returns read 36.0 million rows for 4.9 million rows of prices and updates.
Evidence: The event log showed eight scans of the typed updates and two of the sliced queue, whose join ran once to sample range bounds and once more to shuffle; every asset paid for this guard against floods.
Fix: Count updates per asset in the pass that finds its first quote, answer ordinary assets with windows after one shuffle by asset, and keep the hot-key join and the slices for assets that flood the feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1160 -> 920 s, shuffle 5.00 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 1.42 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 403 -> 503 MB; at 6 GB of input CPU 5587 -> 2996 s, shuffle 30.67 -> 12.11 GB, spill 0.00 -> 0.00 GB, read 31.32 -> 8.26 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1214 -> 1016 s, shuffle 4.89 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 1.73 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 436 -> 503 MB.

@@ -1,19 +1,20 @@
 """Questions about every version of a bar, in the order the vendor sent them.
 
-One asset, or even one bar, may hold a large part of the feed, so anything ordered over versions
-runs on slices. Only tables with one row per asset and date use plain per-asset windows.
+One asset, or even one bar, may hold a large part of the feed, so anything ordered over its versions
+runs on slices. Plain per-asset windows are for tables with one row per asset and date, and for assets
+that a count has shown to be small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import utc_date
 from barcast.functions.numeric import change
 from barcast.operators.bars import asset_history
 from barcast.operators.feed import UPDATE_ORDER
-from barcast.operators.hot_keys import join_around_hot_keys
+from barcast.operators.hot_keys import MIN_HOT_ROWS, join_around_hot_keys
 from barcast.operators.slices import SLICE, across_slices, earlier_slices, running_max, sliced, with_carry, within_slice
 from barcast.runtime.workspace import materialize
 from barcast.schemas import BAR_KEY, BAR_NUMBERS
@@ -21,6 +22,14 @@ from barcast.schemas import BAR_KEY, BAR_NUMBERS
 # Stored bars count as sent before any update: this is their time in microseconds.
 BEFORE_ALL_UPDATES = -(2**63)
 
+# At equal times questions sort first, so a quote sees only what was sent strictly before it.
+QUEUE = ("asset_id", "previous_date")
+QUEUE_ORDER = ("sent", "is_version", "update_id")
+
+# A task that answers quotes sorts its rows this often, so it gets that fraction of a shuffle partition.
+SORTS_PER_TASK = 3
+MIN_TASK_ROWS = 50_000
+
 
 def version_panel(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Stored bars and valid updates as one panel, numbered per asset by date and then by version.
@@ -105,41 +114,26 @@ def quote_returns(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Each live quote's return against the previous close as it was known just before the quote.
 
     The quote first finds its previous date, then joins the queue of that date's versions at its own
-    time and takes the newest one ahead of it.
+    time and takes the newest one ahead of it. One shuffle by asset serves both steps, except for
+    assets that flood the feed.
     """
+    spark = updates.sparkSession
     timed = updates.selectExpr(
         *BAR_KEY, "close_price", "unix_micros(sent_at) AS sent", "update_id", "feed_kind <=> 'live' AS live"
     )
-    from_feed = materialize(timed, "updates")
-    from_store = materialize(_within_reach(stored, from_feed.where("live")), "stored-closes")
+    # Sorted, so that a scan for the flooding assets skips the pages of the others.
+    from_feed, feed_rows = _materialize_and_count(timed.sortWithinPartitions("asset_id"), "updates")
+    per_asset = F.expr("count(*) AS updates"), F.expr("min(if(live, trading_date, null)) AS first_quoted")
+    assets = materialize(from_feed.groupBy("asset_id").agg(*per_asset), "updated-assets")
+    from_store, stored_rows = _materialize_and_count(_within_reach(stored, assets), "stored-closes")
     versions = from_feed.unionByName(from_store, allowMissingColumns=True)
+    versions = versions.selectExpr("*", "if(live, sent, null) AS quoted")
 
-    quotes = join_around_hot_keys(versions.where("live"), _earlier_dates(versions), BAR_KEY, "inner")
-    questions = quotes.selectExpr(
-        "asset_id",
-        "get(filter(earlier, day -> day.known_since < sent), 0).trading_date AS previous_date",
-        "sent",
-        "false AS is_version",
-        "update_id",
-        "trading_date",
-        "close_price",
-    )
-    answers = versions.selectExpr(
-        "asset_id",
-        "trading_date AS previous_date",
-        "sent",
-        "true AS is_version",
-        "update_id",
-        "struct(sent, update_id, close_price) AS version",
-    )
-    # At equal times questions sort first, so a quote sees only what was sent strictly before it.
-    queue = running_max(
-        questions.unionByName(answers, allowMissingColumns=True),
-        by=["asset_id", "previous_date"],
-        order=["sent", "is_version", "update_id"],
-        of="version",
-        name="known",
-    )
+    total = feed_rows + stored_rows
+    flooding = assets.where(F.col("updates") >= max(MIN_HOT_ROWS, total * _flood_share(spark)))
+    floods = F.col("asset_id").isin([row.asset_id for row in flooding.collect()])
+    tasks = min(SORTS_PER_TASK * _shuffle_partitions(spark), 1 + total // MIN_TASK_ROWS)
+    queue = _answered_by_asset(versions.where(~floods), tasks).unionByName(_answered_in_slices(versions.where(floods)))
     return queue.where("NOT is_version").select(
         "update_id",
         F.timestamp_micros("sent").alias("sent_at"),
@@ -151,36 +145,85 @@ def quote_returns(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(stored: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The stored bars that a quote can look back to: from the last one before the asset's first quote on."""
-    first_quoted = quotes.groupBy("asset_id").agg(F.expr("min(trading_date) AS first_quoted"))
+def _answered_by_asset(versions: DataFrame, tasks: int) -> DataFrame:
+    """The ``_queue`` with the newest version ``known`` at each place, for assets that fit into a task."""
+    dated = _with_earlier_dates(versions.repartition(tasks, "asset_id"))
+    # A version that is replaced before any later date is quoted answers no quote.
+    outdated = "(next.trading_date = trading_date AND sent < next.sent AND next.sent < next_quote) IS TRUE"
+    ahead = Window.partitionBy(*QUEUE).orderBy(*QUEUE_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _queue(dated, outdated).withColumn("known", F.max("version").over(ahead))
+
+
+def _answered_in_slices(versions: DataFrame) -> DataFrame:
+    """The same as ``_answered_by_asset``, for assets and bars with any number of versions."""
+    dated = join_around_hot_keys(versions, _earlier_dates(versions), BAR_KEY, "left")
+    return running_max(_queue(dated), by=QUEUE, order=QUEUE_ORDER, of="version", name="known")
+
+
+def _queue(dated: DataFrame, outdated: str = "false") -> DataFrame:
+    """Each live quote as a question to its previous date, and each version not ``outdated`` as an answer."""
+    roles = dated.selectExpr(
+        "*",
+        "if(live, get(filter(earlier, day -> day.sent < quoted), 0).trading_date, null) AS asked_date",
+        "explode(array(false, true)) AS is_version",
+    )
+    return roles.where(f"if(is_version, NOT ({outdated}), live)").selectExpr(
+        "asset_id",
+        "if(is_version, trading_date, asked_date) AS previous_date",
+        *QUEUE_ORDER,
+        "if(is_version, null, trading_date) AS trading_date",
+        "if(is_version, null, close_price) AS close_price",
+        "if(is_version, struct(sent, update_id, close_price), null) AS version",
+    )
+
+
+def _within_reach(stored: DataFrame, assets: DataFrame) -> DataFrame:
+    """The stored bars that a quote can look back to: from the last one before the asset is ``first_quoted`` on."""
+    quoted = assets.where("first_quoted IS NOT NULL").select("asset_id", "first_quoted")
     followed = stored.withColumn("next_date", F.lead("trading_date").over(asset_history()))
-    reachable = followed.join(first_quoted, "asset_id").where("next_date IS NULL OR next_date >= first_quoted")
+    reachable = followed.join(quoted, "asset_id").where("next_date IS NULL OR next_date >= first_quoted")
     return reachable.select(*BAR_KEY, "close_price", F.lit(BEFORE_ALL_UPDATES).alias("sent"))
 
 
 def _earlier_dates(versions: DataFrame) -> DataFrame:
-    """For each quoted bar, the dates that can be a quote's previous one, latest first.
+    """For each quoted bar its ``earlier`` dates, worked out from one row per bar."""
+    days = versions.groupBy(*BAR_KEY).agg(F.expr("min(sent) AS sent"), F.expr("min(quoted) AS quoted"))
+    return _with_earlier_dates(days).where("quoted IS NOT NULL").select(*BAR_KEY, "earlier")
+
 
-    A date known before any later date was quoted hides all dates behind it, so the list ends there.
-    It nearly always has one entry, and never more than the asset has dates.
+def _with_earlier_dates(versions: DataFrame) -> DataFrame:
+    """Add the ``earlier`` dates that can be a quote's previous one, latest first, with when each was first sent.
+
+    A date known before any later date was quoted, at ``next_quote``, hides all dates behind it, so the
+    list ends there. It nearly always has one entry, and never more than the asset has dates. ``next`` is
+    the bar's next version, or after its last one the first version of the date before. Dates after an
+    asset's last quote are dropped.
     """
-    days = versions.groupBy(*BAR_KEY).agg(
-        F.expr("min(sent) AS known_since"), F.expr("min(if(live, sent, null)) AS first_quote")
+    backwards = "PARTITION BY asset_id ORDER BY trading_date DESC"
+    followed = versions.selectExpr("*", f"lead(struct(trading_date, sent)) OVER ({backwards}, sent) AS next")
+    marked = followed.selectExpr(
+        "*",
+        f"min(quoted) OVER ({backwards} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS next_quote",
+        f"count(quoted) OVER ({backwards}) AS quotes_left",
     )
-    backwards = Window.partitionBy("asset_id").orderBy(F.desc("trading_date"))
-    next_quote = F.min("first_quote").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    marked = days.withColumn("hides_past", F.col("known_since") < next_quote)
-    before = asset_history().rowsBetween(Window.unboundedPreceding, -1)
-    stretches = marked.select(
+    stretches = marked.where("quotes_left > 0").selectExpr(
         "*",
-        F.count_if("hides_past").over(before).alias("stretch"),
-        F.lag(F.struct("trading_date", "known_since")).over(asset_history()).alias("day_before"),
+        f"count_if(sent < next_quote) OVER ({backwards}) AS stretch",
+        "if(next.trading_date <=> trading_date, null, next) AS day_before",
     )
     stretch = Window.partitionBy("asset_id", "stretch").orderBy("trading_date")
-    return (
-        stretches.where("first_quote IS NOT NULL OR hides_past IS NOT NULL")
-        .withColumn("earlier", F.reverse(F.collect_list("day_before").over(stretch)))
-        .where("first_quote IS NOT NULL")
-        .select(*BAR_KEY, "earlier")
-    )
+    return stretches.withColumn("earlier", F.reverse(F.collect_list("day_before").over(stretch)))
+
+
+def _materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    seen = Observation()
+    return materialize(rows.observe(seen, F.expr("count(*) AS rows")), label), seen.get["rows"]
+
+
+def _flood_share(spark: SparkSession) -> float:
+    """The share of all rows from which an asset floods the feed: a quarter of a task's."""
+    return 1 / (4 * _shuffle_partitions(spark))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
