Slice only the assets that flood the feed in union_panels

Symptom: union_panels wrote 556 MB of shuffle and read 754 MB for 0.09 GB of input.
Evidence: The event log showed every row shuffled three times, to drop copies (197 MB), into range slices (177 MB) and for the window (182 MB), and the first shuffle read again to sample range bounds.
Fix: Find flooding assets with a sketch of the feed's id column and slice only those; all other updates meet their stored bars, which already lie by asset, and are numbered there. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 985 -> 840 s, shuffle 5.83 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.58 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 4616 -> 3233 s, shuffle 35.00 -> 20.42 GB, spill 0.23 -> 0.00 GB, read 11.12 -> 9.34 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 950 -> 901 s, shuffle 5.83 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.70 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -7,6 +7,8 @@ that a count has shown to be small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from barcast.functions.dates import utc_date
 from barcast.functions.numeric import change
 from barcast.operators.bars import asset_history
 from barcast.operators.feed import UPDATE_ORDER
+from barcast.operators.feed_load import busiest_assets
 from barcast.operators.hot_keys import MIN_HOT_ROWS, join_around_hot_keys
 from barcast.operators.slices import SLICE, across_slices, earlier_slices, running_max, sliced, with_carry, within_slice
 from barcast.runtime.workspace import materialize
@@ -22,6 +25,11 @@ from barcast.schemas import BAR_KEY, BAR_NUMBERS
 # Stored bars count as sent before any update: this is their time in microseconds.
 BEFORE_ALL_UPDATES = -(2**63)
 
+PANEL_ORDER = ("trading_date", *UPDATE_ORDER)
+
+# The sketch of an asset's share grows as that share shrinks, so it looks no closer than this.
+MIN_SKETCHED_SHARE = 0.0001
+
 # At equal times questions sort first, so a quote sees only what was sent strictly before it.
 QUEUE = ("asset_id", "previous_date")
 QUEUE_ORDER = ("sent", "is_version", "update_id")
@@ -31,13 +39,53 @@ SORTS_PER_TASK = 3
 MIN_TASK_ROWS = 50_000
 
 
-def version_panel(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def flooding_assets(feed: DataFrame) -> list[int | str]:
+    """The assets with too many of the raw feed's rows for one task, from a sketch of its id column."""
+    busiest = busiest_assets(feed, max(_flood_share(feed.sparkSession), MIN_SKETCHED_SHARE))
+    return [row.asset_id for row in busiest.collect() if row.estimated_rows >= MIN_HOT_ROWS]
+
+
+def version_panel(stored: DataFrame, updates: DataFrame, flooding: Sequence[int | str] | None = None) -> DataFrame:
     """Stored bars and valid updates as one panel, numbered per asset by date and then by version.
 
     ``row_no`` counts versions, ``bar_no`` counts dates, and ``is_current`` marks a bar's last version.
+    Only the ``flooding`` assets are cut into slices, or all if they are not given; the result is the same.
     """
-    by, order = ["asset_id"], ["trading_date", *UPDATE_ORDER]
-    versions = stored.unionByName(updates.drop("feed_kind"), allowMissingColumns=True)
+    floods = F.lit(True) if flooding is None else F.col("asset_id").isin(list(flooding))
+    fits = ~floods | F.isnull("asset_id")
+
+    def versions(bars: DataFrame, newer: DataFrame) -> DataFrame:
+        return bars.unionByName(newer.drop("feed_kind"), allowMissingColumns=True)
+
+    # Distinct bars already lie by asset. A union of parts that are partitioned alike needs no shuffle of its own.
+    whole = _numbered_by_asset(versions(stored.where(fits), updates.where(fits).repartition("asset_id")))
+    cut = _numbered_in_slices(versions(stored, updates).where(~fits))
+    return whole.unionByName(cut).selectExpr(
+        *BAR_KEY,
+        "if(update_id IS NULL, 'stored', 'feed') AS origin",
+        "update_id",
+        *BAR_NUMBERS,
+        "row_no",
+        "bar_no",
+        "is_current",
+    )
+
+
+def _numbered_by_asset(versions: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("asset_id").orderBy(*PANEL_ORDER)
+    dated = versions.withColumn("previous_date", F.lag("trading_date").over(in_order))
+    return dated.select(
+        *BAR_KEY,
+        "update_id",
+        *BAR_NUMBERS,
+        F.row_number().over(in_order).cast("long").alias("row_no"),
+        F.expr("count_if(trading_date IS DISTINCT FROM previous_date)").over(in_order).alias("bar_no"),
+        (~F.col("trading_date").eqNullSafe(F.lead("trading_date").over(in_order))).alias("is_current"),
+    )
+
+
+def _numbered_in_slices(versions: DataFrame) -> DataFrame:
+    by, order = ["asset_id"], PANEL_ORDER
     here = within_slice(by, order)
     numbered = (
         sliced(versions, by, order)
@@ -68,7 +116,6 @@ def version_panel(stored: DataFrame, updates: DataFrame) -> DataFrame:
     ).where("rows_before IS NOT NULL OR date_after IS NOT NULL")
     return with_carry(local, carries, by).selectExpr(
         *BAR_KEY,
-        "if(update_id IS NULL, 'stored', 'feed') AS origin",
         "update_id",
         *BAR_NUMBERS,
         "row_no + zeroifnull(rows_before) AS row_no",

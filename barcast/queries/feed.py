@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.bars import distinct_bars
 from barcast.operators.feed import REJECTED_UPDATES, parse_updates, valid_updates
-from barcast.operators.feed_history import bar_revisions, quote_returns, version_panel
+from barcast.operators.feed_history import bar_revisions, flooding_assets, quote_returns, version_panel
 from barcast.operators.feed_load import active_assets, busiest_assets
 from barcast.plans.feed import MERGED_PRICES, PRICE_UPDATES, merge_feed, parse_feed
 from barcast.queries.common import output_folder
@@ -33,7 +33,7 @@ def union_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars and feed updates as one ordered panel that keeps every version of a bar."""
     source = open_source(spark, data_dir)
     updates = valid_updates(parse_updates(source.read(PRICE_FEED)))
-    return version_panel(distinct_bars(source.read(ASSET_PRICES)), updates)
+    return version_panel(distinct_bars(source.read(ASSET_PRICES)), updates, flooding_assets(source.read(PRICE_FEED)))
 
 
 def live_quote_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Ordinary and flooding assets get the same answers, and the ordinary ones get them cheaply."""
 
+from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from barcast.operators.bars import distinct_bars
+from barcast.operators.feed import parse_updates, valid_updates
+from barcast.operators.feed_history import flooding_assets, version_panel
 from barcast.queries import feed, feed_sql
+from barcast.schemas import ASSET_PRICES, PRICE_FEED
 from tests.building import bars, update
 from tests.comparing import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
-QUERIES = ["live_quote_returns"]
+QUERIES = ["live_quote_returns", "union_panels"]
 
 
 def assert_matches_sql(name, source):
@@ -55,3 +61,25 @@ def test_empty_tables_and_stored_bars_without_an_asset(make_source, name):
 def test_quote_returns_make_few_passes_over_the_updates(spark, even_market, cost):
     spent = cost(lambda: feed.live_quote_returns(spark, even_market.path).collect())
     assert spent.rows_read < 4000 + 4 * 8000
+
+
+def test_union_panels_shuffles_stored_bars_once_and_updates_twice(spark, even_market, cost):
+    spent = cost(lambda: feed.union_panels(spark, even_market.path).collect())
+    assert spent.rows_shuffled < 200 + 2 * 8000
+
+
+def test_union_panels_spreads_a_flooded_bar_over_the_tasks(spark, make_source):
+    flood = [update(-no, 7, 1, 5, hours=no / 100) for no in range(1, 4001)]
+    source = make_source(price_feed=flood + disorderly_updates([*range(100)] * 10 + [None] * 1500))
+    assert flooding_assets(source.read(PRICE_FEED)) == [7]
+    tasks = feed.union_panels(spark, source.path).where("asset_id = 7").select(F.spark_partition_id())
+    assert max(Counter(tasks.collect()).values()) < 0.6 * len(flood)
+
+
+@pytest.mark.parametrize("flooding", [None, [], [3, 50]])
+def test_union_panels_do_not_depend_on_what_is_sliced_or_coalesced(even_market, configure, flooding):
+    merging = "spark.sql.adaptive.coalescePartitions"
+    configure({f"{merging}.enabled": "true", f"{merging}.minPartitionSize": "40k"})
+    stored, updates = even_market.read(ASSET_PRICES), valid_updates(parse_updates(even_market.read(PRICE_FEED)))
+    panel = version_panel(distinct_bars(stored), updates, flooding)
+    assert_same_rows(panel, run_sql(feed_sql.UNION_PANELS, even_market))
